@@ -5,10 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_SETTING = "spark.giftatlas.maxBroadcastBytes"
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+from giftatlas.tuning import MAX_BROADCAST_BYTES, ROWS_PER_SALT
 
-ROWS_PER_SALT = 50_000
 MAX_SALTS = 4096
 MAX_HOT_KEYS = 10_000
 
@@ -18,7 +16,7 @@ def is_small(frame: DataFrame) -> bool:
 
     The estimate alone would pass a narrow projection of a large, well-compressed table.
     """
-    limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+    limit = MAX_BROADCAST_BYTES.value(frame.sparkSession)
     plan = frame._jdf.queryExecution().optimizedPlan()
     leaves = plan.collectLeaves()
     inputs = sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
@@ -30,16 +28,15 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join that spreads each hot key of ``left`` over many tasks.
 
-    A hot key gets one salt per ``rows_per_salt`` rows, and only its rows of ``right`` are copied, once per
+    A hot key gets one salt per ``ROWS_PER_SALT`` rows, and only its rows of ``right`` are copied, once per
     salt. The list of hot keys is broadcast and holds the ``MAX_HOT_KEYS`` heaviest, so any other key has at
     most a ``1 / MAX_HOT_KEYS`` part of the rows and joins unsalted. Salts depend only on a row and its
     partition, so a task that is run again sends every row to the same place.
     """
+    rows_per_salt = ROWS_PER_SALT.value(left.sparkSession)
     hot = F.broadcast(
         left.groupBy(F.xxhash64(*on).alias("_hot"))
         .count()

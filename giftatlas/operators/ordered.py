@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from giftatlas.tuning import MIN_ROWS_PER_SLICE
+
 Order = Sequence[Column | str]
 
-ROWS_PER_SLICE_SETTING = "spark.giftatlas.minRowsPerSlice"
-MIN_ROWS_PER_SLICE = 5000
 CUTS_PER_PARTITION = 4
 
 
@@ -31,9 +31,9 @@ def with_slices(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
     The cut points are the rows with the smallest hashes. So a group is cut in proportion to its size, the cuts
     are the same whenever a task is run again, and their number is bounded by the shuffle partitions.
     """
-    conf = rows.sparkSession.conf
-    max_cuts = CUTS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")) - 1
-    rows_per_slice = int(conf.get(ROWS_PER_SLICE_SETTING, str(MIN_ROWS_PER_SLICE)))
+    spark = rows.sparkSession
+    max_cuts = CUTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1
+    rows_per_slice = MIN_ROWS_PER_SLICE.value(spark)
 
     placed = rows.withColumn("_position", F.struct(*order))
     cuts = (

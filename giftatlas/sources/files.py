@@ -8,7 +8,7 @@ _CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ig
 WRITE_OPTIONS = {"parquet": {}, "orc": {}, "json": {"ignoreNullFields": "false"}, "csv": _CSV}
 
 # The CSV reader keeps null and empty text apart only if null has a name of its own; U+FFFF never occurs in text.
-READ_OPTIONS = {"parquet": {}, "orc": {}, "json": {}, "csv": {**_CSV, "multiLine": "true", "nullValue": "￿"}}
+READ_OPTIONS = {"parquet": {}, "orc": {}, "json": {}, "csv": {**_CSV, "multiLine": "true", "nullValue": "\uffff"}}
 
 
 def _open(spark: SparkSession, path: str):

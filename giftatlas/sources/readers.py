@@ -1,12 +1,13 @@
 """Input tables as DataFrames with their declared schemas.
 
-Jobs take ``data``: either a folder that holds ``<table>.parquet`` for each table, or a mapping from table
-name to location. A location is a path, read as Parquet unless it ends in ``.csv``, ``.json`` or ``.orc``,
-or ``table:<name>`` for a table of the session's catalog.
+Jobs take ``data``: a folder that holds ``<table>.parquet`` for each table, or ``Locations`` for tables that lie
+elsewhere. A location is a path, read as Parquet unless it ends in ``.csv``, ``.json`` or ``.orc``, or
+``table:<name>`` for a table of the session's catalog.
 """
 
 import functools
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,6 @@ from giftatlas.defaults import CYCLES
 from giftatlas.sources.files import READ_OPTIONS
 from giftatlas.sources.schemas import declared_schema, schema_problems
 
-Data = str | Mapping[str, str]
-
 CATALOG_PREFIX = "table:"
 TEXT_FORMATS = ("csv", "json")
 
@@ -25,9 +24,25 @@ class SchemaError(ValueError):
     """An input table does not have its declared columns."""
 
 
+@dataclass(frozen=True)
+class Locations:
+    """The location of some ``tables`` by name, and the ``folder`` that holds all others."""
+
+    folder: str | None = None
+    tables: Mapping[str, str] = field(default_factory=dict)
+
+
+Data = str | Locations
+
+
 def locate(data: Data, table: str) -> str:
     """Where a table is kept."""
-    return data[table] if isinstance(data, Mapping) else f"{str(data).rstrip('/')}/{table}.parquet"
+    locations = data if isinstance(data, Locations) else Locations(data)
+    if table in locations.tables:
+        return str(locations.tables[table])
+    if not locations.folder:
+        raise ValueError(f"no location is given for the table {table}")
+    return f"{str(locations.folder).rstrip('/')}/{table}.parquet"
 
 
 def _format_of(path: str) -> str:

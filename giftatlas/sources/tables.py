@@ -5,7 +5,7 @@ A table is a folder of numbered versions, each an ordinary Spark output in a new
     000000000-full-<id>/      all rows
     000000001-changes-<id>/   only the rows that changed, by key
 
-A version counts once its ``_schema.json`` is there, and that file is written last. So readers see the old
+A version counts once its ``_table.json`` is there, and that file is written last. So readers see the old
 table or the new one, never a mixture, and no write touches or removes a file that was there before.
 """
 
@@ -21,10 +21,10 @@ from pyspark.sql.types import StructType
 
 from giftatlas.sources import files
 from giftatlas.sources.readers import union_all
-from giftatlas.sources.workspace import scratch_path
+from giftatlas.sources.workspace import materialize, scratch_path
 
 REMOVED = "_removed"
-MARKER = "_schema.json"
+MARKER = "_table.json"
 
 
 class Version(NamedTuple):
@@ -33,9 +33,21 @@ class Version(NamedTuple):
     folder: str
 
 
+def _number_after(versions: Sequence[Version]) -> int:
+    return versions[-1].number + 1 if versions else 0
+
+
+def _apply(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    untouched = rows.join(changes, list(key), "left_anti").select(*rows.columns)
+    return untouched.unionByName(changes.where(~F.col(REMOVED)).drop(REMOVED))
+
+
 @dataclass(frozen=True)
 class OutputTable:
-    """A table at ``path``. Only tables that take upserts need a ``key``, whose columns must not be null."""
+    """The table at ``path``. The other fields say how to write it; reading needs none of them.
+
+    Only tables that take upserts need a ``key``, whose columns must not be null.
+    """
 
     spark: SparkSession
     path: str
@@ -47,7 +59,7 @@ class OutputTable:
     def versions(self, before: int | None = None) -> list[Version]:
         """The versions that make up the table: its newest full one and the changes since."""
         live = []
-        for marker in files.matching_paths(self.spark, f"{self.path}/*-{{full,changes}}-*/{MARKER}"):
+        for marker in files.matching_paths(self.spark, f"{self.path}/[0-9]*-{{full,changes}}-*/{MARKER}"):
             folder = marker.rpartition("/")[0]
             number, kind, _ = folder.rpartition("/")[2].split("-")
             if before is None or int(number) < before:
@@ -55,46 +67,42 @@ class OutputTable:
                 live = [version] if version.is_full else [*live, version]
         return live
 
-    def next_version(self) -> int:
-        """The number after the last finished version; 0 if the table does not exist yet."""
-        versions = self.versions()
-        return versions[-1].number + 1 if versions else 0
-
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from just before version ``before``."""
-        versions = self.versions(before)
-        if not versions:
+        folders = [version.folder for version in self.versions(before)]
+        if not folders:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        full, *later = versions
-        if not later:
-            return self._load(full)
+        rows, *change_sets = map(self._load, folders)
+        if not change_sets:
+            return rows
+        key = self._description(folders[-1])["key"]
         changes = union_all(
-            self._load(version).select(*self.key, F.struct("*").alias("row"), F.lit(version.number).alias("version"))
-            for version in later
+            changes.select(*key, F.struct("*").alias("row"), F.lit(age).alias("age"))
+            for age, changes in enumerate(reversed(change_sets))
         )
-        newest = changes.groupBy(*self.key).agg(F.max_by("row", "version").alias("row")).select("row.*")
-        return self._apply(self._load(full), newest)
+        return _apply(rows, changes.groupBy(*key).agg(F.min_by("row", "age").alias("row")).select("row.*"), key)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, self.next_version(), "full")
+        return self._load(self._write(rows, _number_after(self.versions()), "full"))
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Add or replace rows by key, and drop those whose optional ``_removed`` column is true.
 
-        A ``version`` that is already stored is skipped, so a replayed micro-batch changes nothing. Only the
-        changes are written, until so many have piled up that a full version is cheaper to read.
+        A ``version`` that is already stored is not written again, so a replayed micro-batch changes nothing. Only
+        the changes are written, until so many have piled up that a full version is cheaper to read.
         """
-        upcoming = self.next_version()
-        version = upcoming if version is None else version
-        if version < upcoming:
-            return
+        stored = self.versions()
+        version = _number_after(stored) if version is None else version
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
-        if upcoming == 0:
+        if version < _number_after(stored):
+            # A stream saves its state only if the micro-batch is read to its end.
+            changes.write.format("noop").mode("append").save()
+        elif not stored:
             self._write(changes.where(~F.col(REMOVED)).drop(REMOVED), version, "full")
-        elif len(self.versions()) > self.max_change_sets:
-            self._write(self._apply(self.read(), changes), version, "full")
+        elif len(stored) > self.max_change_sets:
+            self._write(_apply(self.read(), materialize(changes, "changes"), self.key), version, "full")
         else:
             self._write(changes, version, "changes")
 
@@ -104,24 +112,22 @@ class OutputTable:
             rows = rows.join(self.read(), list(self.key), "left_anti").select(*rows.columns)
         self.upsert(rows)
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, list(self.key), "left_anti").select(*rows.columns)
-        return untouched.unionByName(changes.where(~F.col(REMOVED)).drop(REMOVED))
-
-    def _write(self, rows: DataFrame, number: int, kind: str) -> DataFrame:
+    def _write(self, rows: DataFrame, number: int, kind: str) -> str:
         folder = f"{self.path}/{number:09d}-{kind}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.format(self.file_format).options(**files.WRITE_OPTIONS[self.file_format])
         writer.partitionBy(*self.partition_by).save(folder)
-        files.write_text(self.spark, f"{folder}/{MARKER}", rows.schema.json())
-        return self._scan(folder, rows.schema)
-
-    def _load(self, version: Version) -> DataFrame:
-        schema = json.loads(files.read_text(self.spark, f"{version.folder}/{MARKER}"))
-        return self._scan(version.folder, StructType.fromJson(schema))
-
-    def _scan(self, folder: str, schema: StructType) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).options(**files.READ_OPTIONS[self.file_format])
-        return reader.schema(schema).load(folder).select(*schema.names)
+        description = {"format": self.file_format, "key": list(self.key), "schema": rows.schema.jsonValue()}
+        files.write_text(self.spark, f"{folder}/{MARKER}", json.dumps(description))
+        return folder
+
+    def _description(self, folder: str) -> dict:
+        return json.loads(files.read_text(self.spark, f"{folder}/{MARKER}"))
+
+    def _load(self, folder: str) -> DataFrame:
+        description = self._description(folder)
+        file_format, schema = description["format"], StructType.fromJson(description["schema"])
+        reader = self.spark.read.format(file_format).options(**files.READ_OPTIONS[file_format])
+        return reader.schema(schema).load(folder).selectExpr(*(f"`{name}`" for name in schema.names))
 
 
 def output_path(spark: SparkSession, output: str | None, job: str) -> str:
