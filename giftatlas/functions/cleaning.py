@@ -27,7 +27,8 @@ def accented_letters() -> dict[str, str]:
 
 def _unaccented(text: Column | str) -> Column:
     bases = accented_letters()
-    return F.translate(text, "".join(bases), "".join(bases.values()))
+    has_accents = F.octet_length(text) > F.length(text)
+    return F.coalesce(F.when(has_accents, F.translate(text, "".join(bases), "".join(bases.values()))), text)
 
 
 def plain_letters(text: Column | str) -> Column:

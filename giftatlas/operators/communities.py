@@ -4,7 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftatlas.operators.joins import skew_safe_join
-from giftatlas.sources.workspace import materialize
+from giftatlas.sources.workspace import materialize, materialize_and_measure
+
+
+def _best_moves(edges: DataFrame, members: DataFrame, chance: float, into_heavier: bool) -> DataFrame:
+    """Each node's best ``community``: the one that pulls on it most beyond ``chance`` per unit of both weights."""
+    targets = members.selectExpr("node AS other", "struct(volume, community) AS target")
+    pulls = skew_safe_join(edges, targets, "other").select("node", "target", "weight").union(targets.selectExpr("*", "0"))
+    options = skew_safe_join(pulls.groupBy("node", "target").agg(F.sum("weight").alias("pull")), members, "node")
+    gain = f"pull - {chance}D * strength * (target.volume - if(stays, strength, 0))"
+    return (
+        options.where(f"target {'>=' if into_heavier else '<='} struct(volume, community)")
+        .withColumn("stays", F.expr("target.community = community"))
+        .groupBy("node", "strength")
+        .agg(F.expr(f"max(struct({gain}, stays, target.community)) AS best"))
+        .select("node", "strength", "best.stays", "best.community")
+    )
 
 
 def modularity_communities(
@@ -17,31 +32,17 @@ def modularity_communities(
     places for ever, steps take turns to allow only moves into heavier, or only into lighter, communities. It ends
     when two steps move less than ``tolerance`` of the weight. A higher ``resolution`` gives smaller communities.
     """
-    edges = materialize(edges, "edges")
+    edges, total = materialize_and_measure(edges, "edges", "greatest(sum(weight), 1)")
     strengths = edges.groupBy("node").agg(F.sum("weight").cast("double").alias("strength"))
-    members = materialize(strengths.withColumn("community", F.col("node")), "members")
-    total = members.agg(F.sum("strength")).first()[0] or 1.0
+    members = strengths.selectExpr("*", "node AS community", "strength AS volume")
 
     moved = [total]
     for step in range(max_steps):
-        volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
-        pulls = skew_safe_join(edges, members.selectExpr("node AS other", "community AS target"), "other")
-        staying = members.selectExpr("node", "community AS target", "0 AS weight")
-        options = pulls.select(*staying.columns).union(staying).groupBy("node", "target").agg(F.sum("weight").alias("pull"))
-        options = skew_safe_join(options, members.select("node", "strength", "community"), "node")
-        options = skew_safe_join(options, volumes, "community")
-        options = skew_safe_join(options, volumes.toDF("target", "target_volume"), "target")
-
-        direction = ">=" if step % 2 == 0 else "<="
-        rest = "target_volume - if(target = community, strength, 0)"
-        gain = f"pull - {resolution}D * strength * ({rest}) / {total}D"
-        members = materialize(
-            options.where(f"struct(target_volume, target) {direction} struct(volume, community)")
-            .groupBy("node", "strength", F.col("community").alias("before"))
-            .agg(F.expr(f"max(struct({gain}, target = community, target)).target").alias("community")),
-            "members",
-        )
-        moved.append(members.where("community != before").agg(F.sum("strength")).first()[0] or 0.0)
+        members = materialize(members, "members")
+        choices = _best_moves(edges, members, resolution / total, into_heavier=step % 2 == 0)
+        choices, weight = materialize_and_measure(choices, "choices", "coalesce(sum(if(stays, 0, strength)), 0)")
+        moved.append(weight)
         if sum(moved[-2:]) < tolerance * total:
             break
-    return members.select("node", "community")
+        members = skew_safe_join(choices, choices.groupBy("community").agg(F.sum("strength").alias("volume")), "community")
+    return choices.select("node", "community")

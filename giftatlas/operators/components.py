@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftatlas.operators.joins import skew_safe_join
-from giftatlas.sources.workspace import materialize
+from giftatlas.sources.workspace import materialize, materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,8 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         renamings.append(names)
         renamed = skew_safe_join(skew_safe_join(edges, names, "node"), names.toDF("other", "partner"), "other")
         ends = [F.least("component", "partner").alias("node"), F.greatest("component", "partner").alias("other")]
-        edges = materialize(renamed.where("component != partner").select(*ends).distinct(), "edges")
-        if edges.isEmpty():
+        contracted = renamed.where("component != partner").select(*ends).distinct()
+        edges, remaining = materialize_and_measure(contracted, "edges", "count(*)")
+        if not remaining:
             break
 
     final = renamings.pop()

@@ -9,9 +9,9 @@ name in a large ZIP, the shared segment is taken out and the same cut is applied
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from giftatlas.operators.joins import skew_safe_join
+from giftatlas.operators.joins import salted_join, skew_safe_join
 from giftatlas.sources.readers import union_all
-from giftatlas.sources.workspace import materialize
+from giftatlas.sources.workspace import materialize, materialize_and_measure
 
 MAX_BUCKET = 200
 
@@ -66,13 +66,13 @@ def near_matches(left: DataFrame, right: DataFrame, max_distance: int, max_bucke
         probes, targets = _cut(probes, probing_cuts, k + 1), _cut(targets, own_cuts, k + 1)
         # A rest of k characters or fewer cannot be cut further, and the alphabet bounds its bucket.
         sizes = targets.where(F.length("rest") > k).groupBy("bucket").count()
-        crowded = materialize(sizes.where(F.col("count") > max_bucket).select("bucket"), "crowded")
-        roomy = skew_safe_join(targets, crowded, "bucket", "left_anti").selectExpr("block", "bucket", "text AS match")
-        found.append(probes.join(roomy.hint("shuffle_hash"), ["block", "bucket"]).select("block", "text", "match"))
-        if crowded.isEmpty():
+        crowded, crowds = materialize_and_measure(sizes.where(F.col("count") > max_bucket), "crowded", "count(*)")
+        roomy = skew_safe_join(targets, crowded, "bucket", "left_anti") if crowds else targets
+        found.append(salted_join(probes, roomy.selectExpr("block", "bucket", "text AS match"), ["block", "bucket"]))
+        if not crowds:
             break
         probes = materialize(skew_safe_join(probes, crowded, "bucket", "left_semi").distinct(), "probes")
         targets = materialize(skew_safe_join(targets, crowded, "bucket", "left_semi"), "targets")
 
-    distance = F.levenshtein("text", "match", k)
-    return union_all(found).withColumn("distance", distance).where("distance >= 0").distinct()
+    distance = F.levenshtein("text", "match", k).alias("distance")
+    return union_all(found).select("block", "text", "match", distance).where("distance >= 0").distinct()

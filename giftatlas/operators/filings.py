@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from giftatlas.functions.gifts import AMOUNT
 from giftatlas.operators.ordered import top_k
+from giftatlas.operators.skew import by_key
 from giftatlas.sources.schemas import CONTRIBUTIONS
 
 ACCEPTED = "ok"
@@ -81,9 +82,12 @@ def apply_updates(rows: DataFrame, updates: DataFrame) -> DataFrame:
     return latest_updates(versions).where(~F.col("is_deleted")).select(*rows.columns)
 
 
-def latest_versions(rows: DataFrame, transaction: Sequence[Column | str], version: Sequence[str]) -> DataFrame:
-    """Per transaction: the number of ``versions``, and the ``earliest`` and ``latest`` struct of the version columns."""
+def latest_versions(rows: DataFrame, transaction: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Per transaction: its number of distinct ``versions``, and the ``earliest`` and ``latest`` of them as structs."""
     filed = F.struct(*version)
-    return rows.groupBy(*transaction).agg(
-        F.count("*").alias("versions"), F.min(filed).alias("earliest"), F.max(filed).alias("latest")
-    )
+
+    def history(part: DataFrame) -> DataFrame:
+        versions = part.select(*transaction, *version).distinct().groupBy(*transaction)
+        return versions.agg(F.count("*").alias("versions"), F.min(filed).alias("earliest"), F.max(filed).alias("latest"))
+
+    return by_key(rows, transaction, history)

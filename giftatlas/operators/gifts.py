@@ -7,18 +7,9 @@ from giftatlas.defaults import COMMITTEE_ID_PATTERN, CONDUIT_ID
 from giftatlas.functions.gifts import recipient_id
 from giftatlas.functions.people import contribution_key, firm, has_contribution_key, zip5
 from giftatlas.operators.joins import skew_safe_join
+from giftatlas.operators.skew import Plan, by_key, find_hot_keys
 
-ITEMISED_COLUMNS = (
-    "cycle",
-    "sub_id",
-    "person_key",
-    "name",
-    "amount",
-    "recipient_id",
-    "cmte_nm",
-    "occupation",
-    "employer",
-)
+GIFT_COLUMNS = ("cycle", "sub_id", "person_key", "name", "amount", "recipient_id", "occupation", "employer")
 
 
 def split_conduit(contributions: DataFrame, conduit_id: str = CONDUIT_ID) -> tuple[DataFrame, DataFrame]:
@@ -62,6 +53,21 @@ def as_donor_gifts(contributions: DataFrame, conduit_id: str = CONDUIT_ID) -> Da
     return _with_gift_columns(contributions.where(has_contribution_key()), key, conduit_id)
 
 
+def find_hot_donors(gifts: DataFrame) -> dict[int, float]:
+    """The hot values of ``person_key``. The key is derived anew after sampling, so only sampled names are parsed."""
+    return find_hot_keys(gifts, [contribution_key()])
+
+
+def by_donor(gifts: DataFrame, plan: Plan, hot_plan: Plan | None = None) -> DataFrame:
+    """``by_key`` for a plan that treats each donor's gifts on their own."""
+    return by_key(gifts, ["person_key"], plan, hot_plan, find_hot_donors(gifts))
+
+
+def supporting(gifts: DataFrame) -> DataFrame:
+    """The gifts that show support: a positive amount to a recipient, registered or not."""
+    return gifts.where("amount > 0 AND recipient_id IS NOT NULL")
+
+
 def drop_copies(gifts: DataFrame, *columns: Column | str) -> DataFrame:
     """``cycle``, ``sub_id`` and the columns, once per reported row.
 
@@ -94,8 +100,9 @@ def with_districts(gifts: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 def itemise(gifts: DataFrame, committees: DataFrame) -> DataFrame:
     """The gifts to registered committees, narrowed to what the report says about a gift."""
-    narrow = gifts.select(*(name for name in ITEMISED_COLUMNS if name != "cmte_nm"))
-    return with_committee(narrow, committees).select(*ITEMISED_COLUMNS)
+    return with_committee(gifts.select(*GIFT_COLUMNS), committees).select(
+        "cycle", "sub_id", "person_key", "name", "amount", "recipient_id", "cmte_nm", "occupation", "employer"
+    )
 
 
 def sort_gifts(gifts: DataFrame) -> DataFrame:
@@ -105,4 +112,4 @@ def sort_gifts(gifts: DataFrame) -> DataFrame:
 
 def support_links(gifts: DataFrame) -> DataFrame:
     """Who supports whom: each ``person_key`` and ``recipient_id`` with a positive gift between them, once."""
-    return gifts.where("amount > 0 AND recipient_id IS NOT NULL").select("person_key", "recipient_id").distinct()
+    return supporting(gifts).select("person_key", "recipient_id").distinct()

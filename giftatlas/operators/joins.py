@@ -1,26 +1,16 @@
 """Joins that stay balanced when one key holds much of a table."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from giftatlas.tuning import MAX_BROADCAST_BYTES, ROWS_PER_SALT
+from giftatlas.operators.skew import find_hot_keys, is_hot, is_small
+from giftatlas.tuning import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
-MAX_SALTS = 4096
-MAX_HOT_KEYS = 10_000
-
-
-def is_small(frame: DataFrame) -> bool:
-    """Whether both the frame's estimated size and all the files behind it are within the broadcast limit.
-
-    The estimate alone would pass a narrow projection of a large, well-compressed table.
-    """
-    limit = MAX_BROADCAST_BYTES.value(frame.sparkSession)
-    plan = frame._jdf.queryExecution().optimizedPlan()
-    leaves = plan.collectLeaves()
-    inputs = sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
-    return max(inputs, int(plan.stats().sizeInBytes())) <= limit
+# Salts land on partitions at random, so it takes a few per partition to fill them evenly.
+SALTS_PER_PARTITION = 4
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -28,31 +18,38 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti equi-join that spreads each hot key of ``left`` over many tasks.
+def _salted(
+    spread: DataFrame, copied: DataFrame, on: Sequence[str], hot: Mapping[int, float], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of one side's hot keys over several salts, and copy their partners to each of those.
 
-    A hot key gets one salt per ``ROWS_PER_SALT`` rows, and only its rows of ``right`` are copied, once per
-    salt. The list of hot keys is broadcast and holds the ``MAX_HOT_KEYS`` heaviest, so any other key has at
-    most a ``1 / MAX_HOT_KEYS`` part of the rows and joins unsalted. Salts depend only on a row and its
-    partition, so a task that is run again sends every row to the same place.
+    A salt depends on nothing but the row and its partition, so a task that is run again deals the same way.
     """
-    rows_per_salt = ROWS_PER_SALT.value(left.sparkSession)
-    hot = F.broadcast(
-        left.groupBy(F.xxhash64(*on).alias("_hot"))
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), "_hot")
-        .limit(MAX_HOT_KEYS)
-        .select("_hot", F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
+    spark = spread.sparkSession
+    tasks = min(math.ceil(max(hot.values()) / HOT_KEY_ROWS.value(spark)), SHUFFLE_PARTITIONS.value(spark))
+    salts = F.when(is_hot(on, hot), SALTS_PER_PARTITION * tasks).otherwise(1)
+    return (
+        spread.withColumn(salt, F.pmod(F.hash(*spread.columns, F.spark_partition_id()), salts)),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
-    salts = F.coalesce("_salts", F.lit(1))
 
-    def with_salt(side, salt):
-        return side.withColumn("_hot", F.xxhash64(*on)).join(hot, "_hot", "left").select(*side.columns, salt)
 
-    spread = with_salt(left, F.pmod(F.xxhash64(*left.columns, F.spark_partition_id()), salts).alias("_salt"))
-    copied = with_salt(right, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti equi-join that spreads each hot key of ``left`` over many tasks."""
+    hot = find_hot_keys(left, on)
+    if not hot:
+        return left.join(right, list(on), how)
+    left, right = _salted(left, right, on, hot, "_salt")
+    return left.join(right, [*on, "_salt"], how).drop("_salt")
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner equi-join in which either side may have hot keys."""
+    hot = find_hot_keys(right, on)
+    if not hot:
+        return skew_safe_join(left, right, on)
+    right, left = _salted(right, left, on, hot, "_right_salt")
+    return salted_join(left, right, [*on, "_right_salt"]).drop("_right_salt")
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,17 +1,21 @@
-"""Fitting MLlib models to a table and scoring all its rows, with a part held out to judge them by."""
+"""Fitting MLlib models to a stored table and scoring all its rows, with a part held out to judge them by."""
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from giftatlas.operators.joins import skew_safe_join
+from giftatlas.sources.workspace import materialize
+
 FOLDS = 5
-TOKEN_SLOTS = 1 << 15
+RIDGE_PENALTY = 1e-3
+
+# A category's rate is pulled toward the overall one as if it had this many average rows more.
+PRIOR_ROWS = 50
 
 
 def is_held_out(*identity: Column | str) -> Column:
@@ -19,72 +23,70 @@ def is_held_out(*identity: Column | str) -> Column:
     return F.pmod(F.xxhash64(*identity), F.lit(FOLDS)) == 0
 
 
-def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="_features").transform(rows)
-
+def _training_label(label: Column) -> Column:
+    """The label as a number on the rows that may be learned from, and null on all others."""
+    return F.when(~F.col("held_out"), label.cast("double")).alias("label")
 
-def _training_rows(rows: DataFrame, label: Column) -> DataFrame:
-    return rows.withColumn("_label", label.cast("double")).where("NOT held_out AND _label IS NOT NULL")
 
+def _vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
-def _label_range(training: DataFrame) -> tuple[float | None, float | None]:
-    return tuple(training.agg(F.min("_label"), F.max("_label")).first())
 
+def _fitted(rows: DataFrame, features: Sequence[str], label: Column, family: str) -> Column:
+    """A generalised linear model as an expression: the only label seen if there is just one, or null if none.
 
-def with_probability(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: Column,
-    name: str,
-    tokens: str | None = None,
-    penalty: float = 1e-3,
-) -> DataFrame:
-    """Add the probability of ``label`` by logistic regression, trained on the labelled rows that are not ``held_out``.
-
-    ``tokens`` names an array of categories, each of which gets a weight of its own. If the training rows show
-    fewer than two outcomes there is nothing to learn, and all rows get the outcome seen, or one half.
+    Each pass over the rows aggregates one small matrix, and a few passes suffice.
     """
-    vectors = rows
-    if tokens:
-        vectors = HashingTF(inputCol=tokens, outputCol="_tokens", numFeatures=TOKEN_SLOTS, binary=True).transform(rows)
-        features = [*features, "_tokens"]
-    vectors = _with_vector(vectors, features)
-    training = _training_rows(vectors, label)
-    low, high = _label_range(training)
+    training = rows.select(*features, _training_label(label)).where("label IS NOT NULL")
+    low, high = training.agg(F.min("label"), F.max("label")).first()
     if low == high:
-        return rows.withColumn(name, F.lit(0.5 if low is None else low))
-    # Standardising would lift the penalty off rare categories, which need it most.
-    learner = LogisticRegression(
-        featuresCol="_features", labelCol="_label", regParam=penalty, standardization=not tokens, tol=1e-4
-    )
-    scored = learner.setProbabilityCol("_odds").fit(training).transform(vectors)
-    return scored.select(*rows.columns, vector_to_array(F.col("_odds"))[1].alias(name))
+        return F.lit(low).cast("double")
+    model = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY, tol=0.01).fit(_vectors(training, features))
+    linear = sum((F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)), model.intercept)
+    return 1 / (1 + F.exp(-linear)) if family == "binomial" else linear
+
 
+def learned_probability(rows: DataFrame, features: Sequence[str], label: Column) -> Column:
+    """The probability of ``label`` by logistic regression on the labelled rows that are not ``held_out``."""
+    return F.coalesce(_fitted(rows, features, label, "binomial"), F.lit(0.5))
 
-def with_prediction(rows: DataFrame, features: Sequence[str], label: Column, name: str) -> DataFrame:
-    """Add an estimate of ``label`` by ridge regression, trained on the labelled rows that are not ``held_out``.
 
-    It is null if there are no such rows.
+def learned_estimate(rows: DataFrame, features: Sequence[str], label: Column) -> Column:
+    """An estimate of ``label`` by ridge regression on the labelled rows that are not ``held_out``; null without any."""
+    return _fitted(rows, features, label, "gaussian")
+
+
+def with_category_evidence(rows: DataFrame, mentions: DataFrame, kinds: Sequence[str], label: Column) -> DataFrame:
+    """Add a number per kind of category: how much the row's categories of that kind raise the odds of ``label``.
+
+    ``mentions`` has distinct rows of a key of ``rows``, ``kind`` and ``category``. The number is the mean log lift of
+    the categories' rates among the training rows. A row's own label is left out of the rates that describe it, or a
+    model would learn to read the label back from them.
     """
-    vectors = _with_vector(rows, features)
-    training = _training_rows(vectors, label)
-    low, high = _label_range(training)
-    if low == high:
-        return rows.withColumn(name, F.lit(low).cast("double"))
-    learner = LinearRegression(featuresCol="_features", labelCol="_label", predictionCol=name, regParam=1e-3)
-    return learner.setSolver("normal").fit(training).transform(vectors).drop("_features")
+    key = mentions.columns[0]
+    labels = rows.select(key, _training_label(label))
+    overall = labels.agg(F.avg("label")).first()[0] or 1.0
+    mentions = materialize(mentions.join(labels, key), "mentions")
+    counts = mentions.groupBy("kind", "category").agg(F.sum("label").alias("hits"), F.count("label").alias("seen"))
+
+    other_hits, others = F.expr("ifnull(hits, 0) - ifnull(label, 0)"), F.expr("seen - nvl2(label, 1, 0)")
+    lift = F.log((other_hits / overall + PRIOR_ROWS) / (others + PRIOR_ROWS))
+    evidence = (
+        skew_safe_join(mentions, materialize(counts, "categories"), ["kind", "category"])
+        .groupBy(key)
+        .agg(*(F.avg(F.when(F.col("kind") == kind, lift)).alias(kind) for kind in kinds))
+    )
+    return rows.join(evidence, key, "left").fillna(0.0, list(kinds))
 
 
-def with_segments(rows: DataFrame, features: Sequence[Column], k: int, name: str, seed: int = 1) -> DataFrame:
-    """Add a k-means segment from 0 to ``k - 1``, with each feature scaled to mean 0 and variance 1."""
+def learned_segment(rows: DataFrame, features: Sequence[Column], k: int, seed: int = 1) -> Column:
+    """The nearest of ``k`` k-means centres, from 0, with each feature scaled to mean 0 and variance 1."""
     moments = rows.agg(*(F.array(F.avg(feature), F.stddev_pop(feature)) for feature in features)).first()
-    scaled = {
-        f"_scaled_{index}": (feature - mean) / deviation
-        for index, (feature, (mean, deviation)) in enumerate(zip(features, moments))
-        if deviation
-    }
+    scaled = [(feature - mean) / deviation for feature, (mean, deviation) in zip(features, moments) if deviation]
     if not scaled:
-        return rows.withColumn(name, F.lit(0))
-    vectors = _with_vector(rows.withColumns(scaled), list(scaled))
-    model = KMeans(featuresCol="_features", predictionCol=name, k=k, seed=seed, maxIter=50, tol=0.01).fit(vectors)
-    return model.transform(vectors).select(*rows.columns, name)
+        return F.lit(0)
+    points = rows.select(*(value.alias(f"x{index}") for index, value in enumerate(scaled)))
+    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.01).fit(_vectors(points, points.columns))
+    distances = (sum((value - float(at)) ** 2 for value, at in zip(scaled, centre)) for centre in model.clusterCenters())
+    choices = (F.struct(distance.alias("distance"), F.lit(index).alias("index")) for index, distance in enumerate(distances))
+    return F.array_min(F.array(*choices))["index"]

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from giftatlas.operators.joins import is_small, salted_join
-from giftatlas.sources.workspace import materialize
+from giftatlas.operators.joins import salted_join
+from giftatlas.operators.skew import is_small
+from giftatlas.sources.workspace import materialize, materialize_and_measure
 
 STEPS_PER_TABLE = 3
 
@@ -132,13 +133,13 @@ def principal_axis(links: DataFrame, steps: int) -> DataFrame:
 
         def average(rows: DataFrame) -> DataFrame:
             others = F.try_divide(over_donor(F.sum("position")) - F.col("position"), F.col("degree") - 1)
-            sums = materialize(
+            sums, centre = materialize_and_measure(
                 rows.select("recipient_id", others.alias("others"))
                 .groupBy("recipient_id")
                 .agg(F.count("*").alias("donors"), F.count("others").alias("voices"), F.sum("others").alias("pull")),
                 "committee-values",
+                "coalesce(try_divide(sum(pull), sum(voices)), 0)",
             )
-            centre = sums.select(F.try_divide(F.sum("pull"), F.sum("voices"))).first()[0] or 0.0
             position = (F.col("pull") - centre * F.col("voices")) / (F.col("voices") + prior)
             return sums.select("recipient_id", "donors", F.coalesce(position, F.lit(0.0)).alias("position"))
 

@@ -1,19 +1,24 @@
 """Ranks, running totals and runs within groups of any size.
 
-A plain window sorts each group in one task. These operators first cut large groups into ordered slices,
-work on the slices in parallel, and then carry one summary row per slice across the cuts.
+A plain window sorts each group in one task. Here that is done only for ordinary groups. A hot group is cut into
+ordered slices, the slices are worked on in parallel, and one summary row per slice is carried across the cuts.
 """
 
-from collections.abc import Sequence
+import itertools
+import operator
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from giftatlas.tuning import MIN_ROWS_PER_SLICE
+from giftatlas.operators.skew import by_key
+from giftatlas.sources.workspace import materialize
+from giftatlas.tuning import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
 Order = Sequence[Column | str]
 
 CUTS_PER_PARTITION = 4
+CUTS_PER_HOT_KEY = 10
 
 
 def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, name: str = "place") -> DataFrame:
@@ -25,6 +30,20 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, name: str
     return rows.withColumn(name, place).where(F.col(name) <= k)
 
 
+def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number a whole table from 1: it is sorted into ranges, and each range starts where the ones before it end."""
+    serial = F.monotonically_increasing_id()
+    ranged = rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_serial": serial})
+    ranged = materialize(ranged, "sorted")
+    # One row per shuffle partition.
+    ranges = sorted(ranged.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect())
+    starts = itertools.accumulate((size for _, size, _ in ranges), initial=1)
+    shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
+    for (index, _, first_serial), start in zip(ranges, starts):
+        shifts[index] = start - first_serial
+    return ranged.select(*rows.columns, (F.col("_serial") + F.lit(shifts)[F.col("_range")]).alias(name))
+
+
 def with_slices(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Add ``_slice``, which never falls along a group's ascending ``order``; it is null in groups left whole.
 
@@ -32,99 +51,112 @@ def with_slices(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
     are the same whenever a task is run again, and their number is bounded by the shuffle partitions.
     """
     spark = rows.sparkSession
-    max_cuts = CUTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1
-    rows_per_slice = MIN_ROWS_PER_SLICE.value(spark)
+    max_cuts = CUTS_PER_PARTITION * SHUFFLE_PARTITIONS.value(spark) - 1
+    rows_per_cut = max(HOT_KEY_ROWS.value(spark) // CUTS_PER_HOT_KEY, 1)
 
     placed = rows.withColumn("_position", F.struct(*order))
-    cuts = (
+    cuts = materialize(
         placed.select(*group, "_position", F.shiftrightunsigned(F.xxhash64(*group, "_position"), 1).alias("_draw"))
-        .where(F.col("_draw") <= (2**63 - 1) // rows_per_slice)
-        .orderBy("_draw", *group, "_position")
+        .where(F.col("_draw") <= (2**63 - 1) // rows_per_cut)
+        .orderBy("_draw")
         .limit(max_cuts)
         .groupBy(*group)
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts")),
+        "cuts",
     )
-    if group:
-        placed = placed.join(F.broadcast(cuts), list(group), "left")
-        points = F.col("_cuts")
-    else:
-        points = cuts.scalar()
 
     # Binary search for the number of cut points up to the row, unrolled so that it stays in generated code.
     found = F.col("_slice")
-    placed = placed.withColumn("_slice", F.when(points.isNotNull(), 0))
+    placed = placed.join(F.broadcast(cuts), list(group), "left").withColumn("_slice", F.when(F.isnotnull("_cuts"), 0))
     for bit in reversed(range(max_cuts.bit_length())):
         step = 1 << bit
-        reached = F.get(points, found + (step - 1)) <= F.col("_position")
+        reached = F.get("_cuts", found + (step - 1)) <= F.col("_position")
         placed = placed.withColumn("_slice", F.when(reached, found + step).otherwise(found))
     return placed.select(*rows.columns, "_slice")
 
 
+def _across_slices(sliced: DataFrame, group: Sequence[str], *figures: Column) -> DataFrame:
+    """Figures per slice. There are at most two slices per cut point, so the result may be broadcast."""
+    return materialize(sliced.groupBy(*group, "_slice").agg(*figures), "slices").where("_slice IS NOT NULL")
+
+
+def _with_running(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    name: str,
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Replace column ``name`` by its ``aggregate`` so far; ``combine`` adds in that of all earlier slices."""
+
+    def within(part: DataFrame, key: Sequence[str] = group) -> DataFrame:
+        so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return part.withColumn(name, aggregate(name).over(so_far))
+
+    def in_slices(hot: DataFrame) -> DataFrame:
+        sliced, slice_key = with_slices(hot, group, order), [*group, "_slice"]
+        earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        per_slice = _across_slices(sliced, group, aggregate(name).alias(name))
+        carried = per_slice.select(*slice_key, aggregate(name).over(earlier).alias("_carried"))
+        result = F.coalesce(combine(F.col("_carried"), F.col(name)), name, "_carried")
+        joined = within(sliced, slice_key).join(F.broadcast(carried), slice_key, "left")
+        return joined.withColumn(name, result).select(*rows.columns)
+
+    return by_key(rows, group, within, in_slices)
+
+
 def with_running_total(rows: DataFrame, group: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
     """Add the sum of ``value`` over the group's rows up to and including this one, in ascending ``order``."""
-    sliced = with_slices(rows, group, order)
-    slice_key = [*group, "_slice"]
-    earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # At most two rows per cut point.
-    offsets = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy(*slice_key)
-        .agg(F.sum(value).alias("_total"))
-        .select(*slice_key, F.sum("_total").over(earlier_slices).alias("_offset"))
-    )
-    so_far = Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.withColumn("_within", F.sum(value).over(so_far))
-        .join(F.broadcast(offsets), slice_key, "left")
-        .select(*rows.columns, (F.col("_within") + F.coalesce("_offset", F.lit(0))).alias(name))
-    )
+    return _with_running(rows.withColumn(name, value), group, order, name, F.sum, operator.add)
 
 
-def with_row_numbers(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number each group's rows from 1 in ascending ``order``. Without group columns, number the whole table."""
-    return with_running_total(rows, group, order, F.lit(1), name)
+def with_running_minimum(rows: DataFrame, group: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
+    """Add the least ``value`` of the group's rows up to and including this one, in ascending ``order``."""
+    return _with_running(rows.withColumn(name, value), group, order, name, F.min, F.least)
 
 
-def collapse_runs(rows: DataFrame, group: Sequence[str], order: Order, value: str, time: str) -> DataFrame:
-    """One row per maximal run of consecutive rows with the same non-null ``value``.
+def collapse_runs(
+    rows: DataFrame, group: Sequence[str], order: Order, value: str, time: str, hot_keys: Collection[int] | None = None
+) -> DataFrame:
+    """One row per maximal run of consecutive rows with the same non-null ``value``; equal rows count once.
 
     Returns the group, ``run`` (from 1), the value, ``first`` and ``last`` (the run's span in ``time``, which
     must not fall along the order), ``rows``, and ``next``: the following run's ``first``.
     """
-    slice_key = [*group, "_slice"]
-    in_slice = Window.partitionBy(*slice_key).orderBy(*order)
-    starts_run = ~F.col(value).eqNullSafe(F.lag(value).over(in_slice))
-    pieces = (
-        with_slices(rows, group, order)
-        .withColumns({"_starts": starts_run.cast("int"), "_next": F.lead(time).over(in_slice)})
-        .withColumn("_piece", F.sum("_starts").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-    )
 
-    # At most two rows per cut point: how many runs end before each slice, and what follows it.
-    across = Window.partitionBy(*group).orderBy("_slice")
-    continues = F.col("_opens").eqNullSafe(F.lag("_closes").over(across)).cast("int")
-    seams = (
-        pieces.where(F.col("_slice").isNotNull())
-        .groupBy(*slice_key)
-        .agg(
-            F.min_by(value, "_piece").alias("_opens"),
-            F.max_by(value, "_piece").alias("_closes"),
-            F.max("_piece").alias("_pieces"),
-            F.min(time).alias("_begins"),
+    def runs_within(part: DataFrame, key: Sequence[str]) -> DataFrame:
+        in_order = Window.partitionBy(*key).orderBy(*order)
+        return (
+            part.withColumn("_starts", ~F.col(value).eqNullSafe(F.lag(value).over(in_order)))
+            .withColumn("run", F.count_if("_starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*key, "run", value)
+            .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("rows"))
+            .withColumn("next", F.lead("first").over(Window.partitionBy(*key).orderBy("run")))
         )
-        .withColumns({"_new_runs": F.col("_pieces") - continues, "_following": F.lead("_begins").over(across)})
-        .select(*slice_key, "_following", (F.sum("_new_runs").over(across) - F.col("_pieces")).alias("_offset"))
-    )
 
-    run = (F.col("_piece") + F.coalesce("_offset", F.lit(0))).alias("run")
-    following = F.coalesce("_next", "_following")
-    return (
-        pieces.join(F.broadcast(seams), slice_key, "left")
-        .groupBy(*group, run, value)
-        .agg(
-            F.min(time).alias("first"),
-            F.max(time).alias("last"),
-            F.count("*").alias("rows"),
-            F.when(F.bool_and(following.isNotNull()), F.max(following)).alias("next"),
+    def in_slices(hot: DataFrame) -> DataFrame:
+        slice_key = [*group, "_slice"]
+        sliced = with_slices(materialize(hot.distinct(), "hot-rows"), group, order)
+        pieces = materialize(runs_within(sliced, slice_key), "pieces")
+        ends = [F.min_by(value, "run").alias("_opens"), F.max_by(value, "run").alias("_closes")]
+        across = Window.partitionBy(*group).orderBy("_slice")
+        continues = F.col("_opens").eqNullSafe(F.lag("_closes").over(across)).cast("int")
+        # For each slice: how many runs end before it, and when the next slice begins.
+        seams = (
+            _across_slices(pieces, group, *ends, F.max("run").alias("_runs"), F.min("first").alias("_begins"))
+            .withColumns({"_new_runs": F.col("_runs") - continues, "_following": F.lead("_begins").over(across)})
+            .select(*slice_key, "_following", (F.sum("_new_runs").over(across) - F.col("_runs")).alias("_offset"))
         )
-    )
+        return (
+            pieces.join(F.broadcast(seams), slice_key, "left")
+            .groupBy(*group, (F.col("run") + F.coalesce("_offset", F.lit(0))).alias("run"), value)
+            .agg(
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
+                F.sum("rows").alias("rows"),
+                F.max_by(F.coalesce("next", "_following"), F.coalesce("_slice", F.lit(0))).alias("next"),
+            )
+        )
+
+    return by_key(rows, group, lambda ordinary: runs_within(ordinary.distinct(), group), in_slices, hot_keys)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from giftatlas.operators.joins import broadcast_if_small
 from giftatlas.sources.readers import union_all
-from giftatlas.sources.workspace import materialize
+from giftatlas.sources.workspace import materialize, materialize_and_measure
 
 
 def _surroundings(pairs: DataFrame, doublings: int) -> DataFrame:
@@ -28,13 +28,15 @@ def hops_from(sources: DataFrame, pairs: DataFrame, doublings: int = 2) -> DataF
     of every node, and then advances ``2 ** doublings`` steps per job.
     """
     near, stride = _surroundings(pairs, doublings), 2**doublings
-    bands = [materialize(sources.toDF("node").distinct().withColumn("hops", F.lit(0)), "band")]
+    bands, depth = [], 0
+    band = sources.toDF("node").distinct().withColumn("hops", F.lit(0))
     while True:
-        depth = (len(bands) - 1) * stride
-        frontier = bands[-1].where(F.col("hops") == depth)
-        if frontier.isEmpty():
+        band, frontier_size = materialize_and_measure(band, "band", f"count_if(hops = {depth})")
+        bands.append(band)
+        if not frontier_size:
             return union_all(bands)
-        found = near.join(broadcast_if_small(frontier), "node").select("other", F.col("steps") + depth)
+        frontier = broadcast_if_small(band.where(F.col("hops") == depth))
+        found = near.join(frontier, "node").select("other", F.col("steps") + depth)
         # Whatever lies within a stride of the frontier and was seen before is in the last two bands.
         shortest = union_all(bands[-2:]).union(found).groupBy("node").agg(F.min("hops").alias("hops"))
-        bands.append(materialize(shortest.where(F.col("hops") > depth), "band"))
+        band, depth = shortest.where(F.col("hops") > depth), depth + stride

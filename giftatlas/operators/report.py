@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from giftatlas.defaults import CONDUIT_ID, CURRENT_CYCLE, CYCLES, LISTED_GIFTS
 from giftatlas.functions.people import campaign_key, contact_key, voter_key
 from giftatlas.operators.collapse import campaign_totals, collapse_contacts, collapse_voters, enrich, keyed_in_zips
-from giftatlas.operators.gifts import as_donor_gifts, itemise, within_zips
+from giftatlas.operators.gifts import GIFT_COLUMNS, as_donor_gifts, within_zips
+from giftatlas.operators.skew import stored_if_large
 from giftatlas.operators.summary import compare_cycles, cycle_summary
 
 
@@ -47,11 +48,12 @@ def donor_report(sources: ReportSources, zips: DataFrame | None, options: Report
     gifts = as_donor_gifts(sources.contributions, options.conduit_id)
     voters, contacts, donations = sources.voters, sources.contacts, sources.campaign_donations
     if zips is not None:
-        gifts = within_zips(gifts, zips)
+        # A district is a sliver of the country, so the contributions are scanned for it only once.
+        gifts = stored_if_large(within_zips(gifts, zips).select(*GIFT_COLUMNS, "zip_code"), "district-gifts")
         voters = keyed_in_zips(voters, voter_key(), zips)
         contacts = keyed_in_zips(contacts, contact_key(), zips)
         donations = keyed_in_zips(donations, campaign_key(), zips)
-    summary = cycle_summary(itemise(gifts, sources.committees), options.listed_gifts, options.distinct_employment)
+    summary = cycle_summary(gifts, sources.committees, options.listed_gifts, options.distinct_employment)
     donors = compare_cycles(summary, options.cycles, options.anchor)
     return enrich(donors, collapse_voters(voters), collapse_contacts(contacts), campaign_totals(donations))
 

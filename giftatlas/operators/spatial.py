@@ -16,47 +16,51 @@ from pyspark.sql import functions as F
 
 EDGE_FIELDS = ("ring", "step", "x1", "y1", "x2", "y2")
 
-# A shape as one array of edges per polygon.
-EDGES_OF_SHAPE = """transform(shape, rings -> flatten(transform(rings, (v, ring) ->
-    transform(slice(v, 2, size(v)), (next, step) -> struct(
-        ring AS ring, step AS step, v[step][0] AS x1, v[step][1] AS y1, next[0] AS x2, next[1] AS y2)))))"""
+# The edges of all rings of a polygon, as one array.
+EDGES = """flatten(transform(rings, (v, ring) -> transform(slice(v, 2, size(v)), (next, step) ->
+    struct(ring AS ring, step AS step, v[step][0] AS x1, v[step][1] AS y1, next[0] AS x2, next[1] AS y2))))"""
+
+BOX = """struct(
+    array_min(rings[0])[0] AS west, array_min(transform(rings[0], vertex -> vertex[1])) AS south,
+    array_max(rings[0])[0] AS east, array_max(transform(rings[0], vertex -> vertex[1])) AS north,
+    rings[0][0][0] AS x0, rings[0][0][1] AS y0)"""
 
 
 def _polygons(shapes: DataFrame) -> DataFrame:
-    """One row per polygon, with its edges and bounding box. Null and empty shapes have none."""
-    return (
-        shapes.selectExpr("id", f"posexplode({EDGES_OF_SHAPE}) AS (part, edges)")
-        .where("size(edges) > 0")
-        .selectExpr(
-            "*",
-            "array_min(edges.x1) AS west",
-            "array_max(edges.x1) AS east",
-            "array_min(edges.y1) AS south",
-            "array_max(edges.y1) AS north",
-            "edges[0].x1 AS x0",
-            "edges[0].y1 AS y0",
-        )
-    )
+    """One row per polygon, with its bounding box and first vertex. Null and empty shapes have none.
 
+    Here and below, exploding an array of one makes Spark compute a value once instead of inside each later filter.
+    """
+    polygons = shapes.selectExpr("id", "posexplode(shape) AS (part, rings)").where("size(get(rings, 0)) > 1")
+    return polygons.selectExpr("*", f"inline(array({BOX}))")
 
-def _cell_size(polygons: DataFrame) -> float:
-    """The root mean square extent. With it the polygons cover a few cells each, in any unit and mix of sizes."""
-    return polygons.selectExpr("sqrt(avg(pow(greatest(east - west, north - south), 2)))").first()[0] or 1.0
 
+def _box_overlaps(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Polygons ``a_*`` and ``b_*`` whose boxes meet, each pair once: in the cell where their overlap begins.
 
-def _box_overlaps(left: DataFrame, right: DataFrame, cell: float) -> DataFrame:
-    """Polygons ``a_*`` and ``b_*`` whose boxes meet, each pair once: in the cell where their overlap begins."""
+    Cells are as wide as the root mean square extent. So polygons cover a few cells each on average, in any unit and
+    any mix of sizes. Right polygons beyond the box around all left ones are dropped before their edges are listed.
+    """
+    both = left.selectExpr("*", "true AS is_left")
+    if right is not left:
+        both = both.union(right.selectExpr("*", "false"))
+    cell, west, south, east, north = both.selectExpr(
+        "coalesce(nullif(sqrt(avg(pow(greatest(east - west, north - south), 2))), 0), 1)",
+        *(f"coalesce({bound} FILTER (WHERE is_left), 0)" for bound in ("min(west)", "min(south)", "max(east)", "max(north)")),
+    ).first()
 
     def by_cell(polygons: DataFrame, side: str) -> DataFrame:
         return polygons.selectExpr(
             *(f"{name} AS {side}_{name}" for name in polygons.columns),
+            f"explode(array({EDGES})) AS {side}_edges",
             f"explode(sequence(floor(west / {cell}D), floor(east / {cell}D))) AS cell_x",
             f"explode(sequence(floor(south / {cell}D), floor(north / {cell}D))) AS cell_y",
         )
 
+    nearby = right.where(f"east >= {west}D AND west <= {east}D AND north >= {south}D AND south <= {north}D")
     return (
         by_cell(left, "a")
-        .join(by_cell(right, "b"), ["cell_x", "cell_y"])
+        .join(by_cell(nearby, "b"), ["cell_x", "cell_y"])
         .where(
             f"""a_west <= b_east AND b_west <= a_east AND a_south <= b_north AND b_south <= a_north
             AND cell_x = floor(greatest(a_west, b_west) / {cell}D)
@@ -65,10 +69,6 @@ def _box_overlaps(left: DataFrame, right: DataFrame, cell: float) -> DataFrame:
     )
 
 
-def _candidates(left: DataFrame, right: DataFrame) -> DataFrame:
-    return _box_overlaps(left, right, _cell_size(left.union(right)))
-
-
 def _explode_edges(pairs: DataFrame, side: str) -> DataFrame:
     fields = ", ".join(f"{side}_{field}" for field in EDGE_FIELDS)
     return pairs.selectExpr("*", f"inline({side}_edges) AS ({fields})")
@@ -136,19 +136,20 @@ def spatial_join(left: DataFrame, right: DataFrame) -> DataFrame:
 
     It is faster with the larger shapes on the left.
     """
-    return _meeting_ids(_candidates(_polygons(left), _polygons(right)))
+    return _meeting_ids(_box_overlaps(_polygons(left), _polygons(right)))
 
 
 def spatial_self_join(shapes: DataFrame) -> DataFrame:
     """``left_id``, ``right_id`` of every two different shapes that meet, once, with the smaller id left."""
     polygons = _polygons(shapes)
-    return _meeting_ids(_box_overlaps(polygons, polygons, _cell_size(polygons)).where("a_id < b_id"))
+    return _meeting_ids(_box_overlaps(polygons, polygons).where("a_id < b_id"))
 
 
 def _measured_polygons(shapes: DataFrame) -> DataFrame:
     """Polygons with their ``area``, and per ring a sign that is 1 if the inside lies left of its edges."""
-    signed_areas = """transform(sequence(0, array_max(edges.ring)), ring -> aggregate(
-        edges, 0D, (area, e) -> area + if(e.ring = ring, (e.x1 - e.x2) * (e.y1 + e.y2 - 2 * south) / 2, 0D)))"""
+    signed_areas = """transform(rings, v -> aggregate(
+        transform(slice(v, 2, size(v)), (next, step) -> (v[step][0] - next[0]) * (v[step][1] + next[1] - 2 * south)),
+        0D, (area, strip) -> area + strip / 2))"""
     return (
         _polygons(shapes)
         .selectExpr("*", f"{signed_areas} AS ring_areas")
@@ -200,7 +201,7 @@ def _shared_areas(pairs: DataFrame) -> DataFrame:
 def area_shares(left: DataFrame, right: DataFrame) -> DataFrame:
     """The pairs of ``spatial_join`` with ``area_share``: the part of the right shape that the left one covers."""
     right_polygons = _measured_polygons(right)
-    pairs = _candidates(_measured_polygons(left), right_polygons)
+    pairs = _box_overlaps(_measured_polygons(left), right_polygons)
     right_areas = right_polygons.groupBy(F.col("id").alias("right_id")).agg(F.sum("area").alias("area"))
     # Nine digits hide the floating-point noise, so that shapes that only touch get exactly 0.
     part = "least(greatest(round(try_divide(shared_area, area), 9), 0D), 1D)"

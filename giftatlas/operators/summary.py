@@ -2,25 +2,27 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftatlas.defaults import CURRENT_CYCLE, LISTED_GIFTS
 from giftatlas.functions.gifts import employment_label, gift_label, money_sum
+from giftatlas.operators.gifts import find_hot_donors, itemise
 from giftatlas.operators.joins import skew_safe_join
-from giftatlas.operators.ordered import top_k, with_row_numbers
+from giftatlas.operators.ordered import Order, top_k, with_running_total
+from giftatlas.operators.skew import is_hot
 from giftatlas.sources.workspace import materialize
 
 DONOR_CYCLE = ("cycle", "person_key")
 MEASURES = ("total", "largest", "number_of_donations", "list", "employment")
 
 
-def giving_measures(amount: str = "amount") -> list[Column]:
+def giving_measures() -> list[Column]:
     """``total``, ``largest`` and ``number_of_donations`` of a group's non-null amounts; null, null, 0 without any."""
     return [
-        money_sum(amount).alias("total"),
-        F.max(amount).alias("largest"),
-        F.count(amount).alias("number_of_donations"),
+        money_sum("amount").alias("total"),
+        F.max("amount").alias("largest"),
+        F.count("amount").alias("number_of_donations"),
     ]
 
 
@@ -39,114 +41,117 @@ def giving_stats(gifts: DataFrame, group: Sequence[str] = DONOR_CYCLE) -> DataFr
 
 
 def _largest_first() -> list[Column]:
-    return [F.desc_nulls_last("amount"), F.asc_nulls_last("cmte_nm")]
+    """Ascending sort keys for: amount descending, then committee name, with nulls last in both."""
+    return [F.isnull("amount"), -F.col("amount"), F.isnull("cmte_nm"), F.col("cmte_nm")]
 
 
 def top_k_gifts(gifts: DataFrame, k: int = LISTED_GIFTS) -> DataFrame:
     """Each donor's ``k`` largest gifts per cycle, numbered in ``top_k``. Ties go by committee name, then row id."""
-    return top_k(gifts, DONOR_CYCLE, [*_largest_first(), "sub_id"], k, "top_k")
+    # Spark sorts fastest when the first key tells most rows apart.
+    return top_k(gifts, ["person_key", "cycle"], [*_largest_first(), "sub_id"], k, "top_k")
 
 
 def rank_gifts(gifts: DataFrame) -> DataFrame:
     """All gifts, numbered as in ``top_k_gifts``."""
     # A stored serial number tells exact copies apart, so that even a heap of them can be cut into slices.
-    numbered = materialize(gifts.withColumn("_serial", F.monotonically_increasing_id()), "gifts")
-    amount, name = F.col("amount"), F.col("cmte_nm")
-    order = [amount.isNull(), -amount, name.isNull(), name, "sub_id", "_serial"]
-    ranked = with_row_numbers(numbered, DONOR_CYCLE, order, "top_k")
+    serials = materialize(gifts.withColumn("_serial", F.monotonically_increasing_id()), "gifts")
+    order = [*_largest_first(), "sub_id", "_serial"]
+    ranked = with_running_total(serials, ["person_key", "cycle"], order, F.lit(1), "top_k")
     return ranked.select(*gifts.columns, F.col("top_k").cast("int"))
 
 
-def _tallies(
-    gifts: DataFrame, group: Sequence[str], detail: Sequence[str], ranked: Sequence[str], order: list[Column], k: int
+def _reduced(hot: DataFrame, group: Sequence[str], order: Order, k: int, detail: Sequence[str]) -> DataFrame:
+    """Hot donors' gifts as few entries: each group's first ``k`` in ``order``, and a tally per value of ``detail``."""
+    alike = materialize(hot.groupBy(*hot.columns).agg(F.count("*").alias("_copies"), *giving_measures()), "hot-gifts")
+    up_to_k = alike.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(k)))))
+    candidates = top_k(up_to_k, group, order, k).select(*hot.columns, F.lit(True).alias("_listed"))
+    tallies = alike.groupBy(*group, *detail).agg(F.sum("_copies").alias("_copies"), *merged_measures())
+    return candidates.unionByName(tallies, allowMissingColumns=True)
+
+
+def _entries(
+    gifts: DataFrame, hot_donors: Collection[int], group: Sequence[str], order: Order, k: int, detail: Sequence[str]
 ) -> DataFrame:
-    """Reduce each group, in one scan, to the few rows that its summary needs.
+    """The rows from which a group's summary is made, partitioned by donor and bounded in number.
 
-    Gifts are tallied twice. Tallies by ``detail`` carry the measures and all stay; they have ``_listed`` false.
-    Tallies by the ``ranked`` columns stay only if they are among the group's first ``k``. Spark combines and
-    ranks ahead of each shuffle, so no task ever holds all the gifts of a prolific donor.
+    A gift of an ordinary donor is one entry: a candidate for the list (``_listed``), and a tally of itself with
+    ``_copies`` and the three measures. A hot donor's gifts are reduced across many tasks first.
     """
-    listed = F.col("_listed")
-    both = gifts.select(*group, *detail, *ranked, F.explode(F.array(F.lit(False), F.lit(True))).alias("_listed"))
-    tallies = (
-        both.select(
-            *group,
-            listed,
-            *(F.when(~listed, F.col(name)).alias(name) for name in detail),
-            *(F.when(listed, F.col(name)).alias(name) for name in ranked),
-            F.when(~listed, F.col("amount")).alias("_measured"),
-        )
-        .groupBy(*group, listed, *detail, *ranked)
-        .agg(F.count("*").alias("_copies"), *giving_measures("_measured"))
+    entries = gifts.selectExpr(
+        "*",
+        "true AS _listed",
+        "1 AS _copies",
+        "amount AS total",
+        "amount AS largest",
+        "int(amount IS NOT NULL) AS number_of_donations",
     )
-    # The unlisted tallies tie for the first place.
-    place = F.dense_rank().over(Window.partitionBy(*group).orderBy(listed, *order))
-    return tallies.withColumn("_place", place).where(F.col("_place") <= k + 1)
+    if hot_donors:
+        hot = is_hot(["person_key"], hot_donors)
+        entries = entries.where(~hot).unionByName(_reduced(gifts.where(hot), group, order, k, detail))
+    return entries.repartition("person_key")
 
 
-def _first_listed(item: Column, k: int) -> Column:
-    """From a group's tallies: ``item`` for each of its ``k`` largest gifts, in order."""
-    repeated = F.array_repeat(item, F.least("_copies", F.lit(k)).cast("int"))
-    entries = F.collect_list(F.when(F.col("_listed"), F.struct("_place", repeated.alias("items"))))
-    return F.slice(F.flatten(F.sort_array(entries)["items"]), 1, k)
+def giving_with_top_amounts(gifts: DataFrame, group: Sequence[str], k: int, greatest: Sequence[str] = ()) -> DataFrame:
+    """``giving_stats`` for groups within a donor, plus ``top_amounts`` and the maximum of each ``greatest`` column.
+
+    ``top_amounts`` holds the ``k`` largest non-null amounts, descending, equal ones kept.
+    """
+    narrow = gifts.select(*group, "amount", *greatest)
+    amounts = F.collect_list(F.when(F.col("_listed"), F.col("amount")))
+    return (
+        _entries(narrow, find_hot_donors(gifts), group, [F.desc("amount")], k, detail=greatest)
+        .groupBy(*group)
+        .agg(
+            *merged_measures(),
+            F.slice(F.sort_array(amounts, asc=False), 1, k).alias("top_amounts"),
+            *(F.max(name).alias(name) for name in greatest),
+        )
+    )
 
 
 def _comma_list(labels: Column) -> Column:
     return F.nullif(F.array_join(labels, ","), F.lit(""))
 
 
-def giving_with_top_amounts(gifts: DataFrame, group: Sequence[str], k: int) -> DataFrame:
-    """``giving_stats`` plus ``top_amounts``: the ``k`` largest non-null amounts, descending, equal ones kept."""
-    tallies = _tallies(gifts, group, [], ["amount"], [F.desc_nulls_last("amount")], k)
-    top_amounts = F.array_compact(_first_listed(F.col("amount"), k))
-    return tallies.groupBy(*group).agg(*merged_measures(), top_amounts.alias("top_amounts"))
-
-
-def _with_job(gifts: DataFrame) -> DataFrame:
-    return gifts.where(F.col("person_key").isNotNull()).withColumn("job", employment_label("occupation", "employer"))
-
-
-def _employment_list(distinct_employment: Collection[int]) -> Column:
-    """From a donor's tallies by ``job``: the jobs in ascending order, each written out once per gift or just once."""
-    repeats = F.when(F.col("cycle").isin(*distinct_employment), 0).otherwise(F.col("_copies") - 1).cast("int")
-    text = F.concat("job", F.repeat(F.concat(F.lit(","), "job"), repeats))
-    jobs = F.collect_list(F.when(F.col("job").isNotNull(), F.struct("job", text.alias("text"))))
-    return _comma_list(F.sort_array(jobs)["text"]).alias("employment")
-
-
-def employment(gifts: DataFrame, distinct_employment: Collection[int]) -> DataFrame:
-    """Only the ``employment`` of ``cycle_summary``."""
-    tallies = _with_job(gifts).groupBy(*DONOR_CYCLE, "job").agg(F.count("*").alias("_copies"))
-    return tallies.groupBy(*DONOR_CYCLE).agg(_employment_list(distinct_employment))
-
-
-def top_gift_list(gifts: DataFrame, k: int = LISTED_GIFTS) -> DataFrame:
-    """Only the ``list`` of ``cycle_summary``."""
-    entries = F.collect_list(F.struct("top_k", gift_label(F.col("amount"), "cmte_nm").alias("label")))
-    return top_k_gifts(gifts, k).groupBy(*DONOR_CYCLE).agg(_comma_list(F.sort_array(entries)["label"]).alias("list"))
-
-
-def with_top_gifts(gifts: DataFrame, lists: DataFrame) -> DataFrame:
-    """Each gift beside its donor's row of ``top_gift_list``."""
-    return skew_safe_join(gifts, lists, DONOR_CYCLE)
-
-
 def cycle_summary(
-    gifts: DataFrame, k: int = LISTED_GIFTS, distinct_employment: Collection[int] = (CURRENT_CYCLE,)
+    gifts: DataFrame,
+    committees: DataFrame,
+    k: int = LISTED_GIFTS,
+    distinct_employment: Collection[int] = (CURRENT_CYCLE,),
 ) -> DataFrame:
-    """One row per cycle and donor of the itemised gifts, with the five ``MEASURES``.
+    """One row per cycle and donor, with the five ``MEASURES`` of their gifts to registered committees.
 
     ``list`` labels the ``k`` largest gifts; a gift without an amount or committee name takes its place but
     shows no label. ``employment`` lists every gift's occupation and employer in ascending order, without
     repeats in the cycles of ``distinct_employment``. Empty lists are null.
     """
-    tallies = _tallies(_with_job(gifts), DONOR_CYCLE, ["job"], ["amount", "cmte_nm"], _largest_first(), k)
-    labels = _first_listed(gift_label(F.col("amount"), "cmte_nm"), k)
-    return tallies.groupBy(*DONOR_CYCLE).agg(
-        *merged_measures(), _comma_list(labels).alias("list"), _employment_list(distinct_employment)
+    gifts = gifts.where("person_key IS NOT NULL")
+    job = employment_label("occupation", "employer").alias("job")
+    itemised = itemise(gifts, committees).select(*DONOR_CYCLE, "amount", "cmte_nm", job)
+
+    candidates = F.collect_list(F.when(F.col("_listed"), F.struct(*_largest_first(), "amount")))
+    labels = F.transform(F.slice(F.sort_array(candidates), 1, k), lambda gift: gift_label(gift.amount, gift.cmte_nm))
+
+    once, tallied = F.col("cycle").isin(*distinct_employment), F.isnotnull("_copies")
+    distinct_jobs = F.sort_array(F.collect_set(F.when(once, F.col("job"))))
+    repeated_jobs = F.transform(
+        F.sort_array(F.collect_list(F.when(~once & tallied, F.struct("job", "_copies")))),
+        lambda tally: F.concat(tally.job, F.repeat(F.concat(F.lit(","), tally.job), tally["_copies"] - 1)),
+    )
+    jobs = F.concat(distinct_jobs, repeated_jobs)
+    return (
+        _entries(itemised, find_hot_donors(gifts), DONOR_CYCLE, _largest_first(), k, detail=["job"])
+        .groupBy("person_key", "cycle")
+        .agg(*merged_measures(), _comma_list(labels).alias("list"), _comma_list(jobs).alias("employment"))
+        .select(*DONOR_CYCLE, *MEASURES)
     )
 
 
+def with_top_gifts(gifts: DataFrame, summary: DataFrame) -> DataFrame:
+    """Each gift beside the ``list`` of its donor's summary for that cycle."""
+    return skew_safe_join(gifts, summary.select(*DONOR_CYCLE, "list"), DONOR_CYCLE)
+
+
 def compare_cycles(summary: DataFrame, cycles: Sequence[int], anchor: int | None) -> DataFrame:
     """One row per donor, with ``<measure>_<cycle>`` columns; those of a cycle without gifts are null.
 

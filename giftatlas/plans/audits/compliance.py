@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from giftatlas.defaults import CURRENT_CYCLE, ELECTION_LIMIT
 from giftatlas.functions.gifts import TOTAL, money_sum
-from giftatlas.operators.gifts import drop_copies
+from giftatlas.operators.gifts import by_donor, drop_copies
 from giftatlas.operators.joins import skew_safe_join
+from giftatlas.operators.ordered import with_running_minimum
+from giftatlas.operators.skew import stored_if_large
 from giftatlas.plans.inputs import read_donor_gifts, read_gifts, read_support
 from giftatlas.sources.readers import Data
 from giftatlas.sources.workspace import materialize
 
-ACCOUNT = ["cycle", "person_key", "recipient_id"]
+ACCOUNT = ["person_key", "recipient_id", "cycle"]
 
 
 def _covering_days(claims: DataFrame, gifts: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def _first_covering_gifts(claims: DataFrame, gifts: DataFrame) -> DataFrame:
     day = [*ACCOUNT, "gift_date"]
     amounts = gifts.unionByName(claims.select(*day, "amount").distinct(), allowMissingColumns=True)
     gift = F.when(F.col("sub_id").isNotNull(), F.struct("sub_id", "amount"))
-    best = amounts.withColumn("gift", F.min(gift).over(Window.partitionBy(*day).orderBy(F.desc("amount"))))
+    best = with_running_minimum(amounts, day, [-F.col("amount"), F.isnull("sub_id")], gift, "gift")
     return claims.join(best.where("sub_id IS NULL").drop("sub_id"), [*day, "amount"])
 
 
@@ -48,7 +50,8 @@ def match_refunds(spark: SparkSession, data: Data) -> DataFrame:
     """
     refunds = drop_copies(
         read_gifts(spark, data).where("amount < 0"),
-        *ACCOUNT[1:],
+        "person_key",
+        "recipient_id",
         F.col("gift_date").alias("refund_date"),
         F.abs("amount").alias("amount"),
     )
@@ -59,7 +62,8 @@ def match_refunds(spark: SparkSession, data: Data) -> DataFrame:
     refunded = skew_safe_join(gifts, refunds.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
     gifts = materialize(refunded.groupBy(*ACCOUNT, "gift_date", "amount").agg(F.min("sub_id").alias("sub_id")), "gifts")
 
-    matches = materialize(_first_covering_gifts(_covering_days(claims, gifts), gifts), "matches")
+    dated_claims = stored_if_large(_covering_days(claims, gifts), "claims")
+    matches = materialize(_first_covering_gifts(dated_claims, gifts), "matches")
     return skew_safe_join(refunds, matches, claims.columns, "left").selectExpr(
         "cycle",
         "sub_id AS refund_sub_id",
@@ -81,18 +85,21 @@ def over_limit_donors(
     """
     account = ["person_key", "recipient_id", "election"]
     gifts = read_donor_gifts(spark, data, [cycle]).withColumnRenamed("transaction_pgi", "election")
-    complete = gifts.where(" AND ".join(f"{name} IS NOT NULL" for name in [*account, "gift_date", "amount"]))
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in [*account, "gift_date", "amount"])
     so_far = Window.partitionBy(*account).orderBy("gift_date").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        drop_copies(complete, *account, "gift_date", "amount")
-        .groupBy(*account, "gift_date")
-        .agg(F.sum("amount").alias("amount"))
-        .withColumn("balance", F.sum("amount").over(so_far))
-        .groupBy(*account)
-        .agg(
-            F.min(F.when(F.col("balance") > limit, F.col("gift_date"))).alias("first_over"),
-            F.max("balance").cast(TOTAL).alias("peak"),
-            money_sum("amount").alias("final_total"),
+
+    def balances(rows: DataFrame) -> DataFrame:
+        return (
+            drop_copies(rows.where(complete), *account, "gift_date", "amount")
+            .groupBy(*account, "gift_date")
+            .agg(F.sum("amount").alias("amount"))
+            .withColumn("balance", F.sum("amount").over(so_far))
+            .groupBy(*account)
+            .agg(
+                F.min(F.when(F.col("balance") > limit, F.col("gift_date"))).alias("first_over"),
+                F.max("balance").cast(TOTAL).alias("peak"),
+                money_sum("amount").alias("final_total"),
+            )
         )
-        .where("first_over IS NOT NULL")
-    )
+
+    return by_donor(gifts, balances).where("first_over IS NOT NULL")

@@ -1,38 +1,68 @@
 """What goes wrong with gifts that pass through the conduit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from giftatlas.defaults import COMMITTEE_ID_PATTERN
-from giftatlas.operators.gifts import drop_copies, split_conduit
+from giftatlas.defaults import COMMITTEE_ID_PATTERN, CONDUIT_ID
+from giftatlas.operators.gifts import by_donor, drop_copies, split_conduit, supporting
 from giftatlas.operators.joins import skew_safe_join
-from giftatlas.plans.inputs import read_committee_names, read_gifts, read_support
+from giftatlas.plans.inputs import read_committee_names, read_donor_gifts, read_gifts
 from giftatlas.sources.readers import Data
+from giftatlas.sources.workspace import materialize
+
+SAME_GIFT = ["person_key", "recipient_id", "amount", "cycle"]
+
+
+def _reports(gifts: DataFrame) -> DataFrame:
+    via_conduit = F.col("cmte_id") == CONDUIT_ID
+    return drop_copies(
+        supporting(gifts).where("gift_date IS NOT NULL"),
+        "person_key",
+        "recipient_id",
+        "amount",
+        F.unix_date("gift_date").alias("day"),
+        via_conduit.cast("int").alias("reports"),
+        F.when(via_conduit, F.col("sub_id")).alias("report_id"),
+    )
+
+
+def _look_back(rows: DataFrame, max_days: int) -> DataFrame:
+    """The rows that have conduit reports of the same gift in the last days, with the latest report and their number.
+
+    Each row stands for ``reports`` conduit rows of its ``day``, possibly none, of which ``report_id`` is the first.
+    Both frames only grow, so the cost does not depend on how many rows fall within the days.
+    """
+    in_order = Window.partitionBy(*SAME_GIFT).orderBy("day")
+    so_far, too_early = (in_order.rangeBetween(Window.unboundedPreceding, end) for end in (0, -max_days - 1))
+    latest = F.min(F.when(F.col("reports") > 0, F.struct(-F.col("day"), "report_id", "day"))).over(so_far)
+    candidates = F.sum("reports").over(so_far) - F.coalesce(F.sum("reports").over(too_early), F.lit(0))
+    return rows.withColumns({"latest": latest, "candidates": candidates}).where("candidates > 0")
 
 
 def conduit_double_counts(spark: SparkSession, data: Data, *, max_days: int = 7) -> DataFrame:
     """Direct gifts that the conduit had already reported: same donor, recipient and amount, a few days earlier.
 
-    Conduit rows are reduced to one per day and then offered to each of the following days. A direct row thus
-    meets a single row in an equi-join, however often the donor repeats a gift.
+    The two kinds of row are never paired. A hot donor's gifts are looked up once per day, not once per row.
     """
-    same_gift = ["cycle", "person_key", "recipient_id", "amount"]
-    dated = read_support(spark, data).where("gift_date IS NOT NULL")
-    conduit, direct = (drop_copies(side, *same_gift[1:], "gift_date") for side in split_conduit(dated))
-
-    offers = (
-        conduit.groupBy(*same_gift, "gift_date")
-        .agg(F.min("sub_id").alias("sub_id"), F.count("*").alias("rows"))
-        .withColumn("days", F.explode(F.sequence(F.lit(0), F.lit(max_days))))
-        .groupBy(*same_gift, F.date_add("gift_date", "days").alias("gift_date"))
-        .agg(
-            F.min_by("sub_id", "days").alias("conduit_sub_id"),
-            F.min("days").alias("days_apart"),
-            F.sum("rows").alias("candidates"),
-        )
-    )
-    return skew_safe_join(direct, offers, [*same_gift, "gift_date"]).select(
-        "cycle", F.col("sub_id").alias("direct_sub_id"), "conduit_sub_id", *same_gift[1:], "days_apart", "candidates"
+
+    def per_row(gifts: DataFrame) -> DataFrame:
+        return _look_back(_reports(gifts), max_days).where("reports = 0")
+
+    def per_day(gifts: DataFrame) -> DataFrame:
+        rows, day = materialize(_reports(gifts), "hot-gifts"), [*SAME_GIFT, "day"]
+        days = rows.groupBy(*day).agg(F.sum("reports").alias("reports"), F.min("report_id").alias("report_id"))
+        findings = materialize(_look_back(days, max_days).drop("reports", "report_id"), "findings")
+        return skew_safe_join(rows.where("reports = 0"), findings, day)
+
+    return by_donor(read_donor_gifts(spark, data), per_row, per_day).selectExpr(
+        "cycle",
+        "sub_id AS direct_sub_id",
+        "latest.report_id AS conduit_sub_id",
+        "person_key",
+        "recipient_id",
+        "amount",
+        "day - latest.day AS days_apart",
+        "candidates",
     )
 
 

@@ -7,6 +7,7 @@ from giftatlas.defaults import CYCLES, DISTRICT, STATE
 from giftatlas.functions.gifts import money_sum_or_zero
 from giftatlas.functions.people import campaign_key, contact_key, contribution_key, is_zip5, voter_key, zip5
 from giftatlas.operators.joins import skew_safe_join
+from giftatlas.operators.skew import by_key
 from giftatlas.plans.inputs import read_committee_names, read_gifts, stored_district_zips
 from giftatlas.sources.readers import Data, check_schemas, read_table, union_all
 
@@ -38,12 +39,20 @@ def dropped_gift_audit(spark: SparkSession, data: Data, *, state: str = STATE, d
 
 def key_profile(rows: DataFrame, key: Column, zip_code: Column, identity: list[str]) -> DataFrame:
     """One row of counts on how well a source can be linked. Rows equal in ``identity`` are repeats."""
-    distinct_rows = rows.groupBy(*identity, key.alias("_key"), is_zip5(zip_code).alias("_good_zip")).count()
-    per_key = distinct_rows.groupBy("_key").agg(
-        F.sum("count").alias("rows"),
-        F.sum(F.col("count") - 1).alias("repeats"),
-        F.sum(F.when(~F.col("_good_zip"), F.col("count"))).alias("bad_zips"),
-    )
+
+    def key_counts(part: DataFrame) -> DataFrame:
+        return (
+            part.groupBy("_key", "_good_zip", *identity)
+            .count()
+            .groupBy("_key")
+            .agg(
+                F.sum("count").alias("rows"),
+                F.sum(F.col("count") - 1).alias("repeats"),
+                F.sum(F.when(~F.col("_good_zip"), F.col("count"))).alias("bad_zips"),
+            )
+        )
+
+    per_key = by_key(rows.withColumns({"_key": key, "_good_zip": is_zip5(zip_code)}), ["_key"], key_counts)
     return per_key.selectExpr(
         "sum(rows) AS row_count",
         "sum(repeats) AS repeated_rows",

@@ -8,6 +8,7 @@ from giftatlas.functions.gifts import money_sum
 from giftatlas.functions.people import tidy
 from giftatlas.operators.gifts import drop_copies
 from giftatlas.operators.ordered import top_k
+from giftatlas.operators.skew import by_key
 from giftatlas.plans.inputs import read_support
 from giftatlas.sources.readers import Data
 
@@ -17,14 +18,17 @@ def bundled_gifts(spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE
     event = ["recipient_id", "firm", "gift_date"]
     gifts = read_support(spark, data, [cycle]).where("firm IS NOT NULL AND gift_date IS NOT NULL")
     lead_donor = F.min(F.struct(-F.col("amount"), "person_key"))["person_key"]
-    return (
-        drop_copies(gifts, *event, "person_key", "amount")
-        .groupBy(*event, "person_key")
-        .agg(F.sum("amount").alias("amount"))
-        .groupBy(*event)
-        .agg(F.count("*").alias("donors"), money_sum("amount").alias("total"), lead_donor.alias("lead_donor"))
-        .where(F.col("donors") >= min_donors)
-    )
+
+    def events(rows: DataFrame) -> DataFrame:
+        return (
+            drop_copies(rows, *event, "person_key", "amount")
+            .groupBy(*event, "person_key")
+            .agg(F.sum("amount").alias("amount"))
+            .groupBy(*event)
+            .agg(F.count("*").alias("donors"), money_sum("amount").alias("total"), lead_donor.alias("lead_donor"))
+        )
+
+    return by_key(gifts, event, events).where(F.col("donors") >= min_donors)
 
 
 def top_employers_by_committee(

@@ -7,20 +7,21 @@ from giftatlas.defaults import CURRENT_CYCLE, CYCLES, PREVIOUS_CYCLE
 from giftatlas.functions.dates import month_number, quarter_number, within_cycles
 from giftatlas.functions.gifts import TOTAL, money_or_zero, money_sum, share
 from giftatlas.functions.people import tidy
-from giftatlas.operators.gifts import drop_copies
+from giftatlas.operators.gifts import by_donor, drop_copies, find_hot_donors, supporting
 from giftatlas.operators.joins import skew_safe_join
 from giftatlas.operators.ordered import collapse_runs
 from giftatlas.operators.summary import giving_with_top_amounts
-from giftatlas.plans.inputs import read_committee_names, read_donor_gifts, read_support
+from giftatlas.plans.inputs import read_committee_names, read_donor_gifts
 from giftatlas.sources.readers import Data
 
 
 def donor_committee_summary(spark: SparkSession, data: Data, *, k: int = 3) -> DataFrame:
     """What each donor gave to each registered committee per cycle, with the largest amounts."""
-    group = ["cycle", "person_key", "recipient_id"]
-    giving = giving_with_top_amounts(read_donor_gifts(spark, data), group, k)
-    named = skew_safe_join(giving, read_committee_names(spark, data), ["cycle", "recipient_id"])
-    return named.select(*group, "cmte_nm", "total", "largest", "number_of_donations", "top_amounts")
+    committee = ["cycle", "recipient_id"]
+    giving = giving_with_top_amounts(read_donor_gifts(spark, data), ["person_key", *committee], k)
+    return skew_safe_join(giving, read_committee_names(spark, data), committee).select(
+        "cycle", "person_key", "recipient_id", "cmte_nm", "total", "largest", "number_of_donations", "top_amounts"
+    )
 
 
 def donor_cycle_change(
@@ -51,32 +52,35 @@ def recurring_gift_streaks(spark: SparkSession, data: Data, *, min_months: int =
     Gifts are counted per month first, so even the busiest donor's window has one row per month.
     """
     same_gift = ["person_key", "recipient_id", "amount"]
-    dated = read_support(spark, data).where("gift_date IS NOT NULL")
     # Within a run, month and row number rise together, so their difference names the run.
     run = month_number("month") - F.row_number().over(Window.partitionBy(*same_gift).orderBy("month"))
-    return (
-        drop_copies(dated, *same_gift, F.trunc("gift_date", "month").alias("month"))
-        .groupBy(*same_gift, "month")
-        .count()
-        .withColumn("run", run)
-        .groupBy(*same_gift, "run")
-        .agg(
-            F.min("month").alias("first_month"),
-            F.max("month").alias("last_month"),
-            F.count("*").alias("months"),
-            F.sum("count").alias("gifts"),
+
+    def streaks(gifts: DataFrame) -> DataFrame:
+        dated = supporting(gifts).where("gift_date IS NOT NULL")
+        return (
+            drop_copies(dated, *same_gift, F.trunc("gift_date", "month").alias("month"))
+            .groupBy(*same_gift, "month")
+            .count()
+            .withColumn("run", run)
+            .groupBy(*same_gift, "run")
+            .agg(
+                F.min("month").alias("first_month"),
+                F.max("month").alias("last_month"),
+                F.count("*").alias("months"),
+                F.sum("count").alias("gifts"),
+            )
         )
-        .where(F.col("months") >= min_months)
-        .drop("run")
-    )
+
+    return by_donor(read_donor_gifts(spark, data), streaks).where(F.col("months") >= min_months).drop("run")
 
 
 def employment_spells(spark: SparkSession, data: Data) -> DataFrame:
     """Each donor's job history: a row per unbroken run of gifts that name the same employer."""
-    gifts = read_donor_gifts(spark, data).where("gift_date IS NOT NULL AND trim(employer) != ''")
-    reports = drop_copies(gifts, "person_key", "gift_date", tidy("employer").alias("employer"))
-    spells = collapse_runs(reports, ["person_key"], ["gift_date", "cycle", "sub_id"], "employer", "gift_date")
-    return spells.selectExpr(
+    order = ["gift_date", "cycle", "sub_id"]
+    gifts = read_donor_gifts(spark, data)
+    dated = gifts.where("gift_date IS NOT NULL AND trim(employer) != ''")
+    reports = dated.select("person_key", *order, tidy("employer").alias("employer"))
+    return collapse_runs(reports, ["person_key"], order, "employer", "gift_date", find_hot_donors(gifts)).selectExpr(
         "person_key",
         "int(run) AS spell",
         "employer",
@@ -87,18 +91,22 @@ def employment_spells(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def donor_retention_cohorts(spark: SparkSession, data: Data) -> DataFrame:
-    """Donors by the quarter of their first gift, and how many of them give in each later quarter.
-
-    Both windows have one row per quarter.
-    """
-    gifts = read_donor_gifts(spark, data).where((F.col("amount") > 0) & within_cycles("gift_date", CYCLES))
-    later = (quarter_number("quarter") - quarter_number("cohort")).alias("quarters_later")
+def _quarters_with_cohort(gifts: DataFrame) -> DataFrame:
+    """One row per donor and quarter with gifts; the window over a donor is as short as that."""
     return (
         drop_copies(gifts, "person_key", F.trunc("gift_date", "quarter").alias("quarter"), "amount")
         .groupBy("person_key", "quarter")
         .agg(F.sum("amount").alias("amount"))
         .withColumn("cohort", F.min("quarter").over(Window.partitionBy("person_key")))
+    )
+
+
+def donor_retention_cohorts(spark: SparkSession, data: Data) -> DataFrame:
+    """Donors by the quarter of their first gift, and how many of them give in each later quarter."""
+    gifts = read_donor_gifts(spark, data).where((F.col("amount") > 0) & within_cycles("gift_date", CYCLES))
+    later = (quarter_number("quarter") - quarter_number("cohort")).alias("quarters_later")
+    return (
+        by_donor(gifts, _quarters_with_cohort)
         .groupBy("cohort", later)
         .agg(F.count("*").alias("donors"), money_sum("amount").alias("total"))
         .withColumn("cohort_size", F.max("donors").over(Window.partitionBy("cohort")))

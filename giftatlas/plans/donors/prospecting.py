@@ -8,8 +8,8 @@ from giftatlas.functions.dates import within_cycles
 from giftatlas.functions.gifts import AMOUNT, TOTAL, money_sum
 from giftatlas.functions.people import campaign_key, contact_key
 from giftatlas.operators.collapse import campaign_totals, collapse_contacts, enrich, keyed_in_zips
-from giftatlas.operators.gifts import drop_copies, within_zips
-from giftatlas.operators.ordered import with_row_numbers, with_running_total
+from giftatlas.operators.gifts import by_donor, drop_copies, within_zips
+from giftatlas.operators.ordered import numbered, with_running_total
 from giftatlas.operators.summary import giving_stats
 from giftatlas.plans.inputs import read_donor_gifts, stored_district_zips
 from giftatlas.sources.readers import Data, read_table
@@ -37,8 +37,8 @@ def district_prospects(
     prospects = enrich(donors.join(supporters, "person_key", "left_anti"), contacts).selectExpr(
         "person_key", "total", "largest", "preferredphone AS phone", "preferredemail AS email"
     )
-    numbered = with_row_numbers(materialize(prospects, "prospects"), [], [-F.col("total"), "person_key"], "call_order")
-    calls = numbered.select("person_key", "call_order", "total", "largest", "phone", "email").orderBy("call_order")
+    calls = numbered(prospects, [F.desc("total"), "person_key"], "call_order")
+    calls = calls.select("person_key", "call_order", "total", "largest", "phone", "email").orderBy("call_order")
     table = OutputTable(spark, output_path(spark, output, "call-list"), file_format="csv")
     return table.replace(calls).orderBy("call_order")
 
@@ -59,6 +59,14 @@ def campaign_headroom(
     )
 
 
+def _recency_frequency_money(gifts: DataFrame) -> DataFrame:
+    return (
+        drop_copies(gifts, "person_key", "gift_date", "amount")
+        .groupBy("person_key")
+        .agg(F.max("gift_date").alias("last_gift"), F.count("*").alias("gifts"), money_sum("amount").alias("total"))
+    )
+
+
 def donor_rfm_scores(spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE, grades: int = 5) -> DataFrame:
     """Every donor's score from 1 to ``grades`` for how recently, how often and how much they give.
 
@@ -66,12 +74,7 @@ def donor_rfm_scores(spark: SparkSession, data: Data, *, cycle: int = CURRENT_CY
     a running count over the distinct values finds the greatest value of each grade, and donors are compared with those.
     """
     gifts = read_donor_gifts(spark, data, [cycle]).where((F.col("amount") > 0) & within_cycles("gift_date", [cycle]))
-    donors = materialize(
-        drop_copies(gifts, "person_key", "gift_date", "amount")
-        .groupBy("person_key")
-        .agg(F.max("gift_date").alias("last_gift"), F.count("*").alias("gifts"), money_sum("amount").alias("total")),
-        "donors",
-    )
+    donors = materialize(by_donor(gifts, _recency_frequency_money), "donors")
     scored = {"recency_score": F.unix_date("last_gift"), "frequency_score": F.col("gifts"), "money_score": F.col("total")}
     values = donors.select(*(value.cast(TOTAL).alias(score) for score, value in scored.items()))
     counts = values.unpivot([], list(scored), "score", "value").groupBy("score", "value").count()

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from giftatlas.defaults import CURRENT_CYCLE
 from giftatlas.operators.filings import apply_updates, latest_versions
-from giftatlas.operators.gifts import as_gifts, drop_copies
+from giftatlas.operators.gifts import as_gifts, by_donor, drop_copies
+from giftatlas.operators.joins import skew_safe_join
 from giftatlas.operators.summary import giving_stats
-from giftatlas.plans.inputs import read_gifts
+from giftatlas.plans.inputs import read_donor_gifts, read_gifts
 from giftatlas.sources.readers import Data, read_table
 from giftatlas.sources.tables import REMOVED, OutputTable, output_path
 from giftatlas.sources.workspace import materialize
@@ -47,17 +48,22 @@ def refresh_donor_totals(
 ) -> DataFrame:
     """Bring the stored per-donor totals up to date with the updates, and return whose figures this run changed.
 
-    The first run stores the totals from before any update. Each run then writes only the donors that differ,
-    and removes those left without rows. So a second run on the same updates changes and returns nothing.
+    The first run stores the totals from before any update. Each run then recomputes only the donors that some update
+    touches, writes those that differ, and removes those left without rows. So a second run on the same updates changes
+    and returns nothing. The table of updates may grow between runs, but must keep its earlier rows.
     """
     table = OutputTable(spark, output_path(spark, output, "donor-totals"), key=["person_key"])
-    gifts = read_gifts(spark, data, [cycle])
+    gifts = read_donor_gifts(spark, data, [cycle])
     if not table.versions():
-        table.replace(_donor_totals(drop_copies(gifts, "person_key", "amount")))
+        table.replace(by_donor(gifts, lambda rows: _donor_totals(drop_copies(rows, "person_key", "amount"))))
 
+    filed = gifts.select("sub_id", "person_key", "amount")
     updates = as_gifts(read_table(spark, data, "contribution_updates"))
-    current = _donor_totals(apply_updates(gifts.select("sub_id", "person_key", "amount"), updates))
-    changed = materialize(_differences(table.read(), current), "changed-donors")
+    losing = skew_safe_join(filed, updates.select("sub_id").distinct(), "sub_id", "left_semi")
+    touched = materialize(losing.select("person_key").union(updates.select("person_key")).distinct(), "touched-donors")
+
+    stored, filed = (skew_safe_join(rows, touched, "person_key", "left_semi") for rows in (table.read(), filed))
+    changed = materialize(_differences(stored, _donor_totals(apply_updates(filed, updates))), "changed-donors")
     new_figures = (f"new_{name} AS {name}" for name in FIGURES)
     table.upsert(changed.selectExpr("person_key", *new_figures, f"new_gifts IS NULL AS {REMOVED}"))
     return changed
@@ -68,9 +74,8 @@ def latest_amendments(spark: SparkSession, data: Data) -> DataFrame:
 
     Versions share a filer and the filer's transaction id. A row that lacks either is a transaction of its own.
     """
-    rows = drop_copies(read_gifts(spark, data), "cmte_id", "tran_id", "file_num", "amount")
-    alone = F.expr("if(cmte_id IS NOT NULL AND tran_id != '', NULL, sub_id)")
-    return latest_versions(rows, ["cycle", "cmte_id", "tran_id", alone], ["file_num", "sub_id", "amount"]).selectExpr(
+    rows = read_gifts(spark, data).withColumn("alone", F.expr("if(cmte_id IS NOT NULL AND tran_id != '', NULL, sub_id)"))
+    return latest_versions(rows, ["tran_id", "cmte_id", "cycle", "alone"], ["file_num", "sub_id", "amount"]).selectExpr(
         "cycle",
         "latest.sub_id",
         "cmte_id",

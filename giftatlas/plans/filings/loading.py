@@ -12,18 +12,15 @@ from giftatlas.sources.tables import OutputTable, output_path
 def load_filing_lines(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Load raw contribution lines into a typed table, and set malformed lines aside with the reason.
 
-    Under ``output``, ``accepted`` has a folder per cycle and ``quarantine`` keeps each rejected line's text.
-    Both are keyed by ``line_id``: new lines add to them, and lines loaded before add nothing. Returns every line
-    loaded so far, with its status.
+    One pass writes both: typed rows go to ``outcome=accepted``, and rejected lines with their text and status to
+    ``outcome=quarantined``, each with a folder per cycle. New lines add to the table at ``output``, and lines that
+    were loaded before add nothing. Returns every line loaded so far, with its status.
     """
+    rejected = F.col("status") != ACCEPTED
+    parsed = parse_lines(read_table(spark, data, "filing_lines")).withColumns(
+        {"line": F.when(rejected, F.col("line")), "outcome": F.when(rejected, "quarantined").otherwise("accepted")}
+    )
     folder = output_path(spark, output, "filings")
-    accepted = OutputTable(spark, f"{folder}/accepted", key=["cycle", "line_id"], partition_by=["cycle"])
-    quarantine = OutputTable(spark, f"{folder}/quarantine", key=["cycle", "line_id"])
-
-    parsed = parse_lines(read_table(spark, data, "filing_lines"))
-    is_accepted = F.col("status") == ACCEPTED
-    accepted.insert_new(parsed.where(is_accepted).select("line_id", "cycle", *CONTRIBUTIONS.names))
-    quarantine.insert_new(parsed.where(~is_accepted).select("line_id", "cycle", "status", "line"))
-
-    loaded = accepted.read().select("line_id", "cycle", F.lit(ACCEPTED).alias("status"), *CONTRIBUTIONS.names)
-    return loaded.unionByName(quarantine.read().drop("line"), allowMissingColumns=True)
+    table = OutputTable(spark, folder, key=["line_id", "cycle"], partition_by=["outcome", "cycle"])
+    table.insert_new(parsed)
+    return table.read().select("line_id", "cycle", "status", *CONTRIBUTIONS.names)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from giftatlas.defaults import CYCLES
 from giftatlas.functions.people import campaign_key, contact_key, voter_key
 from giftatlas.operators.districts import crosswalk, select_district
-from giftatlas.operators.gifts import as_donor_gifts, as_gifts, committee_names
+from giftatlas.operators.gifts import as_donor_gifts, as_gifts, committee_names, supporting
 from giftatlas.sources.readers import Data, read_cycles, read_table
 from giftatlas.sources.workspace import materialize
 
@@ -26,8 +26,8 @@ def read_donor_gifts(spark: SparkSession, data: Data, cycles: Sequence[int] = CY
 
 
 def read_support(spark: SparkSession, data: Data, cycles: Sequence[int] = CYCLES) -> DataFrame:
-    """The gifts that show support: a positive amount from a donor with a key to a recipient, registered or not."""
-    return read_donor_gifts(spark, data, cycles).where("amount > 0 AND recipient_id IS NOT NULL")
+    """The positive gifts from a donor with a key to a recipient, registered or not."""
+    return supporting(read_donor_gifts(spark, data, cycles))
 
 
 def read_committee_names(spark: SparkSession, data: Data, cycles: Sequence[int] = CYCLES) -> DataFrame:

@@ -1,6 +1,6 @@
 """Links that the exact key misses: through cleaned names, and through near spellings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftatlas.defaults import CURRENT_CYCLE
@@ -9,7 +9,8 @@ from giftatlas.functions.gifts import money_sum_or_zero
 from giftatlas.functions.people import firm, first_word, person_key
 from giftatlas.operators.components import connected_components, with_cluster_figures
 from giftatlas.operators.edit_distance import near_matches
-from giftatlas.operators.joins import skew_safe_join
+from giftatlas.operators.joins import many_to_many_join, skew_safe_join
+from giftatlas.operators.skew import stored_if_large
 from giftatlas.plans.inputs import read_donor_gifts, read_gifts, read_people
 from giftatlas.sources.readers import Data, read_table
 from giftatlas.sources.workspace import materialize
@@ -19,25 +20,22 @@ LETTERS_PER_SLIP = 6
 SLIP_RARITY = 2
 
 
-def _with_link_key(rows: DataFrame, zip_code: str, given: Column, surname: Column) -> DataFrame:
-    return rows.withColumn("link_key", F.coalesce(person_key(clean_zip(zip_code), given, surname), F.lit("")))
-
-
 def cleaned_name_links(spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE) -> DataFrame:
     """The voters that each reported name and ZIP matches once both are cleaned, and how many there are.
 
     Cleaning recovers two-word surnames, accents, punctuation and ZIP codes that lost their leading zeros.
     """
+    donor_key = person_key(clean_zip("zip_code"), clean_given_name("name"), clean_surname("name"))
     spellings = read_gifts(spark, data, [cycle]).select("name", "zip_code").distinct()
-    spellings = _with_link_key(spellings, "zip_code", clean_given_name("name"), clean_surname("name"))
+    spellings = materialize(spellings.withColumn("link_key", donor_key), "spellings")
 
-    voters = read_table(spark, data, "voters")
-    voters = _with_link_key(voters, "rzip5", plain_letters(first_word("firstname")), plain_letters("lastname"))
-    voters = materialize(voters.select("link_key", "sboeid").distinct(), "voter-links")
-    voters = voters.where(F.col("link_key").rlike(r"\+[a-z]+\+[a-z]"))
-    counts = voters.groupBy("link_key").agg(F.count("*").alias("candidates"))
+    voter_key = person_key(clean_zip("rzip5"), plain_letters(first_word("firstname")), plain_letters("lastname"))
+    voters = read_table(spark, data, "voters").select(voter_key.alias("link_key"), "sboeid").distinct()
+    has_both_names = "NOT contains(link_key, '++') AND NOT endswith(link_key, '+')"
+    voters = materialize(voters, "voters").where(has_both_names)
+    voters = skew_safe_join(voters, voters.groupBy("link_key").agg(F.count("*").alias("candidates")), "link_key")
 
-    links = skew_safe_join(voters, materialize(spellings.join(counts, "link_key"), "spellings"), "link_key")
+    links = many_to_many_join(spellings.where(has_both_names), stored_if_large(voters, "candidates"), ["link_key"])
     return links.select("name", "zip_code", "sboeid", "link_key", "candidates")
 
 

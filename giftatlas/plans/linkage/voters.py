@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from giftatlas.defaults import CURRENT_CYCLE, STATE
 from giftatlas.operators.gifts import with_districts
 from giftatlas.operators.joins import skew_safe_join
+from giftatlas.operators.skew import by_key
 from giftatlas.plans.inputs import read_donor_gifts, read_people, stored_crosswalk
 from giftatlas.sources.readers import Data, read_table
 
@@ -21,13 +22,12 @@ def current_voter_records(spark: SparkSession, data: Data) -> DataFrame:
     leading = ["regdate", "countyvrnumber"]
     others = [name for name in voters.columns if name not in ("sboeid", *leading)]
     preference = F.struct(F.col("status").eqNullSafe(ACTIVE).alias("active"), *leading, *others)
-    return (
-        voters.distinct()
-        .groupBy("sboeid")
-        .agg(F.max(preference).alias("record"), F.count("*").alias("records"))
-        .select("sboeid", "record.*", "records")
-        .select(*voters.columns, "records")
-    )
+
+    def preferred(records: DataFrame) -> DataFrame:
+        return records.distinct().groupBy("sboeid").agg(F.max(preference).alias("record"), F.count("*").alias("records"))
+
+    chosen = by_key(voters, ["sboeid"], preferred)
+    return chosen.select("sboeid", "record.*", "records").select(*voters.columns, "records")
 
 
 def donor_voting_years(spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE) -> DataFrame:

@@ -6,8 +6,13 @@ from pyspark.sql import functions as F
 from giftatlas.defaults import CONDUIT_ID, CURRENT_CYCLE, PREVIOUS_CYCLE
 from giftatlas.functions.dates import month_number
 from giftatlas.functions.gifts import money_sum, share
-from giftatlas.functions.people import key_zip, tidy
-from giftatlas.operators.learning import is_held_out, with_prediction, with_probability, with_segments
+from giftatlas.operators.learning import (
+    is_held_out,
+    learned_estimate,
+    learned_probability,
+    learned_segment,
+    with_category_evidence,
+)
 from giftatlas.plans.inputs import read_donor_gifts, read_people, read_support
 from giftatlas.sources.readers import Data
 from giftatlas.sources.workspace import materialize
@@ -54,9 +59,9 @@ def repeat_donor_model(
 ) -> DataFrame:
     """How likely each donor of one cycle is to give in the next, judged by that first cycle alone."""
     donors, habits = _returning_donors(spark, data, previous_cycle, cycle)
-    donors = donors.withColumn("gave_again", F.col(f"largest_{cycle}").isNotNull())
-    scored = with_probability(donors, habits, F.col("gave_again"), "probability")
-    return scored.select("person_key", "gave_again", "held_out", "probability")
+    gave_again = F.col(f"largest_{cycle}").isNotNull()
+    probability = learned_probability(donors, habits, gave_again)
+    return donors.select("person_key", gave_again.alias("gave_again"), "held_out", probability.alias("probability"))
 
 
 def ask_amount_model(
@@ -67,28 +72,28 @@ def ask_amount_model(
     Amounts are modelled in logarithms. With no returning donor to learn from, it is their biggest gift so far.
     """
     donors, habits = _returning_donors(spark, data, previous_cycle, cycle)
-    scored = with_prediction(donors, habits, F.log(f"largest_{cycle}"), "log_predicted")
-    predicted = F.exp(F.coalesce("log_predicted", "log_largest")).alias("predicted")
-    return scored.select("person_key", f"largest_{previous_cycle}", f"largest_{cycle}", "held_out", predicted)
+    estimate = learned_estimate(donors, habits, F.log(f"largest_{cycle}"))
+    predicted = F.exp(F.coalesce(estimate, "log_largest")).alias("predicted")
+    return donors.select("person_key", f"largest_{previous_cycle}", f"largest_{cycle}", "held_out", predicted)
 
 
 def campaign_propensity_model(spark: SparkSession, data: Data) -> DataFrame:
     """How much each donor resembles the campaign's donors, by their habits, their home and whom they support."""
-    habits = giving_habits(CURRENT_CYCLE)
-    home = F.array(F.max(tidy("state")), F.left(key_zip("person_key"), F.lit(3)), key_zip("person_key"))
-    traits = F.array_compact(F.concat(F.collect_set("recipient_id"), home)).alias("traits")
+    gifts, habits = read_donor_gifts(spark, data).where("amount > 0"), giving_habits(CURRENT_CYCLE)
     donations = read_people(spark, data, "campaign_donations").where("amount > 0")
+    supporter = F.col("supporter")
     donors = materialize(
-        read_donor_gifts(spark, data)
-        .where("amount > 0")
-        .groupBy("person_key")
-        .agg(traits, *habits.values())
+        gifts.groupBy("person_key")
+        .agg(*habits.values())
         .join(donations.selectExpr("person_key", "true AS supporter").distinct(), "person_key", "left")
-        .withColumns({"supporter": F.col("supporter").isNotNull(), "held_out": is_held_out("person_key")}),
+        .withColumns({"supporter": supporter.isNotNull(), "held_out": is_held_out("person_key")}),
         "donors",
     )
-    scored = with_probability(donors, list(habits), F.col("supporter"), "score", tokens="traits")
-    return scored.select("person_key", "supporter", "held_out", "score")
+    categories = ["recipient_id", "state", "zip5"]
+    mentions = gifts.unpivot("person_key", categories, "kind", "category").dropna().distinct()
+    donors = materialize(with_category_evidence(donors, mentions, categories, supporter), "features")
+    score = learned_probability(donors, [*habits, *categories], supporter)
+    return donors.select("person_key", "supporter", "held_out", score.alias("score"))
 
 
 def donor_segments(spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE, segments: int = 6) -> DataFrame:
@@ -103,4 +108,5 @@ def donor_segments(spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCL
         ),
         "donors",
     )
-    return with_segments(donors, [F.log("gifts"), F.log(share("total", "gifts")), F.log("recipients")], segments, "segment")
+    features = [F.log("gifts"), F.log(share("total", "gifts")), F.log("recipients")]
+    return donors.withColumn("segment", learned_segment(donors, features, segments))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from giftatlas.defaults import CURRENT_CYCLE
 from giftatlas.functions.cleaning import clean_given_name, clean_surname, clean_zip, plain_letters
 from giftatlas.functions.people import first_word
-from giftatlas.operators.joins import skew_safe_join
-from giftatlas.operators.learning import is_held_out, with_probability
+from giftatlas.operators.joins import salted_join, skew_safe_join
+from giftatlas.operators.learning import is_held_out, learned_probability
 from giftatlas.sources.readers import Data, read_table
 from giftatlas.sources.workspace import materialize
 
@@ -82,7 +82,7 @@ def voter_match_model(spark: SparkSession, data: Data, *, cycle: int = CURRENT_C
     reviews = read_table(spark, data, "match_reviews")
     contributions = read_table(spark, data, f"contributions_{cycle}").select("sub_id", "name", "zip_code", "city")
     contributions = skew_safe_join(contributions, reviews.select("sub_id").distinct(), "sub_id", "left_semi").distinct()
-    pairs = materialize(reviews.select(*PAIR).distinct().join(_contributors(contributions), "sub_id"), "pairs")
+    pairs = materialize(salted_join(reviews.select(*PAIR).distinct(), _contributors(contributions), ["sub_id"]), "pairs")
 
     voters = skew_safe_join(read_table(spark, data, "voters"), pairs.select("sboeid").distinct(), "sboeid", "left_semi")
     registrations = materialize(_registrations(voters).distinct(), "registrations")
@@ -96,6 +96,7 @@ def voter_match_model(spark: SparkSession, data: Data, *, cycle: int = CURRENT_C
         .withColumns(likenesses)
         .select(*PAIR, *features)
     )
-    rows = reviews.join(evidence, PAIR, "left").fillna(0, features).withColumn("held_out", is_held_out(*PAIR))
-    scored = with_probability(materialize(rows, "reviews"), features, F.col("same_person"), "probability")
-    return scored.select(*reviews.columns, "held_out", "probability", (F.col("probability") >= 0.5).alias("is_match"))
+    rows = salted_join(reviews, evidence, PAIR, "left").fillna(0, features)
+    rows = materialize(rows.withColumn("held_out", is_held_out(*PAIR)), "reviews")
+    probability = learned_probability(rows, features, F.col("same_person")).alias("probability")
+    return rows.select(*reviews.columns, "held_out", probability).withColumn("is_match", F.col("probability") >= 0.5)

@@ -7,7 +7,7 @@ from giftatlas.defaults import CURRENT_CYCLE, PREVIOUS_CYCLE
 from giftatlas.operators.cooccurrence import shared_donors
 from giftatlas.operators.gifts import support_links
 from giftatlas.operators.joins import skew_safe_join
-from giftatlas.operators.ordered import top_k, with_row_numbers
+from giftatlas.operators.ordered import numbered, top_k
 from giftatlas.plans.inputs import read_donor_gifts
 from giftatlas.sources.readers import Data
 from giftatlas.sources.workspace import materialize
@@ -25,9 +25,10 @@ def recommend(links: DataFrame, k: int, neighbours: int) -> DataFrame:
     """
     shares = shared_donors(links).withColumn("vote", F.expr(f"shared / (donors + {DOUBT})"))
     model = materialize(top_k(shares, ["recipient_id"], [F.desc("vote"), "other_id"], neighbours), "neighbours")
-    sizes = materialize(links.groupBy("recipient_id").count(), "recipients")
-    chart = materialize(with_row_numbers(sizes, [], [-F.col("count"), "recipient_id"], "position"), "chart")
+    chart = numbered(links.groupBy("recipient_id").count(), [F.desc("count"), "recipient_id"], "position")
 
+    # A donor has at most one link per committee. Once they lie together, their votes are added without a shuffle.
+    links = links.repartition("person_key")
     donors = links.groupBy("person_key").agg(F.count("*").alias("supported"))
     positions = donors.select("person_key", F.explode(F.sequence(F.lit(1), F.col("supported") + k)).alias("position"))
     popular = skew_safe_join(positions, chart, "position").select(

@@ -8,6 +8,7 @@ from giftatlas.defaults import DISTRICT, STATE
 from giftatlas.functions.people import key_zip
 from giftatlas.operators.gifts import with_districts
 from giftatlas.operators.report import DEFAULT_OPTIONS, ReportOptions, ReportSources, donor_report, sort_report
+from giftatlas.operators.skew import stored_if_large
 from giftatlas.plans.inputs import stored_crosswalk, stored_district_zips
 from giftatlas.sources.readers import Data, read_cycles, read_table
 from giftatlas.sources.tables import OutputTable, output_path
@@ -24,6 +25,11 @@ def read_report_sources(spark: SparkSession, data: Data, options: ReportOptions
     )
 
 
+def _deliver(report: DataFrame, table: OutputTable) -> DataFrame:
+    # A sort reads its input twice, once to choose its ranges.
+    return table.replace(sort_report(stored_if_large(report, "report"), *table.partition_by))
+
+
 def donor_rollup(
     spark: SparkSession,
     data: Data,
@@ -42,7 +48,7 @@ def donor_rollup(
     zips = stored_district_zips(spark, data, state, district)
     report = donor_report(read_report_sources(spark, data, options), zips, options)
     table = OutputTable(spark, output_path(spark, output, "donor-rollup"), file_format=file_format)
-    return sort_report(table.replace(sort_report(report)))
+    return sort_report(_deliver(report, table))
 
 
 def donor_rollup_any_cycle(
@@ -72,8 +78,8 @@ def donor_rollup_all_districts(
     stopped leaves the earlier table in place.
     """
     pairs = stored_crosswalk(spark, data)
-    report = donor_report(read_report_sources(spark, data, options), pairs, options)
+    report = donor_report(read_report_sources(spark, data, options), None, options)
     reports = with_districts(report.withColumn("zip5", key_zip("person_key")), pairs).select("geo_id", *report.columns)
     table = OutputTable(spark, output_path(spark, output, "donor-rollups"), partition_by=["geo_id"])
-    # A range sort gives each district few files and still spreads a large district over many tasks.
-    return table.replace(sort_report(reports, "geo_id"))
+    # The sort gives each district few files, and still spreads a large district over many tasks.
+    return _deliver(reports, table)

@@ -33,7 +33,7 @@ def district_gifts(spark: SparkSession, data: Data, *, state: str = STATE, distr
 
 def cycle_summary(spark: SparkSession, data: Data, *, k: int = LISTED_GIFTS) -> DataFrame:
     """Every donor's total, largest gift, gift count, largest gifts and employment, per cycle."""
-    return summary.cycle_summary(national_gifts(spark, data), k)
+    return summary.cycle_summary(read_donor_gifts(spark, data), read_cycles(spark, data, "committees"), k)
 
 
 def top_k_gifts(spark: SparkSession, data: Data, *, k: int = LISTED_GIFTS) -> DataFrame:

@@ -7,7 +7,7 @@ from giftatlas.defaults import CURRENT_CYCLE, CYCLES, DISTRICT, STATE
 from giftatlas.functions import gifts as gift_functions
 from giftatlas.functions import people
 from giftatlas.operators import collapse, districts, gifts, report, summary
-from giftatlas.plans.inputs import KEYS, read_gifts, stored_district_zips
+from giftatlas.plans.inputs import KEYS, read_donor_gifts, read_gifts, stored_district_zips
 from giftatlas.plans.report import stages
 from giftatlas.plans.report.rollup import donor_rollup, read_report_sources
 from giftatlas.sources.readers import Data, check_schemas, read_cycles, read_table, union_all
@@ -141,7 +141,7 @@ def giving_stats(spark: SparkSession, data: Data) -> DataFrame:
 
 def top_gift_list(spark: SparkSession, data: Data) -> DataFrame:
     """Every donor's largest gifts per cycle, as one line of text."""
-    return summary.top_gift_list(stages.national_gifts(spark, data))
+    return stages.cycle_summary(spark, data).select(*summary.DONOR_CYCLE, "list")
 
 
 def join_top_gifts(spark: SparkSession, data: Data) -> DataFrame:
@@ -150,14 +150,20 @@ def join_top_gifts(spark: SparkSession, data: Data) -> DataFrame:
     return summary.with_top_gifts(narrow, top_gift_list(spark, data))
 
 
+def _employment(spark: SparkSession, data: Data, distinct_in: tuple[int, ...]) -> DataFrame:
+    committees = read_cycles(spark, data, "committees")
+    summaries = summary.cycle_summary(read_donor_gifts(spark, data), committees, distinct_employment=distinct_in)
+    return summaries.select(*summary.DONOR_CYCLE, "employment")
+
+
 def employment_distinct(spark: SparkSession, data: Data) -> DataFrame:
     """Every donor's different jobs per cycle, as one line of text."""
-    return summary.employment(stages.national_gifts(spark, data), distinct_employment=CYCLES)
+    return _employment(spark, data, distinct_in=CYCLES)
 
 
 def employment_all(spark: SparkSession, data: Data) -> DataFrame:
     """Every donor's jobs per cycle, once for each gift, as one line of text."""
-    return summary.employment(stages.national_gifts(spark, data), distinct_employment=())
+    return _employment(spark, data, distinct_in=())
 
 
 def join_cycles(spark: SparkSession, data: Data) -> DataFrame:

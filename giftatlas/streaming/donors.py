@@ -49,8 +49,8 @@ def stream_donor_totals(
     """Keep every donor's total, gift count, largest amounts and last gift current. Copies count, as in the report."""
 
     def summarise(gifts: DataFrame) -> DataFrame:
-        last_gifts = gifts.groupBy("person_key").agg(F.max("gift_date").alias("last_gift"))
-        return giving_with_top_amounts(gifts, ["person_key"], k).join(last_gifts, "person_key")
+        summaries = giving_with_top_amounts(gifts, ["person_key"], k, greatest=["gift_date"])
+        return summaries.withColumnRenamed("gift_date", "last_gift")
 
     def merge(summaries: DataFrame) -> DataFrame:
         top_amounts = F.slice(F.sort_array(F.flatten(F.collect_list("top_amounts")), asc=False), 1, k)
@@ -60,7 +60,7 @@ def stream_donor_totals(
 
     gifts = as_donor_gifts(read_stream(spark, data, f"contributions_{cycle}", files_per_batch))
     folder = output_path(spark, output, "donor-totals")
-    return _keep_donor_table(gifts.select("person_key", "amount", "gift_date"), folder, summarise, merge)
+    return _keep_donor_table(gifts.select("name", "zip_code", "person_key", "amount", "gift_date"), folder, summarise, merge)
 
 
 def _join_spans(spans: DataFrame, max_gap: int) -> DataFrame:

@@ -13,11 +13,10 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-# The most bytes on disk that may stand behind the broadcast side of a join.
-MAX_BROADCAST_BYTES = Setting("spark.giftatlas.maxBroadcastBytes", 16 * 1024 * 1024)
+# A frame with at most this many bytes on disk behind it may be broadcast, and is not searched for hot keys.
+SMALL_BYTES = Setting("spark.giftatlas.smallBytes", 16 * 1024 * 1024)
 
-# A join key with more rows than this is spread over several tasks.
-ROWS_PER_SALT = Setting("spark.giftatlas.rowsPerSalt", 50_000)
+# A key with about this many rows or more is hot: its rows are never sent to a single task.
+HOT_KEY_ROWS = Setting("spark.giftatlas.hotKeyRows", 50_000)
 
-# An ordered group is cut about once per this many rows, or less often in a large table.
-MIN_ROWS_PER_SLICE = Setting("spark.giftatlas.minRowsPerSlice", 5000)
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from giftatlas.session import build_session
-from giftatlas.tuning import MAX_BROADCAST_BYTES, MIN_ROWS_PER_SLICE, ROWS_PER_SALT
+from giftatlas.tuning import HOT_KEY_ROWS, SMALL_BYTES
 from tests.awkward_tables import awkward_rows
 from tests.helpers import Tables, settings, write_tables
 
@@ -30,8 +30,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark):
     """Plan as for tables that are far too large to broadcast, and in which a few rows make a hot key."""
-    tuned = {MAX_BROADCAST_BYTES.name: 0, ROWS_PER_SALT.name: 5, MIN_ROWS_PER_SLICE.name: 3}
-    with settings(spark, {**tuned, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, {SMALL_BYTES.name: 0, HOT_KEY_ROWS.name: 8, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 
 

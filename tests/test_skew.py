@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from giftatlas.operators.joins import is_small, salted_join, skew_safe_join
-from giftatlas.operators.ordered import collapse_runs, with_row_numbers, with_running_total, with_slices
+from giftatlas.operators.joins import salted_join, skew_safe_join
+from giftatlas.operators.ordered import collapse_runs, numbered, with_running_total, with_slices
+from giftatlas.operators.skew import by_key, is_small
 from giftatlas.plans import report
 from giftatlas.sources.readers import read_table
-from giftatlas.tuning import MAX_BROADCAST_BYTES
+from giftatlas.tuning import SMALL_BYTES
 from tests.helpers import assert_same_rows, physical_plan, rows_of, settings
 
 
@@ -37,7 +38,7 @@ def test_salted_join_spreads_the_hot_key(spark, lopsided, as_if_large):
 
 
 def test_a_narrow_view_of_a_large_table_is_not_small(spark, small):
-    with settings(spark, {MAX_BROADCAST_BYTES.name: 100_000}):
+    with settings(spark, {SMALL_BYTES.name: 100_000}):
         assert is_small(read_table(spark, small.path, "committees_2020"))
         assert not is_small(read_table(spark, small.path, "contributions_2020").select("sub_id"))
 
@@ -55,9 +56,10 @@ def test_running_total_equals_the_window(lopsided, as_if_large):
     assert_same_rows(found, lopsided.withColumn("total", F.sum("value").over(window)))
 
 
-def test_a_whole_table_is_numbered_in_order(lopsided, as_if_large):
+def test_a_whole_table_is_numbered_in_order(spark, lopsided):
     expected = lopsided.withColumn("number", F.row_number().over(Window.orderBy("key", "id")))
-    assert_same_rows(with_row_numbers(lopsided, [], ["key", "id"], "number"), expected)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(numbered(lopsided, ["key", "id"], "number"), expected)
 
 
 @pytest.mark.parametrize("chance_of_change", [0.01, 0.6])
