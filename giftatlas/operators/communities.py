@@ -10,7 +10,8 @@ from giftatlas.sources.workspace import materialize, materialize_and_measure
 def _best_moves(edges: DataFrame, members: DataFrame, chance: float, into_heavier: bool) -> DataFrame:
     """Each node's best ``community``: the one that pulls on it most beyond ``chance`` per unit of both weights."""
     targets = members.selectExpr("node AS other", "struct(volume, community) AS target")
-    pulls = skew_safe_join(edges, targets, "other").select("node", "target", "weight").union(targets.selectExpr("*", "0"))
+    staying = targets.selectExpr("other AS node", "target", "0 AS weight")
+    pulls = skew_safe_join(edges, targets, "other").select(*staying.columns).union(staying)
     options = skew_safe_join(pulls.groupBy("node", "target").agg(F.sum("weight").alias("pull")), members, "node")
     gain = f"pull - {chance}D * strength * (target.volume - if(stays, strength, 0))"
     return (
@@ -44,5 +45,6 @@ def modularity_communities(
         moved.append(weight)
         if sum(moved[-2:]) < tolerance * total:
             break
-        members = skew_safe_join(choices, choices.groupBy("community").agg(F.sum("strength").alias("volume")), "community")
+        volumes = choices.groupBy("community").agg(F.sum("strength").alias("volume"))
+        members = skew_safe_join(choices, volumes, "community")
     return choices.select("node", "community")

@@ -2,7 +2,7 @@
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftatlas.operators.joins import skew_safe_join
@@ -55,11 +55,9 @@ def clusters(memberships: DataFrame) -> DataFrame:
     return connected_components(spokes.select("node", "hub").distinct())
 
 
-def with_cluster_figures(nodes: DataFrame, key: str, components: DataFrame, *figures) -> DataFrame:
+def with_cluster_figures(nodes: DataFrame, key: str, components: DataFrame, *figures: Column) -> DataFrame:
     """Each row of ``nodes`` with aggregates over its whole cluster; a node without a component is one alone."""
-    labelled = materialize(
-        nodes.join(components.toDF(key, "component"), key, "left").withColumn("component", F.coalesce("component", key)),
-        "members",
-    )
+    labelled = nodes.join(components.toDF(key, "component"), key, "left")
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", key)), "members")
     per_cluster = labelled.groupBy("component").agg(*figures)
     return skew_safe_join(labelled, per_cluster, "component").drop("component")

@@ -15,6 +15,9 @@ from giftatlas.sources.workspace import materialize, materialize_and_measure
 
 MAX_BUCKET = 200
 
+# Which characters a text uses, folded into 64 bits. An edit changes at most two of them.
+LETTERS = "aggregate(split(text, ''), 0L, (bits, letter) -> bits | shiftleft(1L, ascii(letter))) | 1"
+
 
 def _cut(entries: DataFrame, cuts: list[tuple[int, int, int]], segments: int) -> DataFrame:
     """Move one more segment from each entry's ``rest`` into its ``bucket``, in every way that ``cuts`` lists.
@@ -35,6 +38,7 @@ def _cut(entries: DataFrame, cuts: list[tuple[int, int, int]], segments: int) ->
         .selectExpr(
             "block",
             "text",
+            "letters",
             "surplus",
             "xxhash64(bucket, span, segment, substr(rest, start + 1, stop - start)) AS bucket",
             "concat(left(rest, start), substr(rest, stop + 1)) AS rest",
@@ -57,8 +61,8 @@ def near_matches(left: DataFrame, right: DataFrame, max_distance: int, max_bucke
         for shift in range(-segment, segment + 1)
         if abs(surplus - shift) <= k - segment
     ]
-    start = ["block", "text", "xxhash64(block) AS bucket", "text AS rest"]
-    probes = left.selectExpr(*start, f"explode(sequence({-k}, {k})) AS surplus")
+    start = ["block", "text", f"{LETTERS} AS letters", "xxhash64(block) AS bucket", "text AS rest"]
+    probes = left.selectExpr(*start).selectExpr("*", f"explode(sequence({-k}, {k})) AS surplus")
     targets = right.selectExpr(*start, "0 AS surplus")
 
     found = []
@@ -68,11 +72,13 @@ def near_matches(left: DataFrame, right: DataFrame, max_distance: int, max_bucke
         sizes = targets.where(F.length("rest") > k).groupBy("bucket").count()
         crowded, crowds = materialize_and_measure(sizes.where(F.col("count") > max_bucket), "crowded", "count(*)")
         roomy = skew_safe_join(targets, crowded, "bucket", "left_anti") if crowds else targets
-        found.append(salted_join(probes, roomy.selectExpr("block", "bucket", "text AS match"), ["block", "bucket"]))
+        roomy = roomy.selectExpr("block", "bucket", "text AS match", "letters AS match_letters")
+        found.append(salted_join(probes, roomy, ["block", "bucket"]))
         if not crowds:
             break
         probes = materialize(skew_safe_join(probes, crowded, "bucket", "left_semi").distinct(), "probes")
         targets = materialize(skew_safe_join(targets, crowded, "bucket", "left_semi"), "targets")
 
-    distance = F.levenshtein("text", "match", k).alias("distance")
+    may_be_near = F.expr(f"bit_count(letters ^ match_letters) <= {2 * k}")
+    distance = F.when(may_be_near, F.levenshtein("text", "match", k)).alias("distance")
     return union_all(found).select("block", "text", "match", distance).where("distance >= 0").distinct()

@@ -85,9 +85,9 @@ def apply_updates(rows: DataFrame, updates: DataFrame) -> DataFrame:
 def latest_versions(rows: DataFrame, transaction: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Per transaction: its number of distinct ``versions``, and the ``earliest`` and ``latest`` of them as structs."""
     filed = F.struct(*version)
+    figures = [F.count("*").alias("versions"), F.min(filed).alias("earliest"), F.max(filed).alias("latest")]
 
     def history(part: DataFrame) -> DataFrame:
-        versions = part.select(*transaction, *version).distinct().groupBy(*transaction)
-        return versions.agg(F.count("*").alias("versions"), F.min(filed).alias("earliest"), F.max(filed).alias("latest"))
+        return part.select(*transaction, *version).distinct().groupBy(*transaction).agg(*figures)
 
     return by_key(rows, transaction, history)

@@ -1,4 +1,4 @@
-"""Fitting MLlib models to a stored table and scoring all its rows, with a part held out to judge them by."""
+"""Fitting MLlib models to a stored table and scoring all its rows, with a part held out to test them on."""
 
 from collections.abc import Sequence
 
@@ -41,7 +41,8 @@ def _fitted(rows: DataFrame, features: Sequence[str], label: Column, family: str
     low, high = training.agg(F.min("label"), F.max("label")).first()
     if low == high:
         return F.lit(low).cast("double")
-    model = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY, tol=0.01).fit(_vectors(training, features))
+    learner = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY, tol=0.01)
+    model = learner.fit(_vectors(training, features))
     linear = sum((F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)), model.intercept)
     return 1 / (1 + F.exp(-linear)) if family == "binomial" else linear
 
@@ -56,12 +57,18 @@ def learned_estimate(rows: DataFrame, features: Sequence[str], label: Column) ->
     return _fitted(rows, features, label, "gaussian")
 
 
+def category_mentions(rows: DataFrame, key: str, kinds: Sequence[str]) -> DataFrame:
+    """The distinct non-null values of the ``kinds`` columns per key, as rows of key, ``kind`` and ``category``."""
+    entries = ", ".join(f"'{kind}', {kind}" for kind in kinds)
+    mentions = rows.selectExpr(key, f"stack({len(kinds)}, {entries}) AS (kind, category)")
+    return mentions.where("category IS NOT NULL").distinct()
+
+
 def with_category_evidence(rows: DataFrame, mentions: DataFrame, kinds: Sequence[str], label: Column) -> DataFrame:
     """Add a number per kind of category: how much the row's categories of that kind raise the odds of ``label``.
 
-    ``mentions`` has distinct rows of a key of ``rows``, ``kind`` and ``category``. The number is the mean log lift of
-    the categories' rates among the training rows. A row's own label is left out of the rates that describe it, or a
-    model would learn to read the label back from them.
+    It is the mean log lift, among the training rows, of the rates of the categories that the row ``mentions``. A row's
+    own label is left out of the rates that describe it, or a model would learn to read the label back from them.
     """
     key = mentions.columns[0]
     labels = rows.select(key, _training_label(label))
@@ -87,6 +94,9 @@ def learned_segment(rows: DataFrame, features: Sequence[Column], k: int, seed: i
         return F.lit(0)
     points = rows.select(*(value.alias(f"x{index}") for index, value in enumerate(scaled)))
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.01).fit(_vectors(points, points.columns))
-    distances = (sum((value - float(at)) ** 2 for value, at in zip(scaled, centre)) for centre in model.clusterCenters())
-    choices = (F.struct(distance.alias("distance"), F.lit(index).alias("index")) for index, distance in enumerate(distances))
-    return F.array_min(F.array(*choices))["index"]
+
+    def squared_distance(centre: Sequence[float]) -> Column:
+        return sum((value - float(coordinate)) ** 2 for value, coordinate in zip(scaled, centre))
+
+    distances = F.array(*map(squared_distance, model.clusterCenters()))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

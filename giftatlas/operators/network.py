@@ -91,19 +91,22 @@ def personalized_rank(links: DataFrame, steps: int, damping: float) -> DataFrame
         seeds = network.links.where("seed").select("person_key").distinct().count()
         start = F.when(F.col("seed"), 1 / max(seeds, 1)).otherwise(0.0)
         restart = (1 - damping) * start
-        earlier, later = (
-            restart + damping * over_donor(F.sum(F.col(step) / F.col("donors"))) for step in ("earlier", "later")
-        )
 
-        def committee_scores(rows: DataFrame, donor_scores: tuple[Column, Column] = (earlier, later)) -> DataFrame:
-            sent = rows.select("recipient_id", "degree", *donor_scores).toDF("recipient_id", "degree", "earlier", "later")
+        def donor_score(step: str) -> Column:
+            return restart + damping * over_donor(F.sum(F.col(step) / F.col("donors")))
+
+        def committee_scores(rows: DataFrame, earlier: Column, later: Column) -> DataFrame:
+            sent = rows.select("recipient_id", "degree", earlier.alias("earlier"), later.alias("later"))
             received = (F.expr(f"{damping}D * sum({step} / degree) AS {step}") for step in ("earlier", "later"))
             return sent.groupBy("recipient_id").agg(F.count("*").alias("donors"), *received)
 
+        def advance(rows: DataFrame) -> DataFrame:
+            return committee_scores(rows, donor_score("earlier"), donor_score("later"))
+
         # The committees' scores of steps 0 and 1, or of steps 1 and 2.
-        opening = committee_scores(network.links, (F.lit(0.0), start) if steps % 2 else (start, restart))
-        scores = network.iterate(opening, committee_scores, (steps - 1) // 2)
-        donors = network.linked(scores).select("person_key", earlier.alias("score")).distinct()
+        opening = (F.lit(0.0), start) if steps % 2 else (start, restart)
+        scores = network.iterate(committee_scores(network.links, *opening), advance, (steps - 1) // 2)
+        donors = network.linked(scores).select("person_key", donor_score("earlier").alias("score")).distinct()
         nodes = donors.selectExpr("'donor' AS kind", "person_key AS node_id", "score")
         return materialize(nodes.union(scores.selectExpr("'committee'", "recipient_id", "later")), "scores")
 

@@ -6,7 +6,7 @@ ordered slices, the slices are worked on in parallel, and one summary row per sl
 
 import itertools
 import operator
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -116,6 +116,29 @@ def with_running_minimum(rows: DataFrame, group: Sequence[str], order: Order, va
     return _with_running(rows.withColumn(name, value), group, order, name, F.min, F.least)
 
 
+def with_quantile_grades(rows: DataFrame, measures: Mapping[str, Column], grades: int) -> DataFrame:
+    """Add, per numeric measure, ``1 + floor(grades * L / N)``, where ``L`` of the ``N`` rows have a smaller value.
+
+    The rows are neither sorted nor joined. A running count over the distinct values finds the greatest value of each
+    grade, and the rows are compared with those few.
+    """
+    counts = rows.withColumns(dict(measures)).unpivot([], list(measures), "measure", "value")
+    counts = counts.groupBy("measure", "value").count()
+    grade = F.expr(f"div({grades} * (up_to - count), {max(rows.count(), 1)}) + 1").alias("grade")
+    ceilings = (
+        with_running_total(counts, ["measure"], ["value"], F.col("count"), "up_to")
+        .groupBy("measure", grade)
+        .agg(F.max("value").alias("ceiling"))
+        .collect()
+    )
+
+    def graded(name: str) -> Column:
+        reached = (F.when(measures[name] <= row.ceiling, row.grade) for row in ceilings if row.measure == name)
+        return F.array_min(F.array(F.lit(grades), *reached))
+
+    return rows.withColumns({name: graded(name) for name in measures})
+
+
 def collapse_runs(
     rows: DataFrame, group: Sequence[str], order: Order, value: str, time: str, hot_keys: Collection[int] | None = None
 ) -> DataFrame:

@@ -68,11 +68,13 @@ def similar_sets(
         rows, missing = _progress(matches, seekers, k)
         if rows >= min_recall * (rows + missing):
             return matches.drop("place")
-        offers = materialize(skew_safe_join(offers, seekers.select("bucket").distinct(), "bucket", "left_semi"), "offers")
+        wanted = skew_safe_join(offers, seekers.select("bucket").distinct(), "bucket", "left_semi")
+        offers = materialize(wanted, "offers")
 
 
 def _progress(matches: DataFrame, waiting: DataFrame, k: int) -> tuple[int, int]:
     """The number of rows found, and the most that the waiting seekers could still add."""
     marks = matches.selectExpr("id", "1 AS found").union(waiting.selectExpr("id", "0"))
     per_seeker = marks.groupBy("id").agg(F.sum("found").alias("rows"), (F.min("found") == 0).alias("waits"))
-    return tuple(per_seeker.selectExpr("sum(rows) AS rows", f"sum(if(waits, {k} - rows, 0)) AS missing").fillna(0).first())
+    totals = per_seeker.selectExpr("sum(rows) AS rows", f"sum({k} - rows) FILTER (WHERE waits) AS missing")
+    return tuple(totals.fillna(0).first())

@@ -63,7 +63,11 @@ def is_hot(key: Sequence[str], hot_keys: Collection[int]) -> Column:
 
 
 def by_key(
-    rows: DataFrame, key: Sequence[str], plan: Plan, hot_plan: Plan | None = None, hot_keys: Collection[int] | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    plan: Plan,
+    hot_plan: Plan | None = None,
+    hot_keys: Collection[int] | None = None,
 ) -> DataFrame:
     """Apply a ``plan`` that treats each key on its own, shuffling the rows of ordinary keys only once.
 

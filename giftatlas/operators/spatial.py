@@ -44,9 +44,10 @@ def _box_overlaps(left: DataFrame, right: DataFrame) -> DataFrame:
     both = left.selectExpr("*", "true AS is_left")
     if right is not left:
         both = both.union(right.selectExpr("*", "false"))
+    bounds = ("min(west)", "min(south)", "max(east)", "max(north)")
     cell, west, south, east, north = both.selectExpr(
         "coalesce(nullif(sqrt(avg(pow(greatest(east - west, north - south), 2))), 0), 1)",
-        *(f"coalesce({bound} FILTER (WHERE is_left), 0)" for bound in ("min(west)", "min(south)", "max(east)", "max(north)")),
+        *(f"coalesce({bound} FILTER (WHERE is_left), 0)" for bound in bounds),
     ).first()
 
     def by_cell(polygons: DataFrame, side: str) -> DataFrame:

@@ -8,7 +8,7 @@ from giftatlas.functions.gifts import money_sum, share
 from giftatlas.operators.cooccurrence import shared_donors
 from giftatlas.operators.gifts import support_links
 from giftatlas.operators.ordered import top_k
-from giftatlas.plans.inputs import read_donor_gifts, read_enrollments, read_people, read_support
+from giftatlas.plans.inputs import read_donor_gifts, read_enrollments, read_support, read_supporters
 from giftatlas.sources.readers import Data
 
 
@@ -25,8 +25,7 @@ def committee_donor_overlap(spark: SparkSession, data: Data, *, cycle: int = CUR
 
 def campaign_affinity_committees(spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE) -> DataFrame:
     """The part of each recipient's donors who also give to the campaign, and its lift over that of all donors."""
-    donations = read_people(spark, data, "campaign_donations").where("amount > 0")
-    supporters = donations.select("person_key").distinct().withColumn("supporter", F.lit(True))
+    supporters = read_supporters(spark, data, "amount > 0")
     links = support_links(read_donor_gifts(spark, data, [cycle]))
 
     def rates(donors: DataFrame, *group: str) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from giftatlas.defaults import CURRENT_CYCLE, CYCLE_LIMIT, DISTRICT, STATE
 from giftatlas.functions.dates import within_cycles
-from giftatlas.functions.gifts import AMOUNT, TOTAL, money_sum
+from giftatlas.functions.gifts import AMOUNT, money_sum
 from giftatlas.functions.people import campaign_key, contact_key
 from giftatlas.operators.collapse import campaign_totals, collapse_contacts, enrich, keyed_in_zips
 from giftatlas.operators.gifts import by_donor, drop_copies, within_zips
-from giftatlas.operators.ordered import numbered, with_running_total
+from giftatlas.operators.ordered import numbered, with_quantile_grades
 from giftatlas.operators.summary import giving_stats
 from giftatlas.plans.inputs import read_donor_gifts, stored_district_zips
 from giftatlas.sources.readers import Data, read_table
@@ -68,28 +68,15 @@ def _recency_frequency_money(gifts: DataFrame) -> DataFrame:
 
 
 def donor_rfm_scores(spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE, grades: int = 5) -> DataFrame:
-    """Every donor's score from 1 to ``grades`` for how recently, how often and how much they give.
+    """Every donor's scores from 1 to ``grades`` for how recently, how often and how much they give.
 
-    A score is the donor's exact quantile among all donors, and equal values score alike. Donors are never sorted:
-    a running count over the distinct values finds the greatest value of each grade, and donors are compared with those.
+    A score is the donor's exact quantile among all donors of the country, and equal values score alike.
     """
     gifts = read_donor_gifts(spark, data, [cycle]).where((F.col("amount") > 0) & within_cycles("gift_date", [cycle]))
     donors = materialize(by_donor(gifts, _recency_frequency_money), "donors")
-    scored = {"recency_score": F.unix_date("last_gift"), "frequency_score": F.col("gifts"), "money_score": F.col("total")}
-    values = donors.select(*(value.cast(TOTAL).alias(score) for score, value in scored.items()))
-    counts = values.unpivot([], list(scored), "score", "value").groupBy("score", "value").count()
-
-    grade = F.expr(f"div({grades} * (up_to - count), {max(donors.count(), 1)}) + 1").alias("grade")
-    # One row per score and grade.
-    ceilings = (
-        with_running_total(counts, ["score"], ["value"], F.col("count"), "up_to")
-        .groupBy("score", grade)
-        .agg(F.max("value").alias("ceiling"))
-        .collect()
-    )
-
-    def graded(score: str):
-        reached = (F.when(scored[score] <= row.ceiling, row.grade) for row in ceilings if row.score == score)
-        return F.array_min(F.array(F.lit(grades), *reached))
-
-    return donors.withColumns({score: graded(score) for score in scored})
+    measures = {
+        "recency_score": F.unix_date("last_gift"),
+        "frequency_score": F.col("gifts"),
+        "money_score": F.col("total"),
+    }
+    return with_quantile_grades(donors, measures, grades)

@@ -7,7 +7,7 @@ from giftatlas.defaults import CURRENT_CYCLE
 from giftatlas.operators.joins import skew_safe_join
 from giftatlas.operators.ordered import top_k
 from giftatlas.operators.set_similarity import similar_sets
-from giftatlas.plans.inputs import read_people, read_support
+from giftatlas.plans.inputs import read_support, read_supporters
 from giftatlas.sources.readers import Data
 from giftatlas.sources.workspace import materialize
 
@@ -29,19 +29,20 @@ def approx_lookalike_donors(
     support = read_support(spark, data, [cycle]).select("person_key", "recipient_id")
     by_rarity = support.groupBy("recipient_id").count().orderBy("count", "recipient_id")
     items = materialize(by_rarity.select("recipient_id", F.monotonically_increasing_id().alias("item")), "items")
-    supporters = read_people(spark, data, "campaign_donations").selectExpr("person_key AS id", "true AS gives").distinct()
     people = materialize(
         skew_safe_join(support, items, "recipient_id")
-        .groupBy(F.col("person_key").alias("id"))
+        .groupBy("person_key")
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
         .where(F.size("items") >= min_recipients)
-        .join(supporters, "id", "left"),
+        .join(read_supporters(spark, data), "person_key", "left")
+        .withColumnRenamed("person_key", "id"),
         "people",
     )
 
     # Many donors give to the same slate. A slate is searched for once, and offered by no more than k of its people.
-    seekers = people.where("gives")
+    seekers = people.where("supporter")
     slates = seekers.selectExpr("items AS id", "items").distinct()
-    offers = top_k(people.where("gives IS NULL"), ["items"], ["id"], k)
+    offers = top_k(people.where("supporter IS NULL"), ["items"], ["id"], k)
     matches = similar_sets(slates, offers, k, min_jaccard, min_recall).withColumnRenamed("id", "items")
-    return skew_safe_join(seekers, matches, "items").selectExpr("id AS supporter_key", "match AS prospect_key", "jaccard")
+    pairs = skew_safe_join(seekers, matches, "items")
+    return pairs.selectExpr("id AS supporter_key", "match AS prospect_key", "jaccard")

@@ -35,7 +35,7 @@ def approx_distinct_donors(spark: SparkSession, data: Data, *, precision: int =
 
 
 def approx_gift_quantiles(spark: SparkSession, data: Data, *, rank_error: float = 0.001) -> DataFrame:
-    """Typical and large gift sizes per recipient and cycle. Each is a real amount, within ``rank_error`` of its rank."""
+    """Typical and large gift sizes per recipient and cycle: real amounts, within ``rank_error`` of their rank."""
     quantiles = F.percentile_approx("amount", list(QUANTILES.values()), math.ceil(1 / rank_error))
     return (
         read_gifts(spark, data)

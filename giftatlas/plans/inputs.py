@@ -40,6 +40,12 @@ def read_people(spark: SparkSession, data: Data, table: str) -> DataFrame:
     return read_table(spark, data, table).withColumn("person_key", KEYS[table]()).where(F.col("person_key").isNotNull())
 
 
+def read_supporters(spark: SparkSession, data: Data, gifts: str = "true") -> DataFrame:
+    """One row, with ``supporter`` true, per key with a gift to the campaign that meets the SQL condition ``gifts``."""
+    donations = read_people(spark, data, "campaign_donations").where(gifts)
+    return donations.select("person_key").distinct().withColumn("supporter", F.lit(True))
+
+
 def read_enrollments(spark: SparkSession, data: Data) -> DataFrame:
     """One party ``enrollment`` per voter key: the greatest, as in the report."""
     return read_people(spark, data, "voters").groupBy("person_key").agg(F.max("enrollment").alias("enrollment"))

@@ -5,7 +5,8 @@ SELECT *,
     CASE WHEN contains(name, ', ') THEN lower(
         left(zip_code, 5) || '+' || regexp_extract(name, ', ([^ ]*)', 1) || '+' || regexp_extract(name, '^[^ ,]*')
     ) END AS person_key,
-    CASE cmte_id WHEN 'C00401224' THEN nullif(regexp_extract(memo_text, 'C[0-9]+'), '') ELSE cmte_id END AS recipient_id,
+    CASE cmte_id WHEN 'C00401224' THEN nullif(regexp_extract(memo_text, 'C[0-9]+'), '') ELSE cmte_id END
+        AS recipient_id,
     CASE WHEN upper(trim(employer, ' ')) NOT IN ('', 'RETIRED', 'NOT EMPLOYED', 'SELF-EMPLOYED', 'NONE')
         THEN upper(trim(employer, ' ')) END AS firm,
     transaction_amt AS amount,
@@ -76,7 +77,8 @@ SELECT person_key,
     a.number_of_donations AS number_of_donations_2018, b.number_of_donations AS number_of_donations_2020,
     a.list AS list_2018, b.list AS list_2020,
     a.employment AS employment_2018, b.employment AS employment_2020
-FROM (FROM donor_summaries WHERE cycle = 2018) a FULL JOIN (FROM donor_summaries WHERE cycle = 2020) b USING (person_key);
+FROM (FROM donor_summaries WHERE cycle = 2018) a
+FULL JOIN (FROM donor_summaries WHERE cycle = 2020) b USING (person_key);
 
 -- The report row of every donor in the country.
 CREATE VIEW report_rows AS
@@ -110,7 +112,8 @@ CREATE VIEW shape_meetings AS
 SELECT DISTINCT least(a, b) AS a, greatest(a, b) AS b FROM (
     WITH binned AS (
         SELECT *, unnest(generate_series(floor(south * 8)::BIGINT, floor(north * 8)::BIGINT)) AS band FROM (
-            SELECT *, unnest(generate_series(floor(west * 8)::BIGINT, floor(east * 8)::BIGINT)) AS strip FROM shape_edges
+            SELECT *, unnest(generate_series(floor(west * 8)::BIGINT, floor(east * 8)::BIGINT)) AS strip
+            FROM shape_edges
         )
     )
     SELECT e.shape AS a, f.shape AS b

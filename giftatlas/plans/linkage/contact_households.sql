@@ -1,5 +1,6 @@
 WITH homes AS (
-    SELECT left(zip, 5) AS zip5, trim(regexp_replace(upper(address), '[^\p{L}\p{Nd}]+', ' ', 'g')) AS street, vanid, person_key
+    SELECT left(zip, 5) AS zip5, vanid, person_key,
+        trim(regexp_replace(upper(address), '[^\p{L}\p{Nd}]+', ' ', 'g')) AS street
     FROM keyed_contacts WHERE zip5 <> '' AND street <> ''
 )
 FROM (SELECT zip5, street, count(DISTINCT vanid) AS records FROM homes GROUP BY ALL)

@@ -26,12 +26,13 @@ def donor_identity_clusters(spark: SparkSession, data: Data) -> DataFrame:
     """
     jobs = read_donor_gifts(spark, data).groupBy("person_key", "firm").agg(F.sum("amount").alias("amount"))
     jobs = materialize(jobs, "donor-jobs")
-    colleagues = jobs.where("firm IS NOT NULL").select("person_key", _trait("job", key_name("person_key"), F.col("firm")))
+    same_job = _trait("job", key_name("person_key"), F.col("firm"))
+    employees = jobs.where("firm IS NOT NULL").select("person_key", same_job)
     voters = read_people(spark, data, "voters").select("person_key", _trait("voter", F.col("sboeid")))
     return with_cluster_figures(
         jobs.groupBy("person_key").agg(F.sum("amount").alias("amount")),
         "person_key",
-        clusters(colleagues.union(voters).toDF("node", "value")),
+        clusters(employees.union(voters).toDF("node", "value")),
         F.min("person_key").alias("cluster_key"),
         F.count("*").alias("cluster_size"),
         money_sum_or_zero("amount").alias("cluster_total"),
@@ -67,7 +68,7 @@ def contact_households(spark: SparkSession, data: Data) -> DataFrame:
     home = ["zip5", "street"]
     contacts = (
         read_table(spark, data, "contacts")
-        .select(zip5("zip").alias("zip5"), street("address").alias("street"), "vanid", contact_key().alias("person_key"))
+        .withColumns({"zip5": zip5("zip"), "street": street("address"), "person_key": contact_key()})
         .where("zip5 != '' AND street != ''")
     )
     records = contacts.groupBy(*home).agg(F.count_distinct("vanid").alias("records"))

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftatlas.defaults import CURRENT_CYCLE
-from giftatlas.functions.cleaning import clean_given_name, clean_surname, clean_zip, firm_stem, plain_letters
-from giftatlas.functions.gifts import money_sum_or_zero
-from giftatlas.functions.people import firm, first_word, person_key
-from giftatlas.operators.components import connected_components, with_cluster_figures
+from giftatlas.functions.cleaning import clean_given_name, clean_surname, clean_zip, plain_letters
+from giftatlas.functions.people import first_word, person_key
 from giftatlas.operators.edit_distance import near_matches
 from giftatlas.operators.joins import many_to_many_join, skew_safe_join
 from giftatlas.operators.skew import stored_if_large
@@ -15,10 +13,6 @@ from giftatlas.plans.inputs import read_donor_gifts, read_gifts, read_people
 from giftatlas.sources.readers import Data, read_table
 from giftatlas.sources.workspace import materialize
 
-# A misspelt employer has at most one slip per this many letters, and is this many times rarer than the right one.
-LETTERS_PER_SLIP = 6
-SLIP_RARITY = 2
-
 
 def cleaned_name_links(spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE) -> DataFrame:
     """The voters that each reported name and ZIP matches once both are cleaned, and how many there are.
@@ -60,55 +54,3 @@ def fuzzy_voter_links(
         .agg(F.min(F.struct("distance", "match")).alias("best"), F.count("*").alias("candidates"))
         .selectExpr("block || text AS person_key", "block || best.match AS voter_key", "best.distance", "candidates")
     )
-
-
-def _misspellings(stems: DataFrame) -> DataFrame:
-    """Each stem that looks like a slip of a more frequent one, with the most frequent such stem."""
-    # Digits are never taken for slips: LOCAL 12 is not LOCAL 13.
-    texts = stems.select(F.regexp_replace("stem", "[^0-9]+", "").alias("block"), F.col("stem").alias("text"))
-    texts = texts.where(F.length("text") >= LETTERS_PER_SLIP)
-    near = near_matches(texts, texts, 2).where(f"distance BETWEEN 1 AND length(match) / {LETTERS_PER_SLIP}")
-    near = skew_safe_join(near, stems.selectExpr("stem AS text", "rows"), "text")
-    near = skew_safe_join(near, stems.selectExpr("stem AS match", "rows AS match_rows"), "match")
-    return (
-        near.where(f"match_rows >= {SLIP_RARITY} * rows")
-        .groupBy("text")
-        .agg(F.max(F.struct("match_rows", "match"))["match"])
-    )
-
-
-def employer_name_resolution(spark: SparkSession, data: Data) -> DataFrame:
-    """One name for each employer: every reported spelling with its ``resolved_name`` and the employer's figures.
-
-    Spellings merge if they differ only in case, spacing, punctuation, accents or legal form, or if one is a rare
-    slip of the other. The resolved name is the employer's most frequent tidied spelling. Entries such as RETIRED
-    name no employer and are left out.
-    """
-    spellings = materialize(
-        read_gifts(spark, data)
-        .groupBy("employer")
-        .agg(F.count("*").alias("row_count"), money_sum_or_zero("amount").alias("total"))
-        .withColumn("firm", firm("employer"))
-        .where("firm IS NOT NULL")
-        .withColumn("stem", firm_stem("firm")),
-        "spellings",
-    )
-    stems = materialize(
-        spellings.groupBy("stem", "firm")
-        .agg(F.sum("row_count").alias("rows"), F.sum("total").alias("total"), F.count("*").alias("forms"))
-        .groupBy("stem")
-        .agg(F.min(F.struct(-F.col("rows"), "firm")).alias("usual"), *(F.sum(n).alias(n) for n in ("rows", "total", "forms"))),
-        "stems",
-    )
-    employers = with_cluster_figures(
-        stems,
-        "stem",
-        connected_components(_misspellings(stems)),
-        F.min("usual")["firm"].alias("resolved_name"),
-        F.sum("forms").alias("spellings"),
-        F.sum("rows").alias("resolved_rows"),
-        money_sum_or_zero("total").alias("resolved_total"),
-    )
-    return spellings.join(employers.drop("total"), "stem").select(
-        "employer", "resolved_name", "row_count", "total", "spellings", "resolved_rows", "resolved_total"
-    )

@@ -24,7 +24,8 @@ def current_voter_records(spark: SparkSession, data: Data) -> DataFrame:
     preference = F.struct(F.col("status").eqNullSafe(ACTIVE).alias("active"), *leading, *others)
 
     def preferred(records: DataFrame) -> DataFrame:
-        return records.distinct().groupBy("sboeid").agg(F.max(preference).alias("record"), F.count("*").alias("records"))
+        per_voter = records.distinct().groupBy("sboeid")
+        return per_voter.agg(F.max(preference).alias("record"), F.count("*").alias("records"))
 
     chosen = by_key(voters, ["sboeid"], preferred)
     return chosen.select("sboeid", "record.*", "records").select(*voters.columns, "records")

@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from giftatlas.defaults import CONDUIT_ID, CURRENT_CYCLE, PREVIOUS_CYCLE
 from giftatlas.functions.dates import month_number
 from giftatlas.functions.gifts import money_sum, share
+from giftatlas.operators.gifts import by_donor
 from giftatlas.operators.learning import (
+    category_mentions,
     is_held_out,
     learned_estimate,
     learned_probability,
     learned_segment,
     with_category_evidence,
 )
-from giftatlas.plans.inputs import read_donor_gifts, read_people, read_support
+from giftatlas.plans.inputs import read_donor_gifts, read_support, read_supporters
 from giftatlas.sources.readers import Data
 from giftatlas.sources.workspace import materialize
 
@@ -80,17 +82,16 @@ def ask_amount_model(
 def campaign_propensity_model(spark: SparkSession, data: Data) -> DataFrame:
     """How much each donor resembles the campaign's donors, by their habits, their home and whom they support."""
     gifts, habits = read_donor_gifts(spark, data).where("amount > 0"), giving_habits(CURRENT_CYCLE)
-    donations = read_people(spark, data, "campaign_donations").where("amount > 0")
     supporter = F.col("supporter")
     donors = materialize(
         gifts.groupBy("person_key")
         .agg(*habits.values())
-        .join(donations.selectExpr("person_key", "true AS supporter").distinct(), "person_key", "left")
+        .join(read_supporters(spark, data, "amount > 0"), "person_key", "left")
         .withColumns({"supporter": supporter.isNotNull(), "held_out": is_held_out("person_key")}),
         "donors",
     )
     categories = ["recipient_id", "state", "zip5"]
-    mentions = gifts.unpivot("person_key", categories, "kind", "category").dropna().distinct()
+    mentions = by_donor(gifts, lambda rows: category_mentions(rows, "person_key", categories))
     donors = materialize(with_category_evidence(donors, mentions, categories, supporter), "features")
     score = learned_probability(donors, [*habits, *categories], supporter)
     return donors.select("person_key", "supporter", "held_out", score.alias("score"))

@@ -12,7 +12,6 @@ from giftatlas.sources.readers import Data, read_table
 from giftatlas.sources.workspace import materialize
 
 PAIR = ["sub_id", "sboeid"]
-FIELDS = ("given", "surname", "zip", "town")
 
 # The fields on which a contribution can agree with one and the same record of the voter.
 AGREEMENTS = {
@@ -24,56 +23,90 @@ AGREEMENTS = {
     "same_all": ["given", "surname", "zip"],
 }
 
+# Two names are close if at least this part of the longer one needs no edit.
+CLOSE = 0.6
+
 
 def _contributors(contributions: DataFrame) -> DataFrame:
-    # Without a comma, the name is as a rule written FIRST LAST.
-    ordered = F.col("name").contains(",")
-    given = F.when(ordered, clean_given_name("name")).otherwise(plain_letters(first_word("name")))
-    surname = F.when(ordered, clean_surname("name")).otherwise(plain_letters(F.substring_index(F.trim("name"), " ", -1)))
-    return contributions.select("sub_id", given, surname, clean_zip("zip_code"), plain_letters("city")).toDF("sub_id", *FIELDS)
+    """The cleaned fields of each contribution. A name without a comma is read as ``FIRST LAST``."""
+    has_comma = F.col("name").contains(",")
+    last_word = F.substring_index(F.trim("name"), " ", -1)
+    return contributions.select(
+        "sub_id",
+        F.when(has_comma, clean_given_name("name")).otherwise(plain_letters(first_word("name"))).alias("given"),
+        F.when(has_comma, clean_surname("name")).otherwise(plain_letters(last_word)).alias("surname"),
+        clean_zip("zip_code").alias("zip"),
+        plain_letters("city").alias("town"),
+    )
 
 
 def _registrations(voters: DataFrame) -> DataFrame:
-    fields = [plain_letters(first_word("firstname")), plain_letters("lastname"), clean_zip("rzip5"), plain_letters("towncity")]
-    return voters.select("sboeid", "regdate", plain_letters("prevname"), *fields).toDF("sboeid", "regdate", "former", *FIELDS)
-
-
-def _traits() -> Column:
-    """One row per kind of agreement, with the values that must be equal; null where one of them is missing."""
-    entries = (
-        f"'{name}', " + " || '+' || ".join(f"nullif({field}, '')" for field in fields) for name, fields in AGREEMENTS.items()
-    )
-    return F.expr(f"stack({len(AGREEMENTS)}, {', '.join(entries)})").alias("agreement", "value")
+    """The cleaned fields of each voter's different records."""
+    return voters.select(
+        "sboeid",
+        "regdate",
+        plain_letters(first_word("firstname")).alias("given"),
+        plain_letters("lastname").alias("surname"),
+        plain_letters("prevname").alias("former"),
+        clean_zip("rzip5").alias("zip"),
+        plain_letters("towncity").alias("town"),
+    ).distinct()
+
+
+def _traits(rows: DataFrame, ids: list[str]) -> DataFrame:
+    """One row per kind of ``agreement`` whose fields are all filled, with their values as one ``value``."""
+    values = {}
+    for name, fields in AGREEMENTS.items():
+        filled = F.expr(" AND ".join(f"{field} != ''" for field in fields))
+        values[name] = F.when(filled, F.concat_ws("+", *fields))
+    return rows.withColumns(values).unpivot(ids, list(values), "agreement", "value").where("value IS NOT NULL")
 
 
 def _agreements(pairs: DataFrame, registrations: DataFrame) -> DataFrame:
     """Per pair, on what it agrees with any record of the voter. An equi-join, however many records there are."""
-    known = registrations.select("sboeid", _traits()).distinct()
-    agreed = skew_safe_join(pairs.select(*PAIR, _traits()), known, known.columns, "left_semi")
+    known = _traits(registrations, ["sboeid"]).distinct()
+    agreed = skew_safe_join(_traits(pairs, PAIR), known, known.columns, "left_semi")
     return agreed.groupBy(*PAIR).agg(*(F.count_if(F.col("agreement") == name).alias(name) for name in AGREEMENTS))
 
 
 def _likenesses() -> dict[str, Column]:
-    """How close the contribution's name is to that on the voter's ``latest`` record."""
+    """How close the contribution's name is to that on the voter's ``latest`` record, in either order."""
 
-    def likeness(field: str, other: str) -> Column:
-        return F.expr(f"1 - try_divide(levenshtein({field}, {other}), greatest(length({field}), length({other})))")
+    def likeness(field: str, voter_field: str) -> Column:
+        both = (F.col(field), F.col("latest")[voter_field])
+        return 1 - F.try_divide(F.levenshtein(*both), F.greatest(*map(F.length, both)))
 
-    given = F.greatest(likeness("given", "latest.given"), likeness("surname", "latest.given"))
-    surname = F.greatest(
-        likeness("surname", "latest.surname"), likeness("surname", "latest.former"), likeness("given", "latest.surname")
-    )
+    given = F.greatest(likeness("given", "given"), likeness("surname", "given"))
+    surname = F.greatest(likeness("surname", "surname"), likeness("surname", "former"), likeness("given", "surname"))
     shortened = F.expr("given != '' AND startswith(latest.given, given)")
-    close = ((given >= 0.6) | shortened) & (surname >= 0.6)
+    close = ((given >= CLOSE) | shortened) & (surname >= CLOSE)
     return {
         "given_likeness": given,
         "surname_likeness": surname,
-        "shortened_given": shortened,
-        "close_name": close,
-        "close_name_and_zip": close & (F.col("same_zip") > 0),
+        "shortened_given": shortened.cast("int"),
+        "close_name": close.cast("int"),
+        "close_name_and_zip": close.cast("int") * F.col("same_zip"),
     }
 
 
+def _evidence(pairs: DataFrame, contributions: DataFrame, voters: DataFrame) -> DataFrame:
+    """The features of each pair whose contribution and voter both exist. Only the rows that it names are cleaned."""
+    named = skew_safe_join(contributions, pairs.select("sub_id").distinct(), "sub_id", "left_semi")
+    pairs = materialize(salted_join(pairs, _contributors(named.distinct()), ["sub_id"]), "pairs")
+
+    named = skew_safe_join(voters, pairs.select("sboeid").distinct(), "sboeid", "left_semi")
+    registrations = materialize(_registrations(named), "registrations")
+    latest = F.max(F.struct("regdate", "given", "surname", "former")).alias("latest")
+
+    likenesses = _likenesses()
+    return (
+        skew_safe_join(pairs, registrations.groupBy("sboeid").agg(latest), "sboeid")
+        .join(_agreements(pairs, registrations), PAIR, "left")
+        .withColumns(likenesses)
+        .select(*PAIR, *AGREEMENTS, *likenesses)
+    )
+
+
 def voter_match_model(spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE) -> DataFrame:
     """Every staff review with the probability, learned from the verdicts, that its two records are one person.
 
@@ -81,21 +114,9 @@ def voter_match_model(spark: SparkSession, data: Data, *, cycle: int = CURRENT_C
     """
     reviews = read_table(spark, data, "match_reviews")
     contributions = read_table(spark, data, f"contributions_{cycle}").select("sub_id", "name", "zip_code", "city")
-    contributions = skew_safe_join(contributions, reviews.select("sub_id").distinct(), "sub_id", "left_semi").distinct()
-    pairs = materialize(salted_join(reviews.select(*PAIR).distinct(), _contributors(contributions), ["sub_id"]), "pairs")
+    evidence = _evidence(reviews.select(*PAIR).distinct(), contributions, read_table(spark, data, "voters"))
+    features = evidence.drop(*PAIR).columns
 
-    voters = skew_safe_join(read_table(spark, data, "voters"), pairs.select("sboeid").distinct(), "sboeid", "left_semi")
-    registrations = materialize(_registrations(voters).distinct(), "registrations")
-    latest = registrations.groupBy("sboeid").agg(F.max(F.struct("regdate", "given", "surname", "former")).alias("latest"))
-
-    likenesses = {name: value.cast("double") for name, value in _likenesses().items()}
-    features = [*AGREEMENTS, *likenesses]
-    evidence = (
-        skew_safe_join(pairs, latest, "sboeid")
-        .join(_agreements(pairs, registrations), PAIR, "left")
-        .withColumns(likenesses)
-        .select(*PAIR, *features)
-    )
     rows = salted_join(reviews, evidence, PAIR, "left").fillna(0, features)
     rows = materialize(rows.withColumn("held_out", is_held_out(*PAIR)), "reviews")
     probability = learned_probability(rows, features, F.col("same_person")).alias("probability")

@@ -36,7 +36,8 @@ def recommend(links: DataFrame, k: int, neighbours: int) -> DataFrame:
     )
     related = skew_safe_join(links, model, "recipient_id").select("person_key", "other_id", "vote")
     vetoes = links.select("person_key", "recipient_id", F.lit(float("-inf")))
-    scores = popular.union(related).union(vetoes).groupBy("person_key", "recipient_id").agg(F.sum("vote").alias("score"))
+    votes = popular.union(related).union(vetoes)
+    scores = votes.groupBy("person_key", "recipient_id").agg(F.sum("vote").alias("score"))
     # Rounding keeps the order in which votes were added from breaking ties.
     best_first = [F.desc(F.round("score", 12)), "recipient_id"]
     return top_k(scores.where("score > 0"), ["person_key"], best_first, k).select("person_key", "place", "recipient_id")

@@ -10,7 +10,7 @@ from giftatlas.operators.components import with_cluster_figures
 from giftatlas.operators.cooccurrence import shared_donors
 from giftatlas.operators.gifts import support_links
 from giftatlas.operators.network import personalized_rank, principal_axis, propagate_labels
-from giftatlas.plans.inputs import read_donor_gifts, read_enrollments, read_people
+from giftatlas.plans.inputs import read_donor_gifts, read_enrollments, read_supporters
 from giftatlas.sources.readers import Data
 from giftatlas.sources.workspace import materialize
 
@@ -22,12 +22,14 @@ def campaign_proximity_rank(
     spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE, steps: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Every donor and committee, scored by PageRank that restarts at the campaign's own donors."""
-    supporters = read_people(spark, data, "campaign_donations").selectExpr("person_key", "true AS seed").distinct()
+    supporters = read_supporters(spark, data).withColumnRenamed("supporter", "seed")
     links = support_links(read_donor_gifts(spark, data, [cycle])).join(supporters, "person_key", "left")
     return personalized_rank(links, steps, damping)
 
 
-def party_lean_propagation(spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE, steps: int = 10) -> DataFrame:
+def party_lean_propagation(
+    spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE, steps: int = 10
+) -> DataFrame:
     """Each recipient's lean between the two parties, spread from the donors whose enrollment is known."""
     leans = F.create_map(*(F.lit(part) for entry in PARTY_LEANS.items() for part in entry))
     known = read_enrollments(spark, data).select("person_key", F.try_element_at(leans, "enrollment").alias("label"))

@@ -174,8 +174,9 @@ def join_cycles(spark: SparkSession, data: Data) -> DataFrame:
 def join_enrichments(spark: SparkSession, data: Data) -> DataFrame:
     """The voter id, contact id and campaign total that are found for every donor of any cycle."""
     donors = stages.national_gifts(spark, data).select("person_key").distinct()
-    sources = (source(spark, data) for source in (stages.collapse_voters, stages.collapse_contacts, stages.campaign_totals))
-    return collapse.enrich(donors, *sources).select("person_key", "sboeid", "vanid", "total_to_candidate")
+    voters, contacts = stages.collapse_voters(spark, data), stages.collapse_contacts(spark, data)
+    enriched = collapse.enrich(donors, voters, contacts, stages.campaign_totals(spark, data))
+    return enriched.select("person_key", "sboeid", "vanid", "total_to_candidate")
 
 
 def sort_report(spark: SparkSession, data: Data) -> DataFrame:

@@ -3,10 +3,12 @@
 A table is a folder of numbered versions, each an ordinary Spark output in a new subfolder::
 
     000000000-full-<id>/      all rows
-    000000001-changes-<id>/   only the rows that changed, by key
+    000000001-added-<id>/     further rows, or
+    000000001-changes-<id>/   the rows that changed, by key
 
-A version counts once its ``_table.json`` is there, and that file is written last. So readers see the old
-table or the new one, never a mixture, and no write touches or removes a file that was there before.
+A version counts once its ``_table.json`` is there, and that file is written last. So readers see the old table or
+the new one, never a mixture, and no write touches or removes a file that was there before. A version number that is
+already stored is not written again, so a replayed micro-batch changes nothing. A table has one writer at a time.
 """
 
 import json
@@ -29,14 +31,10 @@ MARKER = "_table.json"
 
 class Version(NamedTuple):
     number: int
-    is_full: bool
+    kind: str
     folder: str
 
 
-def _number_after(versions: Sequence[Version]) -> int:
-    return versions[-1].number + 1 if versions else 0
-
-
 def _apply(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     untouched = rows.join(changes, list(key), "left_anti").select(*rows.columns)
     return untouched.unionByName(changes.where(~F.col(REMOVED)).drop(REMOVED))
@@ -46,7 +44,7 @@ def _apply(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame
 class OutputTable:
     """The table at ``path``. The other fields say how to write it; reading needs none of them.
 
-    Only tables that take upserts need a ``key``, whose columns must not be null.
+    A table takes either appends or upserts. Upserts and ``insert_new`` need a ``key``, whose columns are never null.
     """
 
     spark: SparkSession
@@ -57,77 +55,83 @@ class OutputTable:
     max_change_sets: int = 16
 
     def versions(self, before: int | None = None) -> list[Version]:
-        """The versions that make up the table: its newest full one and the changes since."""
+        """The versions that make up the table: its newest full one and those since."""
         live = []
-        for marker in files.matching_paths(self.spark, f"{self.path}/[0-9]*-{{full,changes}}-*/{MARKER}"):
+        for marker in files.matching_paths(self.spark, f"{self.path}/[0-9]*-{{full,added,changes}}-*/{MARKER}"):
             folder = marker.rpartition("/")[0]
             number, kind, _ = folder.rpartition("/")[2].split("-")
             if before is None or int(number) < before:
-                version = Version(int(number), kind == "full", folder)
-                live = [version] if version.is_full else [*live, version]
+                version = Version(int(number), kind, folder)
+                live = [version] if kind == "full" else [*live, version]
         return live
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from just before version ``before``."""
-        folders = [version.folder for version in self.versions(before)]
-        if not folders:
+        versions = self.versions(before)
+        if not versions:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        rows, *change_sets = map(self._load, folders)
+        rows = self._load(*(version.folder for version in versions if version.kind != "changes"))
+        change_sets = [version for version in versions if version.kind == "changes"]
         if not change_sets:
             return rows
-        key = self._description(folders[-1])["key"]
+        key = self._description(change_sets[0].folder)["key"]
         changes = union_all(
-            changes.select(*key, F.struct("*").alias("row"), F.lit(age).alias("age"))
-            for age, changes in enumerate(reversed(change_sets))
+            self._load(folder).select(*key, F.struct("*").alias("row"), F.lit(number).alias("number"))
+            for number, _, folder in change_sets
         )
-        return _apply(rows, changes.groupBy(*key).agg(F.min_by("row", "age").alias("row")).select("row.*"), key)
+        return _apply(rows, changes.groupBy(*key).agg(F.max_by("row", "number").alias("row")).select("row.*"), key)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._load(self._write(rows, _number_after(self.versions()), "full"))
+        self._write(rows, "full")
+        return self.read()
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add rows to the table."""
+        self._write(rows, "added", version)
+
+    def insert_new(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add the rows whose key is not in the table yet."""
+        if self.versions():
+            rows = rows.join(self.read(), list(self.key), "left_anti").select(*rows.columns)
+        self.append(rows, version)
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Add or replace rows by key, and drop those whose optional ``_removed`` column is true.
 
-        A ``version`` that is already stored is not written again, so a replayed micro-batch changes nothing. Only
-        the changes are written, until so many have piled up that a full version is cheaper to read.
+        Only the changes are written, until so many sets have piled up that a full version is cheaper to read.
         """
         stored = self.versions()
-        version = _number_after(stored) if version is None else version
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
-        if version < _number_after(stored):
-            # A stream saves its state only if the micro-batch is read to its end.
-            changes.write.format("noop").mode("append").save()
-        elif not stored:
-            self._write(changes.where(~F.col(REMOVED)).drop(REMOVED), version, "full")
+        if not stored:
+            self._write(changes.where(~F.col(REMOVED)).drop(REMOVED), "full", version)
         elif len(stored) > self.max_change_sets:
-            self._write(_apply(self.read(), materialize(changes, "changes"), self.key), version, "full")
+            self._write(_apply(self.read(), materialize(changes, "changes"), self.key), "full", version)
         else:
-            self._write(changes, version, "changes")
-
-    def insert_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not in the table yet."""
-        if self.versions():
-            rows = rows.join(self.read(), list(self.key), "left_anti").select(*rows.columns)
-        self.upsert(rows)
-
-    def _write(self, rows: DataFrame, number: int, kind: str) -> str:
-        folder = f"{self.path}/{number:09d}-{kind}-{uuid.uuid4().hex[:12]}"
+            self._write(changes, "changes", version)
+
+    def _write(self, rows: DataFrame, kind: str, number: int | None = None) -> None:
+        upcoming = max((version.number + 1 for version in self.versions()), default=0)
+        if number is not None and number < upcoming:
+            # A replayed micro-batch must still be read to its end, or the stream does not save its state.
+            rows.write.format("noop").mode("append").save()
+            return
+        folder = f"{self.path}/{number or upcoming:09d}-{kind}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.format(self.file_format).options(**files.WRITE_OPTIONS[self.file_format])
         writer.partitionBy(*self.partition_by).save(folder)
         description = {"format": self.file_format, "key": list(self.key), "schema": rows.schema.jsonValue()}
         files.write_text(self.spark, f"{folder}/{MARKER}", json.dumps(description))
-        return folder
 
     def _description(self, folder: str) -> dict:
         return json.loads(files.read_text(self.spark, f"{folder}/{MARKER}"))
 
-    def _load(self, folder: str) -> DataFrame:
-        description = self._description(folder)
+    def _load(self, *folders: str) -> DataFrame:
+        description = self._description(folders[0])
         file_format, schema = description["format"], StructType.fromJson(description["schema"])
-        reader = self.spark.read.format(file_format).options(**files.READ_OPTIONS[file_format])
-        return reader.schema(schema).load(folder).selectExpr(*(f"`{name}`" for name in schema.names))
+        # The option lets one scan cover several partitioned folders.
+        reader = self.spark.read.options(**files.READ_OPTIONS[file_format], ignoreInvalidPartitionPaths=True)
+        return reader.load(list(folders), file_format, schema).selectExpr(*(f"`{name}`" for name in schema.names))
 
 
 def output_path(spark: SparkSession, output: str | None, job: str) -> str:

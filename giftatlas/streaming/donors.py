@@ -16,7 +16,7 @@ from giftatlas.operators.summary import giving_with_top_amounts, merged_measures
 from giftatlas.sources.readers import Data, read_stream
 from giftatlas.sources.tables import OutputTable, output_path
 from giftatlas.sources.workspace import materialize
-from giftatlas.streaming.runner import for_each_batch
+from giftatlas.streaming.runner import first_arrivals, for_each_batch
 
 
 def _keep_donor_table(
@@ -59,8 +59,8 @@ def stream_donor_totals(
         )
 
     gifts = as_donor_gifts(read_stream(spark, data, f"contributions_{cycle}", files_per_batch))
-    folder = output_path(spark, output, "donor-totals")
-    return _keep_donor_table(gifts.select("name", "zip_code", "person_key", "amount", "gift_date"), folder, summarise, merge)
+    gifts = gifts.select("name", "zip_code", "person_key", "amount", "gift_date")
+    return _keep_donor_table(gifts, output_path(spark, output, "donor-totals"), summarise, merge)
 
 
 def _join_spans(spans: DataFrame, max_gap: int) -> DataFrame:
@@ -109,12 +109,14 @@ def stream_giving_bursts(
     def bursts_of(donors: DataFrame) -> DataFrame:
         return donors.select("person_key", F.inline("bursts"))
 
+    def merge(summaries: DataFrame) -> DataFrame:
+        return _join_spans(bursts_of(summaries), max_gap)
+
     gifts = (
         as_donor_gifts(read_stream(spark, data, f"contributions_{cycle}", files_per_batch))
         .where("amount > 0 AND gift_date IS NOT NULL")
         .select("sub_id", "person_key", "gift_date", "amount")
-        .dropDuplicates(["sub_id"])
     )
     folder = output_path(spark, output, "bursts")
-    donors = _keep_donor_table(gifts, folder, summarise, lambda rows: _join_spans(bursts_of(rows), max_gap))
+    donors = _keep_donor_table(first_arrivals(gifts, "sub_id"), folder, summarise, merge)
     return bursts_of(donors).where(F.col("gifts") >= min_gifts)

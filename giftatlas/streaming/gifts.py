@@ -7,11 +7,11 @@ from giftatlas.defaults import CURRENT_CYCLE, DISTRICT, STATE
 from giftatlas.functions.dates import utc_date
 from giftatlas.functions.people import campaign_key
 from giftatlas.operators.gifts import as_donor_gifts, as_gifts
-from giftatlas.operators.joins import broadcast_if_small
+from giftatlas.operators.joins import broadcast_if_small, many_to_many_join
 from giftatlas.plans.inputs import read_committee_names, stored_district_zips
 from giftatlas.sources.readers import Data, read_stream
-from giftatlas.sources.tables import output_path
-from giftatlas.streaming.runner import append_rows
+from giftatlas.sources.tables import OutputTable, output_path
+from giftatlas.streaming.runner import append_rows, first_arrivals, for_each_batch
 
 
 def stream_district_gifts(
@@ -34,9 +34,35 @@ def stream_district_gifts(
         .join(broadcast_if_small(zips), "zip5", "left_semi")
         .join(broadcast_if_small(read_committee_names(spark, data, [cycle])), "recipient_id")
         .select("sub_id", "person_key", "recipient_id", "cmte_nm", "amount", "gift_date")
-        .dropDuplicates(["sub_id"])
     )
-    return append_rows(gifts, output_path(spark, output, "district-gifts"))
+    return append_rows(first_arrivals(gifts, "sub_id"), output_path(spark, output, "district-gifts"))
+
+
+def _alerts(own: DataFrame, others: DataFrame, max_days: int) -> DataFrame:
+    """The campaign gifts in ``own``, each with the same person's committee gifts in ``others`` that follow it soon.
+
+    The join is on a period of days as well, so a prolific donor's gifts meet only those near them in time.
+    """
+
+    def period(date: Column | str) -> Column:
+        return F.floor(F.unix_date(date) / (max_days + 1))
+
+    own = (
+        own.where("side = 'campaign'")
+        .selectExpr("receipt_id", "person_key", "amount AS campaign_amount", "gift_date AS given_on")
+        .withColumn("period", F.explode(F.sequence(period("given_on"), period(F.date_add("given_on", max_days)))))
+    )
+    others = (
+        others.where("side = 'committee'")
+        .selectExpr("sub_id", "person_key", "recipient_id", "amount AS other_amount", "gift_date")
+        .withColumn("period", period("gift_date"))
+    )
+    return (
+        many_to_many_join(others, own, ["person_key", "period"])
+        .withColumn("days_after", F.datediff("gift_date", "given_on"))
+        .where(F.col("days_after").between(0, max_days))
+        .select("receipt_id", "sub_id", "person_key", "recipient_id", "campaign_amount", "other_amount", "days_after")
+    )
 
 
 def stream_supporter_gift_alerts(
@@ -45,41 +71,36 @@ def stream_supporter_gift_alerts(
     *,
     cycle: int = CURRENT_CYCLE,
     max_days: int = 30,
-    salts: int = 4,
     output: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append an alert whenever someone gives to a committee within days of giving to the campaign.
 
-    Either gift may arrive first, and however late. The join's state is split by period and salt as well as by
-    person, so a prolific donor's gifts spread over many tasks and meet only the campaign gifts near them in time.
-    ``max_days`` and ``salts`` must stay the same when a stream is resumed.
+    Either gift may arrive first, and however late, so every gift must be remembered. That is too much for the state
+    of a stream-stream join. Gifts go to a narrow ledger table instead, and each micro-batch is joined with that.
     """
-
-    def period(date: Column) -> Column:
-        return F.floor(F.unix_date(date) / (max_days + 1))
-
-    given_on = F.col("given_on")
-    own = (
-        read_stream(spark, data, "campaign_donations", files_per_batch)
-        .select("receipt_id", campaign_key(), "amount", utc_date("donated_at"))
-        .toDF("receipt_id", "person_key", "campaign_amount", "given_on")
-        .where("person_key IS NOT NULL AND campaign_amount > 0 AND given_on IS NOT NULL")
-        .dropDuplicates(["receipt_id"])
-        .withColumn("period", F.explode(F.sequence(period(given_on), period(F.date_add(given_on, max_days)))))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    own = read_stream(spark, data, "campaign_donations", files_per_batch).withColumns(
+        {"side": F.lit("campaign"), "person_key": campaign_key(), "gift_date": utc_date("donated_at")}
     )
-    others = (
-        as_donor_gifts(read_stream(spark, data, f"contributions_{cycle}", files_per_batch))
-        .where("amount > 0 AND gift_date IS NOT NULL")
-        .selectExpr("sub_id", "person_key", "recipient_id", "amount AS other_amount", "gift_date")
-        .dropDuplicates(["sub_id"])
-        .withColumns({"period": period(F.col("gift_date")), "salt": F.pmod(F.hash("sub_id"), F.lit(salts))})
-    )
-    alerts = (
-        own.join(others, ["person_key", "period", "salt"])
-        .withColumn("days_after", F.datediff("gift_date", given_on))
-        .where(F.col("days_after").between(0, max_days))
-        .select("receipt_id", "sub_id", "person_key", "recipient_id", "campaign_amount", "other_amount", "days_after")
+    others = as_donor_gifts(read_stream(spark, data, f"contributions_{cycle}", files_per_batch))
+    gifts = (
+        own.unionByName(others.withColumn("side", F.lit("committee")), allowMissingColumns=True)
+        .select("side", "receipt_id", "sub_id", "person_key", "recipient_id", "amount", "gift_date")
+        .where("person_key IS NOT NULL AND amount > 0 AND gift_date IS NOT NULL")
     )
-    return append_rows(alerts, output_path(spark, output, "alerts"))
+    folder = output_path(spark, output, "alerts")
+    ledger = OutputTable(spark, f"{folder}/ledger", partition_by=["side", "batch"])
+    table = OutputTable(spark, f"{folder}/table", key=["receipt_id", "sub_id"])
+
+    def apply(batch: DataFrame, version: int) -> None:
+        ledger.append(batch.distinct().withColumn("batch", F.lit(version)), version)
+        known = ledger.read()
+        new, old = known.where(F.col("batch") == version), known.where(F.col("batch") < version)
+        alerts = _alerts(known, new, max_days)
+        if ledger.versions(before=version):
+            alerts = alerts.union(_alerts(new, old, max_days)).distinct()
+        table.insert_new(alerts, version)
+
+    for_each_batch(gifts, folder, apply)
+    nothing = spark.createDataFrame([], gifts.schema)
+    return table.read() if table.versions() else _alerts(nothing, nothing, max_days)

@@ -14,7 +14,7 @@ from giftatlas.plans.inputs import read_gifts, stored_district_zips
 from giftatlas.sources.readers import Data, read_stream
 from giftatlas.sources.tables import REMOVED, OutputTable, output_path
 from giftatlas.sources.workspace import materialize
-from giftatlas.streaming.runner import for_each_batch
+from giftatlas.streaming.runner import first_arrivals, for_each_batch
 
 LEDGER_COLUMNS = ("sub_id", "update_id", "recipient_id", "amount")
 
@@ -30,12 +30,15 @@ def stream_campaign_daily_receipts(
 ) -> DataFrame:
     """Keep the campaign's receipts per UTC day, from inside and outside the district. Late gifts correct past days."""
     zips = stored_district_zips(spark, data, state, district)
-    days = (
+    gifts = (
         read_stream(spark, data, "campaign_donations", files_per_batch)
         .where("donated_at IS NOT NULL AND amount IS NOT NULL")
         .join(broadcast_if_small(zips), zip5("donor_zip") == F.col("zip_code"), "left")
-        .select("receipt_id", "amount", utc_date("donated_at").alias("gift_date"), F.isnotnull("zip_code").alias("in_district"))
-        .dropDuplicates(["receipt_id"])
+        .withColumns({"gift_date": utc_date("donated_at"), "in_district": F.isnotnull("zip_code")})
+        .select("receipt_id", "amount", "gift_date", "in_district")
+    )
+    days = (
+        first_arrivals(gifts, "receipt_id")
         .groupBy("gift_date", "in_district")
         .agg(F.count("*").alias("gifts"), money_sum("amount").alias("total"), F.max("amount").alias("largest"))
     )
@@ -48,7 +51,10 @@ def stream_campaign_daily_receipts(
 def _entries(rows: DataFrame, sign: int = 1) -> DataFrame:
     """What ledger rows add to their recipients' totals, or with a ``sign`` of -1 what withdrawing them does."""
     return rows.where("recipient_id IS NOT NULL").selectExpr(
-        "recipient_id", f"{sign} AS row_count", f"{sign} * amount AS total", f"nvl2(update_id, {sign}, 0) AS updated_rows"
+        "recipient_id",
+        f"{sign} AS row_count",
+        f"{sign} * amount AS total",
+        f"if(update_id IS NULL, 0, {sign}) AS updated_rows",
     )
 
 

@@ -3,6 +3,7 @@
 import contextlib
 from collections.abc import Callable, Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -29,6 +30,21 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def first_arrivals(stream: DataFrame, row_id: str) -> DataFrame:
+    """Each row once, however far apart its copies arrive.
+
+    Unlike a batch ``distinct``, a stream's ``dropDuplicates`` shuffles every copy to the one task that owns its id. So
+    copies are first dropped within each Arrow batch, which shrinks a heap of them by thousands of times.
+    """
+
+    def thin(batches):
+        for batch in batches:
+            _, first_positions = np.unique(batch[row_id].to_numpy(), return_index=True)
+            yield batch.take(first_positions)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([row_id])
+
+
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     with _state_defaults(spark):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()

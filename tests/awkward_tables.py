@@ -14,15 +14,20 @@ from tests.helpers import box, ring
 
 GIVEN = ["JANE", "JAEN", "Jane", "JAN", "JO", "JOSÉ", "JOSE", "ANN MARIE", "A", "", " SAM", "K+M", "𝒜DA", "JO "]
 SURNAMES = ["DOE", "Doe", "DOW", "ROE", "O'NEIL", "ONEIL", "VAN DYKE", "MUÑOZ", "MUNOZ", "LI", "", "DOE JR", "X+Y"]
-ZIPS = [f"0100{digit}" for digit in range(10)] + ["01001"] * 8 + ["010011234", "01002-1234", "1001", "10011234", "", "K1A 0"]
+ZIPS = [f"0100{digit}" for digit in range(10)] + ["01001"] * 8
+ZIPS += ["010011234", "01002-1234", "1001", "10011234", "", "K1A 0"]
 COMMITTEES = [f"C{number}" for number in range(1, 15)] + ["C1"] * 9 + [CONDUIT_ID] * 6 + ["c2", "", "C99"]
-MEMOS = ["FOR (C1)", "FOR (C1)", "FOR (C2)", "PAC2020 (C3)", "C4 OR C5", "for c6", "NO ID", "", "C77", "x" * 3000 + "C2"]
+MEMOS = ["FOR (C1)", "FOR (C1)", "FOR (C2)", "PAC2020 (C3)", "C4 OR C5", "for c6"]
+MEMOS += ["NO ID", "", "C77", "x" * 3000 + "C2"]
 EMPLOYERS = ["ACME", "ACME", "acme ", "ACME, INC.", "BETA & CO", "RETIRED", " none", "", " ", "CAFÉ"]
 OCCUPATIONS = ["NURSE", "nurse ", "COOK, PART TIME", "", "WRITER/EDITOR"]
-AMOUNTS = ["25", "25", "25", "50", "100.50", "200", "200.01", "0", "-25", "-50", "-2800", "2800", "1400", "0.10", "10000000"]
-HISTORIES = ["20181105 GE;GENERAL 2016", "2018 General Election;;UNDATED", "", "GENERAL 2020 AND 1999;1850;x2021", "a,b"]
+AMOUNTS = ["25", "25", "25", "50", "100.50", "200", "200.01", "0", "-25", "-50", "-2800"]
+AMOUNTS += ["2800", "1400", "0.10", "10000000"]
+HISTORIES = ["20181105 GE;GENERAL 2016", "2018 General Election;;UNDATED", ""]
+HISTORIES += ["GENERAL 2020 AND 1999;1850;x2021", "a,b"]
+DATES = ["02302020", "02292020", "02291900", "01011899", "1012020", "2020-01-01", "13012020", "01012020\n"]
 DAMAGED = {
-    "transaction_dt": ["02302020", "02292020", "02291900", "01011899", "1012020", "2020-01-01", "13012020", "01012020\n"],
+    "transaction_dt": DATES,
     "transaction_amt": ["$50", "1,000", "1.234", "-0", "5.", ".5", "1e3", "9" * 16 + ".99", "9" * 17, " 5", "５"],
     "sub_id": ["", "12a", "-5", "+5", "007", "9223372036854775807", "9223372036854775808", "0" * 30 + "1", "1.0"],
     "file_num": ["", "x", "9" * 20],
@@ -103,7 +108,8 @@ def awkward_rows(seed=7):
         for name in rng.sample(sorted(DAMAGED), pick([0, 1, 1, 2])):
             row[name] = pick(DAMAGED[name])
         line = "|".join("" if row.get(name) is None else str(row[name]) for name in CONTRIBUTIONS.names)
-        return {"line_id": line_id, "cycle": pick([2018, 2020]), "line": pick([line] * 15 + ["", line[:30], line + "|"])}
+        forms = [line] * 15 + ["", line[:30], line + "|"]
+        return {"line_id": line_id, "cycle": pick([2018, 2020]), "line": pick(forms)}
 
     def voter():
         row = {name: pick(["9", "10", "", "é"]) for name in SCHEMAS["voters"].names}
@@ -122,7 +128,9 @@ def awkward_rows(seed=7):
         row |= zip(("firstname", "lastname", "zip"), person())
         row |= {
             "preferredemail": pick(["none", "", f"p{rng.randrange(90)}@x.example", f" P{rng.randrange(90)}@X.example"]),
-            "preferredphone": pick(["", "555", f"(000) 555-01{rng.randrange(10, 14)}", f"00055501{rng.randrange(10, 14)} "]),
+            "preferredphone": pick(
+                ["", "555", f"(000) 555-01{rng.randrange(10, 14)}", f"00055501{rng.randrange(10, 14)} "]
+            ),
             "address": pick(["1 Elm St.", "1 ELM  ST", " 2 Café Rd #3", "--", "", "3_Oak"]),
             "notes": pick(['said "no", twice', "two\nlines", "two\r\nlines", "back\\slash", " padded ", "\\N"]),
         }
@@ -135,7 +143,8 @@ def awkward_rows(seed=7):
 
     def committees():
         names = ["ALPHA", "alpha", "BETA, INC.", "", "ÉCLAIR", None]
-        return [{"cmte_id": f"C{number}", "cmte_nm": pick(names)} for number in [1, 1, 2, *rng.choices(range(18), k=24)]]
+        numbers = [1, 1, 2, *rng.choices(range(18), k=24)]
+        return [{"cmte_id": f"C{number}", "cmte_nm": pick(names)} for number in numbers]
 
     def review(review_id):
         pair = {"sub_id": rng.randrange(-5, 60), "sboeid": pick(["V0", f"V{rng.randrange(20)}"])}

@@ -77,7 +77,8 @@ def assert_same_rows(actual, expected):
     """The same rows in any order; floats may differ in their last digits."""
 
     def exact_part(row):
-        return repr([value.normalize() if isinstance(value, Decimal) else value for value in row if type(value) is not float])
+        exact = (value for value in row if type(value) is not float)
+        return repr([value.normalize() if isinstance(value, Decimal) else value for value in exact])
 
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=exact_part)
     expected = sorted(rows_of(expected) if isinstance(expected, DataFrame) else expected, key=exact_part)

@@ -45,8 +45,10 @@ def test_gift_quantiles(spark, tables):
 
 
 def test_frequent_employers(spark, tables):
-    found = {(cycle, firm): counts for cycle, firm, *counts in rows_of(estimates.approx_frequent_employers(spark, tables.path))}
-    exact = "SELECT cycle, firm, count(*), sum(count(*)) OVER (PARTITION BY cycle) FROM gift_rows WHERE firm NOTNULL GROUP BY 1, 2"
+    result = estimates.approx_frequent_employers(spark, tables.path)
+    found = {(cycle, firm): counts for cycle, firm, *counts in rows_of(result)}
+    exact = """SELECT cycle, firm, count(*), sum(count(*)) OVER (PARTITION BY cycle)
+        FROM gift_rows WHERE firm NOTNULL GROUP BY 1, 2"""
     for cycle, firm, rows, cycle_rows in tables.sql(exact):
         if (cycle, firm) in found:
             assert rows >= 0.004 * cycle_rows
@@ -71,7 +73,8 @@ def recall_of(pairs, seekers, offers, k=5):
 
 def test_lookalike_donors(spark, tables):
     people = tables.sql(
-        """SELECT person_key, list(DISTINCT recipient_id) AS slate, person_key IN (SELECT person_key FROM keyed_donations)
+        """SELECT person_key, list(DISTINCT recipient_id) AS slate,
+            person_key IN (SELECT person_key FROM keyed_donations)
         FROM support_rows WHERE cycle = 2020 GROUP BY 1 HAVING len(slate) >= 3"""
     )
     supporters = {key: set(slate) for key, slate, gives in people if gives}

@@ -55,8 +55,8 @@ def test_memo_recipient_is_the_first_id_anywhere(spark):
 
 
 def test_gift_label_prints_plain_amounts(spark):
-    cases = {"250.50": "$250.5 X", "100": "$100 X", "0": "$0 X", "-25": "$-25 X", "0.05": "$0.05 X", "1E7": "$10000000 X"}
-    amounts = {Decimal(amount): label for amount, label in cases.items()} | {None: None}
+    cases = {"250.50": "$250.5 X", "100": "$100 X", "0": "$0 X", "-25": "$-25 X", "0.05": "$0.05 X"}
+    amounts = {Decimal(amount): label for amount, label in cases.items()} | {Decimal("1E7"): "$10000000 X", None: None}
     check(spark, lambda amount: gifts.gift_label(amount, F.lit("X")), amounts, "decimal(18,2)")
 
 

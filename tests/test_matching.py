@@ -60,7 +60,9 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
 
 
 def test_donor_identities_equal_merging_sets(spark, tables):
-    totals = dict(tables.sql("SELECT person_key, sum(coalesce(amount, 0)) FROM gift_rows WHERE person_key NOTNULL GROUP BY 1"))
+    totals = dict(
+        tables.sql("SELECT person_key, sum(coalesce(amount, 0)) FROM gift_rows WHERE person_key NOTNULL GROUP BY 1")
+    )
     jobs = tables.sql("SELECT DISTINCT person_key, firm FROM gift_rows WHERE person_key NOTNULL AND firm NOTNULL")
     group_of = groups_of(
         [(key, (key.partition("+")[2], firm)) for key, firm in jobs]
@@ -74,8 +76,9 @@ def test_donor_identities_equal_merging_sets(spark, tables):
 
 
 def test_contact_duplicates_equal_merging_sets(spark, tables):
+    contacts = tables.sql("SELECT vanid, person_key, preferredemail, preferredphone, firstname FROM keyed_contacts")
     memberships = []
-    for vanid, *fields in tables.sql("SELECT vanid, person_key, preferredemail, preferredphone, firstname FROM keyed_contacts"):
+    for vanid, *fields in contacts:
         key, email, phone, given = (field or "" for field in fields)
         digits, given = re.sub("[^0-9]", "", phone), given.strip(" ").lower()
         traits = {

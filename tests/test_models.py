@@ -10,23 +10,30 @@ from giftatlas.plans import models
 from tests.awkward_tables import awkward_rows
 from tests.helpers import area_under_curve, assert_same_rows, gift, rows_of, write_tables
 
-RETURNING_DONORS = """SELECT person_key, max(amount) FILTER (cycle = 2018) AS earlier, max(amount) FILTER (cycle = 2020) AS later
+RETURNING_DONORS = """
+    SELECT person_key, max(amount) FILTER (cycle = 2018) AS earlier, max(amount) FILTER (cycle = 2020) AS later
     FROM gift_rows WHERE amount > 0 AND person_key NOTNULL GROUP BY 1 HAVING earlier NOTNULL"""
 
 # Per model: the columns that are facts rather than estimates, their SQL, and what must hold of the estimate.
 FACTS = {
-    "repeat_donor_model": (2, f"SELECT person_key, later NOTNULL FROM ({RETURNING_DONORS})", "probability BETWEEN 0 AND 1"),
+    "repeat_donor_model": (
+        2,
+        f"SELECT person_key, later NOTNULL FROM ({RETURNING_DONORS})",
+        "probability BETWEEN 0 AND 1",
+    ),
     "ask_amount_model": (3, RETURNING_DONORS, "predicted > 0 AND predicted < double('inf')"),
     "campaign_propensity_model": (
         2,
-        """SELECT DISTINCT person_key, EXISTS (FROM keyed_donations d WHERE d.person_key = g.person_key AND d.amount > 0)
+        """SELECT DISTINCT person_key,
+            EXISTS (FROM keyed_donations d WHERE d.person_key = g.person_key AND d.amount > 0)
         FROM gift_rows g WHERE amount > 0 AND person_key NOTNULL""",
         "score BETWEEN 0 AND 1",
     ),
     "voter_match_model": (4, "FROM match_reviews", "probability BETWEEN 0 AND 1 AND is_match = (probability >= 0.5)"),
     "donor_segments": (
         4,
-        "SELECT person_key, count(*), sum(amount), count(DISTINCT recipient_id) FROM support_rows WHERE cycle = 2020 GROUP BY 1",
+        """SELECT person_key, count(*), sum(amount), count(DISTINCT recipient_id)
+        FROM support_rows WHERE cycle = 2020 GROUP BY 1""",
         "segment BETWEEN 0 AND 5",
     ),
 }

@@ -13,7 +13,7 @@ from tests.helpers import area_under_curve, assert_same_rows, gift, rows_of, wri
 def adjacency(tables):
     """The donors, the recipients, and the 0/1 matrix of who supports whom in 2020."""
     links = tables.sql("SELECT DISTINCT person_key, recipient_id FROM support_rows WHERE cycle = 2020")
-    (donors, rows), (recipients, columns) = (np.unique(np.array(side, object), return_inverse=True) for side in zip(*links))
+    (donors, rows), (recipients, columns) = (np.unique(side, return_inverse=True) for side in np.array(links, object).T)
     matrix = np.zeros((len(donors), len(recipients)))
     matrix[rows, columns] = 1
     return donors, recipients, matrix
@@ -52,7 +52,8 @@ def test_party_lean_equals_the_matrix_iteration(spark, tables):
         leans = values @ matrix / matrix.sum(0)
         values = np.where(fixed, start, matrix @ leans / matrix.sum(1))
     counts = (column.astype(int).tolist() for column in (matrix.sum(0), fixed @ matrix))
-    assert_same_rows(networks.party_lean_propagation(spark, tables.path), list(zip(recipients, leans.tolist(), *counts)))
+    expected = list(zip(recipients, leans.tolist(), *counts))
+    assert_same_rows(networks.party_lean_propagation(spark, tables.path), expected)
 
 
 def test_ideal_points_tell_the_parties_apart_without_seeing_them(spark, small):
@@ -96,7 +97,8 @@ def test_shared_donors_count_donors_wider_than_a_strip(spark):
     expected = [
         (a, b, len(donors[a] & donors[b]), len(donors[a]), len(donors[b])) for a in donors for b in donors if a != b
     ]
-    assert_same_rows(shared_donors(spark.createDataFrame(links * 2, "person_key string, recipient_id string")), expected)
+    support = spark.createDataFrame(links * 2, "person_key string, recipient_id string")
+    assert_same_rows(shared_donors(support), expected)
 
 
 def test_hops_along_a_loop_with_two_sources(spark):

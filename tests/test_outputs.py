@@ -22,8 +22,9 @@ def test_loading_adds_new_lines_once_and_keeps_rejected_text(spark, awkward, tmp
 
     rejected = f"""SELECT line_id, cycle, status, line FROM ({plain_sql.statements()["load_filing_lines"]})
         JOIN filing_lines USING (line_id, cycle) WHERE status <> 'ok'"""
-    assert_same_rows(OutputTable(spark, f"{output}/quarantine").read(), awkward.sql(rejected))
-    assert {folder.name for folder in tmp_path.glob("out/accepted/*/cycle=*")} == {"cycle=2018", "cycle=2020"}
+    quarantine = OutputTable(spark, output).read().where("outcome = 'quarantined'")
+    assert_same_rows(quarantine.select("line_id", "cycle", "status", "line"), awkward.sql(rejected))
+    assert {folder.name for folder in tmp_path.glob("out/*/outcome=accepted/cycle=*")} == {"cycle=2018", "cycle=2020"}
 
 
 def test_merging_the_same_updates_into_the_result_changes_nothing(spark, awkward, tmp_path):
@@ -66,8 +67,8 @@ def test_the_command_line_saves_a_result_and_passes_options(spark, awkward, tmp_
 
 
 def test_the_command_line_runs_the_report_from_mixed_sources(spark, awkward, empty, tmp_path):
-    source = f"voters={empty.path}/voters.parquet"
-    cli.main(["donor_rollup", "--data", awkward.path, "--source", source, "--district", "01", "--output", str(tmp_path)])
+    inputs = ["--data", awkward.path, "--source", f"voters={empty.path}/voters.parquet"]
+    cli.main(["donor_rollup", *inputs, "--district", "01", "--output", str(tmp_path)])
     report = OutputTable(spark, str(tmp_path)).read()
     assert_same_rows(report.selectExpr("min(left(person_key, 5))", "count(voter_key)"), [("01002", 0)])
 

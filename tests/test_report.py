@@ -50,7 +50,12 @@ def town(tmp_path_factory):
             ("3607", "36", "07", [[box(0, 0, 10, 10)]]),
             ("0101", "01", "01", [[box(15, 0, 30, 10)]]),
         ),
-        zip_areas=[{"zip_code": f"0100{n + 1}", "zip_code_geom": [[box(n * 10, 0, n * 10 + 10, 10)]]} for n in range(3)],
+        zip_areas=records(
+            "zip_code zip_code_geom",
+            ("01001", [[box(0, 0, 10, 10)]]),
+            ("01002", [[box(10, 0, 20, 10)]]),
+            ("01003", [[box(20, 0, 30, 10)]]),
+        ),
         voters=records(
             "rzip5 firstname lastname ed status voterhistory",
             ("01001", "JANE", "DOE", "9", "ACTIVE", "GE 2018"),
@@ -63,7 +68,11 @@ def town(tmp_path_factory):
             ("01001", "Jane", "Doe", 15),
             ("01002", "Sam", "Poe", 60),
         ),
-        contacts=records("zip firstname lastname vanid", ("01001-1234", "Jane", "Doe", "1"), ("01002", "Sam", "Poe", "2")),
+        contacts=records(
+            "zip firstname lastname vanid",
+            ("01001-1234", "Jane", "Doe", "1"),
+            ("01002", "Sam", "Poe", "2"),
+        ),
     )
 
 
@@ -122,7 +131,8 @@ def test_all_districts_survive_a_stop_and_can_be_read_alone(spark, town, tmp_pat
 def test_corrected_cycles_can_be_read_alone(spark, town, tmp_path):
     table = OutputTable(spark, str(tmp_path))
     report.reattribute(spark, town.path, output=table.path)
-    assert_same_rows(spark.read.parquet(f"{table.versions()[0].folder}/cycle=2018").select("sub_id"), [(10,), (11,), (15,)])
+    alone = spark.read.parquet(f"{table.versions()[0].folder}/cycle=2018")
+    assert_same_rows(alone.select("sub_id"), [(10,), (11,), (15,)])
 
 
 def test_district_gifts_come_by_name_with_nulls_first(spark, awkward):

@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from giftatlas.operators.joins import salted_join, skew_safe_join
-from giftatlas.operators.ordered import collapse_runs, numbered, with_running_total, with_slices
+from giftatlas.operators.joins import many_to_many_join, salted_join, skew_safe_join
+from giftatlas.operators.ordered import collapse_runs, numbered, with_running_minimum, with_running_total, with_slices
 from giftatlas.operators.skew import by_key, is_small
 from giftatlas.plans import report
 from giftatlas.sources.readers import read_table
-from giftatlas.tuning import SMALL_BYTES
+from giftatlas.tuning import HOT_KEY_ROWS, SMALL_BYTES
 from tests.helpers import assert_same_rows, physical_plan, rows_of, settings
 
 
@@ -30,6 +30,11 @@ def test_salted_join_equals_the_plain_join(spark, lopsided, as_if_large, how):
     assert_same_rows(salted_join(lopsided, right, ["key"], how), lopsided.join(right, "key", how))
 
 
+def test_many_to_many_join_equals_the_plain_join(spark, lopsided, as_if_large):
+    right = spark.range(200).selectExpr("CASE WHEN id < 20 THEN 0 WHEN id < 90 THEN 1 ELSE id END AS key", "id AS n")
+    assert_same_rows(many_to_many_join(lopsided, right, ["key"]), lopsided.join(right, "key"))
+
+
 def test_salted_join_spreads_the_hot_key(spark, lopsided, as_if_large):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = skew_safe_join(lopsided, spark.range(500).toDF("key"), "key")
@@ -56,6 +61,12 @@ def test_running_total_equals_the_window(lopsided, as_if_large):
     assert_same_rows(found, lopsided.withColumn("total", F.sum("value").over(window)))
 
 
+def test_running_minimum_equals_the_window_across_slices_of_nulls(lopsided, as_if_large):
+    rare = F.when(F.col("value") > 45, F.hash("id", "value"))
+    expected = lopsided.withColumn("least", F.min(rare).over(Window.partitionBy("key").orderBy("id")))
+    assert_same_rows(with_running_minimum(lopsided, ["key"], ["id"], rare, "least"), expected)
+
+
 def test_a_whole_table_is_numbered_in_order(spark, lopsided):
     expected = lopsided.withColumn("number", F.row_number().over(Window.orderBy("key", "id")))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -81,9 +92,22 @@ def test_runs_are_joined_across_slices(spark, as_if_large, chance_of_change):
     assert_same_rows(collapse_runs(frame, ["group"], ["position"], "value", "day"), expected)
 
 
-def test_the_summary_scans_once_and_limits_before_its_shuffle(spark, small):
+def test_only_hot_keys_take_the_hot_plan_and_no_row_is_lost(spark, lopsided):
+    def marked(route):
+        return lambda rows: rows.withColumn("route", F.lit(route))
+
+    with settings(spark, {SMALL_BYTES.name: 0, HOT_KEY_ROWS.name: 400}):
+        routed = by_key(lopsided, ["key"], marked("ordinary"), marked("hot"))
+    assert_same_rows(routed, lopsided.selectExpr("*", "if(key = 0, 'hot', 'ordinary')"))
+
+
+def test_the_summary_of_ordinary_donors_takes_one_pruned_scan_and_one_shuffle(spark, small):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
         plan = physical_plan(report.cycle_summary(spark, small.path))
-    assert plan.count("contributions_2020.parquet") == 1
+    assert plan.count("contributions_2020.parquet") == plan.count("Exchange hashpartitioning") == 1
     assert "StringContains(name" in plan and "image_num" not in plan
+
+
+def test_the_summary_of_hot_donors_limits_their_gifts_before_shuffling(spark, awkward, as_if_large):
+    plan = physical_plan(report.cycle_summary(spark, awkward.path))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())

@@ -79,7 +79,7 @@ def test_upserts_replace_remove_revive_and_compact(spark, tmp_path):
     assert_same_rows(table.read(), [(1, "x"), (2, "back"), (4, "d")])
 
     table.upsert(values(spark, "(4, '', true)", columns))
-    assert [(version.number, version.is_full) for version in table.versions()] == [(3, True)]
+    assert [(version.number, version.kind) for version in table.versions()] == [(3, "full")]
     assert_same_rows(table.read(), [(1, "x"), (2, "back")])
     assert_same_rows(table.read(before=2), [(1, "x")])
 

@@ -58,7 +58,8 @@ def test_meeting_is_symmetric_and_ignores_unit_direction_and_start(spark, scale)
 
 def test_area_shares_of_known_shapes(spark):
     others = shapes(spark, {name: shape for name, (shape, _) in CASES.items()})
-    found = {name: share for _, name, share in rows_of(area_shares(shapes(spark, {"square": redrawn(SQUARE, 1)}), others))}
+    square = shapes(spark, {"square": redrawn(SQUARE, 1)})
+    found = {name: share for _, name, share in rows_of(area_shares(square, others))}
     assert found == pytest.approx({name: share for name, (_, share) in CASES.items() if share is not None}, abs=1e-9)
 
 

@@ -70,4 +70,5 @@ def test_a_recipient_without_rows_leaves_the_totals_and_an_older_update_cannot_r
     data = Locations(tables.path, {"contribution_updates": str(tmp_path / "updates")})
     for number, update in enumerate(updates):
         write_file(tmp_path / "updates" / f"{number}.parquet", "contribution_updates", [update])
-        assert_same_rows(streaming.stream_corrected_receipts(spark, data, output=str(tmp_path / "out")), [("C2", 1, 10, 0)])
+        totals = streaming.stream_corrected_receipts(spark, data, output=str(tmp_path / "out"))
+        assert_same_rows(totals, [("C2", 1, 10, 0)])
