@@ -13,6 +13,9 @@ CYCLES = (PREVIOUS_CYCLE, CURRENT_CYCLE)
 CONDUIT_ID = "C00401224"
 COMMITTEE_ID_PATTERN = "C[0-9]+"
 
+# How many days after the conduit a recipient may report the same gift.
+CONDUIT_DELAY_DAYS = 7
+
 # How many of a donor's largest gifts the report lists per cycle.
 LISTED_GIFTS = 5
 

@@ -7,7 +7,7 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from giftatlas.functions.people import first_word
+from giftatlas.functions.people import first_word, person_key
 
 # Legal forms that donors add to or leave off the end of a firm's name.
 LEGAL_FORMS = ("CO", "COMPANY", "CORP", "CORPORATION", "INC", "INCORPORATED", "LLC", "LLP", "LP", "LTD", "PC", "PLLC")
@@ -64,3 +64,13 @@ def clean_given_name(name: Column | str) -> Column:
     """From ``LAST, FIRST M``: the plain letters of the first word after the comma; null without a comma."""
     comma = F.instr(name, ",")
     return F.when(comma > 0, plain_letters(first_word(F.substr(name, comma + 1))))
+
+
+def cleaned_contribution_key() -> Column:
+    """The person key of a contribution row from its cleaned pieces; a name that has no letters stays empty."""
+    return person_key(clean_zip("zip_code"), clean_given_name("name"), clean_surname("name"))
+
+
+def cleaned_voter_key() -> Column:
+    """The person key of a voter row from its cleaned pieces; a name that has no letters stays empty."""
+    return person_key(clean_zip("rzip5"), plain_letters(first_word("firstname")), plain_letters("lastname"))

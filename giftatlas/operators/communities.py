@@ -1,50 +1,70 @@
-"""Communities in a weighted graph: groups with more weight inside than chance would put there."""
+"""Communities in a weighted graph: groups with more weight inside than chance would put there.
+
+After Blondel, Guillaume, Lambiotte and Lefebvre, "Fast unfolding of communities in large networks" (2008), with all
+nodes moving at once. A node may only move into a heavier group, which keeps two from swapping places for ever.
+Edges are rows of ``node``, ``other``, ``weight``, given in both directions.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftatlas.operators.joins import skew_safe_join
+from giftatlas.operators.skew import stored_if_large
 from giftatlas.sources.workspace import materialize, materialize_and_measure
 
 
-def _best_moves(edges: DataFrame, members: DataFrame, chance: float, into_heavier: bool) -> DataFrame:
-    """Each node's best ``community``: the one that pulls on it most beyond ``chance`` per unit of both weights."""
-    targets = members.selectExpr("node AS other", "struct(volume, community) AS target")
+def _alone(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``strength``, in a ``group`` of its own whose ``volume`` is that strength."""
+    strengths = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
+    return strengths.selectExpr("*", "node AS group", "strength AS volume")
+
+
+def _with_volumes(choices: DataFrame) -> DataFrame:
+    volumes = choices.groupBy("group").agg(F.sum("strength").alias("volume"))
+    return materialize(skew_safe_join(choices.drop("stays"), volumes, "group"), "members")
+
+
+def _best_moves(edges: DataFrame, members: DataFrame, chance: float) -> tuple[DataFrame, int]:
+    """Each node in the ``group`` that pulls on it most beyond chance, and the strength of the nodes that moved."""
+    targets = members.selectExpr("node AS other", "struct(volume, group) AS target")
     staying = targets.selectExpr("other AS node", "target", "0 AS weight")
-    pulls = skew_safe_join(edges, targets, "other").select(*staying.columns).union(staying)
+    pulls = skew_safe_join(edges.where("node != other"), targets, "other").select(*staying.columns).union(staying)
     options = skew_safe_join(pulls.groupBy("node", "target").agg(F.sum("weight").alias("pull")), members, "node")
     gain = f"pull - {chance}D * strength * (target.volume - if(stays, strength, 0))"
-    return (
-        options.where(f"target {'>=' if into_heavier else '<='} struct(volume, community)")
-        .withColumn("stays", F.expr("target.community = community"))
+    choices = (
+        options.where("target >= struct(volume, group)")
+        .withColumn("stays", F.expr("target.group = group"))
         .groupBy("node", "strength")
-        .agg(F.expr(f"max(struct({gain}, stays, target.community)) AS best"))
-        .select("node", "strength", "best.stays", "best.community")
+        .agg(F.expr(f"max(struct({gain}, stays, target.group)) AS best"))
+        .select("node", "strength", "best.stays", "best.group")
     )
+    return materialize_and_measure(choices, "choices", "coalesce(sum(if(stays, 0, strength)), 0)")
+
 
+def _renamed(rows: DataFrame, column: str, choices: DataFrame) -> DataFrame:
+    """The rows with the node in ``column`` replaced by its group."""
+    joined = skew_safe_join(rows, choices.select(F.col("node").alias(column), "group"), column)
+    return joined.withColumn(column, F.col("group")).select(*rows.columns)
 
-def modularity_communities(
-    edges: DataFrame, resolution: float = 1.0, max_steps: int = 12, tolerance: float = 0.01
+
+def circles_and_communities(
+    edges: DataFrame, resolution: float = 1.0, circle_steps: int = 3, tolerance: float = 0.05
 ) -> DataFrame:
-    """``node`` and ``community`` from ``node``, ``other``, ``weight`` edges that are given in both directions.
+    """Each ``node`` with its close-knit ``circle``, and the ``community`` of circles that this belongs to.
 
-    The local moving of Blondel and others, "Fast unfolding of communities in large networks" (2008), with all
-    nodes moving at once to the neighbouring community that raises modularity most. To keep two nodes from swapping
-    places for ever, steps take turns to allow only moves into heavier, or only into lighter, communities. It ends
-    when two steps move less than ``tolerance`` of the weight. A higher ``resolution`` gives smaller communities.
+    Circles form as single nodes move. Then whole groups merge, on an ever smaller graph, until a step moves no more
+    than ``tolerance`` of the weight. A higher ``resolution`` gives smaller groups.
     """
     edges, total = materialize_and_measure(edges, "edges", "greatest(sum(weight), 1)")
-    strengths = edges.groupBy("node").agg(F.sum("weight").cast("double").alias("strength"))
-    members = strengths.selectExpr("*", "node AS community", "strength AS volume")
-
-    moved = [total]
-    for step in range(max_steps):
-        members = materialize(members, "members")
-        choices = _best_moves(edges, members, resolution / total, into_heavier=step % 2 == 0)
-        choices, weight = materialize_and_measure(choices, "choices", "coalesce(sum(if(stays, 0, strength)), 0)")
-        moved.append(weight)
-        if sum(moved[-2:]) < tolerance * total:
-            break
-        volumes = choices.groupBy("community").agg(F.sum("strength").alias("volume"))
-        members = skew_safe_join(choices, volumes, "community")
-    return choices.select("node", "community")
+    chance = resolution / total
+    choices, moved = _best_moves(edges, _alone(edges), chance)
+    for _ in range(circle_steps - 1):
+        choices, _ = _best_moves(edges, _with_volumes(choices), chance)
+
+    result = choices.selectExpr("node", "group AS circle", "group AS community")
+    while moved > tolerance * total:
+        between_groups = _renamed(_renamed(edges, "node", choices), "other", choices)
+        edges = materialize(between_groups.groupBy("node", "other").agg(F.sum("weight").alias("weight")), "edges")
+        choices, moved = _best_moves(edges, _alone(edges), chance)
+        result = stored_if_large(_renamed(result, "community", choices), "communities")
+    return result

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftatlas.operators.joins import skew_safe_join
+from giftatlas.operators.skew import stored_if_large
 from giftatlas.sources.workspace import materialize, materialize_and_measure
 
 
@@ -39,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     final = renamings.pop()
     for names in reversed(renamings):
         followed = skew_safe_join(names, final.toDF("component", "final"), "component", "left")
-        final = materialize(followed.selectExpr("node", "coalesce(final, component) AS component"), "components")
+        final = stored_if_large(followed.selectExpr("node", "coalesce(final, component) AS component"), "components")
     return final
 
 

@@ -32,11 +32,11 @@ def _gram_entries(baskets: DataFrame) -> DataFrame:
 
 
 def shared_donors(support: DataFrame) -> DataFrame:
-    """Every two recipients with at least two donors in common, in both directions, from rows of support.
+    """Pairs of recipients with the exact number of donors they share, in both directions, from rows of support.
 
-    Returns ``recipient_id``, ``other_id``, ``shared``, and the sizes ``donors`` and ``other_donors``. The counts
-    are exact. One donor cannot make a pair alone, so the donor with the most recipients is left out of the
-    matrix and added afterwards to the pairs that the others made.
+    Returns ``recipient_id``, ``other_id``, ``shared``, and the sizes ``donors`` and ``other_donors``. The donor with
+    the most recipients is kept out of the matrix and added afterwards to the pairs that others made. So every pair
+    with two or more donors is there, and only those that this one donor makes alone are not.
     """
     baskets = materialize(
         support.groupBy("person_key").agg(F.sort_array(F.collect_set("recipient_id")).alias("recipients")), "baskets"
@@ -55,4 +55,4 @@ def shared_donors(support: DataFrame) -> DataFrame:
     pairs = skew_safe_join(pairs, sizes.toDF("other_id", "other_donors", "other_widest"), "other_id")
     return pairs.selectExpr(
         "recipient_id", "other_id", "shared + widest * other_widest AS shared", "donors", "other_donors"
-    ).where("shared > 1")
+    )

@@ -73,7 +73,7 @@ def near_matches(left: DataFrame, right: DataFrame, max_distance: int, max_bucke
         crowded, crowds = materialize_and_measure(sizes.where(F.col("count") > max_bucket), "crowded", "count(*)")
         roomy = skew_safe_join(targets, crowded, "bucket", "left_anti") if crowds else targets
         roomy = roomy.selectExpr("block", "bucket", "text AS match", "letters AS match_letters")
-        found.append(salted_join(probes, roomy, ["block", "bucket"]))
+        found.append(salted_join(probes, roomy, ["bucket", "block"]))
         if not crowds:
             break
         probes = materialize(skew_safe_join(probes, crowded, "bucket", "left_semi").distinct(), "probes")

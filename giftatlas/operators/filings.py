@@ -1,7 +1,5 @@
 """Contribution rows from the text of bulk files, and later changes to such rows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,12 +80,19 @@ def apply_updates(rows: DataFrame, updates: DataFrame) -> DataFrame:
     return latest_updates(versions).where(~F.col("is_deleted")).select(*rows.columns)
 
 
-def latest_versions(rows: DataFrame, transaction: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Per transaction: its number of distinct ``versions``, and the ``earliest`` and ``latest`` of them as structs."""
+def latest_versions(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row per transaction: ``cycle``, ``cmte_id``, ``tran_id``, ``versions``, ``earliest`` and ``latest``.
+
+    Versions share a cycle, a filer and the filer's transaction id; a row that lacks either id is a transaction of its
+    own. They are ordered by ``file_num`` and then ``sub_id``, and come as structs of those two and the ``columns``.
+    """
+    transaction = ["tran_id", "cmte_id", "cycle", "_alone"]
+    version = ["file_num", "sub_id", *columns]
     filed = F.struct(*version)
     figures = [F.count("*").alias("versions"), F.min(filed).alias("earliest"), F.max(filed).alias("latest")]
 
     def history(part: DataFrame) -> DataFrame:
         return part.select(*transaction, *version).distinct().groupBy(*transaction).agg(*figures)
 
-    return by_key(rows, transaction, history)
+    alone = F.expr("if(cmte_id IS NOT NULL AND tran_id != '', NULL, sub_id)")
+    return by_key(rows.withColumn("_alone", alone), transaction, history).drop("_alone")

@@ -11,10 +11,13 @@ Both sides are frames of ``id`` and ``shape``. A shape is an array of polygons,
 Steps 2 and 3 stream through generated code, so the exploded edges are never stored or shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from giftatlas.tuning import SHUFFLE_PARTITIONS, SMALL_BYTES
+
 EDGE_FIELDS = ("ring", "step", "x1", "y1", "x2", "y2")
+BYTES_PER_EDGE = 64
 
 # The edges of all rings of a polygon, as one array.
 EDGES = """flatten(transform(rings, (v, ring) -> transform(slice(v, 2, size(v)), (next, step) ->
@@ -35,20 +38,30 @@ def _polygons(shapes: DataFrame) -> DataFrame:
     return polygons.selectExpr("*", f"inline(array({BOX}))")
 
 
-def _box_overlaps(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Polygons ``a_*`` and ``b_*`` whose boxes meet, each pair once: in the cell where their overlap begins.
+def _overview(left: DataFrame, right: DataFrame) -> Row:
+    """The size of a ``cell``, and the number of ``vertices`` and the bounding box of all left polygons.
 
-    Cells are as wide as the root mean square extent. So polygons cover a few cells each on average, in any unit and
-    any mix of sizes. Right polygons beyond the box around all left ones are dropped before their edges are listed.
+    A cell is as wide as the root mean square extent of the coarser side. So the polygons of either side cover a few
+    cells each on average, in any unit and any mix of sizes.
     """
-    both = left.selectExpr("*", "true AS is_left")
-    if right is not left:
-        both = both.union(right.selectExpr("*", "false"))
-    bounds = ("min(west)", "min(south)", "max(east)", "max(north)")
-    cell, west, south, east, north = both.selectExpr(
-        "coalesce(nullif(sqrt(avg(pow(greatest(east - west, north - south), 2))), 0), 1)",
-        *(f"coalesce({bound} FILTER (WHERE is_left), 0)" for bound in bounds),
-    ).first()
+    extent = "pow(greatest(east - west, north - south), 2)"
+    both = left.selectExpr("rings", "west", "south", "east", "north", f"{extent} AS left_extent").unionByName(
+        right.selectExpr(f"{extent} AS right_extent"), allowMissingColumns=True
+    )
+    overview = both.selectExpr(
+        "nullif(sqrt(greatest(avg(left_extent), avg(right_extent))), 0) AS cell",
+        "sum(array_size(flatten(rings))) AS vertices",
+        "min(west) AS west",
+        "min(south) AS south",
+        "max(east) AS east",
+        "max(north) AS north",
+    )
+    return overview.fillna(1).first()
+
+
+def _box_overlaps(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Polygons ``a_*`` and ``b_*`` whose boxes meet, each pair once: in the cell where their overlap begins."""
+    cell, vertices, west, south, east, north = _overview(left, right)
 
     def by_cell(polygons: DataFrame, side: str) -> DataFrame:
         return polygons.selectExpr(
@@ -58,15 +71,17 @@ def _box_overlaps(left: DataFrame, right: DataFrame) -> DataFrame:
             f"explode(sequence(floor(south / {cell}D), floor(north / {cell}D))) AS cell_y",
         )
 
+    spark = left.sparkSession
     nearby = right.where(f"east >= {west}D AND west <= {east}D AND north >= {south}D AND south <= {north}D")
-    return (
-        by_cell(left, "a")
-        .join(by_cell(nearby, "b"), ["cell_x", "cell_y"])
-        .where(
-            f"""a_west <= b_east AND b_west <= a_east AND a_south <= b_north AND b_south <= a_north
-            AND cell_x = floor(greatest(a_west, b_west) / {cell}D)
-            AND cell_y = floor(greatest(a_south, b_south) / {cell}D)"""
-        )
+    if vertices * BYTES_PER_EDGE <= SMALL_BYTES.value(spark):
+        # The work is in the tests and not in the bytes, so the right side is spread out whatever its size.
+        a, b = F.broadcast(by_cell(left, "a")), by_cell(nearby.repartition(SHUFFLE_PARTITIONS.value(spark), "id"), "b")
+    else:
+        a, b = by_cell(left, "a").hint("merge"), by_cell(nearby, "b")
+    return a.join(b, ["cell_x", "cell_y"]).where(
+        f"""a_west <= b_east AND b_west <= a_east AND a_south <= b_north AND b_south <= a_north
+        AND cell_x = floor(greatest(a_west, b_west) / {cell}D)
+        AND cell_y = floor(greatest(a_south, b_south) / {cell}D)"""
     )
 
 

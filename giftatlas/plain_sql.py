@@ -1,8 +1,8 @@
 """What each job returns, stated in plain SQL.
 
 Beside the code of most jobs lies ``<job>.sql``: the same result in DuckDB's dialect, written for clarity and with no
-thought of scale. The tests hold the jobs to these statements. They read the input tables by name, and the views that
-``plans/inputs.sql`` defines over them.
+thought of scale. The tests hold the jobs to these statements. They read the input tables by name, the views that
+``plans/inputs.sql`` defines over them, and now and then the result of another job.
 """
 
 import re
@@ -23,9 +23,9 @@ def statements() -> dict[str, str]:
 
 
 def standalone(statement: str) -> str:
-    """A statement together with the views it needs, so that it runs on the input tables alone."""
+    """A statement together with the views and statements it reads, so that it runs on the input tables alone."""
     definitions = []
-    for name, query in reversed(views().items()):
+    for name, query in reversed((views() | statements()).items()):
         if re.search(rf"\b(FROM|JOIN) {name}\b", " ".join([statement, *definitions])):
             definitions.insert(0, f"{name} AS (\n{query}\n)")
     return f"WITH {', '.join(definitions)}\nSELECT * FROM (\n{statement})" if definitions else statement

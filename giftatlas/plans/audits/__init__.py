@@ -3,6 +3,7 @@
 from giftatlas.plans.audits.compliance import match_refunds, over_limit_donors
 from giftatlas.plans.audits.conduit import conduit_double_counts, conduit_memo_audit
 from giftatlas.plans.audits.coverage import dropped_gift_audit, source_key_profile
+from giftatlas.plans.audits.overcounts import net_donor_totals
 
 __all__ = [
     "match_refunds",
@@ -11,4 +12,5 @@ __all__ = [
     "conduit_memo_audit",
     "dropped_gift_audit",
     "source_key_profile",
+    "net_donor_totals",
 ]

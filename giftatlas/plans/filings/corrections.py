@@ -74,9 +74,7 @@ def latest_amendments(spark: SparkSession, data: Data) -> DataFrame:
 
     Versions share a filer and the filer's transaction id. A row that lacks either is a transaction of its own.
     """
-    alone = F.expr("if(cmte_id IS NOT NULL AND tran_id != '', NULL, sub_id)")
-    rows = read_gifts(spark, data).withColumn("alone", alone)
-    return latest_versions(rows, ["tran_id", "cmte_id", "cycle", "alone"], ["file_num", "sub_id", "amount"]).selectExpr(
+    return latest_versions(read_gifts(spark, data), "amount").selectExpr(
         "cycle",
         "latest.sub_id",
         "cmte_id",

@@ -13,10 +13,12 @@ from giftatlas.plans.inputs import read_gifts
 from giftatlas.sources.readers import Data
 from giftatlas.sources.workspace import materialize
 
-# A misspelling has at most two edits, and one per five letters, and is at most half as frequent as the right name.
-MAX_EDITS = 2
-LETTERS_PER_EDIT = 5
-MIN_RARITY = 2
+# Shorter stems are too often one letter away from a different firm.
+MIN_LETTERS = 5
+
+# A slip is rare: it has at most a couple of rows, plus a small part of the right spelling's.
+STRAY_ROWS = 2
+SLIP_RATE = 0.05
 
 
 def _spellings(gifts: DataFrame) -> DataFrame:
@@ -43,15 +45,20 @@ def _stems(spellings: DataFrame) -> DataFrame:
 
 
 def _misspellings(stems: DataFrame) -> DataFrame:
-    """Each stem that looks like a slip of a more frequent one, with the most frequent such stem."""
+    """Each stem that looks like a slip of a more frequent one, with the most frequent such stem.
+
+    A slip is one letter too many, too few or wrong, or letters out of order.
+    """
     # Only stems with the same digits are compared: LOCAL 12 is no slip of LOCAL 13.
     texts = stems.select(F.regexp_replace("stem", "[^0-9]+", "").alias("block"), F.col("stem").alias("text"))
-    near = near_matches(texts, texts.where(F.length("text") >= LETTERS_PER_EDIT), MAX_EDITS)
-    near = materialize(near.where(f"distance BETWEEN 1 AND length(match) / {LETTERS_PER_EDIT}"), "near-stems")
-    near = skew_safe_join(near, stems.selectExpr("stem AS text", "rows"), "text")
-    near = skew_safe_join(near, stems.selectExpr("stem AS match", "rows AS match_rows"), "match")
-    likeliest = F.max(F.struct("match_rows", "match"))["match"]
-    return near.where(f"match_rows >= {MIN_RARITY} * rows").groupBy("text").agg(likeliest.alias("match"))
+    near = near_matches(texts, texts.where(F.length("text") >= MIN_LETTERS), max_distance=2)
+    same_letters = "sort_array(split(text, '')) = sort_array(split(match, ''))"
+    slips = materialize(near.where(f"distance = 1 OR distance = 2 AND {same_letters}"), "slips")
+
+    slips = skew_safe_join(slips, stems.selectExpr("stem AS text", "struct(rows, stem) AS wrong"), "text")
+    slips = skew_safe_join(slips, stems.selectExpr("stem AS match", "struct(rows, stem) AS right"), "match")
+    rare = slips.where(f"wrong < right AND wrong.rows <= {STRAY_ROWS} + {SLIP_RATE} * right.rows")
+    return rare.groupBy("text").agg(F.max("right")["stem"].alias("match"))
 
 
 def employer_name_resolution(spark: SparkSession, data: Data) -> DataFrame:

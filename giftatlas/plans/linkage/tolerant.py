@@ -1,35 +1,40 @@
 """Links that the exact key misses: through cleaned names, and through near spellings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftatlas.defaults import CURRENT_CYCLE
-from giftatlas.functions.cleaning import clean_given_name, clean_surname, clean_zip, plain_letters
-from giftatlas.functions.people import first_word, person_key
+from giftatlas.functions.cleaning import cleaned_contribution_key, cleaned_voter_key
+from giftatlas.functions.people import voter_key
 from giftatlas.operators.edit_distance import near_matches
 from giftatlas.operators.joins import many_to_many_join, skew_safe_join
 from giftatlas.operators.skew import stored_if_large
 from giftatlas.plans.inputs import read_donor_gifts, read_gifts, read_people
-from giftatlas.sources.readers import Data, read_table
+from giftatlas.sources.readers import Data, read_table, union_all
 from giftatlas.sources.workspace import materialize
 
+# Ways to link a donor to a voter, the most trusted first.
+METHODS = ("exact", "cleaned", "fuzzy")
+
+
+def _linkable(rows: DataFrame) -> DataFrame:
+    """The rows whose ``link_key`` has both names. They are stored first, so that each name is cleaned only once."""
+    return materialize(rows, "link-keys").where("NOT contains(link_key, '++') AND NOT endswith(link_key, '+')")
+
 
 def cleaned_name_links(spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE) -> DataFrame:
     """The voters that each reported name and ZIP matches once both are cleaned, and how many there are.
 
     Cleaning recovers two-word surnames, accents, punctuation and ZIP codes that lost their leading zeros.
     """
-    donor_key = person_key(clean_zip("zip_code"), clean_given_name("name"), clean_surname("name"))
     spellings = read_gifts(spark, data, [cycle]).select("name", "zip_code").distinct()
-    spellings = materialize(spellings.withColumn("link_key", donor_key), "spellings")
+    spellings = _linkable(spellings.withColumn("link_key", cleaned_contribution_key()))
 
-    voter_key = person_key(clean_zip("rzip5"), plain_letters(first_word("firstname")), plain_letters("lastname"))
-    voters = read_table(spark, data, "voters").select(voter_key.alias("link_key"), "sboeid").distinct()
-    has_both_names = "NOT contains(link_key, '++') AND NOT endswith(link_key, '+')"
-    voters = materialize(voters, "voters").where(has_both_names)
+    voters = read_table(spark, data, "voters")
+    voters = _linkable(voters.select(cleaned_voter_key().alias("link_key"), "sboeid").distinct())
     voters = skew_safe_join(voters, voters.groupBy("link_key").agg(F.count("*").alias("candidates")), "link_key")
 
-    links = many_to_many_join(spellings.where(has_both_names), stored_if_large(voters, "candidates"), ["link_key"])
+    links = many_to_many_join(spellings, stored_if_large(voters, "candidates"), ["link_key"])
     return links.select("name", "zip_code", "sboeid", "link_key", "candidates")
 
 
@@ -37,20 +42,56 @@ def fuzzy_voter_links(
     spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE, max_distance: int = 2
 ) -> DataFrame:
     """For each donor whom the exact key misses: the closest spelled voter of the same ZIP, and how many are close."""
-    donors = read_donor_gifts(spark, data, [cycle]).select("person_key", F.lit(False).alias("votes"))
-    voters = read_people(spark, data, "voters").select("person_key", F.lit(True))
+    donors = read_donor_gifts(spark, data, [cycle]).selectExpr("person_key", "false AS is_voter")
+    voters = read_people(spark, data, "voters").selectExpr("person_key", "true AS is_voter")
     keys = materialize(
         donors.union(voters)
         .groupBy("person_key")
-        .agg(F.bool_or("votes").alias("votes"))
-        .selectExpr("left(person_key, 5) AS block", "substr(person_key, 6) AS text", "votes"),
+        .agg(F.bool_or("is_voter").alias("is_voter"))
+        .selectExpr("left(person_key, 5) AS block", "substr(person_key, 6) AS text", "is_voter"),
         "keys",
     )
-    voters = keys.where("votes")
-    unmatched = skew_safe_join(keys.where("NOT votes"), voters.select("block").distinct(), "block", "left_semi")
+    voters = keys.where("is_voter")
+    unmatched = skew_safe_join(keys.where("NOT is_voter"), voters.select("block").distinct(), "block", "left_semi")
     return (
-        near_matches(unmatched, voters, max_distance)
-        .groupBy("block", "text")
+        near_matches(stored_if_large(unmatched, "unmatched"), voters, max_distance)
+        .groupBy("text", "block")
         .agg(F.min(F.struct("distance", "match")).alias("best"), F.count("*").alias("candidates"))
         .selectExpr("block || text AS person_key", "block || best.match AS voter_key", "best.distance", "candidates")
     )
+
+
+def _id_range(least: str, greatest: str) -> list[Column]:
+    """The least and greatest voter id of a group. They are equal exactly if the group is one voter."""
+    return [F.min(least).alias("least_id"), F.max(greatest).alias("greatest_id")]
+
+
+def best_voter_links(spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE) -> DataFrame:
+    """One voter id per donor, by the first ``method`` that finds anyone: the exact key, cleaned names or near spelling.
+
+    The method is null if none does. The id is null as well if the method finds several voters, or several spellings.
+    """
+    spellings = read_donor_gifts(spark, data, [cycle]).select("person_key", "name", "zip_code").distinct()
+    donors = spellings.select("person_key").distinct()
+    voters, ids = read_table(spark, data, "voters"), _id_range("sboeid", "sboeid")
+    by_key = materialize(voters.groupBy(voter_key().alias("voter_key")).agg(*ids), "voter-ids")
+    by_link = _linkable(voters.groupBy(cleaned_voter_key().alias("link_key")).agg(*ids))
+    link_keys = _linkable(spellings.select("person_key", cleaned_contribution_key().alias("link_key")).distinct())
+
+    found = {
+        "exact": by_key.withColumnRenamed("voter_key", "person_key").withColumn("candidates", F.lit(1)),
+        "cleaned": skew_safe_join(link_keys, by_link, "link_key").withColumn("candidates", F.lit(1)),
+        "fuzzy": fuzzy_voter_links(spark, data, cycle=cycle).join(by_key, "voter_key"),
+    }
+    findings = union_all(
+        found[method].select("person_key", F.lit(trust).alias("trust"), "least_id", "greatest_id", "candidates")
+        for trust, method in enumerate(METHODS)
+    )
+    best = (
+        findings.groupBy("person_key", "trust", "candidates")
+        .agg(*_id_range("least_id", "greatest_id"))
+        .withColumn("sboeid", F.expr("if(least_id = greatest_id AND candidates = 1, least_id, NULL)"))
+        .groupBy("person_key")
+        .agg(F.lit(list(METHODS))[F.min("trust")].alias("method"), F.min_by("sboeid", "trust").alias("sboeid"))
+    )
+    return donors.join(best, "person_key", "left")

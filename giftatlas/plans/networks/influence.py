@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftatlas.defaults import CURRENT_CYCLE
-from giftatlas.functions.gifts import share
-from giftatlas.operators.communities import modularity_communities
-from giftatlas.operators.components import with_cluster_figures
+from giftatlas.operators.communities import circles_and_communities
 from giftatlas.operators.cooccurrence import shared_donors
 from giftatlas.operators.gifts import support_links
+from giftatlas.operators.joins import skew_safe_join
 from giftatlas.operators.network import personalized_rank, principal_axis, propagate_labels
 from giftatlas.plans.inputs import read_donor_gifts, read_enrollments, read_supporters
 from giftatlas.sources.readers import Data
@@ -47,20 +46,26 @@ def committee_ideal_points(spark: SparkSession, data: Data, *, steps: int = 8) -
 
 
 def committee_communities(spark: SparkSession, data: Data, *, resolution: float = 1.0) -> DataFrame:
-    """Every recipient with its community: committees that share more donors than their sizes would explain.
+    """Every recipient with the committees that it shares more donors with than their sizes would explain.
 
-    A community is named for its member with the most donors. A recipient that shares no two donors with any other
-    is a community of its own.
+    A community is a broad camp. It is made of circles, such as a slate and the committees around it. Each group is
+    named for its member with the most donors. A recipient that shares no donor is a community of its own.
     """
     links = materialize(support_links(read_donor_gifts(spark, data)), "links")
     edges = shared_donors(links).selectExpr("recipient_id AS node", "other_id AS other", "shared AS weight")
-    return with_cluster_figures(
-        links.groupBy("recipient_id").agg(F.count("*").alias("donors")),
-        "recipient_id",
-        modularity_communities(edges, resolution),
-        F.min(F.struct(-F.col("donors"), "recipient_id"))["recipient_id"].alias("community_id"),
-        F.count("*").alias("community_size"),
-        F.sum("donors").alias("community_links"),
-    ).select(
-        "recipient_id", "community_id", "community_size", "donors", share("donors", "community_links").alias("weight")
+    groups = circles_and_communities(edges, resolution).withColumnRenamed("node", "recipient_id")
+    levels = ("community", "circle")
+    members = materialize(
+        links.groupBy("recipient_id")
+        .agg(F.count("*").alias("donors"))
+        .join(groups, "recipient_id", "left")
+        .withColumns({level: F.coalesce(level, "recipient_id") for level in levels}),
+        "members",
     )
+
+    largest = F.min(F.struct(-F.col("donors"), "recipient_id"))["recipient_id"]
+    result = members
+    for level in levels:
+        names = members.groupBy(level).agg(largest.alias(f"{level}_id"), F.count("*").alias(f"{level}_size"))
+        result = skew_safe_join(result, names, level).drop(level)
+    return result

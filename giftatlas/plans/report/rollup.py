@@ -3,6 +3,7 @@
 import dataclasses
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from giftatlas.defaults import DISTRICT, STATE
 from giftatlas.functions.people import key_zip
@@ -77,7 +78,7 @@ def donor_rollup_all_districts(
     and then handed to each district that the ZIP meets. The reports become visible together; a run that is
     stopped leaves the earlier table in place.
     """
-    pairs = stored_crosswalk(spark, data)
+    pairs = stored_crosswalk(spark, data).withColumn("zip_code", F.lower("zip_code"))
     report = donor_report(read_report_sources(spark, data, options), None, options)
     reports = with_districts(report.withColumn("zip5", key_zip("person_key")), pairs).select("geo_id", *report.columns)
     table = OutputTable(spark, output_path(spark, output, "donor-rollups"), partition_by=["geo_id"])

@@ -36,6 +36,8 @@ class Tables:
             connection.execute(f"CREATE VIEW {table} AS FROM '{self.path}/{table}.parquet'")
         for view, query in plain_sql.views().items():
             connection.execute(f"CREATE TABLE {view} AS {query}")
+        for job, statement in plain_sql.statements().items():
+            connection.execute(f"CREATE VIEW {job} AS {plain_sql.standalone(statement)}")
         return connection
 
     def sql(self, query):

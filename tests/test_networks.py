@@ -88,6 +88,19 @@ def test_communities_are_the_planted_slates(spark, tmp_path):
     assert all(name in members and size == len(members) for (name, size), members in found.items())
 
 
+def test_communities_of_the_sample_hold_whole_circles_and_most_shared_donors(spark, small):
+    groups = networks.committee_communities(spark, small.path).toPandas().set_index("recipient_id")
+    assert set(groups.groupby("circle_id").community_id.nunique()) == {1}
+    assert groups.circle_id.nunique() > groups.community_id.nunique()
+
+    _, recipients, matrix = adjacency(small)
+    shared = matrix.T @ matrix - np.diag(matrix.sum(0))
+    beyond_chance = shared - np.outer(shared.sum(0), shared.sum(0)) / shared.sum()
+    community = groups.community_id[recipients].to_numpy()
+    modularity = beyond_chance[community[:, None] == community].sum() / shared.sum()
+    assert modularity > 0.33
+
+
 def test_shared_donors_count_donors_wider_than_a_strip(spark):
     rng = random.Random(6)
     recipients = [f"C{number}" for number in range(3 * STRIP_ROWS)]
