@@ -1,4 +1,12 @@
-"""A few similar sets for each of many sets, without comparing everyone who shares a popular item."""
+"""A few similar sets for each of many sets, without comparing everyone who shares a popular item.
+
+Sets are arrays with the rarest item first. At depth ``d``, a seeker shares a bucket with the offers of a fitting size
+that could have the same first ``d`` common items, and is compared with the smallest of them. If the bucket holds more
+and the seeker still lacks matches, both go one item deeper. This misses nothing: a similar offer is either reached,
+or at the depth of its last common item it is outranked by smaller offers, which are then similar too.
+"""
+
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,10 +15,18 @@ from giftatlas.operators.joins import skew_safe_join
 from giftatlas.operators.ordered import top_k
 from giftatlas.sources.workspace import materialize
 
-OFFERS_PER_BUCKET = 100
+OFFERS_PER_BUCKET = 50
 
 
-def _extend(entries: DataFrame, threshold: float) -> DataFrame:
+def _size_class(size: str) -> str:
+    """Sizes below 16 are one class, and each further class is four times as wide.
+
+    The few very wide sets thus meet only each other, in buckets that are not crowded, and are never taken deeper.
+    """
+    return f"greatest(floor(log2({size}) / 2), 1)"
+
+
+def _extend(entries: DataFrame, depth: int, threshold: float) -> DataFrame:
     """Each entry once per item that could be the next one it has in common with a similar set.
 
     ``used`` counts the items up to the last common one. A similar set lacks at most ``spare`` of the items.
@@ -18,11 +34,35 @@ def _extend(entries: DataFrame, threshold: float) -> DataFrame:
     spare = f"size(items) - int(ceil(size(items) * {threshold}))"
     return (
         entries.where("used < size(items)")
-        .selectExpr("*", f"explode(sequence(used, least(depth + {spare}, size(items) - 1))) AS next")
-        .selectExpr("id", "items", "xxhash64(bucket, items[next]) AS bucket", "next + 1 AS used", "depth + 1 AS depth")
+        .selectExpr("*", f"explode(sequence(used, least({depth} + {spare}, size(items) - 1))) AS next")
+        .selectExpr("id", "items", "xxhash64(bucket, items[next]) AS bucket", "next + 1 AS used")
+    )
+
+
+def _compare(seekers: DataFrame, offers: DataFrame, depth: int, threshold: float) -> DataFrame:
+    """``id``, ``match``, ``jaccard`` for the similar seekers and offers of each bucket."""
+
+    def jaccard(common: str) -> str:
+        return f"{common} / (size(items) + size(offered) - {common})"
+
+    offers = offers.selectExpr("bucket", "id AS match", "items AS offered", "size(items) - used AS remaining")
+    at_best = jaccard(f"({depth} + least(remaining, size(items) - used))")
+    exact = jaccard("size(array_intersect(items, offered))")
+    return (
+        skew_safe_join(seekers, offers, "bucket")
+        .selectExpr("id", "match", f"if({at_best} >= {threshold}, {exact}, 0) AS jaccard")
+        .where(F.col("jaccard") >= threshold)
     )
 
 
+def _progress(matches: DataFrame, waiting: DataFrame, k: int) -> tuple[int, int]:
+    """The number of rows found, and the most that the waiting seekers could still add."""
+    marks = matches.selectExpr("id", "1 AS found").union(waiting.selectExpr("id", "0 AS found"))
+    per_seeker = marks.groupBy("id").agg(F.sum("found").alias("rows"), (F.min("found") == 0).alias("waits"))
+    totals = per_seeker.selectExpr("sum(rows) AS rows", f"sum({k} - rows) FILTER (WHERE waits) AS missing")
+    return tuple(totals.fillna(0).first())
+
+
 def similar_sets(
     seekers: DataFrame,
     offers: DataFrame,
@@ -33,32 +73,20 @@ def similar_sets(
 ) -> DataFrame:
     """Up to ``k`` rows of ``id``, ``match``, ``jaccard`` per seeker, each with a similarity of ``threshold`` or more.
 
-    Both sides have a unique ``id`` and ``items``, an array sorted with the rarest item first. At depth ``d``, sets
-    share a bucket if they could have the same first ``d`` common items, and each seeker is compared with the
-    bucket's smallest offers. If the bucket holds more and the seeker still lacks matches, both go one item deeper.
-    This misses nothing: a similar offer is either reached, or at the depth of its last common item it is outranked
-    by smaller offers, which are then similar too.
-
-    The search ends early once the result is certain to hold ``min_recall`` of the rows that are possible.
+    Both sides have a unique ``id`` and its ``items``. The search ends once the result is certain to hold
+    ``min_recall`` of the rows that are possible; ``offers_per_bucket`` only decides how deep it has to go.
     """
     shown = max(offers_per_bucket, k)
-    start = ["id", "items", "0L AS bucket", "0 AS used", "0 AS depth"]
-    seekers, offers = seekers.selectExpr(*start), offers.selectExpr(*start)
-    common = F.size(F.array_intersect("items", "offered"))
-    jaccard = common / (F.size("items") + F.size("offered") - common)
+    fitting = f"sequence({_size_class(f'size(items) * {threshold}')}, {_size_class(f'size(items) / {threshold}')})"
+    seekers = seekers.selectExpr("id", "items", f"explode({fitting}) AS bucket", "0 AS used")
+    offers = offers.selectExpr("id", "items", f"{_size_class('size(items)')} AS bucket", "0 AS used")
 
     matches = None
-    while True:
-        seekers, offers = _extend(seekers, threshold), _extend(offers, threshold)
+    for depth in itertools.count():
+        seekers, offers = _extend(seekers, depth, threshold), _extend(offers, depth, threshold)
         # One more than is shown, to learn which buckets hold more.
-        smallest = top_k(offers, ["bucket"], [F.size("items"), "id"], shown + 1)
-        smallest = materialize(smallest.selectExpr("bucket", "id AS match", "items AS offered", "place"), "offers")
-        found = (
-            skew_safe_join(seekers, smallest, "bucket")
-            .where(f"least(size(items), size(offered)) >= {threshold} * greatest(size(items), size(offered))")
-            .select("id", "match", jaccard.alias("jaccard"))
-            .where(F.col("jaccard") >= threshold)
-        )
+        smallest = materialize(top_k(offers, ["bucket"], [F.size("items"), "id"], shown + 1), "offers")
+        found = _compare(seekers, smallest, depth + 1, threshold)
         found = found if matches is None else found.union(matches.drop("place"))
         matches = materialize(top_k(found.distinct(), ["id"], [F.desc("jaccard"), "match"], k), "matches")
 
@@ -70,11 +98,3 @@ def similar_sets(
             return matches.drop("place")
         wanted = skew_safe_join(offers, seekers.select("bucket").distinct(), "bucket", "left_semi")
         offers = materialize(wanted, "offers")
-
-
-def _progress(matches: DataFrame, waiting: DataFrame, k: int) -> tuple[int, int]:
-    """The number of rows found, and the most that the waiting seekers could still add."""
-    marks = matches.selectExpr("id", "1 AS found").union(waiting.selectExpr("id", "0"))
-    per_seeker = marks.groupBy("id").agg(F.sum("found").alias("rows"), (F.min("found") == 0).alias("waits"))
-    totals = per_seeker.selectExpr("sum(rows) AS rows", f"sum({k} - rows) FILTER (WHERE waits) AS missing")
-    return tuple(totals.fillna(0).first())

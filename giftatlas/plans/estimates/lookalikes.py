@@ -39,10 +39,7 @@ def approx_lookalike_donors(
         "people",
     )
 
-    # Many donors give to the same slate. A slate is searched for once, and offered by no more than k of its people.
-    seekers = people.where("supporter")
-    slates = seekers.selectExpr("items AS id", "items").distinct()
+    # Many donors give to the same slate, and any k of them fill a list as well as all would.
     offers = top_k(people.where("supporter IS NULL"), ["items"], ["id"], k)
-    matches = similar_sets(slates, offers, k, min_jaccard, min_recall).withColumnRenamed("id", "items")
-    pairs = skew_safe_join(seekers, matches, "items")
-    return pairs.selectExpr("id AS supporter_key", "match AS prospect_key", "jaccard")
+    matches = similar_sets(people.where("supporter"), offers, k, min_jaccard, min_recall)
+    return matches.toDF("supporter_key", "prospect_key", "jaccard")

@@ -12,6 +12,8 @@ already stored is not written again, so a replayed micro-batch changes nothing.
 """
 
 import json
+import math
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -27,6 +29,7 @@ from giftatlas.sources.workspace import materialize, scratch_path
 
 REMOVED = "_removed"
 MARKER = "_table.json"
+VERSION_NAME = re.compile(r"(?P<number>[0-9]{9})-(?P<kind>full|added|changes)-[0-9a-f]+")
 
 
 class Version(NamedTuple):
@@ -54,18 +57,18 @@ class OutputTable:
     file_format: str = "parquet"
     max_change_sets: int = 16
 
-    def versions(self, before: int | None = None) -> list[Version]:
+    def versions(self, before: float = math.inf) -> list[Version]:
         """The versions that make up the table: its newest full one and those since."""
         live = []
-        for marker in files.matching_paths(self.spark, f"{self.path}/[0-9]*-{{full,added,changes}}-*/{MARKER}"):
-            folder = marker.rpartition("/")[0]
-            number, kind, _ = folder.rpartition("/")[2].split("-")
-            if before is None or int(number) < before:
-                version = Version(int(number), kind, folder)
-                live = [version] if kind == "full" else [*live, version]
+        for name in reversed(files.names_in(self.spark, self.path)):
+            named, folder = VERSION_NAME.fullmatch(name), f"{self.path}/{name}"
+            if named and int(named["number"]) < before and files.exists(self.spark, f"{folder}/{MARKER}"):
+                live.insert(0, Version(int(named["number"]), named["kind"], folder))
+                if named["kind"] == "full":
+                    break
         return live
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The current rows, or those from just before version ``before``."""
         versions = self.versions(before)
         if not versions:

@@ -14,7 +14,7 @@ class Setting(NamedTuple):
 
 
 # A frame with at most this many bytes on disk behind it may be broadcast, and is not searched for hot keys.
-SMALL_BYTES = Setting("spark.giftatlas.smallBytes", 16 * 1024 * 1024)
+SMALL_BYTES = Setting("spark.giftatlas.smallBytes", 10 * 1024 * 1024)
 
 # A key with about this many rows or more is hot: its rows are never sent to a single task.
 HOT_KEY_ROWS = Setting("spark.giftatlas.hotKeyRows", 50_000)
