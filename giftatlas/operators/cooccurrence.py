@@ -41,7 +41,8 @@ def shared_donors(support: DataFrame) -> DataFrame:
     baskets = materialize(
         support.groupBy("person_key").agg(F.sort_array(F.collect_set("recipient_id")).alias("recipients")), "baskets"
     )
-    is_widest = F.col("person_key") == baskets.agg(F.max_by("person_key", F.size("recipients"))).first()[0]
+    widest = baskets.agg(F.max_by("person_key", F.struct(F.size("recipients"), "person_key"))).first()[0]
+    is_widest = F.col("person_key") == widest
     sizes = materialize(
         baskets.select("person_key", F.explode("recipients").alias("recipient_id"))
         .groupBy("recipient_id")

@@ -18,6 +18,7 @@ from giftatlas.tuning import SHUFFLE_PARTITIONS, SMALL_BYTES
 
 EDGE_FIELDS = ("ring", "step", "x1", "y1", "x2", "y2")
 BYTES_PER_EDGE = 64
+MAX_TASKS_FOR_SMALL_MAP = 64
 
 # The edges of all rings of a polygon, as one array.
 EDGES = """flatten(transform(rings, (v, ring) -> transform(slice(v, 2, size(v)), (next, step) ->
@@ -74,8 +75,9 @@ def _box_overlaps(left: DataFrame, right: DataFrame) -> DataFrame:
     spark = left.sparkSession
     nearby = right.where(f"east >= {west}D AND west <= {east}D AND north >= {south}D AND south <= {north}D")
     if vertices * BYTES_PER_EDGE <= SMALL_BYTES.value(spark):
-        # The work is in the tests and not in the bytes, so the right side is spread out whatever its size.
-        a, b = F.broadcast(by_cell(left, "a")), by_cell(nearby.repartition(SHUFFLE_PARTITIONS.value(spark), "id"), "b")
+        # The work is in the edge tests and not in the bytes, so the right side is spread out whatever its size.
+        spread = nearby.repartition(min(SHUFFLE_PARTITIONS.value(spark), MAX_TASKS_FOR_SMALL_MAP), "id")
+        a, b = F.broadcast(by_cell(left, "a")), by_cell(spread, "b")
     else:
         a, b = by_cell(left, "a").hint("merge"), by_cell(nearby, "b")
     return a.join(b, ["cell_x", "cell_y"]).where(

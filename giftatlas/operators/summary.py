@@ -40,9 +40,9 @@ def giving_stats(gifts: DataFrame, group: Sequence[str] = DONOR_CYCLE) -> DataFr
     return gifts.groupBy(*group).agg(*giving_measures())
 
 
-def _largest_first() -> list[Column]:
+def _largest_first(name: str = "cmte_nm") -> list[Column]:
     """Ascending sort keys for: amount descending, then committee name, with nulls last in both."""
-    return [F.isnull("amount"), -F.col("amount"), F.isnull("cmte_nm"), F.col("cmte_nm")]
+    return [F.isnull("amount"), -F.col("amount"), F.isnull(name), F.col(name)]
 
 
 def top_k_gifts(gifts: DataFrame, k: int = LISTED_GIFTS) -> DataFrame:
@@ -113,6 +113,17 @@ def _comma_list(labels: Column) -> Column:
     return F.nullif(F.array_join(labels, ","), F.lit(""))
 
 
+def _jobs(once: Column) -> Column:
+    """From a group's entries: its jobs in ascending order, each just ``once`` or else once per gift."""
+    distinct = F.sort_array(F.collect_set(F.when(once, F.col("job"))))
+    tallies = F.sort_array(F.collect_list(F.when(~once & F.isnotnull("_copies"), F.struct("job", "_copies"))))
+
+    def written_out(tally: Column) -> Column:
+        return F.concat(tally["job"], F.repeat(F.concat(F.lit(","), tally["job"]), tally["_copies"] - 1))
+
+    return F.concat(distinct, F.transform(tallies, written_out))
+
+
 def cycle_summary(
     gifts: DataFrame,
     committees: DataFrame,
@@ -126,23 +137,23 @@ def cycle_summary(
     repeats in the cycles of ``distinct_employment``. Empty lists are null.
     """
     gifts = gifts.where("person_key IS NOT NULL")
-    job = employment_label("occupation", "employer").alias("job")
-    itemised = itemise(gifts, committees).select(*DONOR_CYCLE, "amount", "cmte_nm", job)
-
-    candidates = F.collect_list(F.when(F.col("_listed"), F.struct(*_largest_first(), "amount")))
-    labels = F.transform(F.slice(F.sort_array(candidates), 1, k), lambda gift: gift_label(gift.amount, gift.cmte_nm))
-
-    once, tallied = F.col("cycle").isin(*distinct_employment), F.isnotnull("_copies")
-    distinct_jobs = F.sort_array(F.collect_set(F.when(once, F.col("job"))))
-    repeated_jobs = F.transform(
-        F.sort_array(F.collect_list(F.when(~once & tallied, F.struct("job", "_copies")))),
-        lambda tally: F.concat(tally.job, F.repeat(F.concat(F.lit(","), tally.job), tally["_copies"] - 1)),
+    labelled = itemise(gifts, committees).select(
+        *DONOR_CYCLE,
+        "amount",
+        gift_label(F.col("amount"), "cmte_nm").alias("label"),
+        employment_label("occupation", "employer").alias("job"),
     )
-    jobs = F.concat(distinct_jobs, repeated_jobs)
+    # The labels of equal amounts sort as their committees' names do.
+    order = _largest_first("label")
+    candidates = F.sort_array(F.collect_list(F.when(F.col("_listed"), F.struct(*order))))
     return (
-        _entries(itemised, find_hot_donors(gifts), DONOR_CYCLE, _largest_first(), k, detail=["job"])
+        _entries(labelled, find_hot_donors(gifts), DONOR_CYCLE, order, k, detail=["job"])
         .groupBy("person_key", "cycle")
-        .agg(*merged_measures(), _comma_list(labels).alias("list"), _comma_list(jobs).alias("employment"))
+        .agg(
+            *merged_measures(),
+            _comma_list(F.slice(candidates, 1, k)["label"]).alias("list"),
+            _comma_list(_jobs(once=F.col("cycle").isin(*distinct_employment))).alias("employment"),
+        )
         .select(*DONOR_CYCLE, *MEASURES)
     )
 

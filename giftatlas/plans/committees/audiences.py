@@ -10,6 +10,7 @@ from giftatlas.operators.gifts import support_links
 from giftatlas.operators.ordered import top_k
 from giftatlas.plans.inputs import read_donor_gifts, read_enrollments, read_support, read_supporters
 from giftatlas.sources.readers import Data
+from giftatlas.sources.workspace import materialize_and_measure
 
 
 def committee_donor_overlap(spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE, k: int = 10) -> DataFrame:
@@ -25,16 +26,24 @@ def committee_donor_overlap(spark: SparkSession, data: Data, *, cycle: int = CUR
 
 def campaign_affinity_committees(spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE) -> DataFrame:
     """The part of each recipient's donors who also give to the campaign, and its lift over that of all donors."""
-    supporters = read_supporters(spark, data, "amount > 0")
-    links = support_links(read_donor_gifts(spark, data, [cycle]))
-
-    def rates(donors: DataFrame, *group: str) -> DataFrame:
-        marked = donors.join(supporters, "person_key", "left")
-        counts = marked.groupBy(*group).agg(F.count("*").alias("donors"), F.count("supporter").alias("supporters"))
-        return counts.withColumn("rate", share("supporters", "donors"))
-
-    overall = rates(links.select("person_key").distinct()).select("rate").scalar()
-    return rates(links, "recipient_id").withColumn("lift", share("rate", overall))
+    # Marking one of each donor's links lets the same pass count all donors once.
+    is_first = F.row_number().over(Window.partitionBy("person_key").orderBy("recipient_id")) == 1
+    counts, overall_rate = materialize_and_measure(
+        support_links(read_donor_gifts(spark, data, [cycle]))
+        .join(read_supporters(spark, data, "amount > 0"), "person_key", "left")
+        .withColumn("is_first", is_first)
+        .groupBy("recipient_id")
+        .agg(
+            F.count("*").alias("donors"),
+            F.count("supporter").alias("supporters"),
+            F.count_if("is_first").alias("first_links"),
+            F.count_if(F.col("is_first") & F.col("supporter")).alias("first_links_of_supporters"),
+        ),
+        "recipients",
+        "try_divide(sum(first_links_of_supporters), sum(first_links))",
+    )
+    rates = counts.select("recipient_id", "donors", "supporters", share("supporters", "donors").alias("rate"))
+    return rates.withColumn("lift", share("rate", F.lit(overall_rate)))
 
 
 def committee_party_mix(spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftatlas.defaults import CYCLES
+from giftatlas.operators.gifts import supporting
 from giftatlas.plans.inputs import read_donor_gifts, read_gifts
 from giftatlas.sources.readers import Data
 
@@ -38,8 +39,7 @@ def approx_gift_quantiles(spark: SparkSession, data: Data, *, rank_error: float
     """Typical and large gift sizes per recipient and cycle: real amounts, within ``rank_error`` of their rank."""
     quantiles = F.percentile_approx("amount", list(QUANTILES.values()), math.ceil(1 / rank_error))
     return (
-        read_gifts(spark, data)
-        .where("amount > 0 AND recipient_id IS NOT NULL")
+        supporting(read_gifts(spark, data))
         .groupBy("cycle", "recipient_id")
         .agg(
             F.count("*").alias("gifts"),

@@ -7,9 +7,11 @@ from giftatlas.defaults import CURRENT_CYCLE, DISTRICT, STATE
 from giftatlas.functions.gifts import money_or_zero, money_sum, money_sum_or_zero, share
 from giftatlas.functions.people import tidy
 from giftatlas.operators.districts import district_shapes, zip_shapes
-from giftatlas.operators.gifts import with_districts
+from giftatlas.operators.gifts import supporting, with_districts
+from giftatlas.operators.joins import skew_safe_join
 from giftatlas.operators.ordered import top_k
 from giftatlas.operators.paths import hops_from
+from giftatlas.operators.skew import stored_if_large
 from giftatlas.operators.spatial import area_shares
 from giftatlas.plans.geography.maps import zip_neighbors
 from giftatlas.plans.inputs import find_district_zips, read_donor_gifts, read_gifts, stored_crosswalk
@@ -88,13 +90,18 @@ def top_donors_by_district(spark: SparkSession, data: Data, *, cycle: int = CURR
 
 def top_committees_by_district(spark: SparkSession, data: Data, *, k: int = 10) -> DataFrame:
     """The biggest recipients of every district per cycle, with how much each of the two depends on the other."""
-    gifts = read_gifts(spark, data).where("amount > 0 AND recipient_id IS NOT NULL")
-    national = gifts.groupBy("cycle", "recipient_id").agg(F.sum("amount").alias("national_total"))
-    totals = (
-        with_districts(gifts, stored_crosswalk(spark, data))
+    # Each gift counts for the districts of its ZIP, and once more under a null district for the whole country.
+    districts = stored_crosswalk(spark, data).groupBy("zip_code").agg(F.collect_list("geo_id")).toDF("zip5", "geo_ids")
+    gifts = supporting(read_gifts(spark, data)).select("cycle", "recipient_id", "zip5", "amount")
+    sums = stored_if_large(
+        skew_safe_join(gifts, districts, "zip5", "left")
+        .withColumn("geo_id", F.explode(F.array_append(F.coalesce("geo_ids", F.array()), F.lit(None).cast("string"))))
         .groupBy("geo_id", "cycle", "recipient_id")
-        .agg(money_sum("amount").alias("total"))
+        .agg(money_sum("amount").alias("total")),
+        "district-receipts",
     )
+    totals = sums.where("geo_id IS NOT NULL")
+    national = sums.where("geo_id IS NULL").selectExpr("cycle", "recipient_id", "total AS national_total")
     return (
         _leaders(totals, ["geo_id", "cycle"], "recipient_id", k)
         .join(national, ["cycle", "recipient_id"])

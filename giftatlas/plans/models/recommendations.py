@@ -23,7 +23,7 @@ def recommend(links: DataFrame, k: int, neighbours: int) -> DataFrame:
     its donors also support, with that share. The most popular committees add their share of all donors, and enough
     of them are offered to fill every list.
     """
-    shares = shared_donors(links).withColumn("vote", F.expr(f"shared / (donors + {DOUBT})"))
+    shares = shared_donors(links).where("shared >= 2").withColumn("vote", F.expr(f"shared / (donors + {DOUBT})"))
     model = materialize(top_k(shares, ["recipient_id"], [F.desc("vote"), "other_id"], neighbours), "neighbours")
     chart = numbered(links.groupBy("recipient_id").count(), [F.desc("count"), "recipient_id"], "position")
 

@@ -49,7 +49,8 @@ def committee_communities(spark: SparkSession, data: Data, *, resolution: float
     """Every recipient with the committees that it shares more donors with than their sizes would explain.
 
     A community is a broad camp. It is made of circles, such as a slate and the committees around it. Each group is
-    named for its member with the most donors. A recipient that shares no donor is a community of its own.
+    named for its member with the most donors. A recipient that shares no donor, or only the one who gives most widely
+    of all, is a community of its own.
     """
     links = materialize(support_links(read_donor_gifts(spark, data)), "links")
     edges = shared_donors(links).selectExpr("recipient_id AS node", "other_id AS other", "shared AS weight")

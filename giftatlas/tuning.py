@@ -17,6 +17,6 @@ class Setting(NamedTuple):
 SMALL_BYTES = Setting("spark.giftatlas.smallBytes", 10 * 1024 * 1024)
 
 # A key with about this many rows or more is hot: its rows are never sent to a single task.
-HOT_KEY_ROWS = Setting("spark.giftatlas.hotKeyRows", 50_000)
+HOT_KEY_ROWS = Setting("spark.giftatlas.hotKeyRows", 100_000)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

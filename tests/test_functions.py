@@ -38,7 +38,7 @@ def test_person_key_from_a_reported_name(spark):
     check(spark, key, cases)
 
 
-@settings(max_examples=3, deadline=None, database=None)
+@settings(max_examples=3, deadline=None, derandomize=True)
 @given(st.lists(st.text("A, é\n𝒜", max_size=8), min_size=100, max_size=100))
 def test_name_parts_equal_their_patterns(spark, names):
     def parts(name):
