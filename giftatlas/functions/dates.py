@@ -1,5 +1,6 @@
 """Calendar arithmetic that gives the same answer in every session time zone."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -23,6 +24,6 @@ def quarter_number(date: Column | str) -> Column:
     return F.year(date) * 4 + F.quarter(date) - 1
 
 
-def within_cycles(date: Column | str, cycles: Sequence[int]) -> Column:
+def within_cycles(date: str, cycles: Sequence[int]) -> Column:
     """Whether a date lies in the years that the cycles span. Filed dates can be years off."""
-    return F.year(date).between(min(cycles) - 1, max(cycles))
+    return F.col(date).between(datetime.date(min(cycles) - 1, 1, 1), datetime.date(max(cycles), 12, 31))

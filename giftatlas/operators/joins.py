@@ -1,16 +1,17 @@
 """Joins that stay balanced when one key holds much of a table."""
 
+import collections
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftatlas.operators.skew import find_hot_keys, is_hot, is_small
 from giftatlas.tuning import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
-# Salts land on partitions at random, so it takes a few per partition to fill them evenly.
-SALTS_PER_PARTITION = 4
+# Salts land on partitions at random, so it takes a few per task to fill the tasks evenly.
+SALTS_PER_TASK = 4
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -18,6 +19,16 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame
 
 
+def _salt_count(spark: SparkSession, on: Sequence[str], hot: Mapping[int, float]) -> Column:
+    """How many salts a row's key gets: in proportion to its rows, in powers of two, and 1 if it is not hot."""
+    rows_per_task, most_tasks = HOT_KEY_ROWS.value(spark), SHUFFLE_PARTITIONS.value(spark)
+    keys_by_count = collections.defaultdict(list)
+    for key, rows in hot.items():
+        tasks = min(2 ** math.ceil(math.log2(rows / rows_per_task)), most_tasks)
+        keys_by_count[SALTS_PER_TASK * tasks].append(key)
+    return F.coalesce(*(F.when(is_hot(on, keys), count) for count, keys in keys_by_count.items()), F.lit(1))
+
+
 def _salted(
     spread: DataFrame, copied: DataFrame, on: Sequence[str], hot: Mapping[int, float], salt: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -25,9 +36,7 @@ def _salted(
 
     A salt depends on nothing but the row and its partition, so a task that is run again deals the same way.
     """
-    spark = spread.sparkSession
-    tasks = min(math.ceil(max(hot.values()) / HOT_KEY_ROWS.value(spark)), SHUFFLE_PARTITIONS.value(spark))
-    salts = F.when(is_hot(on, hot), SALTS_PER_PARTITION * tasks).otherwise(1)
+    salts = _salt_count(spread.sparkSession, on, hot)
     return (
         spread.withColumn(salt, F.pmod(F.hash(*spread.columns, F.spark_partition_id()), salts)),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),

@@ -11,7 +11,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from giftatlas.operators.skew import by_key
+from giftatlas.operators.skew import by_key, stored_if_large
 from giftatlas.sources.workspace import materialize
 from giftatlas.tuning import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
@@ -123,7 +123,7 @@ def with_quantile_grades(rows: DataFrame, measures: Mapping[str, Column], grades
     grade, and the rows are compared with those few.
     """
     counts = rows.withColumns(dict(measures)).unpivot([], list(measures), "measure", "value")
-    counts = counts.groupBy("measure", "value").count()
+    counts = stored_if_large(counts.groupBy("measure", "value").count(), "value-counts")
     grade = F.expr(f"div({grades} * (up_to - count), {max(rows.count(), 1)}) + 1").alias("grade")
     ceilings = (
         with_running_total(counts, ["measure"], ["value"], F.col("count"), "up_to")

@@ -59,7 +59,8 @@ def find_hot_keys(rows: DataFrame, key: Sequence[Column | str]) -> dict[int, flo
 
 def is_hot(key: Sequence[str], hot_keys: Collection[int]) -> Column:
     """Whether a row has one of the keys that ``find_hot_keys`` returned. Never null, since null is a key too."""
-    return F.xxhash64(*key).isin(*hot_keys)
+    columns, hashes = ", ".join(f"`{name}`" for name in key), ", ".join(f"{value}L" for value in hot_keys)
+    return F.expr(f"xxhash64({columns}) IN ({hashes})")
 
 
 def by_key(

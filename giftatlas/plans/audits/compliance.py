@@ -1,9 +1,11 @@
 """Refunds and contribution limits."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from giftatlas.defaults import CURRENT_CYCLE, ELECTION_LIMIT
+from giftatlas.defaults import CURRENT_CYCLE, CYCLES, ELECTION_LIMIT
 from giftatlas.functions.gifts import TOTAL, money_sum
 from giftatlas.operators.gifts import by_donor, drop_copies
 from giftatlas.operators.joins import skew_safe_join
@@ -42,14 +44,14 @@ def _first_covering_gifts(claims: DataFrame, gifts: DataFrame) -> DataFrame:
     return claims.join(best.where("sub_id IS NULL").drop("sub_id"), [*day, "amount"])
 
 
-def match_refunds(spark: SparkSession, data: Data) -> DataFrame:
+def match_refunds(spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES) -> DataFrame:
     """Every refund, with the gift it most likely reverses: the latest earlier one that is at least as large.
 
     Both must be between the same donor and recipient in one cycle. Refunds alike in day and amount are looked up
     once, first for the day and then within it, so refunds and gifts are never paired one by one.
     """
     refunds = drop_copies(
-        read_gifts(spark, data).where("amount < 0"),
+        read_gifts(spark, data, cycles).where("amount < 0"),
         "person_key",
         "recipient_id",
         F.col("gift_date").alias("refund_date"),
@@ -58,7 +60,8 @@ def match_refunds(spark: SparkSession, data: Data) -> DataFrame:
     refunds = materialize(refunds, "refunds")
     claims = refunds.drop("sub_id").dropna().distinct()
 
-    gifts = read_support(spark, data).where("gift_date IS NOT NULL").select(*ACCOUNT, "gift_date", "amount", "sub_id")
+    gifts = read_support(spark, data, cycles).where("gift_date IS NOT NULL")
+    gifts = gifts.select(*ACCOUNT, "gift_date", "amount", "sub_id")
     refunded = skew_safe_join(gifts, refunds.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
     gifts = materialize(refunded.groupBy(*ACCOUNT, "gift_date", "amount").agg(F.min("sub_id").alias("sub_id")), "gifts")
 

@@ -1,9 +1,11 @@
 """What goes wrong with gifts that pass through the conduit."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftatlas.defaults import COMMITTEE_ID_PATTERN, CONDUIT_DELAY_DAYS
+from giftatlas.defaults import COMMITTEE_ID_PATTERN, CONDUIT_DELAY_DAYS, CYCLES
 from giftatlas.operators.double_counts import double_counts
 from giftatlas.operators.gifts import find_hot_donors, split_conduit
 from giftatlas.operators.joins import skew_safe_join
@@ -11,18 +13,20 @@ from giftatlas.plans.inputs import read_committee_names, read_donor_gifts, read_
 from giftatlas.sources.readers import Data
 
 
-def conduit_double_counts(spark: SparkSession, data: Data, *, max_days: int = CONDUIT_DELAY_DAYS) -> DataFrame:
+def conduit_double_counts(
+    spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES, max_days: int = CONDUIT_DELAY_DAYS
+) -> DataFrame:
     """Direct gifts that the conduit had already reported, with its latest such row and how many there are."""
-    gifts = read_donor_gifts(spark, data)
+    gifts = read_donor_gifts(spark, data, cycles)
     return double_counts(gifts, max_days, find_hot_donors(gifts))
 
 
-def conduit_memo_audit(spark: SparkSession, data: Data) -> DataFrame:
+def conduit_memo_audit(spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES) -> DataFrame:
     """Conduit gifts whose memo the report misreads or cannot read, with the registered committees it does name.
 
     The report takes the first thing that looks like an id. This reads the whole memo, in either case.
     """
-    conduit, _ = split_conduit(read_gifts(spark, data))
+    conduit, _ = split_conduit(read_gifts(spark, data, cycles))
     mentions = F.regexp_extract_all("memo_text", F.lit(f"(?i){COMMITTEE_ID_PATTERN}"), 0)
     gift = ["cycle", "sub_id", "amount", "extracted_id"]
     mentioned = (
@@ -30,7 +34,8 @@ def conduit_memo_audit(spark: SparkSession, data: Data) -> DataFrame:
         .select(*gift, F.explode_outer(mentions).alias("mention"))
         .withColumn("mention", F.upper("mention"))
     )
-    register = read_committee_names(spark, data).selectExpr("cycle", "recipient_id AS mention", "recipient_id AS known")
+    register = read_committee_names(spark, data, cycles)
+    register = register.selectExpr("cycle", "recipient_id AS mention", "recipient_id AS known")
 
     known = F.col("known_ids")
     verdict = (

@@ -1,5 +1,7 @@
 """How much of the inputs the report can use."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +14,16 @@ from giftatlas.plans.inputs import read_committee_names, read_gifts, stored_dist
 from giftatlas.sources.readers import Data, check_schemas, read_table, union_all
 
 
-def dropped_gift_audit(spark: SparkSession, data: Data, *, state: str = STATE, district: str = DISTRICT) -> DataFrame:
+def dropped_gift_audit(
+    spark: SparkSession, data: Data, *, state: str = STATE, district: str = DISTRICT, cycles: Sequence[int] = CYCLES
+) -> DataFrame:
     """Rows and money per cycle that reach a district's report, and that drop out on the way, by first reason."""
     lookups = {
-        "registered": read_committee_names(spark, data).select("cycle", "recipient_id"),
+        "registered": read_committee_names(spark, data, cycles).select("cycle", "recipient_id"),
         "mapped": read_table(spark, data, "zip_areas").selectExpr("zip_code AS zip5"),
         "local": stored_district_zips(spark, data, state, district).toDF("zip5"),
     }
-    gifts = read_gifts(spark, data).select("cycle", "cmte_id", "recipient_id", "zip5", "person_key", "amount")
+    gifts = read_gifts(spark, data, cycles).select("cycle", "cmte_id", "recipient_id", "zip5", "person_key", "amount")
     for flag, keys in lookups.items():
         gifts = skew_safe_join(gifts, keys.withColumn(flag, F.lit(True)), keys.columns, "left")
 
@@ -63,13 +67,13 @@ def key_profile(rows: DataFrame, key: Column, zip_code: Column, identity: list[s
     ).fillna(0)
 
 
-def source_key_profile(spark: SparkSession, data: Data) -> DataFrame:
+def source_key_profile(spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES) -> DataFrame:
     """How fit each source of people is for linking: repeats, bad ZIPs, missing keys and the busiest key.
 
     Raises ``SchemaError`` first if a source lacks a declared column or has it in another type.
     """
     # Key, ZIP as it enters the key, and the id that only exact copies share, if the source has one.
-    sources = {f"contributions_{cycle}": (contribution_key(), zip5("zip_code"), ["sub_id"]) for cycle in CYCLES}
+    sources = {f"contributions_{cycle}": (contribution_key(), zip5("zip_code"), ["sub_id"]) for cycle in cycles}
     sources["voters"] = (voter_key(), F.col("rzip5"), None)
     sources["campaign_donations"] = (campaign_key(), F.col("donor_zip"), ["receipt_id"])
     sources["contacts"] = (contact_key(), F.col("zip"), None)

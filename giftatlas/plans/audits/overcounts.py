@@ -1,9 +1,11 @@
 """How much of a donor's reported giving is the same money counted again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftatlas.defaults import CONDUIT_DELAY_DAYS
+from giftatlas.defaults import CONDUIT_DELAY_DAYS, CYCLES
 from giftatlas.functions.gifts import TOTAL, money_sum_or_zero
 from giftatlas.operators.double_counts import double_counts
 from giftatlas.operators.filings import latest_versions
@@ -12,18 +14,20 @@ from giftatlas.sources.readers import Data, union_all
 from giftatlas.sources.workspace import materialize
 
 
-def net_donor_totals(spark: SparkSession, data: Data, *, max_days: int = CONDUIT_DELAY_DAYS) -> DataFrame:
+def net_donor_totals(
+    spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES, max_days: int = CONDUIT_DELAY_DAYS
+) -> DataFrame:
     """Each donor's total per cycle as filed, and what is left once every gift is counted only once.
 
     ``refiled`` is the money in exact copies and in versions that a later filing replaced. ``double_counted`` is that
     in remaining direct gifts which the conduit had already reported. Both inflate the totals of the report.
     """
-    transactions = latest_versions(read_gifts(spark, data), "person_key", "recipient_id", "amount", "gift_date")
+    transactions = latest_versions(read_gifts(spark, data, cycles), "person_key", "recipient_id", "amount", "gift_date")
     current = transactions.select("cycle", "cmte_id", "latest.*").where("person_key IS NOT NULL")
     current = materialize(current, "current-gifts")
 
     parts = {
-        "filed_total": read_donor_gifts(spark, data),
+        "filed_total": read_donor_gifts(spark, data, cycles),
         "current_total": current,
         "double_counted": double_counts(current, max_days),
     }

@@ -1,9 +1,11 @@
 """What committees raised."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from giftatlas.defaults import CONDUIT_ID, CURRENT_CYCLE
+from giftatlas.defaults import CONDUIT_ID, CURRENT_CYCLE, CYCLES
 from giftatlas.functions.dates import within_cycles
 from giftatlas.functions.gifts import TOTAL, money_or_zero, money_sum, share
 from giftatlas.operators.gifts import drop_copies
@@ -14,7 +16,9 @@ from giftatlas.sources.readers import Data
 from giftatlas.sources.workspace import materialize
 
 
-def committee_receipts(spark: SparkSession, data: Data, *, small_gift: int = 200) -> DataFrame:
+def committee_receipts(
+    spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES, small_gift: int = 200
+) -> DataFrame:
     """What each registered committee raised per cycle: directly, through the conduit, in small gifts and net."""
     amount, via_conduit = F.col("amount"), F.col("cmte_id") == CONDUIT_ID
     parts = {
@@ -26,9 +30,10 @@ def committee_receipts(spark: SparkSession, data: Data, *, small_gift: int = 200
     }
     sums = (F.sum(F.when(condition, amount)).alias(name) for name, condition in parts.items())
     committee = ["cycle", "recipient_id"]
-    raised = read_gifts(spark, data).groupBy(*committee).agg(*sums, F.count_distinct("person_key").alias("donors"))
+    donors = F.count_distinct("person_key").alias("donors")
+    raised = read_gifts(spark, data, cycles).groupBy(*committee).agg(*sums, donors)
     return (
-        read_committee_names(spark, data)
+        read_committee_names(spark, data, cycles)
         .join(raised, committee, "left")
         .withColumns({**{name: money_or_zero(name) for name in parts}, "donors": F.coalesce("donors", F.lit(0))})
     )

@@ -1,5 +1,7 @@
 """What each donor has done over time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,11 +17,13 @@ from giftatlas.plans.inputs import read_committee_names, read_donor_gifts
 from giftatlas.sources.readers import Data
 
 
-def donor_committee_summary(spark: SparkSession, data: Data, *, k: int = 3) -> DataFrame:
+def donor_committee_summary(
+    spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES, k: int = 3
+) -> DataFrame:
     """What each donor gave to each registered committee per cycle, with the largest amounts."""
     committee = ["cycle", "recipient_id"]
-    giving = giving_with_top_amounts(read_donor_gifts(spark, data), ["person_key", *committee], k)
-    return skew_safe_join(giving, read_committee_names(spark, data), committee).select(
+    giving = giving_with_top_amounts(read_donor_gifts(spark, data, cycles), ["person_key", *committee], k)
+    return skew_safe_join(giving, read_committee_names(spark, data, cycles), committee).select(
         "cycle", "person_key", "recipient_id", "cmte_nm", "total", "largest", "number_of_donations", "top_amounts"
     )
 
@@ -46,7 +50,9 @@ def donor_cycle_change(
     return totals.withColumns({"change": (money_or_zero(after) - money_or_zero(before)).cast(TOTAL), "trend": trend})
 
 
-def recurring_gift_streaks(spark: SparkSession, data: Data, *, min_months: int = 3) -> DataFrame:
+def recurring_gift_streaks(
+    spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES, min_months: int = 3
+) -> DataFrame:
     """Monthly donors: each run of consecutive months with the same gift to the same committee.
 
     Gifts are counted per month first, so even the busiest donor's window has one row per month.
@@ -71,13 +77,13 @@ def recurring_gift_streaks(spark: SparkSession, data: Data, *, min_months: int =
             )
         )
 
-    return by_donor(read_donor_gifts(spark, data), streaks).where(F.col("months") >= min_months).drop("run")
+    return by_donor(read_donor_gifts(spark, data, cycles), streaks).where(F.col("months") >= min_months).drop("run")
 
 
-def employment_spells(spark: SparkSession, data: Data) -> DataFrame:
+def employment_spells(spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES) -> DataFrame:
     """Each donor's job history: a row per unbroken run of gifts that name the same employer."""
     order = ["gift_date", "cycle", "sub_id"]
-    gifts = read_donor_gifts(spark, data)
+    gifts = read_donor_gifts(spark, data, cycles)
     dated = gifts.where("gift_date IS NOT NULL AND trim(employer) != ''")
     reports = dated.select("person_key", *order, tidy("employer").alias("employer"))
     return collapse_runs(reports, ["person_key"], order, "employer", "gift_date", find_hot_donors(gifts)).selectExpr(
@@ -101,9 +107,9 @@ def _quarters_with_cohort(gifts: DataFrame) -> DataFrame:
     )
 
 
-def donor_retention_cohorts(spark: SparkSession, data: Data) -> DataFrame:
+def donor_retention_cohorts(spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES) -> DataFrame:
     """Donors by the quarter of their first gift, and how many of them give in each later quarter."""
-    gifts = read_donor_gifts(spark, data).where((F.col("amount") > 0) & within_cycles("gift_date", CYCLES))
+    gifts = read_donor_gifts(spark, data, cycles).where((F.col("amount") > 0) & within_cycles("gift_date", cycles))
     later = (quarter_number("quarter") - quarter_number("cohort")).alias("quarters_later")
     return (
         by_donor(gifts, _quarters_with_cohort)

@@ -1,6 +1,7 @@
 """Estimates from mergeable sketches: one scan, and a shuffle whose size does not depend on the number of gifts."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from giftatlas.sources.readers import Data
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def approx_distinct_donors(spark: SparkSession, data: Data, *, precision: int = 12) -> DataFrame:
+def approx_distinct_donors(
+    spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES, precision: int = 12
+) -> DataFrame:
     """Each recipient's number of donors per cycle and over all cycles, by HyperLogLog.
 
     A sketch has ``2 ** precision`` registers; 12 gives a standard error of 1.6%, and small counts are near exact.
@@ -24,22 +27,24 @@ def approx_distinct_donors(spark: SparkSession, data: Data, *, precision: int =
 
     key = F.col("person_key")
     return (
-        read_donor_gifts(spark, data)
+        read_donor_gifts(spark, data, cycles)
         .where("recipient_id IS NOT NULL")
         .groupBy("recipient_id")
         .agg(
             F.count("*").alias("row_count"),
-            *(donors(F.when(F.col("cycle") == cycle, key)).alias(f"donors_{cycle}") for cycle in CYCLES),
+            *(donors(F.when(F.col("cycle") == cycle, key)).alias(f"donors_{cycle}") for cycle in cycles),
             donors(key).alias("donors_any"),
         )
     )
 
 
-def approx_gift_quantiles(spark: SparkSession, data: Data, *, rank_error: float = 0.001) -> DataFrame:
+def approx_gift_quantiles(
+    spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES, rank_error: float = 0.001
+) -> DataFrame:
     """Typical and large gift sizes per recipient and cycle: real amounts, within ``rank_error`` of their rank."""
     quantiles = F.percentile_approx("amount", list(QUANTILES.values()), math.ceil(1 / rank_error))
     return (
-        supporting(read_gifts(spark, data))
+        supporting(read_gifts(spark, data, cycles))
         .groupBy("cycle", "recipient_id")
         .agg(
             F.count("*").alias("gifts"),
@@ -50,7 +55,7 @@ def approx_gift_quantiles(spark: SparkSession, data: Data, *, rank_error: float
 
 
 def approx_frequent_employers(
-    spark: SparkSession, data: Data, *, min_share: float = 0.005, error: float = 0.001
+    spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES, min_share: float = 0.005, error: float = 0.001
 ) -> DataFrame:
     """The firms on at least ``min_share`` of a cycle's rows, by a frequent-items sketch.
 
@@ -59,7 +64,7 @@ def approx_frequent_employers(
     # A sketch of m counters is off by at most 3.5 / m of the rows. Half the error is left for the cut-off.
     counters, longest_list = math.ceil(7 / error), math.ceil(1 / (min_share - error)) + 1
     return (
-        read_gifts(spark, data)
+        read_gifts(spark, data, cycles)
         .where("firm IS NOT NULL")
         .groupBy("cycle")
         .agg(F.expr(f"approx_top_k(firm, {longest_list}, {counters})").alias("top"), F.count("*").alias("cycle_rows"))

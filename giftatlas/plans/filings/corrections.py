@@ -1,9 +1,11 @@
 """Keeping stored contributions and totals right as filers amend, add and withdraw rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftatlas.defaults import CURRENT_CYCLE
+from giftatlas.defaults import CURRENT_CYCLE, CYCLES
 from giftatlas.operators.filings import apply_updates, latest_versions
 from giftatlas.operators.gifts import as_gifts, by_donor, drop_copies
 from giftatlas.operators.joins import skew_safe_join
@@ -51,8 +53,11 @@ def refresh_donor_totals(
     The first run stores the totals from before any update. Each run then recomputes only the donors that some update
     touches, writes those that differ, and removes those left without rows. So a second run on the same updates changes
     and returns nothing. The table of updates may grow between runs, but must keep its earlier rows.
+
+    The totals are kept in ``<output>/totals``, and the latest run's differences in ``<output>/changed``.
     """
-    table = OutputTable(spark, output_path(spark, output, "donor-totals"), key=["person_key"])
+    folder = output_path(spark, output, "donor-totals")
+    table = OutputTable(spark, f"{folder}/totals", key=["person_key"])
     gifts = read_donor_gifts(spark, data, [cycle])
     if not table.versions():
         table.replace(by_donor(gifts, lambda rows: _donor_totals(drop_copies(rows, "person_key", "amount"))))
@@ -63,18 +68,19 @@ def refresh_donor_totals(
     touched = materialize(losing.select("person_key").union(updates.select("person_key")).distinct(), "touched-donors")
 
     stored, filed = (skew_safe_join(rows, touched, "person_key", "left_semi") for rows in (table.read(), filed))
-    changed = materialize(_differences(stored, _donor_totals(apply_updates(filed, updates))), "changed-donors")
+    current = _donor_totals(apply_updates(filed, updates))
+    changed = OutputTable(spark, f"{folder}/changed").replace(_differences(stored, current))
     new_figures = (f"new_{name} AS {name}" for name in FIGURES)
     table.upsert(changed.selectExpr("person_key", *new_figures, f"new_gifts IS NULL AS {REMOVED}"))
     return changed
 
 
-def latest_amendments(spark: SparkSession, data: Data) -> DataFrame:
+def latest_amendments(spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES) -> DataFrame:
     """The latest filed version of each transaction, with its number of versions and the amount first reported.
 
     Versions share a filer and the filer's transaction id. A row that lacks either is a transaction of its own.
     """
-    return latest_versions(read_gifts(spark, data), "amount").selectExpr(
+    return latest_versions(read_gifts(spark, data, cycles), "amount").selectExpr(
         "cycle",
         "latest.sub_id",
         "cmte_id",

@@ -1,9 +1,11 @@
 """Where the money comes from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftatlas.defaults import CURRENT_CYCLE, DISTRICT, STATE
+from giftatlas.defaults import CURRENT_CYCLE, CYCLES, DISTRICT, STATE
 from giftatlas.functions.gifts import money_or_zero, money_sum, money_sum_or_zero, share
 from giftatlas.functions.people import tidy
 from giftatlas.operators.districts import district_shapes, zip_shapes
@@ -23,14 +25,14 @@ def _zip_totals(spark: SparkSession, data: Data, cycle: int) -> DataFrame:
     return gifts.groupBy(F.col("zip5").alias("zip_code")).agg(money_sum("amount").alias("total"))
 
 
-def geographic_giving_totals(spark: SparkSession, data: Data) -> DataFrame:
+def geographic_giving_totals(spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES) -> DataFrame:
     """Rows, money and distinct donors per ZIP, with subtotals per state and per cycle.
 
     A missing state or ZIP shows as empty text, since null marks a subtotal.
     """
     places = [F.coalesce(tidy("state"), F.lit("")).alias("state"), F.coalesce("zip5", F.lit("")).alias("zip5")]
     per_donor = (
-        read_gifts(spark, data)
+        read_gifts(spark, data, cycles)
         .groupBy("cycle", *places, "person_key")
         .agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
     )
@@ -88,11 +90,13 @@ def top_donors_by_district(spark: SparkSession, data: Data, *, cycle: int = CURR
     return _leaders(totals, ["geo_id"], "person_key", k)
 
 
-def top_committees_by_district(spark: SparkSession, data: Data, *, k: int = 10) -> DataFrame:
+def top_committees_by_district(
+    spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES, k: int = 10
+) -> DataFrame:
     """The biggest recipients of every district per cycle, with how much each of the two depends on the other."""
     # Each gift counts for the districts of its ZIP, and once more under a null district for the whole country.
     districts = stored_crosswalk(spark, data).groupBy("zip_code").agg(F.collect_list("geo_id")).toDF("zip5", "geo_ids")
-    gifts = supporting(read_gifts(spark, data)).select("cycle", "recipient_id", "zip5", "amount")
+    gifts = supporting(read_gifts(spark, data, cycles)).select("cycle", "recipient_id", "zip5", "amount")
     sums = stored_if_large(
         skew_safe_join(gifts, districts, "zip5", "left")
         .withColumn("geo_id", F.explode(F.array_append(F.coalesce("geo_ids", F.array()), F.lit(None).cast("string"))))

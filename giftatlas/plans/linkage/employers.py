@@ -1,8 +1,11 @@
 """One name for the many spellings of an employer."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftatlas.defaults import CYCLES
 from giftatlas.functions.cleaning import firm_stem
 from giftatlas.functions.gifts import money_sum_or_zero
 from giftatlas.functions.people import firm
@@ -61,14 +64,14 @@ def _misspellings(stems: DataFrame) -> DataFrame:
     return rare.groupBy("text").agg(F.max("right")["stem"].alias("match"))
 
 
-def employer_name_resolution(spark: SparkSession, data: Data) -> DataFrame:
+def employer_name_resolution(spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES) -> DataFrame:
     """Every reported spelling of an employer, with its ``resolved_name`` and the figures of the whole employer.
 
     Spellings merge if they differ only in case, spacing, punctuation, accents or legal form, or if one is a rare
     slip of the other. The resolved name is the employer's most frequent tidied spelling. Entries such as RETIRED
     name no employer and are left out.
     """
-    spellings = materialize(_spellings(read_gifts(spark, data)), "spellings")
+    spellings = materialize(_spellings(read_gifts(spark, data, cycles)), "spellings")
     stems = materialize(_stems(spellings), "stems")
     employers = with_cluster_figures(
         stems,

@@ -1,19 +1,21 @@
 """How well the report's exact key links the sources, and where it merges or splits people."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftatlas.defaults import CURRENT_CYCLE, PREVIOUS_CYCLE
+from giftatlas.defaults import CURRENT_CYCLE, CYCLES, PREVIOUS_CYCLE
 from giftatlas.functions.gifts import money_sum_or_zero, share
 from giftatlas.functions.people import is_zip5, key_name, key_zip
 from giftatlas.plans.inputs import read_donor_gifts, read_people
 from giftatlas.sources.readers import Data, union_all
 
 
-def link_match_rates(spark: SparkSession, data: Data) -> DataFrame:
+def link_match_rates(spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES) -> DataFrame:
     """Per ZIP, how many donors are found in the voter file, in the contact list and among the campaign's donors."""
     sources = {
-        "donor": read_donor_gifts(spark, data),
+        "donor": read_donor_gifts(spark, data, cycles),
         "in_voters": read_people(spark, data, "voters"),
         "in_contacts": read_people(spark, data, "contacts"),
         "in_campaign": read_people(spark, data, "campaign_donations"),

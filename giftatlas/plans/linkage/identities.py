@@ -1,8 +1,11 @@
 """Records that belong together: one person under several ids or keys, and people under one roof."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftatlas.defaults import CYCLES
 from giftatlas.functions.cleaning import street
 from giftatlas.functions.gifts import money_sum_or_zero
 from giftatlas.functions.people import contact_key, key_name, zip5
@@ -19,12 +22,12 @@ def _trait(kind: str, *parts: Column) -> Column:
     return F.array(F.lit(kind), *parts)
 
 
-def donor_identity_clusters(spark: SparkSession, data: Data) -> DataFrame:
+def donor_identity_clusters(spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES) -> DataFrame:
     """Each donor key with the identity it belongs to, and that identity's number of keys and giving.
 
     Keys are one identity if one voter id carries them, or if they have the same name and work at the same firm.
     """
-    jobs = read_donor_gifts(spark, data).groupBy("person_key", "firm").agg(F.sum("amount").alias("amount"))
+    jobs = read_donor_gifts(spark, data, cycles).groupBy("person_key", "firm").agg(F.sum("amount").alias("amount"))
     jobs = materialize(jobs, "donor-jobs")
     same_job = _trait("job", key_name("person_key"), F.col("firm"))
     employees = jobs.where("firm IS NOT NULL").select("person_key", same_job)

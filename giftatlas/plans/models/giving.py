@@ -1,9 +1,11 @@
 """Models of how donors will give. Each marks a fifth of the donors ``held_out`` and never trains on them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftatlas.defaults import CONDUIT_ID, CURRENT_CYCLE, PREVIOUS_CYCLE
+from giftatlas.defaults import CONDUIT_ID, CURRENT_CYCLE, CYCLES, PREVIOUS_CYCLE
 from giftatlas.functions.dates import month_number
 from giftatlas.functions.gifts import money_sum, share
 from giftatlas.operators.gifts import by_donor
@@ -79,9 +81,9 @@ def ask_amount_model(
     return donors.select("person_key", f"largest_{previous_cycle}", f"largest_{cycle}", "held_out", predicted)
 
 
-def campaign_propensity_model(spark: SparkSession, data: Data) -> DataFrame:
+def campaign_propensity_model(spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES) -> DataFrame:
     """How much each donor resembles the campaign's donors, by their habits, their home and whom they support."""
-    gifts, habits = read_donor_gifts(spark, data).where("amount > 0"), giving_habits(CURRENT_CYCLE)
+    gifts, habits = read_donor_gifts(spark, data, cycles).where("amount > 0"), giving_habits(max(cycles))
     supporter = F.col("supporter")
     donors = materialize(
         gifts.groupBy("person_key")

@@ -1,9 +1,11 @@
 """What the network of giving says about donors and committees."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftatlas.defaults import CURRENT_CYCLE
+from giftatlas.defaults import CURRENT_CYCLE, CYCLES
 from giftatlas.operators.communities import circles_and_communities
 from giftatlas.operators.cooccurrence import shared_donors
 from giftatlas.operators.gifts import support_links
@@ -36,23 +38,27 @@ def party_lean_propagation(
     return propagate_labels(links, steps, start=0.5).toDF("recipient_id", "lean", "donors", "known_donors")
 
 
-def committee_ideal_points(spark: SparkSession, data: Data, *, steps: int = 8) -> DataFrame:
+def committee_ideal_points(
+    spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES, steps: int = 8
+) -> DataFrame:
     """Every committee and donor on one political axis, learned only from who gives to whom.
 
     Committee positions have mean 0 and variance 1, weighted by donors, and the largest committee is on the positive
     side. A donor sits at the mean of their committees. ``links`` says how much evidence a position rests on.
     """
-    return principal_axis(support_links(read_donor_gifts(spark, data)), steps)
+    return principal_axis(support_links(read_donor_gifts(spark, data, cycles)), steps)
 
 
-def committee_communities(spark: SparkSession, data: Data, *, resolution: float = 1.0) -> DataFrame:
+def committee_communities(
+    spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES, resolution: float = 1.0
+) -> DataFrame:
     """Every recipient with the committees that it shares more donors with than their sizes would explain.
 
     A community is a broad camp. It is made of circles, such as a slate and the committees around it. Each group is
     named for its member with the most donors. A recipient that shares no donor, or only the one who gives most widely
     of all, is a community of its own.
     """
-    links = materialize(support_links(read_donor_gifts(spark, data)), "links")
+    links = materialize(support_links(read_donor_gifts(spark, data, cycles)), "links")
     edges = shared_donors(links).selectExpr("recipient_id AS node", "other_id AS other", "shared AS weight")
     groups = circles_and_communities(edges, resolution).withColumnRenamed("node", "recipient_id")
     levels = ("community", "circle")

@@ -1,9 +1,11 @@
 """The stages of the donor report that are of use as tables of their own."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftatlas.defaults import CONDUIT_ID, DISTRICT, LISTED_GIFTS, STATE
+from giftatlas.defaults import CONDUIT_ID, CYCLES, DISTRICT, LISTED_GIFTS, STATE
 from giftatlas.functions.gifts import gift_label
 from giftatlas.functions.people import first_name, last_name, person_key, zip5
 from giftatlas.operators import collapse, gifts, summary
@@ -12,40 +14,50 @@ from giftatlas.sources.readers import Data, read_cycles, read_table
 from giftatlas.sources.tables import OutputTable, output_path
 
 
-def national_gifts(spark: SparkSession, data: Data) -> DataFrame:
+def national_gifts(spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES) -> DataFrame:
     """The itemised gifts of every donor in the country, with the recipient's name."""
-    return gifts.itemise(read_donor_gifts(spark, data), read_cycles(spark, data, "committees"))
+    return gifts.itemise(read_donor_gifts(spark, data, cycles), read_cycles(spark, data, "committees", cycles))
 
 
 def reattribute(
-    spark: SparkSession, data: Data, *, output: str | None = None, conduit_id: str = CONDUIT_ID
+    spark: SparkSession,
+    data: Data,
+    *,
+    cycles: Sequence[int] = CYCLES,
+    output: str | None = None,
+    conduit_id: str = CONDUIT_ID,
 ) -> DataFrame:
     """The contributions with the conduit's rows credited to their real recipients, saved with a folder per cycle."""
-    corrected = gifts.reattribute(read_cycles(spark, data, "contributions"), conduit_id)
+    corrected = gifts.reattribute(read_cycles(spark, data, "contributions", cycles), conduit_id)
     return OutputTable(spark, output_path(spark, output, "reattributed"), partition_by=["cycle"]).replace(corrected)
 
 
-def district_gifts(spark: SparkSession, data: Data, *, state: str = STATE, district: str = DISTRICT) -> DataFrame:
+def district_gifts(
+    spark: SparkSession, data: Data, *, state: str = STATE, district: str = DISTRICT, cycles: Sequence[int] = CYCLES
+) -> DataFrame:
     """The itemised gifts from one district by donor name, including those whose name gives no key."""
-    local = gifts.within_zips(read_gifts(spark, data), stored_district_zips(spark, data, state, district))
-    return gifts.sort_gifts(gifts.itemise(local, read_cycles(spark, data, "committees")))
+    local = gifts.within_zips(read_gifts(spark, data, cycles), stored_district_zips(spark, data, state, district))
+    return gifts.sort_gifts(gifts.itemise(local, read_cycles(spark, data, "committees", cycles)))
 
 
-def cycle_summary(spark: SparkSession, data: Data, *, k: int = LISTED_GIFTS) -> DataFrame:
+def cycle_summary(
+    spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES, k: int = LISTED_GIFTS
+) -> DataFrame:
     """Every donor's total, largest gift, gift count, largest gifts and employment, per cycle."""
-    return summary.cycle_summary(read_donor_gifts(spark, data), read_cycles(spark, data, "committees"), k)
+    committees = read_cycles(spark, data, "committees", cycles)
+    return summary.cycle_summary(read_donor_gifts(spark, data, cycles), committees, k)
 
 
-def top_k_gifts(spark: SparkSession, data: Data, *, k: int = LISTED_GIFTS) -> DataFrame:
+def top_k_gifts(spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES, k: int = LISTED_GIFTS) -> DataFrame:
     """Every donor's largest gifts per cycle, as ranked rows with the label that the report shows."""
     label = gift_label(F.col("amount"), "cmte_nm").alias("label")
-    ranked = summary.top_k_gifts(national_gifts(spark, data), k)
+    ranked = summary.top_k_gifts(national_gifts(spark, data, cycles), k)
     return ranked.select("cycle", "person_key", "top_k", "sub_id", "amount", "recipient_id", "cmte_nm", label)
 
 
-def donor_name_keys(spark: SparkSession, data: Data) -> DataFrame:
+def donor_name_keys(spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES) -> DataFrame:
     """How each reported spelling of a name and ZIP is parsed into the key that links the sources."""
-    spellings = read_cycles(spark, data, "contributions").groupBy("name", "zip_code").count()
+    spellings = read_cycles(spark, data, "contributions", cycles).groupBy("name", "zip_code").count()
     pieces = {"zip5": zip5("zip_code"), "first_name": first_name("name"), "last_name": last_name("name")}
     return spellings.withColumns(pieces).select(
         "name", "zip_code", *pieces, person_key(*pieces).alias("person_key"), F.col("count").alias("row_count")

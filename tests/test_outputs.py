@@ -1,6 +1,7 @@
 """What jobs leave on disk, and what running them again does to it."""
 
 import csv
+import functools
 
 import pytest
 
@@ -10,7 +11,7 @@ from giftatlas.plans import donors, filings
 from giftatlas.sources.readers import Locations
 from giftatlas.sources.tables import OutputTable
 from tests.awkward_tables import awkward_rows
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, settings, write_tables
+from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, settings, write_file, write_tables
 
 
 def test_loading_adds_new_lines_once_and_keeps_rejected_text(spark, awkward, tmp_path):
@@ -40,10 +41,15 @@ def test_refreshed_totals_equal_totals_of_the_merged_rows_and_then_stay(spark, a
     expected = write_tables(tmp_path, contributions_2020=merged).sql(
         "SELECT person_key, sum(amount), max(amount), count(amount) FROM gift_rows WHERE person_key NOTNULL GROUP BY 1"
     )
-    table = OutputTable(spark, str(tmp_path / "totals"))
-    assert not filings.refresh_donor_totals(spark, awkward.path, output=table.path).where("new_gifts IS NULL").isEmpty()
+    early_updates = awkward_rows()["contribution_updates"][:100]
+    write_file(tmp_path / "early.parquet", "contribution_updates", early_updates)
+    early = Locations(awkward.path, {"contribution_updates": tmp_path / "early.parquet"})
+    refresh = functools.partial(filings.refresh_donor_totals, spark, output=str(tmp_path / "out"))
+    table = OutputTable(spark, str(tmp_path / "out" / "totals"))
+
+    assert not refresh(early).union(refresh(awkward.path)).where("new_gifts IS NULL").isEmpty()
     assert_same_rows(table.read(), expected)
-    assert filings.refresh_donor_totals(spark, awkward.path, output=table.path).isEmpty()
+    assert refresh(awkward.path).isEmpty()
     assert_same_rows(table.read(), expected)
 
 
@@ -61,8 +67,8 @@ def test_the_call_list_is_plain_csv_in_call_order(spark, awkward, tmp_path):
 
 
 def test_the_command_line_saves_a_result_and_passes_options(spark, awkward, tmp_path):
-    cli.main(["top_k_gifts", "--data", awkward.path, "--k", "1", "--output", str(tmp_path)])
-    expected = awkward.sql(f"FROM ({plain_sql.statements()['top_k_gifts']}) WHERE top_k = 1")
+    cli.main(["top_k_gifts", "--data", awkward.path, "--k", "1", "--cycles", "2018", "--output", str(tmp_path)])
+    expected = awkward.sql(f"FROM ({plain_sql.statements()['top_k_gifts']}) WHERE top_k = 1 AND cycle = 2018")
     assert_same_rows(OutputTable(spark, str(tmp_path)).read(), expected)
 
 
