@@ -14,7 +14,7 @@ from giftatlas.sources.readers import Data, read_cycles, read_table
 from giftatlas.sources.tables import OutputTable, output_path
 
 
-def national_gifts(spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES) -> DataFrame:
+def national_gifts(spark: SparkSession, data: Data, cycles: Sequence[int] = CYCLES) -> DataFrame:
     """The itemised gifts of every donor in the country, with the recipient's name."""
     return gifts.itemise(read_donor_gifts(spark, data, cycles), read_cycles(spark, data, "committees", cycles))
 
