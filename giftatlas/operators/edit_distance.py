@@ -15,7 +15,7 @@ from giftatlas.sources.workspace import materialize, materialize_and_measure
 
 MAX_BUCKET = 200
 
-# Which characters a text uses, folded into 64 bits. An edit changes at most two of them.
+# Which characters a text uses, folded into 64 bits. An edit sets at most one of them and clears at most one.
 LETTERS = "aggregate(split(text, ''), 0L, (bits, letter) -> bits | shiftleft(1L, ascii(letter))) | 1"
 
 
@@ -73,12 +73,13 @@ def near_matches(left: DataFrame, right: DataFrame, max_distance: int, max_bucke
         crowded, crowds = materialize_and_measure(sizes.where(F.col("count") > max_bucket), "crowded", "count(*)")
         roomy = skew_safe_join(targets, crowded, "bucket", "left_anti") if crowds else targets
         roomy = roomy.selectExpr("block", "bucket", "text AS match", "letters AS match_letters")
-        found.append(salted_join(probes, roomy, ["bucket", "block"]))
+        # Spark's size estimates do not see that cutting multiplies rows, so it must not be left to broadcast a side.
+        found.append(salted_join(probes, roomy.hint("merge"), ["bucket", "block"]))
         if not crowds:
             break
         probes = materialize(skew_safe_join(probes, crowded, "bucket", "left_semi").distinct(), "probes")
         targets = materialize(skew_safe_join(targets, crowded, "bucket", "left_semi"), "targets")
 
-    may_be_near = F.expr(f"bit_count(letters ^ match_letters) <= {2 * k}")
+    may_be_near = F.expr("greatest(bit_count(letters & ~match_letters), bit_count(match_letters & ~letters))") <= k
     distance = F.when(may_be_near, F.levenshtein("text", "match", k)).alias("distance")
     return union_all(found).select("block", "text", "match", distance).where("distance >= 0").distinct()

@@ -7,36 +7,35 @@ from giftatlas.operators.joins import broadcast_if_small
 from giftatlas.sources.readers import union_all
 from giftatlas.sources.workspace import materialize, materialize_and_measure
 
+STEPS_PER_TABLE = 10
 
-def _surroundings(pairs: DataFrame, doublings: int) -> DataFrame:
-    """``node``, ``other``, ``steps`` for all nodes at most ``2 ** doublings`` steps apart."""
-    forward = pairs.toDF("node", "other")
-    near = materialize(forward.selectExpr("stack(2, node, other, other, node) AS (node, other)", "1 AS steps"), "near")
-    for radius in (2**power for power in range(doublings)):
-        rim = near.where(F.col("steps") == radius).selectExpr("node AS start", "other AS node")
-        further = rim.join(near, "node").select("start", "other", F.col("steps") + radius)
-        routes = near.union(further).where("node != other")
-        near = materialize(routes.groupBy("node", "other").agg(F.min("steps").alias("steps")), "near")
-    return near
 
+def _step(seen: DataFrame, edges: DataFrame) -> DataFrame:
+    """``seen`` with the neighbours of its ``frontier`` added; those that are new to it are the next frontier."""
+    return (
+        seen.join(edges, F.expr("frontier AND node = origin"), "left")
+        .selectExpr("stack(2, node, hops, false, neighbour, hops + 1, true) AS (node, hops, frontier)")
+        .where("node IS NOT NULL")
+        .groupBy("node")
+        .agg(F.expr("min(hops) AS hops"), F.expr("bool_and(frontier) AS frontier"))
+    )
 
-def hops_from(sources: DataFrame, pairs: DataFrame, doublings: int = 2) -> DataFrame:
+
+def hops_from(sources: DataFrame, pairs: DataFrame) -> DataFrame:
     """``node`` and ``hops`` for every node that the ``sources`` (one column) reach over ``pairs`` (two columns).
 
-    A breadth-first search without a limit on its depth. A map is many steps wide and each step touches few
-    nodes, so the cost lies in the number of Spark jobs. The search therefore first tabulates the surroundings
-    of every node, and then advances ``2 ** doublings`` steps per job.
+    A breadth-first search without a limit on its depth. It stores a band of several rings at a time, and carries only
+    the last two rings on, since no neighbour of the frontier lies further back.
     """
-    near, stride = _surroundings(pairs, doublings), 2**doublings
-    bands, depth = [], 0
-    band = sources.toDF("node").distinct().withColumn("hops", F.lit(0))
+    both_ways = pairs.toDF("a", "b").selectExpr("stack(2, a, b, b, a) AS (origin, neighbour)")
+    edges = broadcast_if_small(materialize(both_ways, "edges"))
+    seen = sources.toDF("node").distinct().selectExpr("node", "0 AS hops", "true AS frontier")
+    bands = []
     while True:
-        band, frontier_size = materialize_and_measure(band, "band", f"count_if(hops = {depth})")
-        bands.append(band)
-        if not frontier_size:
-            return union_all(bands)
-        frontier = broadcast_if_small(band.where(F.col("hops") == depth))
-        found = near.join(frontier, "node").select("other", F.col("steps") + depth)
-        # Whatever lies within a stride of the frontier and was seen before is in the last two bands.
-        shortest = union_all(bands[-2:]).union(found).groupBy("node").agg(F.min("hops").alias("hops"))
-        band, depth = shortest.where(F.col("hops") > depth), depth + stride
+        for _ in range(STEPS_PER_TABLE):
+            seen = _step(seen, edges)
+        seen, depth = materialize_and_measure(seen, "band", "max(hops) FILTER (WHERE frontier)")
+        if depth is None:
+            return union_all([*bands, seen]).select("node", "hops")
+        bands.append(seen.where(F.col("hops") < depth - 1))
+        seen = seen.where(F.col("hops") >= depth - 1)

@@ -1,5 +1,5 @@
 WITH split AS (SELECT line_id, cycle, [nullif(field, '') FOR field IN string_split(line, '|')] AS f FROM filing_lines),
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN len(f) <> 21 THEN 'field_count'
         WHEN f[1] = 'CMTE_ID' THEN 'header'
@@ -18,4 +18,4 @@ SELECT line_id, cycle, status,
     v[12] AS employer, v[13] AS occupation, strptime(v[14], '%m%d%Y')::DATE AS transaction_dt,
     v[15]::DECIMAL(18, 2) AS transaction_amt, v[16] AS other_id, v[17] AS tran_id, v[18]::BIGINT AS file_num,
     v[19] AS memo_cd, v[20] AS memo_text, v[21]::BIGINT AS sub_id
-FROM (SELECT *, CASE status WHEN 'ok' THEN f END AS v FROM judged)
+FROM (SELECT *, CASE status WHEN 'ok' THEN f END AS v FROM checked)

@@ -61,7 +61,7 @@ def _returning_donors(spark: SparkSession, data: Data, previous_cycle: int, cycl
 def repeat_donor_model(
     spark: SparkSession, data: Data, *, previous_cycle: int = PREVIOUS_CYCLE, cycle: int = CURRENT_CYCLE
 ) -> DataFrame:
-    """How likely each donor of one cycle is to give in the next, judged by that first cycle alone."""
+    """How likely each donor of one cycle is to give in the next, going by that first cycle alone."""
     donors, habits = _returning_donors(spark, data, previous_cycle, cycle)
     gave_again = F.col(f"largest_{cycle}").isNotNull()
     probability = learned_probability(donors, habits, gave_again)

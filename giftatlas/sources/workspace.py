@@ -4,8 +4,7 @@ import functools
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from giftatlas.sources.files import make_temporary_folder
 
@@ -47,8 +46,6 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_and_measure(frame: DataFrame, label: str, *aggregates: str) -> tuple:
-    """``materialize``, followed by the value of each SQL aggregate over the rows, taken while they are written."""
-    observation = Observation()
-    measures = {f"measure_{index}": F.expr(aggregate) for index, aggregate in enumerate(aggregates)}
-    stored = materialize(frame.observe(observation, *(value.alias(name) for name, value in measures.items())), label)
-    return stored, *(observation.get[name] for name in measures)
+    """``materialize``, followed by the value of each SQL aggregate over the stored rows."""
+    stored = materialize(frame, label)
+    return stored, *stored.selectExpr(*aggregates).first()

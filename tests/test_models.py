@@ -1,4 +1,4 @@
-"""Models are judged on rows they never trained on."""
+"""Models are tested on rows they never trained on."""
 
 import collections
 import functools
@@ -141,3 +141,19 @@ def test_recommendations_beat_the_most_popular_committees(spark, medium):
 
 def test_recommendations_run_short_only_when_no_committee_is_left(spark, awkward, as_if_large):
     check_recommendations(spark, awkward)
+
+
+def test_without_any_evidence_a_match_is_as_likely_as_staff_found_it(spark, tmp_path):
+    reviews = [{"review_id": n, "sub_id": n, "sboeid": "V1", "same_person": n < 150} for n in range(200)]
+    rows = models.voter_match_model(spark, write_tables(tmp_path, match_reviews=reviews).path).toPandas()
+    assert list(rows.probability) == pytest.approx([rows.same_person[~rows.held_out].mean()] * 200, abs=0.001)
+
+
+def test_donors_who_are_all_alike_get_one_ask_and_one_segment(spark, tmp_path):
+    alike = [gift(n, f"DONOR{n}, A") for n in range(60)]
+    later = [gift(n, f"DONOR{n}, A", 10 * (1 + n % 2)) for n in range(60)]
+    tables = write_tables(tmp_path, contributions_2018=alike, contributions_2020=later)
+    asks = models.ask_amount_model(spark, tables.path).toPandas()
+    assert list(asks.predicted) == pytest.approx([14] * 60, abs=1)
+    assert models.donor_segments(spark, tables.path, cycle=2018).select("segment").distinct().count() == 1
+    assert models.donor_segments(spark, tables.path).select("segment").distinct().count() == 2
