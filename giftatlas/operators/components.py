@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from giftatlas.operators.joins import skew_safe_join
 from giftatlas.operators.skew import stored_if_large
-from giftatlas.sources.workspace import materialize, materialize_and_measure
+from giftatlas.sources.workspace import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,8 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         renamed = skew_safe_join(skew_safe_join(edges, names, "node"), names.toDF("other", "partner"), "other")
         ends = [F.least("component", "partner").alias("node"), F.greatest("component", "partner").alias("other")]
         contracted = renamed.where("component != partner").select(*ends).distinct()
-        edges, remaining = materialize_and_measure(contracted, "edges", "count(*)")
-        if not remaining:
+        superseded, edges = edges, materialize(contracted, "edges")
+        release(superseded)
+        if edges.isEmpty():
             break
 
     final = renamings.pop()
@@ -49,11 +50,13 @@ def clusters(memberships: DataFrame) -> DataFrame:
 
     The nodes of a value are tied to its smallest one, so a value shared by ``n`` nodes makes ``n - 1`` edges.
     """
-    memberships = memberships.where("value IS NOT NULL")
+    memberships = materialize(memberships.where("value IS NOT NULL"), "memberships")
     hubs = memberships.groupBy("value").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
     hubs = materialize(hubs.where("hub != last").drop("last"), "hubs")
     spokes = skew_safe_join(memberships, hubs, "value").where("node != hub")
-    return connected_components(spokes.select("node", "hub").distinct())
+    components = connected_components(spokes.select("node", "hub").distinct())
+    release(memberships, hubs)
+    return components
 
 
 def with_cluster_figures(nodes: DataFrame, key: str, components: DataFrame, *figures: Column) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftatlas.operators.skew import find_hot_keys, is_hot, is_small
+from giftatlas.sources.workspace import materialize
 from giftatlas.tuning import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
 # Salts land on partitions at random, so it takes a few per task to fill the tasks evenly.
@@ -29,18 +30,14 @@ def _salt_count(spark: SparkSession, on: Sequence[str], hot: Mapping[int, float]
     return F.coalesce(*(F.when(is_hot(on, keys), count) for count, keys in keys_by_count.items()), F.lit(1))
 
 
-def _salted(
-    spread: DataFrame, copied: DataFrame, on: Sequence[str], hot: Mapping[int, float], salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of one side's hot keys over several salts, and copy their partners to each of those.
+def _one_salt(rows: DataFrame, salts: Column) -> Column:
+    """A salt that depends on nothing but the row and its partition, so a task that is run again deals the same way."""
+    hashable = (f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return F.pmod(F.hash(*hashable, F.spark_partition_id()), salts)
 
-    A salt depends on nothing but the row and its partition, so a task that is run again deals the same way.
-    """
-    salts = _salt_count(spread.sparkSession, on, hot)
-    return (
-        spread.withColumn(salt, F.pmod(F.hash(*spread.columns, F.spark_partition_id()), salts)),
-        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),
-    )
+
+def _every_salt(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1))
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -48,17 +45,48 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     hot = find_hot_keys(left, on)
     if not hot:
         return left.join(right, list(on), how)
-    left, right = _salted(left, right, on, hot, "_salt")
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+    salts = _salt_count(left.sparkSession, on, hot)
+    spread, copied = left.withColumn("_salt", _one_salt(left, salts)), right.withColumn("_salt", _every_salt(salts))
+    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _grids(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """For each key with too many pairs for one task, the strips to cut its sides into: ``_down`` by ``_across``."""
+    spark = left.sparkSession
+    pairs_per_task, most_tiles = HOT_KEY_ROWS.value(spark), SALTS_PER_TASK * SHUFFLE_PARTITIONS.value(spark)
+    sides = left.select(*on, F.lit(1.0).alias("_left")).union(right.select(*on, F.lit(0.0)))
+    left_rows, right_rows = F.sum("_left"), F.sum(1 - F.col("_left"))
+    tiles = F.least(F.ceil(left_rows * right_rows / pairs_per_task), F.lit(most_tiles))
+    # Square tiles copy the fewest rows.
+    down = F.least(F.ceil(F.sqrt(F.try_divide(tiles * left_rows, right_rows))), tiles)
+    across = F.ceil(F.try_divide(tiles, down))
+    grids = sides.groupBy(*on).agg(down.cast("int").alias("_down"), across.cast("int").alias("_across"))
+    return materialize(grids.where("_down * _across > 1"), "grids")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner equi-join in which either side may have hot keys."""
-    hot = find_hot_keys(right, on)
-    if not hot:
-        return skew_safe_join(left, right, on)
-    right, left = _salted(right, left, on, hot, "_right_salt")
-    return salted_join(left, right, [*on, "_right_salt"]).drop("_right_salt")
+    """An inner equi-join that cuts the pairs of a key into tiles, as many as the product of its two sides calls for.
+
+    Each side is read twice, so pass frames that are stored or cheap.
+    """
+    grids = _grids(left, right, on)
+    if grids.isEmpty():
+        return left.join(broadcast_if_small(right), list(on))
+    tile = [*on, "_row", "_column"]
+
+    def tiled(side: DataFrame, own: str, own_strips: str, other: str, other_strips: str) -> DataFrame:
+        return (
+            skew_safe_join(side, grids, on, "left")
+            .fillna(1, [own_strips, other_strips])
+            .withColumn(own, _one_salt(side, F.col(own_strips)))
+            .select(*side.columns, own, _every_salt(F.col(other_strips)).alias(other))
+            # A stated number of partitions keeps Spark from merging tiles that are small to read but large to join.
+            .repartition(SHUFFLE_PARTITIONS.value(side.sparkSession), *tile)
+        )
+
+    rows = tiled(left, "_row", "_down", "_column", "_across")
+    columns = tiled(right, "_column", "_across", "_row", "_down")
+    return rows.join(columns, tile).drop("_row", "_column")
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

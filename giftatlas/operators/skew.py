@@ -18,6 +18,9 @@ Plan = Callable[[DataFrame], DataFrame]
 SAMPLED_ROWS_PER_HOT_KEY = 50
 MAX_HOT_KEYS = 10_000
 
+# By default, Spark does not split files into smaller parts than this.
+LEAST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def _sizes(frame: DataFrame) -> tuple[int, int]:
     """The bytes of all files behind the frame, and the optimizer's estimate of the frame itself."""
@@ -44,6 +47,12 @@ def stored_if_large(frame: DataFrame, label: str) -> DataFrame:
     return frame if _has_small_inputs(frame) else materialize(frame, label)
 
 
+def spread_if_small(frame: DataFrame) -> DataFrame:
+    """Deal out rows that are costly to process, if their files are too small to give every core a share."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if _sizes(frame)[0] < cores * LEAST_SPLIT_BYTES else frame
+
+
 def find_hot_keys(rows: DataFrame, key: Sequence[Column | str]) -> dict[int, float]:
     """The hash and estimated row count of each hot key.
 

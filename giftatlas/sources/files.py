@@ -1,5 +1,7 @@
 """File formats, and small operations on whichever Hadoop file system a path names."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # CSV as spreadsheets expect it (RFC 4180). An empty field is null and a quoted empty field is empty text.
@@ -52,10 +54,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends. Refuses a path that already exists."""
-    file_system, hadoop_path = _open(spark, path)
-    if file_system.exists(hadoop_path):
-        raise FileExistsError(path)
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
+class OwnFolder:
+    """A folder under ``parent`` with a new random name. Only such folders are ever removed, and only by their maker."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._file_system, self._hadoop_path = _open(spark, self.path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+        self._file_system.deleteOnExit(self._hadoop_path)

@@ -2,14 +2,16 @@
 
 import functools
 import tempfile
-import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
-from giftatlas.sources.files import make_temporary_folder
+from giftatlas.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_stored: "weakref.WeakKeyDictionary[DataFrame, OwnFolder]" = weakref.WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -24,14 +26,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 @functools.cache
 def _run_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent}/giftatlas-{uuid.uuid4().hex}"
-    make_temporary_folder(spark, folder)
-    return folder
+    folder = OwnFolder(spark, parent, "giftatlas")
+    folder.remove_at_exit()
+    return folder.path
+
+
+def _scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(spark, _run_folder(spark, shared_folder(spark)), label)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    return _scratch_folder(spark, label).path
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -40,9 +46,21 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, and tells the planner the frame's true size.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark, label)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = _scratch_folder(spark, label)
+    frame.write.parquet(folder.path)
+    stored = spark.read.schema(frame.schema).parquet(folder.path)
+    _stored[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the files of frames that ``materialize`` returned, once nothing will read them again.
+
+    Any other frame is left alone, also one that is derived from a stored frame.
+    """
+    for frame in frames:
+        if folder := _stored.pop(frame, None):
+            folder.remove()
 
 
 def materialize_and_measure(frame: DataFrame, label: str, *aggregates: str) -> tuple:

@@ -4,12 +4,14 @@ import contextlib
 import functools
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from giftatlas import plain_sql
@@ -99,6 +101,19 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextlib.contextmanager
+def written_plans():
+    """Collects the physical plan of every frame that is written meanwhile, be it an intermediate table or an output."""
+    plans, writer_of = [], ClassicFrame.write.fget
+
+    def recording(frame):
+        plans.append(physical_plan(frame))
+        return writer_of(frame)
+
+    with mock.patch.object(ClassicFrame, "write", property(recording)):
+        yield plans
+
+
 @contextlib.contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}
