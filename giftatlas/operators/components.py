@@ -8,6 +8,41 @@ from pyspark.sql import functions as F
 from giftatlas.operators.joins import skew_safe_join
 from giftatlas.operators.skew import stored_if_large
 from giftatlas.sources.workspace import materialize, release
+from giftatlas.tuning import HOT_KEY_ROWS
+
+STEPS_PER_TABLE = 6
+
+
+def _lot(name: str, step: int) -> str:
+    """A name's place in the random order of a step. One order serves two steps, which a star needs to collapse."""
+    return f"xxhash64({name}, {step // 2})"
+
+
+def _contracted(edges: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
+    """One step over any number of edges: each node's new name, and the edges that are left between names."""
+    first = f"least(struct({_lot('node', step)}, node AS id), struct({_lot('other', step)}, other AS id)) AS first"
+    ends = edges.selectExpr("explode(array(node, other)) AS node", first)
+    names = materialize(ends.groupBy("node").agg(F.min("first")["id"].alias("component")), "names")
+    renamed = skew_safe_join(skew_safe_join(edges, names, "node"), names.toDF("other", "partner"), "other")
+    apart = renamed.where("component != partner")
+    left = apart.selectExpr("least(component, partner) AS node", "greatest(component, partner) AS other")
+    return names, materialize(left.distinct(), "edges")
+
+
+def _finished(edges: DataFrame) -> DataFrame:
+    """The components of no more edges than one task may hold. There the same steps need sorts, but no shuffles."""
+    ends = edges.coalesce(1).selectExpr("monotonically_increasing_id() AS edge", "array(node, other) AS nodes")
+    ends = ends.selectExpr("edge", "explode(nodes) AS node").selectExpr("*", "node AS component")
+    for first in itertools.count(step=STEPS_PER_TABLE):
+        stored, ends = ends, ends.coalesce(1)
+        for step in range(first, first + STEPS_PER_TABLE):
+            least = f"min_by(component, {_lot('component', step)}) OVER (PARTITION BY edge) AS least"
+            renamed = f"min_by(least, {_lot('least', step)}) OVER (PARTITION BY component) AS component"
+            ends = ends.selectExpr("edge", "node", "component", least).selectExpr("edge", "node", renamed)
+        ends = materialize(ends.selectExpr("*", "component != min(component) OVER (PARTITION BY edge) AS apart"), "names")
+        release(stored)
+        if ends.where("apart").isEmpty():
+            return ends.coalesce(1).select("node", "component").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,27 +53,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The graph shrinks by a constant factor per step in expectation, so the steps are logarithmic in number even
     for a long chain, and the total work is linear. Every step is stored.
     """
-    edges = materialize(edges.toDF("node", "other"), "edges")
-    renamings = []
-    for step in itertools.count():
-        # One order serves two steps, which is what a star needs to collapse.
-        node, other = (F.struct(F.xxhash64(end, F.lit(step // 2)), F.col(end).alias("id")) for end in ("node", "other"))
-        names = materialize(
-            edges.select(F.explode(F.array("node", "other")).alias("node"), F.least(node, other).alias("first"))
-            .groupBy("node")
-            .agg(F.min("first")["id"].alias("component")),
-            "names",
-        )
-        renamings.append(names)
-        renamed = skew_safe_join(skew_safe_join(edges, names, "node"), names.toDF("other", "partner"), "other")
-        ends = [F.least("component", "partner").alias("node"), F.greatest("component", "partner").alias("other")]
-        contracted = renamed.where("component != partner").select(*ends).distinct()
-        superseded, edges = edges, materialize(contracted, "edges")
-        release(superseded)
-        if edges.isEmpty():
-            break
-
-    final = renamings.pop()
+    edges, renamings = materialize(edges.toDF("node", "other"), "edges"), []
+    while 2 * edges.count() > HOT_KEY_ROWS.value(edges.sparkSession):
+        names, contracted = _contracted(edges, len(renamings))
+        release(edges)
+        edges, renamings = contracted, [*renamings, names]
+    final = _finished(edges)
+    release(edges)
+
     for names in reversed(renamings):
         followed = skew_safe_join(names, final.toDF("component", "final"), "component", "left")
         final = stored_if_large(followed.selectExpr("node", "coalesce(final, component) AS component"), "components")
