@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from giftatlas.operators.components import connected_components
 from giftatlas.operators.joins import broadcast_if_small, many_to_many_join, skew_safe_join
-from giftatlas.operators.skew import stored_if_large
+from giftatlas.operators.skew import is_small, stored_if_large
 from giftatlas.sources.workspace import materialize, release
 from giftatlas.tuning import SHUFFLE_PARTITIONS
 
@@ -45,33 +45,37 @@ def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
     return rows.toDF(*(name if name in shared else f"other_{name}" for name in rows.columns))
 
 
-def _links(pairs: DataFrame, items: DataFrame, could_link: Test, is_link: Test) -> DataFrame:
-    """The two components of each pair of nodes that passes both tests."""
+def _merges(pairs: DataFrame, items: DataFrame, linked: Column) -> DataFrame:
+    """Which groups become one through the pairs that are ``linked``: the new ``component`` of each such ``node``."""
     pairs = stored_if_large(pairs.select("node", "component", "other_node", "other_component").distinct(), "pairs")
+    # Pairs are small but costly to test, so Spark must not gather them in few tasks by their size.
     spread = pairs.repartition(SHUFFLE_PARTITIONS.value(pairs.sparkSession), "node", "other_node")
-    compared = skew_safe_join(skew_safe_join(spread, items, "node"), _as_other(items), "other_node")
-    own, other = (F.struct(*(F.col(side + name).alias(name) for name in ("traits", "text"))) for side in ("", "other_"))
-    linked = compared.where(could_link(own["traits"], other["traits"]) & is_link(own, other))
-    links = materialize(linked.select("component", "other_component"), "links")
+    items = items.selectExpr("node", "struct(traits, text) AS item")
+    compared = skew_safe_join(spread if is_small(items) else pairs, items, "node")
+    compared = skew_safe_join(compared, _as_other(items), "other_node")
+    merges = connected_components(compared.where(linked).select("component", "other_component"))
     release(pairs)
-    return links
+    return merges
 
 
-def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of buckets that hold several groups: ``component``, bucket ``size``, and if ``outside`` the largest."""
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame | None:
+    """The members of the buckets that hold several groups, if there are any.
+
+    Each has its ``component``, its bucket's ``size``, and whether it is ``outside`` the largest group there.
+    """
+    if members.isEmpty():
+        return None
     labelled = members.select("bucket", "node").join(broadcast_if_small(groups), "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    buckets = materialize(
-        labelled.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(F.sum("count").alias("size"), F.max_by("component", "count").alias("largest"), F.count("*").alias("groups"))
-        .where("groups > 1"),
-        "buckets",
-    )
-    unsettled = skew_safe_join(labelled, buckets, "bucket")
-    unsettled = unsettled.selectExpr("bucket", "node", "component", "size", "component != largest AS outside")
-    return unsettled.limit(0) if buckets.isEmpty() else materialize(unsettled, "members")
+    figures = "sum(count) AS size", "max_by(component, count) AS largest", "count(*) AS groups"
+    buckets = labelled.groupBy("bucket", "component").count().groupBy("bucket").agg(*map(F.expr, figures))
+    buckets = materialize(buckets.where("groups > 1"), "buckets")
+    if buckets.isEmpty():
+        return None
+    columns = "bucket", "node", "component", "size", "component != largest AS outside"
+    unsettled = materialize(skew_safe_join(labelled, buckets, "bucket").selectExpr(*columns), "members")
+    release(buckets)
+    return unsettled
 
 
 def _pivot_pairs(members: DataFrame, could_link: Test) -> DataFrame:
@@ -85,12 +89,13 @@ def _pivot_pairs(members: DataFrame, could_link: Test) -> DataFrame:
     )
 
 
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """The groups after joining linked components. A node that had no group is the name of its own component."""
-    merges = connected_components(links)
+def _merged(groups: DataFrame, merges: DataFrame) -> DataFrame:
+    """The groups under their new names. A node that had no group took part in the merges as a group of its own."""
     renamed = skew_safe_join(groups, merges.toDF("component", "merged"), "component", "left")
-    newcomers = merges.join(broadcast_if_small(groups), "node", "left_anti")
-    return materialize(renamed.selectExpr("node", "coalesce(merged, component) AS component").union(newcomers), "groups")
+    renamed = renamed.selectExpr("node", "coalesce(merged, component) AS component")
+    merged = materialize(renamed.union(merges.join(broadcast_if_small(groups), "node", "left_anti")), "groups")
+    release(groups, merges)
+    return merged
 
 
 def linked_groups(members: DataFrame, items: DataFrame, could_link: Test, is_link: Test) -> DataFrame:
@@ -100,28 +105,25 @@ def linked_groups(members: DataFrame, items: DataFrame, could_link: Test, is_lin
     ``is_link`` decides on two structs of traits and text. ``could_link`` sees the traits alone, to spare fetching the
     texts, and must pass every pair that ``is_link`` would.
     """
-    items = materialize(items, "items")
-    stars = members.where("node != pivot").select("node", "node", "pivot", "pivot")
-    links = _links(stars.toDF("node", "component", "other_node", "other_component"), items, could_link, is_link)
-    groups = materialize(connected_components(links), "groups")
-    waiting, pivots = members.where("node != pivot"), PIVOT_GROWTH
-
-    while not (unsettled := _unsettled(waiting, groups)).isEmpty():
-        needed = materialize(items.join(broadcast_if_small(unsettled), "node", "left_semi"), "items")
-        release(members, items, links)
-        members, items = unsettled, needed
-
+    items, waiting = materialize(items, "items"), members.where("node != pivot")
+    stars = waiting.selectExpr("node", "node AS component", "pivot AS other_node", "pivot AS other_component")
+    own, other = F.col("item"), F.col("other_item")
+    linked = could_link(own["traits"], other["traits"]) & is_link(own, other)
+    groups, pivots = _merges(stars, items, linked), PIVOT_GROWTH
+
+    while (unsettled := _unsettled(waiting, groups)) is not None:
+        release(members)
+        members = unsettled
+        if not is_small(items):
+            needed = materialize(items.join(broadcast_if_small(members), "node", "left_semi"), "items")
+            release(items)
+            items = needed
         marked = members.withColumn("is_pivot", F.pmod(_draw(), F.col("size")) < pivots)
         pairs = _pivot_pairs(marked.join(broadcast_if_small(items.drop("text")), "node"), could_link)
-        links = _links(pairs, items, could_link, is_link)
-        if not links.isEmpty():
-            superseded, groups = groups, _merged(groups, links)
-            release(superseded)
+        groups = _merged(groups, _merges(pairs, items, linked))
         waiting, pivots = marked.where("NOT is_pivot"), pivots * PIVOT_GROWTH
-        if waiting.isEmpty():
-            break
 
-    release(members, items, links)
+    release(members, items)
     return groups
 
 

@@ -1,7 +1,5 @@
 """Near-duplicate documents: similarity sketches, banding, and exact verification on the full shingle sets."""
 
-import functools
-import operator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -112,8 +110,9 @@ class Similarity:
 
     def could_link(self, own: Column, other: Column) -> Column:
         """An upper bound on the similarity: each bit in which the bitmaps differ proves a shingle that one set lacks."""
-        bits = (F.bit_count(own["parity"][word].bitwiseXOR(other["parity"][word])) for word in range(PARITY_WORDS))
-        unshared = F.greatest(functools.reduce(operator.add, bits), F.abs(own["size"] - other["size"]))
+        bits = F.zip_with(own["parity"], other["parity"], lambda mine, theirs: F.bit_count(mine.bitwiseXOR(theirs)))
+        unshared = F.aggregate(bits, F.lit(0), lambda total, count: total + count)
+        unshared = F.greatest(unshared, F.abs(own["size"] - other["size"]))
         sizes = own["size"] + other["size"]
         return self._reached(sizes - unshared, sizes + unshared)
 
