@@ -5,12 +5,22 @@ nodes moving at once. A node may only move into a heavier group, which keeps two
 Edges are rows of ``node``, ``other``, ``weight``, given in both directions.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftatlas.operators.joins import skew_safe_join
 from giftatlas.operators.skew import stored_if_large
-from giftatlas.sources.workspace import materialize, materialize_and_measure
+from giftatlas.sources.workspace import materialize, materialize_and_measure, release
+
+
+class Step(NamedTuple):
+    """Where each node goes, how many ``moved``, and the weight ``inside`` the groups beyond chance before they did."""
+
+    choices: DataFrame
+    moved: int
+    inside: float
 
 
 def _alone(edges: DataFrame) -> DataFrame:
@@ -21,11 +31,11 @@ def _alone(edges: DataFrame) -> DataFrame:
 
 def _with_volumes(choices: DataFrame) -> DataFrame:
     volumes = choices.groupBy("group").agg(F.sum("strength").alias("volume"))
-    return materialize(skew_safe_join(choices.drop("stays"), volumes, "group"), "members")
+    return materialize(skew_safe_join(choices.select("node", "strength", "group"), volumes, "group"), "members")
 
 
-def _best_moves(edges: DataFrame, members: DataFrame, chance: float) -> tuple[DataFrame, int]:
-    """Each node in the ``group`` that pulls on it most beyond chance, and the strength of the nodes that moved."""
+def _best_moves(edges: DataFrame, members: DataFrame, chance: float) -> Step:
+    """Each node in the ``group`` that pulls on it most beyond chance."""
     targets = members.selectExpr("node AS other", "struct(volume, group) AS target")
     staying = targets.selectExpr("other AS node", "target", "0 AS weight")
     pulls = skew_safe_join(edges.where("node != other"), targets, "other").select(*staying.columns).union(staying)
@@ -35,10 +45,25 @@ def _best_moves(edges: DataFrame, members: DataFrame, chance: float) -> tuple[Da
         options.where("target >= struct(volume, group)")
         .withColumn("stays", F.expr("target.group = group"))
         .groupBy("node", "strength")
-        .agg(F.expr(f"max(struct({gain}, stays, target.group)) AS best"))
-        .select("node", "strength", "best.stays", "best.group")
+        .agg(F.expr(f"max(struct({gain}, stays, target.group)) AS best"), F.expr(f"sum(if(stays, {gain}, 0)) AS held"))
+        .select("node", "strength", "best.stays", "best.group", "held")
     )
-    return materialize_and_measure(choices, "choices", "coalesce(sum(if(stays, 0, strength)), 0)")
+    step = Step(*materialize_and_measure(choices, "choices", "count_if(NOT stays)", "coalesce(sum(held), 0)"))
+    release(members)
+    return step
+
+
+def _circles(edges: DataFrame, chance: float) -> DataFrame:
+    """The groups after single nodes have moved until none wants to, or until a step no longer raises the modularity."""
+    taken = _best_moves(edges, _alone(edges), chance)
+    upcoming = _best_moves(edges, _with_volumes(taken.choices), chance)
+    while upcoming.moved:
+        following = _best_moves(edges, _with_volumes(upcoming.choices), chance)
+        if following.inside <= upcoming.inside:
+            break
+        release(taken.choices)
+        taken, upcoming = upcoming, following
+    return taken.choices
 
 
 def _renamed(rows: DataFrame, column: str, choices: DataFrame) -> DataFrame:
@@ -47,24 +72,21 @@ def _renamed(rows: DataFrame, column: str, choices: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.col("group")).select(*rows.columns)
 
 
-def circles_and_communities(
-    edges: DataFrame, resolution: float = 1.0, circle_steps: int = 3, tolerance: float = 0.05
-) -> DataFrame:
+def circles_and_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Each ``node`` with its close-knit ``circle``, and the ``community`` of circles that this belongs to.
 
-    Circles form as single nodes move. Then whole groups merge, on an ever smaller graph, until a step moves no more
-    than ``tolerance`` of the weight. A higher ``resolution`` gives smaller groups.
+    Circles form as single nodes move. Then whole groups merge, on an ever smaller graph, until none gains by it.
+    A higher ``resolution`` gives smaller groups.
     """
     edges, total = materialize_and_measure(edges, "edges", "greatest(sum(weight), 1)")
     chance = resolution / total
-    choices, moved = _best_moves(edges, _alone(edges), chance)
-    for _ in range(circle_steps - 1):
-        choices, _ = _best_moves(edges, _with_volumes(choices), chance)
-
+    choices = _circles(edges, chance)
     result = choices.selectExpr("node", "group AS circle", "group AS community")
-    while moved > tolerance * total:
-        between_groups = _renamed(_renamed(edges, "node", choices), "other", choices)
-        edges = materialize(between_groups.groupBy("node", "other").agg(F.sum("weight").alias("weight")), "edges")
-        choices, moved = _best_moves(edges, _alone(edges), chance)
+    while True:
+        between_groups = _renamed(_renamed(edges, "node", choices), "other", choices).groupBy("node", "other")
+        finer, edges = edges, materialize(between_groups.agg(F.sum("weight").alias("weight")), "edges")
+        release(finer)
+        choices, moved, _ = _best_moves(edges, _alone(edges), chance)
+        if not moved:
+            return result
         result = stored_if_large(_renamed(result, "community", choices), "communities")
-    return result

@@ -39,7 +39,8 @@ def _finished(edges: DataFrame) -> DataFrame:
             least = f"min_by(component, {_lot('component', step)}) OVER (PARTITION BY edge) AS least"
             renamed = f"min_by(least, {_lot('least', step)}) OVER (PARTITION BY component) AS component"
             ends = ends.selectExpr("edge", "node", "component", least).selectExpr("edge", "node", renamed)
-        ends = materialize(ends.selectExpr("*", "component != min(component) OVER (PARTITION BY edge) AS apart"), "names")
+        apart = "component != min(component) OVER (PARTITION BY edge) AS apart"
+        ends = materialize(ends.selectExpr("*", apart), "names")
         release(stored)
         if ends.where("apart").isEmpty():
             return ends.coalesce(1).select("node", "component").distinct()

@@ -31,18 +31,20 @@ def _gram_entries(baskets: DataFrame) -> DataFrame:
     )
 
 
-def shared_donors(support: DataFrame) -> DataFrame:
-    """Pairs of recipients with the exact number of donors they share, in both directions, from rows of support.
+def shared_donors(support: DataFrame, min_shared: int = 1) -> DataFrame:
+    """Every pair of recipients that shares ``min_shared`` donors or more, in both directions, from rows of support.
 
-    Returns ``recipient_id``, ``other_id``, ``shared``, and the sizes ``donors`` and ``other_donors``. The donor with
-    the most recipients is kept out of the matrix and added afterwards to the pairs that others made. So every pair
-    with two or more donors is there, and only those that this one donor makes alone are not.
+    Returns ``recipient_id``, ``other_id``, the exact number ``shared``, and the sizes ``donors`` and ``other_donors``.
+    Where one donor is not enough for a pair, the one with the most recipients need not be expanded: they are added
+    afterwards to the pairs that others made.
     """
     baskets = materialize(
         support.groupBy("person_key").agg(F.sort_array(F.collect_set("recipient_id")).alias("recipients")), "baskets"
     )
-    widest = baskets.agg(F.max_by("person_key", F.struct(F.size("recipients"), "person_key"))).first()[0]
-    is_widest = F.col("person_key") == widest
+    is_widest = F.lit(False)
+    if min_shared > 1:
+        widest = baskets.agg(F.max_by("person_key", F.struct(F.size("recipients"), "person_key"))).first()[0]
+        is_widest = F.col("person_key") == widest
     sizes = materialize(
         baskets.select("person_key", F.explode("recipients").alias("recipient_id"))
         .groupBy("recipient_id")
@@ -56,4 +58,4 @@ def shared_donors(support: DataFrame) -> DataFrame:
     pairs = skew_safe_join(pairs, sizes.toDF("other_id", "other_donors", "other_widest"), "other_id")
     return pairs.selectExpr(
         "recipient_id", "other_id", "shared + widest * other_widest AS shared", "donors", "other_donors"
-    )
+    ).where(F.col("shared") >= min_shared)

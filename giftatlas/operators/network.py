@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from giftatlas.operators.joins import salted_join
 from giftatlas.operators.skew import is_small
-from giftatlas.sources.workspace import materialize, materialize_and_measure
+from giftatlas.sources.workspace import materialize, materialize_and_measure, release
 
 STEPS_PER_TABLE = 3
+ROUNDING_NOISE = 1e-12
 
 
 def over_donor(aggregate: Column) -> Column:
@@ -39,10 +40,13 @@ class Network:
     def iterate(self, values: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
         """Replace the committees' values ``times`` times by ``step`` of the linked rows, storing them on the way."""
         steps_per_table = STEPS_PER_TABLE if is_small(self.committees) else 1
+        stored = values
         for done in range(1, times + 1):
             values = step(self.linked(values))
             if done % steps_per_table == 0 or done == times:
                 values = materialize(values, "committee-values")
+                release(stored)
+                stored = values
         return values
 
 
@@ -124,31 +128,44 @@ def _standardised(values: DataFrame) -> DataFrame:
     return values.withColumn("position", (F.col("position") - mean) * (1 if anchor >= mean else -1) / variance**0.5)
 
 
-def principal_axis(links: DataFrame, steps: int) -> DataFrame:
+def _averaged(rows: DataFrame, prior: float) -> tuple[DataFrame, DataFrame, float]:
+    """One step of reciprocal averaging: its stored sums, the new positions at unit length, and how much they turned.
+
+    The turn is one less the cosine with the positions of two steps ago, which settles even if the sign alternates.
+    """
+    others = F.try_divide(over_donor(F.sum("position")) - F.col("position"), F.col("degree") - 1)
+    sums, centre = materialize_and_measure(
+        rows.withColumn("others", others)
+        .groupBy("recipient_id", F.col("position").alias("last"), F.col("last").alias("before_last"))
+        .agg(F.count("*").alias("donors"), F.count("others").alias("voices"), F.sum("others").alias("pull")),
+        "committee-values",
+        "coalesce(try_divide(sum(pull), sum(voices)), 0)",
+    )
+    position = F.coalesce((F.col("pull") - centre * F.col("voices")) / (F.col("voices") + prior), F.lit(0.0))
+    length, overlap = sums.select(F.sqrt(F.sum(position * position)), F.sum(position * F.col("before_last"))).first()
+    if (length or 0.0) < ROUNDING_NOISE:
+        return sums, sums.withColumn("position", F.lit(0.0)), 0.0
+    values = sums.select("recipient_id", "donors", "last", (position / length).alias("position"))
+    return sums, values, 1 - overlap / length
+
+
+def principal_axis(links: DataFrame, tolerance: float) -> DataFrame:
     """``kind``, ``node_id``, ``position``, ``links``: all nodes on the axis that best explains who supports whom.
 
     Correspondence analysis by reciprocal averaging: a committee moves to the mean of the other committees that its
-    donors support. Means are pulled to the centre as if each committee had some neutral donors more. Without
-    that, the axis would only split a few isolated nodes from everyone else.
+    donors support, until the axis turns by no more than ``tolerance``. Means are pulled to the centre as if each
+    committee had some neutral donors more. Without that, the axis would only split a few isolated nodes from the rest.
     """
     with open_network(links) as network:
         prior = 2 * (network.committees.agg(F.avg("donors")).first()[0] or 1.0)
-
-        def average(rows: DataFrame) -> DataFrame:
-            others = F.try_divide(over_donor(F.sum("position")) - F.col("position"), F.col("degree") - 1)
-            sums, centre = materialize_and_measure(
-                rows.select("recipient_id", others.alias("others"))
-                .groupBy("recipient_id")
-                .agg(F.count("*").alias("donors"), F.count("others").alias("voices"), F.sum("others").alias("pull")),
-                "committee-values",
-                "coalesce(try_divide(sum(pull), sum(voices)), 0)",
-            )
-            position = (F.col("pull") - centre * F.col("voices")) / (F.col("voices") + prior)
-            return sums.select("recipient_id", "donors", F.coalesce(position, F.lit(0.0)).alias("position"))
-
-        values = network.committees.withColumn("position", F.xxhash64("recipient_id") / 2.0**63)
-        for _ in range(steps):
-            values = average(network.linked(values))
+        values = network.committees.withColumns({"position": F.xxhash64("recipient_id") / 2.0**63, "last": F.lit(0.0)})
+        stored, values, turn = _averaged(network.linked(values), prior)
+        # The random start has no unit length to compare with.
+        values = values.withColumn("last", F.lit(0.0))
+        while turn > max(tolerance, ROUNDING_NOISE):
+            superseded = stored
+            stored, values, turn = _averaged(network.linked(values), prior)
+            release(superseded)
         values = _standardised(values)
 
         donors = network.linked(values).groupBy("person_key").agg(F.avg("position"), F.count("*"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from giftatlas.operators.joins import skew_safe_join
 from giftatlas.operators.ordered import top_k
-from giftatlas.sources.workspace import materialize
+from giftatlas.sources.workspace import materialize, release
 
 OFFERS_PER_BUCKET = 50
 
@@ -55,34 +55,22 @@ def _compare(seekers: DataFrame, offers: DataFrame, depth: int, threshold: float
     )
 
 
-def _progress(matches: DataFrame, waiting: DataFrame, k: int) -> tuple[int, int]:
-    """The number of rows found, and the most that the waiting seekers could still add."""
-    marks = matches.selectExpr("id", "1 AS found").union(waiting.selectExpr("id", "0 AS found"))
-    per_seeker = marks.groupBy("id").agg(F.sum("found").alias("rows"), (F.min("found") == 0).alias("waits"))
-    totals = per_seeker.selectExpr("sum(rows) AS rows", f"sum({k} - rows) FILTER (WHERE waits) AS missing")
-    return tuple(totals.fillna(0).first())
-
-
 def similar_sets(
-    seekers: DataFrame,
-    offers: DataFrame,
-    k: int,
-    threshold: float,
-    min_recall: float = 1.0,
-    offers_per_bucket: int = OFFERS_PER_BUCKET,
+    seekers: DataFrame, offers: DataFrame, k: int, threshold: float, offers_per_bucket: int = OFFERS_PER_BUCKET
 ) -> DataFrame:
-    """Up to ``k`` rows of ``id``, ``match``, ``jaccard`` per seeker, each with a similarity of ``threshold`` or more.
+    """``k`` rows of ``id``, ``match``, ``jaccard`` per seeker, or as many as reach a similarity of ``threshold``.
 
-    Both sides have a unique ``id`` and its ``items``. The search ends once the result is certain to hold
-    ``min_recall`` of the rows that are possible; ``offers_per_bucket`` only decides how deep it has to go.
+    Both sides have a unique ``id`` and its ``items``. The search ends when no seeker waits any more;
+    ``offers_per_bucket`` only decides how deep it has to go.
     """
     shown = max(offers_per_bucket, k)
     fitting = f"sequence({_size_class(f'size(items) * {threshold}')}, {_size_class(f'size(items) / {threshold}')})"
     seekers = seekers.selectExpr("id", "items", f"explode({fitting}) AS bucket", "0 AS used")
     offers = offers.selectExpr("id", "items", f"{_size_class('size(items)')} AS bucket", "0 AS used")
 
-    matches = None
+    matches, earlier = None, []
     for depth in itertools.count():
+        earlier += [seekers, offers]
         seekers, offers = _extend(seekers, depth, threshold), _extend(offers, depth, threshold)
         # One more than is shown, to learn which buckets hold more.
         smallest = materialize(top_k(offers, ["bucket"], [F.size("items"), "id"], shown + 1), "offers")
@@ -93,8 +81,9 @@ def similar_sets(
         crowded = smallest.where(F.col("place") > shown).select("bucket")
         waiting = skew_safe_join(seekers, crowded, "bucket", "left_semi")
         seekers = materialize(waiting.join(matches.where(F.col("place") == k), "id", "left_anti"), "seekers")
-        rows, missing = _progress(matches, seekers, k)
-        if rows >= min_recall * (rows + missing):
+        if seekers.isEmpty():
             return matches.drop("place")
         wanted = skew_safe_join(offers, seekers.select("bucket").distinct(), "bucket", "left_semi")
         offers = materialize(wanted, "offers")
+        release(smallest, *earlier)
+        earlier = [matches]

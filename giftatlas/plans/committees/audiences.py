@@ -18,7 +18,7 @@ def committee_donor_overlap(spark: SparkSession, data: Data, *, cycle: int = CUR
 
     Two recipients count as overlapping from two shared donors on.
     """
-    pairs = shared_donors(read_support(spark, data, [cycle])).where("shared >= 2")
+    pairs = shared_donors(read_support(spark, data, [cycle]), min_shared=2)
     scored = pairs.withColumn("jaccard", share("shared", F.expr("donors + other_donors - shared")))
     closest = top_k(scored, ["recipient_id"], [F.desc("jaccard"), "other_id"], k)
     return closest.select("recipient_id", "place", "other_id", "shared", "jaccard")

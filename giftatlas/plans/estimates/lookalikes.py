@@ -20,11 +20,10 @@ def approx_lookalike_donors(
     k: int = 5,
     min_jaccard: float = 0.5,
     min_recipients: int = 3,
-    min_recall: float = 0.92,
 ) -> DataFrame:
     """For each campaign donor, up to ``k`` people who support much the same committees but not the campaign.
 
-    Every similarity is exact, and the result is certain to hold ``min_recall`` of the rows that are possible.
+    Every similarity is exact, and a donor gets fewer than ``k`` people only if there are no more.
     """
     support = read_support(spark, data, [cycle]).select("person_key", "recipient_id")
     by_rarity = support.groupBy("recipient_id").count().orderBy("count", "recipient_id")
@@ -41,5 +40,5 @@ def approx_lookalike_donors(
 
     # Many donors give to the same slate, and any k of them fill a list as well as all would.
     offers = top_k(people.where("supporter IS NULL"), ["items"], ["id"], k)
-    matches = similar_sets(people.where("supporter"), offers, k, min_jaccard, min_recall)
+    matches = similar_sets(people.where("supporter"), offers, k, min_jaccard)
     return matches.toDF("supporter_key", "prospect_key", "jaccard")

@@ -16,9 +16,6 @@ from giftatlas.plans.inputs import read_gifts
 from giftatlas.sources.readers import Data
 from giftatlas.sources.workspace import materialize
 
-# Shorter stems are too often one letter away from a different firm.
-MIN_LETTERS = 5
-
 # A slip is rare: it has at most a couple of rows, plus a small part of the right spelling's.
 STRAY_ROWS = 2
 SLIP_RATE = 0.05
@@ -47,14 +44,14 @@ def _stems(spellings: DataFrame) -> DataFrame:
     )
 
 
-def _misspellings(stems: DataFrame) -> DataFrame:
+def _misspellings(stems: DataFrame, min_letters: int) -> DataFrame:
     """Each stem that looks like a slip of a more frequent one, with the most frequent such stem.
 
     A slip is one letter too many, too few or wrong, or letters out of order.
     """
     # Only stems with the same digits are compared: LOCAL 12 is no slip of LOCAL 13.
     texts = stems.select(F.regexp_replace("stem", "[^0-9]+", "").alias("block"), F.col("stem").alias("text"))
-    near = near_matches(texts, texts.where(F.length("text") >= MIN_LETTERS), max_distance=2)
+    near = near_matches(texts, texts.where(F.length("text") >= min_letters), max_distance=2)
     same_letters = "sort_array(split(text, '')) = sort_array(split(match, ''))"
     slips = materialize(near.where(f"distance = 1 OR distance = 2 AND {same_letters}"), "slips")
 
@@ -64,19 +61,23 @@ def _misspellings(stems: DataFrame) -> DataFrame:
     return rare.groupBy("text").agg(F.max("right")["stem"].alias("match"))
 
 
-def employer_name_resolution(spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES) -> DataFrame:
+def employer_name_resolution(
+    spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES, min_letters: int = 5
+) -> DataFrame:
     """Every reported spelling of an employer, with its ``resolved_name`` and the figures of the whole employer.
 
     Spellings merge if they differ only in case, spacing, punctuation, accents or legal form, or if one is a rare
     slip of the other. The resolved name is the employer's most frequent tidied spelling. Entries such as RETIRED
     name no employer and are left out.
+
+    Only names of ``min_letters`` or more can have slips: shorter ones are too often a letter away from another firm.
     """
     spellings = materialize(_spellings(read_gifts(spark, data, cycles)), "spellings")
     stems = materialize(_stems(spellings), "stems")
     employers = with_cluster_figures(
         stems,
         "stem",
-        connected_components(_misspellings(stems)),
+        connected_components(_misspellings(stems, min_letters)),
         F.min("usual")["firm"].alias("resolved_name"),
         F.sum("forms").alias("spellings"),
         F.sum("rows").alias("resolved_rows"),

@@ -11,36 +11,47 @@ from giftatlas.operators.ordered import numbered, top_k
 from giftatlas.plans.inputs import read_donor_gifts
 from giftatlas.sources.readers import Data
 from giftatlas.sources.workspace import materialize
+from giftatlas.tuning import SHUFFLE_PARTITIONS
 
 # Added to a committee's donors when estimating where they also give, so that two out of three does not count as 67%.
 DOUBT = 10
 
+# Taken off the donors that two committees share, since a single one is mostly chance.
+DISCOUNT = 0.75
 
-def recommend(links: DataFrame, k: int, neighbours: int) -> DataFrame:
-    """``person_key``, ``place``, ``recipient_id``: ``k`` recipients that each donor of the stored ``links`` lacks.
 
-    An item-based nearest-neighbour model. Each of a donor's committees votes for the ``neighbours`` that most of
-    its donors also support, with that share. The most popular committees add their share of all donors, and enough
-    of them are offered to fill every list.
-    """
-    shares = shared_donors(links).where("shared >= 2").withColumn("vote", F.expr(f"shared / (donors + {DOUBT})"))
-    model = materialize(top_k(shares, ["recipient_id"], [F.desc("vote"), "other_id"], neighbours), "neighbours")
+def _scores(slates: DataFrame, links: DataFrame, k: int) -> DataFrame:
+    """``slate``, ``recipient_id``, ``score`` for all recipients that can be among the best ``k`` a slate lacks."""
+    vote = F.expr(f"(shared - {DISCOUNT}D) / (donors + {DOUBT})").alias("vote")
+    model = materialize(shared_donors(links).select("recipient_id", "other_id", vote), "votes")
     chart = numbered(links.groupBy("recipient_id").count(), [F.desc("count"), "recipient_id"], "position")
+    popularity = F.col("count") / max(links.select("person_key").distinct().count(), 1)
 
-    # A donor has at most one link per committee. Once they lie together, their votes are added without a shuffle.
-    links = links.repartition("person_key")
-    donors = links.groupBy("person_key").agg(F.count("*").alias("supported"))
-    positions = donors.select("person_key", F.explode(F.sequence(F.lit(1), F.col("supported") + k)).alias("position"))
-    popular = skew_safe_join(positions, chart, "position").select(
-        "person_key", "recipient_id", (F.col("count") / max(donors.count(), 1)).alias("vote")
-    )
-    related = skew_safe_join(links, model, "recipient_id").select("person_key", "other_id", "vote")
-    vetoes = links.select("person_key", "recipient_id", F.lit(float("-inf")))
-    votes = popular.union(related).union(vetoes)
-    scores = votes.groupBy("person_key", "recipient_id").agg(F.sum("vote").alias("score"))
+    # With a slate's rows in one task, its many votes are added up there and never shuffled.
+    slates = slates.repartition(SHUFFLE_PARTITIONS.value(links.sparkSession), "slate")
+    members = slates.select("slate", F.explode("recipients").alias("recipient_id"))
+    positions = slates.select("slate", F.explode(F.sequence(F.lit(1), F.size("recipients") + k)).alias("position"))
+    popular = skew_safe_join(positions, chart, "position").select("slate", "recipient_id", popularity.alias("vote"))
+    related = skew_safe_join(members, model, "recipient_id").select("slate", "other_id", "vote")
+    votes = popular.union(related).union(members.withColumn("veto", F.lit(float("-inf"))))
+    return votes.groupBy("slate", "recipient_id").agg(F.sum("vote").alias("score")).where("score > 0")
+
+
+def recommend(links: DataFrame, k: int) -> DataFrame:
+    """``person_key``, ``place``, ``recipient_id``: ``k`` recipients that each donor of the stored ``links`` lacks.
+
+    An item-based model of every link. Each of a donor's committees votes for all others that its donors also support,
+    with that share. The most popular committees add their share of all donors, and enough of them are offered to fill
+    every list. Donors who support the same slate of committees get the same list, which is worked out once.
+    """
+    recipients = F.sort_array(F.collect_list("recipient_id")).alias("recipients")
+    donors = materialize(links.groupBy("person_key").agg(recipients), "donors")
+    slates = donors.select("recipients").distinct().withColumn("slate", F.monotonically_increasing_id())
+    slates = materialize(slates, "slates")
     # Rounding keeps the order in which votes were added from breaking ties.
-    best_first = [F.desc(F.round("score", 12)), "recipient_id"]
-    return top_k(scores.where("score > 0"), ["person_key"], best_first, k).select("person_key", "place", "recipient_id")
+    best_first = [F.desc(F.floor(F.col("score") * 1e12 + 0.5)), "recipient_id"]
+    lists = materialize(top_k(_scores(slates, links, k), ["slate"], best_first, k).join(slates, "slate"), "lists")
+    return skew_safe_join(donors, lists, "recipients").select("person_key", "place", "recipient_id")
 
 
 def committee_recommendations(
@@ -50,12 +61,11 @@ def committee_recommendations(
     previous_cycle: int = PREVIOUS_CYCLE,
     cycle: int = CURRENT_CYCLE,
     k: int = 5,
-    neighbours: int = 10,
 ) -> DataFrame:
     """New committees for each donor of one cycle, best first, with ``hit`` if they did give to it in the next."""
     before, after = (support_links(read_donor_gifts(spark, data, [year])) for year in (previous_cycle, cycle))
     return (
-        recommend(materialize(before, "links"), k, neighbours)
+        recommend(materialize(before, "links"), k)
         .join(after.withColumn("hit", F.lit(True)), ["person_key", "recipient_id"], "left")
         .selectExpr("person_key", "place", "recipient_id", "hit IS NOT NULL AS hit")
     )

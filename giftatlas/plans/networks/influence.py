@@ -39,14 +39,14 @@ def party_lean_propagation(
 
 
 def committee_ideal_points(
-    spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES, steps: int = 8
+    spark: SparkSession, data: Data, *, cycles: Sequence[int] = CYCLES, tolerance: float = 1e-4
 ) -> DataFrame:
     """Every committee and donor on one political axis, learned only from who gives to whom.
 
     Committee positions have mean 0 and variance 1, weighted by donors, and the largest committee is on the positive
     side. A donor sits at the mean of their committees. ``links`` says how much evidence a position rests on.
     """
-    return principal_axis(support_links(read_donor_gifts(spark, data, cycles)), steps)
+    return principal_axis(support_links(read_donor_gifts(spark, data, cycles)), tolerance)
 
 
 def committee_communities(
@@ -55,8 +55,7 @@ def committee_communities(
     """Every recipient with the committees that it shares more donors with than their sizes would explain.
 
     A community is a broad camp. It is made of circles, such as a slate and the committees around it. Each group is
-    named for its member with the most donors. A recipient that shares no donor, or only the one who gives most widely
-    of all, is a community of its own.
+    named for its member with the most donors. A recipient that shares no donor is a community of its own.
     """
     links = materialize(support_links(read_donor_gifts(spark, data, cycles)), "links")
     edges = shared_donors(links).selectExpr("recipient_id AS node", "other_id AS other", "shared AS weight")

@@ -79,7 +79,7 @@ def test_lookalike_donors(spark, tables):
     )
     supporters = {key: set(slate) for key, slate, gives in people if gives}
     prospects = {key: set(slate) for key, slate, gives in people if not gives}
-    assert recall_of(rows_of(estimates.approx_lookalike_donors(spark, tables.path)), supporters, prospects) >= 0.92
+    assert recall_of(rows_of(estimates.approx_lookalike_donors(spark, tables.path)), supporters, prospects) == 1
 
 
 def test_similar_sets_miss_nothing_in_crowded_buckets(spark):

@@ -71,6 +71,20 @@ def test_ideal_points_tell_the_parties_apart_without_seeing_them(spark, small):
     assert max(separation, 1 - separation) > 0.85
 
 
+def test_ideal_points_are_the_leading_eigenvector(spark, small):
+    _, recipients, matrix = adjacency(small)
+    wide = matrix[matrix.sum(1) > 1]
+    pulls = wide.T @ (wide / (wide.sum(1, keepdims=True) - 1))
+    np.fill_diagonal(pulls, 0)
+    voices, axis = wide.sum(0), np.random.default_rng(0).normal(size=len(recipients))
+    step = (pulls - np.outer(voices, voices) / voices.sum()) / (voices + 2 * matrix.sum(0).mean())[:, None]
+    for _ in range(1000):
+        axis = step @ axis / np.linalg.norm(axis)
+    placed = networks.committee_ideal_points(spark, small.path, cycles=[2020])
+    points = dict(rows_of(placed.select("node_id", "position")))
+    assert abs(np.corrcoef(axis, [points[recipient] for recipient in recipients])[0, 1]) > 0.999
+
+
 def test_communities_are_the_planted_slates(spark, tmp_path):
     rng = random.Random(5)
     slates = [[f"C{slate}{member}" for member in range(8)] for slate in range(1, 6)]

@@ -35,6 +35,13 @@ def test_many_to_many_join_equals_the_plain_join(spark, lopsided, as_if_large):
     assert_same_rows(many_to_many_join(lopsided, right, ["key"]), lopsided.join(right, "key"))
 
 
+def test_many_to_many_join_spreads_a_key_whose_sides_are_not_hot_on_their_own(spark):
+    sides = (spark.range(5000, numPartitions=1).selectExpr("sign(id + 1) AS key", f"id AS {side}") for side in "ab")
+    joined = many_to_many_join(*sides, ["key"])
+    loads = [load for _, load in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 5000**2 and len(loads) >= 7 and max(loads) < 0.3 * sum(loads)
+
+
 def test_salted_join_spreads_the_hot_key(spark, lopsided, as_if_large):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = skew_safe_join(lopsided, spark.range(500).toDF("key"), "key")
