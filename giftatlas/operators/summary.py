@@ -158,9 +158,16 @@ def cycle_summary(
     )
 
 
-def with_top_gifts(gifts: DataFrame, summary: DataFrame) -> DataFrame:
-    """Each gift beside the ``list`` of its donor's summary for that cycle."""
-    return skew_safe_join(gifts, summary.select(*DONOR_CYCLE, "list"), DONOR_CYCLE)
+def top_gift_lists(gifts: DataFrame, k: int = LISTED_GIFTS) -> DataFrame:
+    """Just the ``list`` of ``cycle_summary``, from itemised gifts. Only ``k`` gifts per donor are ever collected."""
+    labels = F.sort_array(F.collect_list(F.struct("top_k", gift_label(F.col("amount"), "cmte_nm").alias("label"))))
+    return top_k_gifts(gifts, k).groupBy(*DONOR_CYCLE).agg(_comma_list(labels["label"]).alias("list"))
+
+
+def with_top_gifts(gifts: DataFrame, k: int = LISTED_GIFTS) -> DataFrame:
+    """Each itemised gift beside the ``list`` of its donor's largest gifts of that cycle. The input is read once."""
+    gifts = materialize(gifts, "gifts")
+    return skew_safe_join(gifts, top_gift_lists(gifts, k), DONOR_CYCLE)
 
 
 def compare_cycles(summary: DataFrame, cycles: Sequence[int], anchor: int | None) -> DataFrame:

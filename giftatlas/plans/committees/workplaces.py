@@ -7,10 +7,12 @@ from giftatlas.defaults import CURRENT_CYCLE
 from giftatlas.functions.gifts import money_sum
 from giftatlas.functions.people import tidy
 from giftatlas.operators.gifts import drop_copies
+from giftatlas.operators.joins import skew_safe_join
 from giftatlas.operators.ordered import top_k
 from giftatlas.operators.skew import by_key
 from giftatlas.plans.inputs import read_support
 from giftatlas.sources.readers import Data
+from giftatlas.sources.workspace import materialize
 
 
 def bundled_gifts(spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE, min_donors: int = 3) -> DataFrame:
@@ -37,13 +39,18 @@ def top_employers_by_committee(
     """The employers whose staff gave most to each recipient, with the occupation on most of their gifts."""
     staff = ["recipient_id", "firm"]
     gifts = read_support(spark, data, [cycle]).where("firm IS NOT NULL")
-    donors = gifts.groupBy(*staff).agg(F.count_distinct("person_key").alias("donors"))
+    jobs = gifts.groupBy(*staff, "person_key", tidy("occupation").alias("occupation"))
+    jobs = materialize(jobs.agg(F.count("*").alias("rows"), F.sum("amount").alias("amount")), "jobs")
+    totals = jobs.groupBy(*staff).agg(money_sum("amount").alias("total"))
+    leaders = materialize(top_k(totals, ["recipient_id"], [F.desc("total"), "firm"], k), "leaders")
+
+    leading = skew_safe_join(jobs, leaders, staff)
+    donors = leading.groupBy(*leaders.columns).agg(F.count_distinct("person_key").alias("donors"))
     most_common = F.min(F.when(F.col("occupation").isNotNull(), F.struct(-F.col("rows"), "occupation")))
-    totals = (
-        gifts.groupBy(*staff, tidy("occupation").alias("occupation"))
-        .agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
+    occupations = (
+        leading.groupBy(*staff, "occupation")
+        .agg(F.sum("rows").alias("rows"))
         .groupBy(*staff)
-        .agg(money_sum("amount").alias("total"), most_common["occupation"].alias("top_occupation"))
+        .agg(most_common["occupation"].alias("top_occupation"))
     )
-    leaders = top_k(totals.join(donors, staff), ["recipient_id"], [F.desc("total"), "firm"], k)
-    return leaders.select("recipient_id", "place", "firm", "total", "donors", "top_occupation")
+    return donors.join(occupations, staff).select("recipient_id", "place", "firm", "total", "donors", "top_occupation")

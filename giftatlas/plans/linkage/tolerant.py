@@ -38,14 +38,11 @@ def cleaned_name_links(spark: SparkSession, data: Data, *, cycle: int = CURRENT_
     return links.select("name", "zip_code", "sboeid", "link_key", "candidates")
 
 
-def fuzzy_voter_links(
-    spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE, max_distance: int = 2
-) -> DataFrame:
-    """For each donor whom the exact key misses: the closest spelled voter of the same ZIP, and how many are close."""
-    donors = read_donor_gifts(spark, data, [cycle]).selectExpr("person_key", "false AS is_voter")
-    voters = read_people(spark, data, "voters").selectExpr("person_key", "true AS is_voter")
+def _closest_voters(donors: DataFrame, voters: DataFrame, max_distance: int) -> DataFrame:
+    """For each ``person_key`` of the donors that no voter has, the closest that one has within its ZIP."""
     keys = materialize(
-        donors.union(voters)
+        donors.selectExpr("person_key", "false AS is_voter")
+        .union(voters.selectExpr("person_key", "true AS is_voter"))
         .groupBy("person_key")
         .agg(F.bool_or("is_voter").alias("is_voter"))
         .selectExpr("left(person_key, 5) AS block", "substr(person_key, 6) AS text", "is_voter"),
@@ -61,27 +58,40 @@ def fuzzy_voter_links(
     )
 
 
+def fuzzy_voter_links(
+    spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE, max_distance: int = 2
+) -> DataFrame:
+    """For each donor whom the exact key misses: the closest spelled voter of the same ZIP, and how many are close."""
+    return _closest_voters(read_donor_gifts(spark, data, [cycle]), read_people(spark, data, "voters"), max_distance)
+
+
 def _id_range(least: str, greatest: str) -> list[Column]:
     """The least and greatest voter id of a group. They are equal exactly if the group is one voter."""
     return [F.min(least).alias("least_id"), F.max(greatest).alias("greatest_id")]
 
 
-def best_voter_links(spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE) -> DataFrame:
+def best_voter_links(
+    spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE, max_distance: int = 2
+) -> DataFrame:
     """One voter id per donor, by the first ``method`` that finds anyone: the exact key, cleaned names or near spelling.
 
     The method is null if none does. The id is null as well if the method finds several voters, or several spellings.
     """
     spellings = read_donor_gifts(spark, data, [cycle]).select("person_key", "name", "zip_code").distinct()
-    donors = spellings.select("person_key").distinct()
-    voters, ids = read_table(spark, data, "voters"), _id_range("sboeid", "sboeid")
-    by_key = materialize(voters.groupBy(voter_key().alias("voter_key")).agg(*ids), "voter-ids")
-    by_link = _linkable(voters.groupBy(cleaned_voter_key().alias("link_key")).agg(*ids))
+    spellings = materialize(spellings, "spellings")
+    donors = materialize(spellings.select("person_key").distinct(), "donors")
+    keys = voter_key().alias("voter_key"), cleaned_voter_key().alias("link_key")
+    voters = materialize(read_table(spark, data, "voters").select(*keys, "sboeid"), "voter-keys")
+    ids = _id_range("sboeid", "sboeid")
+    by_key = materialize(voters.where("voter_key IS NOT NULL").groupBy("voter_key").agg(*ids), "voter-ids")
+    by_link = _linkable(voters.groupBy("link_key").agg(*ids))
     link_keys = _linkable(spellings.select("person_key", cleaned_contribution_key().alias("link_key")).distinct())
 
+    exact = by_key.withColumnRenamed("voter_key", "person_key")
     found = {
-        "exact": by_key.withColumnRenamed("voter_key", "person_key").withColumn("candidates", F.lit(1)),
+        "exact": exact.withColumn("candidates", F.lit(1)),
         "cleaned": skew_safe_join(link_keys, by_link, "link_key").withColumn("candidates", F.lit(1)),
-        "fuzzy": fuzzy_voter_links(spark, data, cycle=cycle).join(by_key, "voter_key"),
+        "fuzzy": _closest_voters(donors, exact, max_distance).join(by_key, "voter_key"),
     }
     findings = union_all(
         found[method].select("person_key", F.lit(trust).alias("trust"), "least_id", "greatest_id", "candidates")

@@ -141,13 +141,13 @@ def giving_stats(spark: SparkSession, data: Data) -> DataFrame:
 
 def top_gift_list(spark: SparkSession, data: Data) -> DataFrame:
     """Every donor's largest gifts per cycle, as one line of text."""
-    return stages.cycle_summary(spark, data).select(*summary.DONOR_CYCLE, "list")
+    return summary.top_gift_lists(stages.national_gifts(spark, data))
 
 
 def join_top_gifts(spark: SparkSession, data: Data) -> DataFrame:
     """Every gift beside the list of its donor's largest gifts of that cycle."""
-    narrow = stages.national_gifts(spark, data).select("cycle", "person_key", "sub_id", "amount")
-    return summary.with_top_gifts(narrow, top_gift_list(spark, data))
+    narrow = stages.national_gifts(spark, data).select("cycle", "person_key", "sub_id", "amount", "cmte_nm")
+    return summary.with_top_gifts(narrow).drop("cmte_nm")
 
 
 def _employment(spark: SparkSession, data: Data, distinct_in: tuple[int, ...]) -> DataFrame:
