@@ -6,11 +6,13 @@ import typing
 from collections.abc import Callable, Sequence
 
 from giftatlas.catalog import jobs
+from giftatlas.operators.report import ReportOptions
 from giftatlas.session import build_session
 from giftatlas.sources.readers import Locations
 from giftatlas.sources.tables import OutputTable
 
 OPTION_TYPES = (str, int, float)
+REPORT_OPTIONS = inspect.signature(ReportOptions.for_cycles).parameters
 PREVIEW_ROWS = 20
 
 
@@ -22,7 +24,7 @@ def _source(text: str) -> tuple[str, str]:
 
 
 def _add_job(commands, name: str, job: Callable) -> None:
-    """A sub-command with a flag for each of the job's plain keyword arguments."""
+    """A sub-command with a flag for each of the job's plain keyword arguments, and of its report options."""
     description = inspect.getdoc(job).replace("``", "")
     command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
     command.add_argument("--data", help="folder that holds <table>.parquet for each input table")
@@ -35,7 +37,8 @@ def _add_job(commands, name: str, job: Callable) -> None:
         help="read one table from another path, or from the catalog as table:<name>",
     )
     command.add_argument("--output", help="folder for the result; without it, the first rows are printed")
-    for option in inspect.signature(job).parameters.values():
+    parameters = inspect.signature(job).parameters
+    for option in (*parameters.values(), *(REPORT_OPTIONS.values() if "options" in parameters else ())):
         kind = (typing.get_args(option.annotation) or [option.annotation])[0]
         if option.kind is option.KEYWORD_ONLY and option.name != "output" and kind in OPTION_TYPES:
             flag = "--" + option.name.replace("_", "-")
@@ -53,7 +56,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     job, output = jobs()[options.pop("job")], options.pop("output")
     data = Locations(options.pop("data"), dict(options.pop("source")))
-    writes_itself = "output" in inspect.signature(job).parameters
+    parameters = inspect.signature(job).parameters
+    writes_itself = "output" in parameters
+    if "options" in parameters:
+        options["options"] = ReportOptions.for_cycles(**{name: options.pop(name) for name in REPORT_OPTIONS})
 
     spark = build_session()
     result = job(spark, data, **options, **({"output": output} if writes_itself else {}))

@@ -39,6 +39,13 @@ class ReportOptions:
     distinct_employment: Collection[int] = (CURRENT_CYCLE,)
     conduit_id: str = CONDUIT_ID
 
+    @classmethod
+    def for_cycles(
+        cls, *, cycles: Sequence[int] = CYCLES, listed_gifts: int = LISTED_GIFTS, conduit_id: str = CONDUIT_ID
+    ) -> "ReportOptions":
+        """The usual report for other cycles, of which the latest is the current one."""
+        return cls(tuple(cycles), max(cycles), listed_gifts, (max(cycles),), conduit_id)
+
 
 DEFAULT_OPTIONS = ReportOptions()
 
@@ -58,6 +65,6 @@ def donor_report(sources: ReportSources, zips: DataFrame | None, options: Report
     return enrich(donors, collapse_voters(voters), collapse_contacts(contacts), campaign_totals(donations))
 
 
-def sort_report(report: DataFrame, *leading: str) -> DataFrame:
-    """The campaign's biggest donors first and those who never gave last, within any ``leading`` columns."""
-    return report.orderBy(*leading, F.desc_nulls_last("total_to_candidate"), "person_key")
+def sort_report(report: DataFrame) -> DataFrame:
+    """The campaign's biggest donors first and those who never gave last."""
+    return report.orderBy(F.desc_nulls_last("total_to_candidate"), "person_key")

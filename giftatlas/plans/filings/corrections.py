@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from giftatlas.defaults import CURRENT_CYCLE, CYCLES
 from giftatlas.operators.filings import apply_updates, latest_versions
-from giftatlas.operators.gifts import as_gifts, by_donor, drop_copies
-from giftatlas.operators.joins import skew_safe_join
+from giftatlas.operators.gifts import as_gifts, drop_copies
+from giftatlas.operators.joins import broadcast_if_small, skew_safe_join
+from giftatlas.operators.skew import stored_if_large
 from giftatlas.operators.summary import giving_stats
 from giftatlas.plans.inputs import read_donor_gifts, read_gifts
 from giftatlas.sources.readers import Data, read_table
 from giftatlas.sources.tables import REMOVED, OutputTable, output_path
-from giftatlas.sources.workspace import materialize
+from giftatlas.sources.workspace import materialize, release
 
 FIGURES = ("total", "largest", "gifts")
 
@@ -48,30 +49,33 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
 def refresh_donor_totals(
     spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE, output: str | None = None
 ) -> DataFrame:
-    """Bring the stored per-donor totals up to date with the updates, and return whose figures this run changed.
+    """Bring the stored per-donor totals up to date with the updates, and return whose figures the updates change.
 
     The first run stores the totals from before any update. Each run then recomputes only the donors that some update
-    touches, writes those that differ, and removes those left without rows. So a second run on the same updates changes
-    and returns nothing. The table of updates may grow between runs, but must keep its earlier rows.
+    touches, writes those whose stored figures differ, and removes those left without rows. So a second run on the same
+    updates returns the same rows and leaves the totals as they are. The table of updates may grow between runs, but
+    must keep its earlier rows.
 
-    The totals are kept in ``<output>/totals``, and the latest run's differences in ``<output>/changed``.
+    The totals are kept in ``<output>/totals``, and the differences in ``<output>/changed``.
     """
     folder = output_path(spark, output, "donor-totals")
     table = OutputTable(spark, f"{folder}/totals", key=["person_key"])
-    gifts = read_donor_gifts(spark, data, [cycle])
+    filed = drop_copies(read_donor_gifts(spark, data, [cycle]), "person_key", "amount")
+    filed = materialize(filed.drop("cycle"), "filed")
     if not table.versions():
-        table.replace(by_donor(gifts, lambda rows: _donor_totals(drop_copies(rows, "person_key", "amount"))))
+        table.upsert(_donor_totals(filed))
 
-    filed = gifts.select("sub_id", "person_key", "amount")
     updates = as_gifts(read_table(spark, data, "contribution_updates"))
-    losing = skew_safe_join(filed, updates.select("sub_id").distinct(), "sub_id", "left_semi")
+    losing = filed.join(broadcast_if_small(updates.select("sub_id").distinct()), "sub_id", "left_semi")
     touched = materialize(losing.select("person_key").union(updates.select("person_key")).distinct(), "touched-donors")
+    affected = stored_if_large(skew_safe_join(filed, touched, "person_key", "left_semi"), "affected-gifts")
+    current = materialize(_donor_totals(apply_updates(affected, updates)), "current-totals")
 
-    stored, filed = (skew_safe_join(rows, touched, "person_key", "left_semi") for rows in (table.read(), filed))
-    current = _donor_totals(apply_updates(filed, updates))
-    changed = OutputTable(spark, f"{folder}/changed").replace(_differences(stored, current))
+    changed = OutputTable(spark, f"{folder}/changed").replace(_differences(_donor_totals(affected), current))
+    outdated = _differences(table.read().join(broadcast_if_small(touched), "person_key", "left_semi"), current)
     new_figures = (f"new_{name} AS {name}" for name in FIGURES)
-    table.upsert(changed.selectExpr("person_key", *new_figures, f"new_gifts IS NULL AS {REMOVED}"))
+    table.upsert(outdated.selectExpr("person_key", *new_figures, f"new_gifts IS NULL AS {REMOVED}"))
+    release(filed, touched, affected, current)
     return changed
 
 

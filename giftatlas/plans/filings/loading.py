@@ -13,14 +13,18 @@ def load_filing_lines(spark: SparkSession, data: Data, *, output: str | None = N
     """Load raw contribution lines into a typed table, and set malformed lines aside with the reason.
 
     One pass writes both: typed rows go to ``outcome=accepted``, and rejected lines with their text and status to
-    ``outcome=quarantined``, each with a folder per cycle. New lines add to the table at ``output``, and lines that
-    were loaded before add nothing. Returns every line loaded so far, with its status.
+    ``outcome=quarantined``, each with a folder per cycle. A line that was loaded before, with the same id, cycle and
+    text, adds nothing; so deliveries may reuse each other's ids. Returns this input's lines with their status.
     """
     rejected = F.col("status") != ACCEPTED
     parsed = parse_lines(read_table(spark, data, "filing_lines")).withColumns(
-        {"line": F.when(rejected, F.col("line")), "outcome": F.when(rejected, "quarantined").otherwise("accepted")}
+        {
+            "line_hash": F.xxhash64("line"),
+            "line": F.when(rejected, F.col("line")),
+            "outcome": F.when(rejected, "quarantined").otherwise("accepted"),
+        }
     )
     folder = output_path(spark, output, "filings")
-    table = OutputTable(spark, folder, key=["line_id", "cycle"], partition_by=["outcome", "cycle"])
+    table = OutputTable(spark, folder, key=["line_id", "cycle", "line_hash"], partition_by=["outcome", "cycle"])
     table.insert_new(parsed)
-    return table.read().select("line_id", "cycle", "status", *CONTRIBUTIONS.names)
+    return parsed.select("line_id", "cycle", "status", *CONTRIBUTIONS.names)

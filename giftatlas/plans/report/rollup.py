@@ -2,17 +2,19 @@
 
 import dataclasses
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from giftatlas.defaults import DISTRICT, STATE
-from giftatlas.functions.people import key_zip
-from giftatlas.operators.gifts import with_districts
+from giftatlas.functions.people import key_zip, zip5
+from giftatlas.operators.districts import crosswalk
+from giftatlas.operators.gifts import with_districts, within_zips
 from giftatlas.operators.report import DEFAULT_OPTIONS, ReportOptions, ReportSources, donor_report, sort_report
 from giftatlas.operators.skew import stored_if_large
-from giftatlas.plans.inputs import stored_crosswalk, stored_district_zips
-from giftatlas.sources.readers import Data, read_cycles, read_table
+from giftatlas.plans.inputs import stored_district_zips
+from giftatlas.sources.readers import Data, read_cycles, read_table, union_all
 from giftatlas.sources.tables import OutputTable, output_path
+from giftatlas.sources.workspace import materialize, release
 
 
 def read_report_sources(spark: SparkSession, data: Data, options: ReportOptions = DEFAULT_OPTIONS) -> ReportSources:
@@ -26,9 +28,13 @@ def read_report_sources(spark: SparkSession, data: Data, options: ReportOptions
     )
 
 
-def _deliver(report: DataFrame, table: OutputTable) -> DataFrame:
+def deliver(report: DataFrame, table: OutputTable) -> DataFrame:
+    """Replace the table by the report in its order."""
     # A sort reads its input twice, once to choose its ranges.
-    return table.replace(sort_report(stored_if_large(report, "report"), *table.partition_by))
+    report = stored_if_large(report, "report")
+    delivered = table.replace(sort_report(report))
+    release(report)
+    return delivered
 
 
 def donor_rollup(
@@ -46,10 +52,10 @@ def donor_rollup(
     A row holds the donor's giving in each cycle, their voter and contact records, and their total to the campaign.
     The report replaces the table at ``output``. An unknown district gives an empty report.
     """
-    zips = stored_district_zips(spark, data, state, district)
-    report = donor_report(read_report_sources(spark, data, options), zips, options)
+    sources = read_report_sources(spark, data, options)
+    report = donor_report(sources, stored_district_zips(spark, data, state, district), options)
     table = OutputTable(spark, output_path(spark, output, "donor-rollup"), file_format=file_format)
-    return sort_report(_deliver(report, table))
+    return sort_report(deliver(report, table))
 
 
 def donor_rollup_any_cycle(
@@ -69,18 +75,33 @@ def donor_rollup_any_cycle(
     )
 
 
+def _with_variants(pairs: DataFrame) -> DataFrame:
+    """Number the different sets of spellings that districts have of a ZIP code, which a key tells apart by no case."""
+    spellings = F.sort_array(F.collect_set("zip_code").over(Window.partitionBy("geo_id", F.lower("zip_code"))))
+    variant = F.dense_rank().over(Window.partitionBy(F.lower("zip_code")).orderBy("spellings"))
+    return pairs.withColumn("spellings", spellings).select("geo_id", "zip_code", variant.alias("variant"))
+
+
+def _district_reports(sources: ReportSources, pairs: DataFrame, options: ReportOptions) -> DataFrame:
+    mapped = within_zips(sources.contributions.withColumn("zip5", zip5("zip_code")), pairs)
+    report = donor_report(sources._replace(contributions=mapped), None, options)
+    districts = pairs.select("geo_id", F.lower("zip_code").alias("zip_code")).distinct()
+    return with_districts(report.withColumn("zip5", key_zip("person_key")), districts).select("geo_id", *report.columns)
+
+
 def donor_rollup_all_districts(
     spark: SparkSession, data: Data, *, output: str | None = None, options: ReportOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """The donor reports of all districts in one run, as a table with a ``geo_id=`` folder per district.
 
     A donor's row does not depend on the district, since their ZIP is part of their key. So it is computed once
-    and then handed to each district that the ZIP meets. The reports become visible together; a run that is
-    stopped leaves the earlier table in place.
+    and then handed to each district that the ZIP meets; only ZIP areas that differ in nothing but case take a further
+    pass. The reports become visible together; a run that is stopped leaves the earlier table in place.
     """
-    pairs = stored_crosswalk(spark, data).withColumn("zip_code", F.lower("zip_code"))
-    report = donor_report(read_report_sources(spark, data, options), None, options)
-    reports = with_districts(report.withColumn("zip5", key_zip("person_key")), pairs).select("geo_id", *report.columns)
+    meetings = crosswalk(read_table(spark, data, "districts"), read_table(spark, data, "zip_areas"))
+    pairs, sources = materialize(_with_variants(meetings), "crosswalk"), read_report_sources(spark, data, options)
+    variants = range(1, (pairs.agg(F.max("variant")).first()[0] or 1) + 1)
+    reports = union_all(_district_reports(sources, pairs.where(f"variant = {number}"), options) for number in variants)
     table = OutputTable(spark, output_path(spark, output, "donor-rollups"), partition_by=["geo_id"])
-    # The sort gives each district few files, and still spreads a large district over many tasks.
-    return _deliver(reports, table)
+    # Rebalancing gives each district few files, and still spreads a large district over many tasks.
+    return table.replace(reports.hint("rebalance", "geo_id"))

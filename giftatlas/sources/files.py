@@ -10,7 +10,10 @@ _CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ig
 WRITE_OPTIONS = {"parquet": {}, "orc": {}, "json": {"ignoreNullFields": "false"}, "csv": _CSV}
 
 # The CSV reader keeps null and empty text apart only if null has a name of its own; U+FFFF never occurs in text.
-READ_OPTIONS = {"parquet": {}, "orc": {}, "json": {}, "csv": {**_CSV, "multiLine": "true", "nullValue": "\uffff"}}
+# Unless told not to enforce the schema, it would read a file with another header by position.
+_CSV_INPUT = {**_CSV, "multiLine": "true", "nullValue": "\uffff", "enforceSchema": "false"}
+
+READ_OPTIONS = {"parquet": {}, "orc": {}, "json": {}, "csv": _CSV_INPUT}
 
 
 def _open(spark: SparkSession, path: str):
@@ -24,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def last_modified(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in milliseconds; 0 if that is not known, as for a pattern."""
+    file_system, hadoop_path = _open(spark, path)
+    return file_system.getFileStatus(hadoop_path).getModificationTime() if file_system.exists(hadoop_path) else 0
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries, in order; none if there is no such folder."""
     file_system, hadoop_path = _open(spark, folder)
@@ -54,13 +63,25 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, which must be free."""
+    file_system, hadoop_target = _open(spark, target)
+    file_system.mkdirs(hadoop_target.getParent())
+    if file_system.exists(hadoop_target) or not file_system.rename(_open(spark, source)[1], hadoop_target):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 class OwnFolder:
     """A folder under ``parent`` with a new random name. Only such folders are ever removed, and only by their maker."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._file_system, self._hadoop_path = _open(spark, self.path)
 
+    def size(self) -> int:
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
 

@@ -6,18 +6,22 @@ elsewhere. A location is a path, read as Parquet unless it ends in ``.csv``, ``.
 """
 
 import functools
+import time
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from giftatlas.defaults import CYCLES
-from giftatlas.sources.files import READ_OPTIONS
+from giftatlas.sources.files import READ_OPTIONS, last_modified
 from giftatlas.sources.schemas import declared_schema, schema_problems
 
 CATALOG_PREFIX = "table:"
 TEXT_FORMATS = ("csv", "json")
+NOTHING_ARRIVED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 class SchemaError(ValueError):
@@ -55,12 +59,36 @@ def _configured(reader, path: str):
     return reader.format(file_format).options(**READ_OPTIONS[file_format])
 
 
-def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
-    """One input table, with exactly its declared columns, named in lower case."""
-    location, schema = locate(data, table), declared_schema(table)
+@functools.lru_cache(maxsize=256)
+def _schema_as_of(spark: SparkSession, path: str, modified: float) -> StructType:
+    return _configured(spark.read, path).load(path).schema
+
+
+def _found_schema(spark: SparkSession, location: str) -> StructType:
+    """The columns that are really there. Files are looked into again only after they have changed."""
+    if location.startswith(CATALOG_PREFIX):
+        return spark.table(location.removeprefix(CATALOG_PREFIX)).schema
+    return _schema_as_of(spark, location, last_modified(spark, location) or time.time())
+
+
+def _load(reader, location: str, table: str, found: StructType) -> DataFrame:
+    """A table's declared columns, taken by name. Without the check, a missing one would read as all null."""
+    schema = declared_schema(table)
+    if problems := schema_problems(table, found, typed=False):
+        raise SchemaError("; ".join(problems))
     if location.startswith(CATALOG_PREFIX):
-        return spark.table(location.removeprefix(CATALOG_PREFIX)).select(*schema.names).to(schema)
-    return _configured(spark.read, location).schema(schema).load(location)
+        return reader.table(location.removeprefix(CATALOG_PREFIX)).select(*schema.names).to(schema)
+    if found.names == schema.names:
+        return reader.schema(schema).load(location)
+    declared = {field.name: field for field in schema}
+    in_file_order = StructType([declared.get(name.lower(), StructField(name, StringType())) for name in found.names])
+    return reader.schema(in_file_order).load(location).select(*schema.names)
+
+
+def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
+    """One input table, with exactly its declared columns, in lower case. Raises ``SchemaError`` if it lacks one."""
+    location = locate(data, table)
+    return _load(_configured(spark.read, location), location, table, _found_schema(spark, location))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -77,29 +105,29 @@ def read_cycles(spark: SparkSession, data: Data, table: str, cycles: Sequence[in
 
 def read_stream(spark: SparkSession, data: Data, table: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that arrive at its location."""
-    location, schema = locate(data, table), declared_schema(table)
-    reader = spark.readStream
+    location = locate(data, table)
+    reader = _configured(spark.readStream, location)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if location.startswith(CATALOG_PREFIX):
-        return reader.table(location.removeprefix(CATALOG_PREFIX)).select(*schema.names).to(schema)
-    # The file source refuses the path of a single file, but accepts a pattern that matches only it.
-    folder, slash, name = location.rstrip("/").rpartition("/")
-    return _configured(reader, location).schema(schema).load(f"{folder}{slash}{{{name}}}")
+    try:
+        found = _found_schema(spark, location)
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_ARRIVED:
+            raise
+        found = declared_schema(table)
+    if not location.startswith(CATALOG_PREFIX):
+        # The file source refuses the path of a single file, but accepts a pattern that matches only it.
+        folder, slash, name = location.rstrip("/").rpartition("/")
+        location = f"{folder}{slash}{{{name}}}"
+    return _load(reader, location, table, found)
 
 
 def check_schemas(spark: SparkSession, data: Data, tables: Iterable[str]) -> None:
-    """Raise ``SchemaError`` naming every missing or mistyped column. Text formats are checked for names only.
-
-    Without this check, a file that lacks a declared column reads as if the column were all null.
-    """
+    """Raise ``SchemaError`` naming every missing or mistyped column. Text formats are checked for names only."""
     problems = []
     for table in tables:
         location = locate(data, table)
-        if location.startswith(CATALOG_PREFIX):
-            problems += schema_problems(table, spark.table(location.removeprefix(CATALOG_PREFIX)).schema)
-        else:
-            found = _configured(spark.read, location).load(location).schema
-            problems += schema_problems(table, found, typed=_format_of(location) not in TEXT_FORMATS)
+        typed = location.startswith(CATALOG_PREFIX) or _format_of(location) not in TEXT_FORMATS
+        problems += schema_problems(table, _found_schema(spark, location), typed)
     if problems:
         raise SchemaError("; ".join(problems))

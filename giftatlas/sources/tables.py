@@ -1,20 +1,22 @@
 """Output tables that survive a stop at any moment.
 
-A table is a folder of numbered versions, each an ordinary Spark output in a new subfolder::
+Every write makes a numbered version in a new folder, and then a small file beside it that says it is finished::
 
-    000000000-full-<id>/      all rows
-    000000001-added-<id>/     further rows, or
-    000000001-changes-<id>/   the rows that changed, by key
+    current/                                  the rows, as an ordinary Spark output that any reader can open
+    _versions/000000007-full-<id>.json        version 7 is finished, and here is its schema
+    _versions/000000006-full-<id>/            a version that is not, or no longer, in ``current``
 
-A version counts once its ``_table.json`` is there, and that file is written last. So readers see the old table or
-the new one, never a mixture, and no write touches or removes a file that was there before. A version number that is
-already stored is not written again, so a replayed micro-batch changes nothing. A table has one writer at a time.
+A finished replacement is renamed to ``current``, and a finished append to ``current/version=<number>``. Upserts stay
+in ``_versions`` as sets of changes, which ``read`` applies. Readers thus see the old rows or the new ones, never a
+mixture; only between the two renames of a replacement is there no ``current``, and ``read`` works even then.
+
+A version number that is already stored is not written again, so a replayed micro-batch changes nothing. A replaced
+version is removed if this application wrote it, and otherwise left in ``_versions``. A table has one writer at a time.
 """
 
 import json
 import math
 import re
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -24,30 +26,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from giftatlas.sources import files
-from giftatlas.sources.readers import union_all
-from giftatlas.sources.workspace import materialize, scratch_path
+from giftatlas.sources.workspace import materialize, release, scratch_path
 
 REMOVED = "_removed"
-MARKER = "_table.json"
-VERSION_NAME = re.compile(r"(?P<number>[0-9]{9})-(?P<kind>full|added|changes)-[0-9a-f]+")
+NAME_FILE = "_version"
+MARKER = re.compile(r"(?P<name>(?P<number>[0-9]{9})-(?P<kind>full|added|base|changes)-[0-9a-f]+)\.json")
+
+_replaceable: dict[str, files.OwnFolder] = {}
 
 
 class Version(NamedTuple):
     number: int
     kind: str
+    name: str
     folder: str
 
 
 def _apply(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     untouched = rows.join(changes, list(key), "left_anti").select(*rows.columns)
-    return untouched.unionByName(changes.where(~F.col(REMOVED)).drop(REMOVED))
+    return untouched.union(changes.where(~F.col(REMOVED)).select(*rows.columns))
 
 
 @dataclass(frozen=True)
 class OutputTable:
     """The table at ``path``. The other fields say how to write it; reading needs none of them.
 
-    A table takes either appends or upserts. Upserts and ``insert_new`` need a ``key``, whose columns are never null.
+    A table takes replacements, appends or upserts, but only one of these. Upserts and ``insert_new`` need a ``key``,
+    whose columns are never null.
     """
 
     spark: SparkSession
@@ -55,86 +60,121 @@ class OutputTable:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
-    max_change_sets: int = 16
+
+    @property
+    def current(self) -> str:
+        """Where a plain reader finds the rows of a table that is replaced or appended to."""
+        return f"{self.path}/current"
+
+    @property
+    def _store(self) -> str:
+        return f"{self.path}/_versions"
+
+    def _public_folder(self, number: int, kind: str) -> str:
+        return f"{self.current}/version={number}" if kind == "added" else self.current
 
     def versions(self, before: float = math.inf) -> list[Version]:
-        """The versions that make up the table: its newest full one and those since."""
-        live = []
-        for name in reversed(files.names_in(self.spark, self.path)):
-            named, folder = VERSION_NAME.fullmatch(name), f"{self.path}/{name}"
-            if named and int(named["number"]) < before and files.exists(self.spark, f"{folder}/{MARKER}"):
-                live.insert(0, Version(int(named["number"]), named["kind"], folder))
-                if named["kind"] == "full":
+        """The finished versions that make up the table: the newest that has all rows, and those since."""
+        live, names = [], set(files.names_in(self.spark, self._store))
+        for marker in filter(None, map(MARKER.fullmatch, sorted(names, reverse=True))):
+            name, number, kind = marker["name"], int(marker["number"]), marker["kind"]
+            if number < before:
+                folder = f"{self._store}/{name}" if name in names else self._public_folder(number, kind)
+                live.append(Version(number, kind, name, folder))
+                if kind in ("full", "base"):
                     break
-        return live
+        return live[::-1]
 
     def read(self, before: float = math.inf) -> DataFrame:
-        """The current rows, or those from just before version ``before``."""
+        """The current rows, or for appends and upserts those from just before version ``before``."""
         versions = self.versions(before)
         if not versions:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        rows = self._load(*(version.folder for version in versions if version.kind != "changes"))
-        change_sets = [version for version in versions if version.kind == "changes"]
-        if not change_sets:
-            return rows
-        key = self._description(change_sets[0].folder)["key"]
-        changes = union_all(
-            self._load(folder).select(*key, F.struct("*").alias("row"), F.lit(number).alias("number"))
-            for number, _, folder in change_sets
-        )
-        return _apply(rows, changes.groupBy(*key).agg(F.max_by("row", "number").alias("row")).select("row.*"), key)
+        if versions[-1].kind != "changes":
+            return self._load(versions)
+        key = self._description(versions[-1])["key"]
+        newest = self._load(versions[1:]).groupBy(*key).agg(F.max_by(F.struct("*"), "_version").alias("row"))
+        return _apply(self._load(versions[:1]), newest.select("row.*"), key)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         self._write(rows, "full")
+        (version,), replaced = self.versions(), None
+        if files.exists(self.spark, self.current):
+            replaced = files.read_text(self.spark, f"{self.current}/{NAME_FILE}")
+            files.rename(self.spark, self.current, f"{self._store}/{replaced}")
+        files.rename(self.spark, version.folder, self.current)
+        if replaced in _replaceable:
+            _replaceable.pop(replaced).remove()
         return self.read()
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows to the table."""
         self._write(rows, "added", version)
+        for number, kind, _, folder in self.versions():
+            if folder != self._public_folder(number, kind):
+                files.rename(self.spark, folder, self._public_folder(number, kind))
 
-    def insert_new(self, rows: DataFrame, version: int | None = None) -> None:
+    def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not in the table yet."""
         if self.versions():
             rows = rows.join(self.read(), list(self.key), "left_anti").select(*rows.columns)
-        self.append(rows, version)
+        self.append(rows)
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Add or replace rows by key, and drop those whose optional ``_removed`` column is true.
 
-        Only the changes are written, until so many sets have piled up that a full version is cheaper to read.
+        Only the changes are written. They are folded into a new base once together they outweigh the old one, so
+        over time the cost of an upsert follows its own size and not that of the table.
         """
         stored = self.versions()
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
         if not stored:
-            self._write(changes.where(~F.col(REMOVED)).drop(REMOVED), "full", version)
-        elif len(stored) > self.max_change_sets:
-            self._write(_apply(self.read(), materialize(changes, "changes"), self.key), "full", version)
+            self._write(changes.where(~F.col(REMOVED)).drop(REMOVED), "base", version)
+        elif self._description(stored[-1])["bytes_so_far"] > 2 * self._description(stored[0])["bytes_so_far"]:
+            changes = materialize(changes, "changes")
+            self._write(_apply(self.read(), changes, self.key), "base", version)
+            release(changes)
         else:
             self._write(changes, "changes", version)
 
     def _write(self, rows: DataFrame, kind: str, number: int | None = None) -> None:
-        upcoming = max((version.number + 1 for version in self.versions()), default=0)
+        stored = self.versions()
+        upcoming = stored[-1].number + 1 if stored else 0
         if number is not None and number < upcoming:
             # A replayed micro-batch must still be read to its end, or the stream does not save its state.
             rows.write.format("noop").mode("append").save()
             return
-        folder = f"{self.path}/{number or upcoming:09d}-{kind}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.format(self.file_format).options(**files.WRITE_OPTIONS[self.file_format])
-        writer.partitionBy(*self.partition_by).save(folder)
-        description = {"format": self.file_format, "key": list(self.key), "schema": rows.schema.jsonValue()}
-        files.write_text(self.spark, f"{folder}/{MARKER}", json.dumps(description))
+        number, earlier_bytes = number or upcoming, 0
+        if kind == "changes":
+            rows = rows.withColumn("_version", F.lit(number))
+            earlier_bytes = self._description(stored[-1])["bytes_so_far"]
 
-    def _description(self, folder: str) -> dict:
-        return json.loads(files.read_text(self.spark, f"{folder}/{MARKER}"))
-
-    def _load(self, *folders: str) -> DataFrame:
-        description = self._description(folders[0])
+        folder = files.OwnFolder(self.spark, self._store, f"{number:09d}-{kind}")
+        writer = rows.write.format(self.file_format).options(**files.WRITE_OPTIONS[self.file_format])
+        writer.partitionBy(*self.partition_by).save(folder.path)
+        if kind == "full":
+            _replaceable[folder.name] = folder
+            files.write_text(self.spark, f"{folder.path}/{NAME_FILE}", folder.name)
+        description = {
+            "format": self.file_format,
+            "key": list(self.key),
+            "schema": rows.schema.jsonValue(),
+            "bytes_so_far": earlier_bytes + folder.size(),
+        }
+        files.write_text(self.spark, f"{folder.path}.json", json.dumps(description))
+
+    def _description(self, version: Version) -> dict:
+        return json.loads(files.read_text(self.spark, f"{self._store}/{version.name}.json"))
+
+    def _load(self, versions: Sequence[Version]) -> DataFrame:
+        description = self._description(versions[0])
         file_format, schema = description["format"], StructType.fromJson(description["schema"])
         # The option lets one scan cover several partitioned folders.
         reader = self.spark.read.options(**files.READ_OPTIONS[file_format], ignoreInvalidPartitionPaths=True)
-        return reader.load(list(folders), file_format, schema).selectExpr(*(f"`{name}`" for name in schema.names))
+        rows = reader.load([version.folder for version in versions], file_format, schema)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
 
 def output_path(spark: SparkSession, output: str | None, job: str) -> str:

@@ -1,40 +1,20 @@
-"""Streams that keep one row per donor current.
+"""Streams that follow each donor's giving.
 
-The output table is the state. Each micro-batch is summarised like any batch, with the same care for prolific donors,
-and the summary is merged into the stored rows of just the donors that it touches.
+Their state is an aggregate of fixed size per key in Spark's state store. A micro-batch is reduced before its shuffle,
+touches only the keys it has rows for, and writes just those to the output table.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from giftatlas.defaults import CURRENT_CYCLE, LISTED_GIFTS
 from giftatlas.functions.gifts import money_sum
 from giftatlas.operators.gifts import as_donor_gifts
-from giftatlas.operators.summary import giving_with_top_amounts, merged_measures
+from giftatlas.operators.summary import giving_measures
 from giftatlas.sources.readers import Data, read_stream
-from giftatlas.sources.tables import OutputTable, output_path
-from giftatlas.sources.workspace import materialize
-from giftatlas.streaming.runner import first_arrivals, for_each_batch
-
-
-def _keep_donor_table(
-    gifts: DataFrame, folder: str, summarise: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Keep ``<folder>/table`` equal to ``summarise`` of all gifts. ``merge`` reduces a donor's two summaries to one."""
-    spark = gifts.sparkSession
-    table = OutputTable(spark, f"{folder}/table", key=["person_key"])
-
-    def apply(batch: DataFrame, version: int) -> None:
-        fresh = summarise(batch)
-        if table.versions(before=version):
-            fresh = materialize(fresh, "batch")
-            fresh = merge(fresh.unionByName(table.read(before=version).join(fresh, "person_key", "left_semi")))
-        table.upsert(fresh, version)
-
-    for_each_batch(gifts, folder, apply)
-    return table.read() if table.versions() else summarise(spark.createDataFrame([], gifts.schema))
+from giftatlas.sources.tables import output_path
+from giftatlas.streaming.runner import first_arrivals, keep_table
 
 
 def stream_donor_totals(
@@ -47,31 +27,20 @@ def stream_donor_totals(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep every donor's total, gift count, largest amounts and last gift current. Copies count, as in the report."""
-
-    def summarise(gifts: DataFrame) -> DataFrame:
-        summaries = giving_with_top_amounts(gifts, ["person_key"], k, greatest=["gift_date"])
-        return summaries.withColumnRenamed("gift_date", "last_gift")
-
-    def merge(summaries: DataFrame) -> DataFrame:
-        top_amounts = F.slice(F.sort_array(F.flatten(F.collect_list("top_amounts")), asc=False), 1, k)
-        return summaries.groupBy("person_key").agg(
-            *merged_measures(), top_amounts.alias("top_amounts"), F.max("last_gift").alias("last_gift")
-        )
-
     gifts = as_donor_gifts(read_stream(spark, data, f"contributions_{cycle}", files_per_batch))
-    gifts = gifts.select("name", "zip_code", "person_key", "amount", "gift_date")
-    return _keep_donor_table(gifts, output_path(spark, output, "donor-totals"), summarise, merge)
+    # Spark's heap aggregate keeps k amounts in the state, where collect_list would keep them all.
+    top_amounts = F.array_compact(InternalFunction.collect_top_k(F.col("amount"), k, False))
+    donors = gifts.groupBy("person_key").agg(
+        *giving_measures(), top_amounts.alias("top_amounts"), F.max("gift_date").alias("last_gift")
+    )
+    return keep_table(donors, output_path(spark, output, "donor-totals"), ["person_key"])
 
 
 def _join_spans(spans: DataFrame, max_gap: int) -> DataFrame:
-    """One row per donor with their ``bursts``: their spans of days, joined wherever the gap is at most ``max_gap``.
-
-    Spans of one source do not overlap, so the calendar bounds both the window and the array.
-    """
-    in_order = Window.partitionBy("person_key").orderBy("first_day", "last_day")
-    reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    """Each donor's spans of days, joined wherever the gap is at most ``max_gap``. The calendar bounds their number."""
+    in_order = Window.partitionBy("person_key").orderBy("first_day")
     return (
-        spans.withColumn("opens", F.datediff("first_day", reached) > max_gap)
+        spans.withColumn("opens", F.datediff("first_day", F.lag("last_day").over(in_order)) > max_gap)
         .withColumn("burst", F.count_if("opens").over(in_order))
         .groupBy("person_key", "burst")
         .agg(
@@ -80,8 +49,7 @@ def _join_spans(spans: DataFrame, max_gap: int) -> DataFrame:
             F.sum("gifts").alias("gifts"),
             money_sum("total").alias("total"),
         )
-        .groupBy("person_key")
-        .agg(F.collect_list(F.struct("first_day", "last_day", "gifts", "total")).alias("bursts"))
+        .drop("burst")
     )
 
 
@@ -97,26 +65,23 @@ def stream_giving_bursts(
 ) -> DataFrame:
     """Keep track of bursts of giving: ``min_gifts`` or more gifts of a donor, at most ``max_gap`` days apart.
 
-    Shorter bursts are stored too, since a late filing can lengthen one or join two into one.
+    Gifts within one period of ``max_gap + 1`` days always belong together, so the table keeps a span per donor and
+    period. Bursts are chains of such spans, which a late filing may lengthen or join.
     """
-
-    def summarise(gifts: DataFrame) -> DataFrame:
-        days = gifts.groupBy("person_key", F.col("gift_date").alias("first_day")).agg(
-            F.max("gift_date").alias("last_day"), F.count("*").alias("gifts"), F.sum("amount").alias("total")
-        )
-        return _join_spans(days, max_gap)
-
-    def bursts_of(donors: DataFrame) -> DataFrame:
-        return donors.select("person_key", F.inline("bursts"))
-
-    def merge(summaries: DataFrame) -> DataFrame:
-        return _join_spans(bursts_of(summaries), max_gap)
-
     gifts = (
         as_donor_gifts(read_stream(spark, data, f"contributions_{cycle}", files_per_batch))
         .where("amount > 0 AND gift_date IS NOT NULL")
         .select("sub_id", "person_key", "gift_date", "amount")
     )
-    folder = output_path(spark, output, "bursts")
-    donors = _keep_donor_table(first_arrivals(gifts, "sub_id"), folder, summarise, merge)
-    return bursts_of(donors).where(F.col("gifts") >= min_gifts)
+    spans = (
+        first_arrivals(gifts, "sub_id")
+        .groupBy("person_key", F.floor(F.unix_date("gift_date") / (max_gap + 1)).alias("period"))
+        .agg(
+            F.min("gift_date").alias("first_day"),
+            F.max("gift_date").alias("last_day"),
+            F.count("*").alias("gifts"),
+            money_sum("amount").alias("total"),
+        )
+    )
+    stored = keep_table(spans, output_path(spark, output, "bursts"), ["person_key", "period"])
+    return _join_spans(stored, max_gap).where(F.col("gifts") >= min_gifts)

@@ -11,6 +11,8 @@ from giftatlas.operators.joins import broadcast_if_small, many_to_many_join
 from giftatlas.plans.inputs import read_committee_names, stored_district_zips
 from giftatlas.sources.readers import Data, read_stream
 from giftatlas.sources.tables import OutputTable, output_path
+from giftatlas.sources.workspace import materialize, release
+from giftatlas.streaming.ledger import Ledger
 from giftatlas.streaming.runner import append_rows, first_arrivals, for_each_batch
 
 
@@ -38,24 +40,26 @@ def stream_district_gifts(
     return append_rows(first_arrivals(gifts, "sub_id"), output_path(spark, output, "district-gifts"))
 
 
+def _period(date: Column | str, max_days: int) -> Column:
+    """Stretches of days so long that the two gifts of an alert lie in the same one or in neighbours."""
+    return F.floor(F.unix_date(date) / (max_days + 1))
+
+
 def _alerts(own: DataFrame, others: DataFrame, max_days: int) -> DataFrame:
     """The campaign gifts in ``own``, each with the same person's committee gifts in ``others`` that follow it soon.
 
-    The join is on a period of days as well, so a prolific donor's gifts meet only those near them in time.
+    The join is on the period as well, so a prolific donor's gifts meet only those near them in time.
     """
-
-    def period(date: Column | str) -> Column:
-        return F.floor(F.unix_date(date) / (max_days + 1))
-
+    periods = F.sequence(_period("given_on", max_days), _period(F.date_add("given_on", max_days), max_days))
     own = (
         own.where("side = 'campaign'")
         .selectExpr("receipt_id", "person_key", "amount AS campaign_amount", "gift_date AS given_on")
-        .withColumn("period", F.explode(F.sequence(period("given_on"), period(F.date_add("given_on", max_days)))))
+        .withColumn("period", F.explode(periods))
     )
     others = (
         others.where("side = 'committee'")
         .selectExpr("sub_id", "person_key", "recipient_id", "amount AS other_amount", "gift_date")
-        .withColumn("period", period("gift_date"))
+        .withColumn("period", _period("gift_date", max_days))
     )
     return (
         many_to_many_join(others, own, ["person_key", "period"])
@@ -77,7 +81,8 @@ def stream_supporter_gift_alerts(
     """Append an alert whenever someone gives to a committee within days of giving to the campaign.
 
     Either gift may arrive first, and however late, so every gift must be remembered. That is too much for the state
-    of a stream-stream join. Gifts go to a narrow ledger table instead, and each micro-batch is joined with that.
+    of a stream-stream join. Gifts go to a narrow ledger instead, with a folder per period, where a micro-batch looks up
+    only its own people in the periods next to its own.
     """
     own = read_stream(spark, data, "campaign_donations", files_per_batch).withColumns(
         {"side": F.lit("campaign"), "person_key": campaign_key(), "gift_date": utc_date("donated_at")}
@@ -89,17 +94,16 @@ def stream_supporter_gift_alerts(
         .where("person_key IS NOT NULL AND amount > 0 AND gift_date IS NOT NULL")
     )
     folder = output_path(spark, output, "alerts")
-    ledger = OutputTable(spark, f"{folder}/ledger", partition_by=["side", "batch"])
-    table = OutputTable(spark, f"{folder}/table", key=["receipt_id", "sub_id"])
+    ledger, table = Ledger(spark, f"{folder}/ledger", "person_key"), OutputTable(spark, f"{folder}/table")
 
     def apply(batch: DataFrame, version: int) -> None:
-        ledger.append(batch.distinct().withColumn("batch", F.lit(version)), version)
-        known = ledger.read()
-        new, old = known.where(F.col("batch") == version), known.where(F.col("batch") < version)
-        alerts = _alerts(known, new, max_days)
-        if ledger.versions(before=version):
-            alerts = alerts.union(_alerts(new, old, max_days)).distinct()
-        table.insert_new(alerts, version)
+        arrived = materialize(batch.distinct().withColumn("part", _period("gift_date", max_days)), "arrived")
+        old = materialize(ledger.find(arrived, before=version, reach=1).distinct(), "remembered")
+        # An alert is raised with the later of its gifts, so once copies are out, none is raised twice.
+        new = arrived if old.isEmpty() else materialize(arrived.subtract(old), "unseen")
+        table.append(_alerts(old.union(new), new, max_days).union(_alerts(new, old, max_days)), version)
+        ledger.add(new, version)
+        release(arrived, old, new)
 
     for_each_batch(gifts, folder, apply)
     nothing = spark.createDataFrame([], gifts.schema)

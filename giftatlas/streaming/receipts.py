@@ -1,6 +1,6 @@
 """Streams that keep totals of receipts current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftatlas.defaults import CURRENT_CYCLE, DISTRICT, STATE
@@ -11,12 +11,15 @@ from giftatlas.operators.filings import latest_updates
 from giftatlas.operators.gifts import as_gifts
 from giftatlas.operators.joins import broadcast_if_small
 from giftatlas.plans.inputs import read_gifts, stored_district_zips
+from giftatlas.sources import files
 from giftatlas.sources.readers import Data, read_stream
 from giftatlas.sources.tables import REMOVED, OutputTable, output_path
-from giftatlas.sources.workspace import materialize
-from giftatlas.streaming.runner import first_arrivals, for_each_batch
+from giftatlas.sources.workspace import materialize, release
+from giftatlas.streaming.ledger import Ledger
+from giftatlas.streaming.runner import first_arrivals, for_each_batch, keep_table
 
 LEDGER_COLUMNS = ("sub_id", "update_id", "recipient_id", "amount")
+ROWS_PER_PART, MAX_PARTS = 1_000_000, 65_536
 
 
 def stream_campaign_daily_receipts(
@@ -42,10 +45,7 @@ def stream_campaign_daily_receipts(
         .groupBy("gift_date", "in_district")
         .agg(F.count("*").alias("gifts"), money_sum("amount").alias("total"), F.max("amount").alias("largest"))
     )
-    folder = output_path(spark, output, "daily-receipts")
-    table = OutputTable(spark, f"{folder}/table", key=["gift_date", "in_district"])
-    for_each_batch(days, folder, table.upsert)
-    return table.read() if table.versions() else spark.createDataFrame([], days.schema)
+    return keep_table(days, output_path(spark, output, "daily-receipts"), ["gift_date", "in_district"])
 
 
 def _entries(rows: DataFrame, sign: int = 1) -> DataFrame:
@@ -66,6 +66,14 @@ def _totals(entries: DataFrame) -> DataFrame:
     )
 
 
+def _ledger_part(filed: DataFrame, note: str) -> Column:
+    """The part of the ledger for a ``sub_id``. The first run settles their number, by the size of the filings."""
+    spark = filed.sparkSession
+    if not files.exists(spark, note):
+        files.write_text(spark, note, str(min(filed.count() // ROWS_PER_PART + 1, MAX_PARTS)))
+    return F.pmod(F.hash("sub_id"), F.lit(int(files.read_text(spark, note))))
+
+
 def stream_corrected_receipts(
     spark: SparkSession,
     data: Data,
@@ -76,31 +84,31 @@ def stream_corrected_receipts(
 ) -> DataFrame:
     """Keep each recipient's total right while additions, corrections and deletions arrive in any order.
 
-    A ledger remembers, per contribution, the newest update seen and whom the row counts for. A deleted row stays in
-    it without a recipient, so that an older update cannot revive it. Totals change only by what a batch changes.
+    A ledger remembers, per contribution, the updates that took effect and whom the row counted for. A deleted row stays
+    in it without a recipient, so that an older update cannot revive it. A batch looks up only the contributions that it
+    names, and totals change only by what it changes.
     """
     folder = output_path(spark, output, "corrected-receipts")
-    ledger = OutputTable(spark, f"{folder}/ledger", key=["sub_id"])
-    table = OutputTable(spark, f"{folder}/table", key=["recipient_id"])
-    if not ledger.versions():
-        filed = read_gifts(spark, data, [cycle]).withColumn("update_id", F.lit(None).cast("bigint"))
-        ledger.replace(filed.select(*LEDGER_COLUMNS).distinct())
+    ledger, table = Ledger(spark, f"{folder}/ledger", "sub_id"), OutputTable(spark, f"{folder}/table", ["recipient_id"])
+    filed = read_gifts(spark, data, [cycle]).withColumn("update_id", F.lit(None).cast("bigint"))
+    part = _ledger_part(filed, f"{ledger.path}/_parts")
     if not table.versions():
-        table.replace(_totals(_entries(ledger.read())))
+        opening = materialize(filed.select(*LEDGER_COLUMNS).distinct(), "opening")
+        ledger.add(opening.withColumn("part", part), version=0)
+        table.upsert(_totals(_entries(opening)))
+        release(opening)
 
     def apply(batch: DataFrame, version: int) -> None:
-        arrived = materialize(latest_updates(batch), "updates").select("sub_id", F.struct("*").alias("new"))
-        known = ledger.read(before=version).join(broadcast_if_small(arrived), "sub_id", "left_semi")
-        changes = materialize(
-            arrived.join(known.select("sub_id", F.struct("*").alias("old")), "sub_id", "left").where(
-                "old.update_id IS NULL OR new.update_id > old.update_id"
-            ),
-            "changes",
-        )
+        arrived = materialize(latest_updates(batch).withColumn("part", part), "updates")
+        new = arrived.select("sub_id", F.struct("*").alias("new"))
+        old = latest_updates(ledger.find(arrived, before=version)).select("sub_id", F.struct("*").alias("old"))
+        newer = "old.update_id IS NULL OR new.update_id > old.update_id"
+        changes = materialize(new.join(old, "sub_id", "left").where(newer), "changes")
         movements = _totals(_entries(changes.select("new.*")).union(_entries(changes.select("old.*"), -1)))
         touched = table.read(before=version).join(movements, "recipient_id", "left_semi")
         table.upsert(_totals(touched.union(movements)).withColumn(REMOVED, F.col("row_count") == 0), version)
-        ledger.upsert(changes.select("new.*"), version)
+        ledger.add(changes.select("new.*"), version)
+        release(arrived, changes)
 
     updates = as_gifts(read_stream(spark, data, "contribution_updates", files_per_batch))
     updates = updates.withColumn("recipient_id", F.when(~F.col("is_deleted"), F.col("recipient_id")))

@@ -1,12 +1,14 @@
 """Running a stream up to the end of what has arrived, so that the next run resumes there."""
 
 import contextlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from giftatlas.sources.tables import OutputTable
+
 # No row is ever dropped as late, so state grows with the data. It belongs on disk, checkpointed by its changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -69,3 +71,11 @@ def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, i
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, batch: apply(rows, batch + 1))
     _catch_up(stream.sparkSession, writer, folder)
+
+
+def keep_table(aggregate: DataFrame, folder: str, key: Sequence[str]) -> DataFrame:
+    """Write the rows of a streaming aggregate that change to ``<folder>/table``, and return all its current rows."""
+    spark = aggregate.sparkSession
+    table = OutputTable(spark, f"{folder}/table", key=key)
+    for_each_batch(aggregate, folder, table.upsert)
+    return table.read() if table.versions() else spark.createDataFrame([], aggregate.schema)

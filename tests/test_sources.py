@@ -3,10 +3,11 @@ import types
 import pytest
 
 from giftatlas.plans.audits import source_key_profile
+from giftatlas.plans.report import donor_rollup
 from giftatlas.sources import files
-from giftatlas.sources.readers import Locations, SchemaError, check_schemas, read_table
+from giftatlas.sources.readers import Locations, SchemaError, check_schemas, read_stream, read_table
 from giftatlas.sources.tables import REMOVED, OutputTable
-from giftatlas.sources.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
+from giftatlas.sources.workspace import SHARED_FOLDER_SETTING, materialize, release, shared_folder
 from tests.helpers import assert_same_rows, stop
 
 
@@ -42,6 +43,28 @@ def test_the_profile_names_missing_and_mistyped_columns(spark, awkward, tmp_path
         source_key_profile(spark, Locations(awkward.path, {"voters": path}))
 
 
+def test_csv_columns_are_taken_by_name_and_mixed_headers_are_refused(spark, tmp_path):
+    folder = tmp_path / "register.csv"
+    folder.mkdir()
+    (folder / "first.csv").write_text("CMTE_NM,extra,cmte_id\nALPHA,1,C1\n")
+    data = Locations(tables={"committees_2020": str(folder)})
+    assert_same_rows(read_table(spark, data, "committees_2020"), [("C1", "ALPHA")])
+
+    (folder / "second.csv").write_text("cmte_id,extra,cmte_nm\nC2,1,BETA\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_table(spark, data, "committees_2020").collect()
+
+
+def test_a_missing_column_is_refused_by_the_report_and_by_streams(spark, awkward, tmp_path):
+    path = str(tmp_path / "contributions")
+    read_table(spark, awkward.path, "contributions_2020").drop("memo_text").write.parquet(path)
+    data = Locations(awkward.path, {"contributions_2020": path})
+    with pytest.raises(SchemaError, match="contributions_2020.memo_text is missing"):
+        donor_rollup(spark, data)
+    with pytest.raises(SchemaError, match="memo_text"):
+        read_stream(spark, data, "contributions_2020")
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in stored.inputFiles())
@@ -53,35 +76,65 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(types.SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_stopped_write_leaves_the_old_table_and_no_write_removes_a_file(spark, tmp_path, monkeypatch):
-    (tmp_path / "notes.txt").write_text("not part of the table")
+@pytest.mark.parametrize("stopped_at, survivor", [(".json", (1, "old")), ("/current", (2, "later"))])
+def test_a_stopped_write_leaves_the_old_table_or_the_new(spark, tmp_path, monkeypatch, stopped_at, survivor):
     table = OutputTable(spark, str(tmp_path))
     table.replace(values(spark, "(1, 'old')"))
-    before = set(tmp_path.rglob("*"))
+
+    def stopping(function):
+        return lambda *call: (stop if any(str(part).endswith(stopped_at) for part in call) else function)(*call)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "write_text", stop)
-        table.replace(values(spark, "(2, 'lost')"))
-    assert_same_rows(table.read(), [(1, "old")])
+        patch.setattr(files, "write_text", stopping(files.write_text))
+        patch.setattr(files, "rename", stopping(files.rename))
+        table.replace(values(spark, "(2, 'later')"))
+    assert_same_rows(table.read(), [survivor])
 
     table.replace(values(spark, "(3, 'new')"))
-    assert_same_rows(table.read(), [(3, "new")])
-    assert before <= set(tmp_path.rglob("*"))
+    assert_same_rows(spark.read.parquet(table.current), [(3, "new")])
 
 
-def test_upserts_replace_remove_revive_and_compact(spark, tmp_path):
-    table = OutputTable(spark, str(tmp_path), key=["key"], max_change_sets=2)
-    columns = f"key, value, {REMOVED}"
-    table.upsert(values(spark, "(1, 'a'), (2, 'b'), (3, 'c')"))
-    table.upsert(values(spark, "(1, 'x', false), (2, '', true), (3, '', true)", columns))
+def test_a_replacement_removes_only_what_this_application_wrote(spark, tmp_path, monkeypatch):
+    (tmp_path / "notes.txt").write_text("not part of the table")
+    table = OutputTable(spark, str(tmp_path))
+    with monkeypatch.context() as earlier_application:
+        earlier_application.setattr("giftatlas.sources.tables._replaceable", {})
+        table.replace(values(spark, "(0, 'earlier')"))
+    for number in range(1, 4):
+        table.replace(values(spark, f"({number}, 'now')"))
+
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/current"), [(3, "now")])
+    assert_same_rows(spark.read.parquet(*map(str, tmp_path.glob("_versions/*/*.parquet"))), [(0, "earlier")])
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_a_released_table_frees_its_files_and_nothing_else(spark, awkward):
+    given = read_table(spark, awkward.path, "voters")
+    stored = materialize(given, "voters")
+    paths = stored.inputFiles()
+    release(given, stored.select("sboeid"))
+    assert all(files.exists(spark, path) for path in paths + given.inputFiles())
+    release(stored)
+    assert not any(files.exists(spark, path) for path in paths)
+
+
+def test_upserts_replace_remove_revive_and_compact_only_once_they_outweigh_the_base(spark, tmp_path):
+    def filler(rows):
+        return spark.range(10, 10 + rows, numPartitions=1).selectExpr("int(id) AS key", "sha1(string(id)) AS value")
+
+    table = OutputTable(spark, str(tmp_path), key=["key"])
+    table.upsert(values(spark, "(1, 'a'), (2, 'b'), (3, 'c')").union(filler(1000)))
+    table.upsert(values(spark, "(1, 'x', false), (2, '', true), (3, '', true)", f"key, value, {REMOVED}"))
     table.upsert(values(spark, "(2, 'back'), (4, 'd')"))
     table.upsert(values(spark, "(1, 'replayed')"), version=2)
-    assert_same_rows(table.read(), [(1, "x"), (2, "back"), (4, "d")])
-
-    table.upsert(values(spark, "(4, '', true)", columns))
-    assert [(version.number, version.kind) for version in table.versions()] == [(3, "full")]
-    assert_same_rows(table.read(), [(1, "x"), (2, "back")])
-    assert_same_rows(table.read(before=2), [(1, "x")])
+    table.upsert(filler(2000))
+    assert [version.kind for version in table.versions()] == ["base", "changes", "changes", "changes"]
+    assert_same_rows(table.read().where("key < 10"), [(1, "x"), (2, "back"), (4, "d")])
+
+    table.upsert(values(spark, "(4, '', true)", f"key, value, {REMOVED}"))
+    assert [(version.number, version.kind) for version in table.versions()] == [(4, "base")]
+    assert_same_rows(table.read().where("key < 10"), [(1, "x"), (2, "back")])
+    assert_same_rows(table.read(before=2).where("key < 10"), [(1, "x")])
 
 
 def test_a_missing_table_is_reported(spark, tmp_path):

@@ -1,14 +1,16 @@
 """Streams reach the batch result however their input is split, ordered or interrupted."""
 
+import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from giftatlas import streaming
-from giftatlas.sources import files
 from giftatlas.sources.readers import Locations
+from giftatlas.streaming.ledger import PAGE_ROWS, Ledger
 from giftatlas.streaming.runner import STATE_SETTINGS
 from tests.awkward_tables import awkward_rows
-from tests.helpers import assert_matches_sql, assert_same_rows, gift, stop, write_file, write_tables
+from tests.helpers import assert_matches_sql, assert_same_rows, gift, stop, write_file, write_tables, written_plans
 
 STREAMED = {
     "stream_district_gifts": ["contributions_2020"],
@@ -57,9 +59,8 @@ def test_corrected_receipts_survive_a_stop_between_totals_and_ledger(spark, awkw
     feed.run()
 
     feed.deliver(1, 2)
-    write_text = files.write_text
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        patch.setattr(files, "write_text", lambda *call: (stop if "/ledger/" in call[1] else write_text)(*call))
+        patch.setattr(Ledger, "add", stop)
         feed.run()
     assert_matches_sql(feed.run(), awkward, feed.job)
 
@@ -72,3 +73,28 @@ def test_a_recipient_without_rows_leaves_the_totals_and_an_older_update_cannot_r
         write_file(tmp_path / "updates" / f"{number}.parquet", "contribution_updates", [update])
         totals = streaming.stream_corrected_receipts(spark, data, output=str(tmp_path / "out"))
         assert_same_rows(totals, [("C2", 1, 10, 0)])
+
+
+@pytest.mark.parametrize("job", ["stream_donor_totals", "stream_giving_bursts"])
+def test_a_small_batch_neither_reads_nor_rewrites_the_donor_table(spark, awkward, tmp_path, job):
+    feed = Feed(spark, job, awkward, tmp_path)
+    feed.deliver(0)
+    feed.run()
+    late = gift(10**9, transaction_dt=datetime.date(2020, 1, 1))
+    write_file(tmp_path / "contributions_2020" / "late.parquet", "contributions_2020", [late])
+    with written_plans() as plans:
+        feed.run()
+    assert plans and not any("/out/table" in plan for plan in plans)
+    assert spark.read.parquet(*map(str, tmp_path.glob("out/table/_versions/*-changes-*/*.parquet"))).count() == 1
+
+
+@pytest.mark.parametrize("size", [20_000, 200_000])
+def test_a_ledger_lookup_reads_a_page_per_key_however_large_the_ledger(spark, tmp_path, size):
+    ledger, rows = Ledger(spark, str(tmp_path), "id"), spark.range(size).selectExpr("id", "int(id % 4) AS part")
+    ledger.add(rows, version=0)
+    wanted = rows.where("id < 20000 AND id % 1499 = 0")
+    found = ledger.find(wanted, before=1)
+    assert sorted(found.collect()) == wanted.collect()
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= wanted.count() * PAGE_ROWS
+    assert ledger.find(wanted, before=0).isEmpty()
