@@ -22,3 +22,6 @@ LISTED_GIFTS = 5
 # Dollars that one person may give a candidate per election, and for primary and general together.
 ELECTION_LIMIT = 2800
 CYCLE_LIMIT = 5600
+
+# Dollars in all beyond which a campaign must disclose a donor's gifts by name.
+ITEMIZATION_THRESHOLD = 200

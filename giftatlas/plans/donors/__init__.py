@@ -8,6 +8,7 @@ from giftatlas.plans.donors.history import (
     recurring_gift_streaks,
 )
 from giftatlas.plans.donors.prospecting import campaign_headroom, district_prospects, donor_rfm_scores
+from giftatlas.plans.donors.records import itemize_campaign_gifts, reconcile_contact_list
 
 __all__ = [
     "donor_committee_summary",
@@ -18,4 +19,6 @@ __all__ = [
     "district_prospects",
     "campaign_headroom",
     "donor_rfm_scores",
+    "reconcile_contact_list",
+    "itemize_campaign_gifts",
 ]

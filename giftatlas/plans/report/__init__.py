@@ -1,5 +1,6 @@
 """The donor report, its stages and its single steps."""
 
+from giftatlas.plans.report.republish import republish_report_from_filings
 from giftatlas.plans.report.rollup import donor_rollup, donor_rollup_all_districts, donor_rollup_any_cycle
 from giftatlas.plans.report.stages import (
     campaign_totals,
@@ -16,6 +17,7 @@ __all__ = [
     "donor_rollup",
     "donor_rollup_any_cycle",
     "donor_rollup_all_districts",
+    "republish_report_from_filings",
     "reattribute",
     "district_gifts",
     "cycle_summary",

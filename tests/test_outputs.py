@@ -3,15 +3,28 @@
 import csv
 import functools
 
+import duckdb
 import pytest
 
 from giftatlas import cli, plain_sql
 from giftatlas.catalog import jobs
-from giftatlas.plans import donors, filings
+from giftatlas.plans import donors, filings, report
 from giftatlas.sources.readers import Locations
+from giftatlas.sources.schemas import CONTRIBUTIONS
 from giftatlas.sources.tables import OutputTable
 from tests.awkward_tables import awkward_rows
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, settings, write_file, write_tables
+from tests.helpers import (
+    TABLE_NAMES,
+    assert_matches_sql,
+    assert_same_rows,
+    box,
+    gift,
+    rows_of,
+    settings,
+    write_file,
+    write_tables,
+    written_plans,
+)
 
 
 def test_loading_adds_new_lines_once_and_keeps_rejected_text(spark, awkward, tmp_path):
@@ -25,13 +38,22 @@ def test_loading_adds_new_lines_once_and_keeps_rejected_text(spark, awkward, tmp
         JOIN filing_lines USING (line_id, cycle) WHERE status <> 'ok'"""
     quarantine = OutputTable(spark, output).read().where("outcome = 'quarantined'")
     assert_same_rows(quarantine.select("line_id", "cycle", "status", "line"), awkward.sql(rejected))
-    assert {folder.name for folder in tmp_path.glob("out/*/outcome=accepted/cycle=*")} == {"cycle=2018", "cycle=2020"}
+    assert {folder.name for folder in tmp_path.glob("out/current/*/outcome=accepted/*")} == {"cycle=2018", "cycle=2020"}
+
+
+def test_a_second_delivery_may_reuse_line_ids(spark, tmp_path):
+    for number, (line, status) in enumerate([("|" * 20 + "7", "ok"), ("cut|line", "field_count")]):
+        delivery = write_tables(tmp_path / str(number), filing_lines=[{"line_id": 1, "cycle": 2020, "line": line}])
+        loaded = filings.load_filing_lines(spark, delivery.path, output=f"{tmp_path}/out")
+        assert_same_rows(loaded.select("line_id", "status"), [(1, status)])
+    stored = spark.read.parquet(f"{tmp_path}/out/current").select("outcome", "sub_id", "line")
+    assert_same_rows(stored, [("accepted", 7, None), ("quarantined", None, "cut|line")])
 
 
 def test_merging_the_same_updates_into_the_result_changes_nothing(spark, awkward, tmp_path):
     table = OutputTable(spark, str(tmp_path))
     merged = rows_of(filings.merge_contribution_updates(spark, awkward.path, output=table.path))
-    data = Locations(awkward.path, {"contributions_2020": table.versions()[0].folder})
+    data = Locations(awkward.path, {"contributions_2020": table.current})
     filings.merge_contribution_updates(spark, data, output=table.path)
     assert_same_rows(table.read(), merged)
 
@@ -47,17 +69,74 @@ def test_refreshed_totals_equal_totals_of_the_merged_rows_and_then_stay(spark, a
     refresh = functools.partial(filings.refresh_donor_totals, spark, output=str(tmp_path / "out"))
     table = OutputTable(spark, str(tmp_path / "out" / "totals"))
 
-    assert not refresh(early).union(refresh(awkward.path)).where("new_gifts IS NULL").isEmpty()
-    assert_same_rows(table.read(), expected)
-    assert refresh(awkward.path).isEmpty()
-    assert_same_rows(table.read(), expected)
+    assert not refresh(early).isEmpty()
+    for _ in range(2):
+        changed = refresh(awkward.path)
+        assert_matches_sql(changed, awkward, "refresh_donor_totals")
+        assert not changed.where("new_gifts IS NULL").isEmpty()
+        assert_same_rows(table.read(), expected)
+
+
+def test_screening_splits_the_contributions_into_two_plain_tables(spark, awkward, tmp_path):
+    filings.screen_contributions(spark, awkward.path, output=str(tmp_path))
+    clean = spark.read.parquet(f"{tmp_path}/clean/current/cycle=2020")
+    flagged = spark.read.parquet(f"{tmp_path}/quarantine/current").where("cycle = 2020").select(*clean.columns)
+    assert_same_rows(clean.union(flagged), awkward.sql("SELECT DISTINCT * FROM contributions_2020"))
+
+
+def test_republishing_compares_the_reports_before_and_after_lines_and_updates(spark, small, tmp_path):
+    def report_of(statement):
+        database = duckdb.connect()
+        for table in TABLE_NAMES:
+            query = statement(table[-4:]) if table.startswith("contributions") else f"FROM {table}"
+            database.register(table, small.database.sql(query).to_arrow_table())
+        database.register("home_zips", small.database.sql("FROM home_zips").to_arrow_table())
+        rows = plain_sql.standalone("FROM report_rows WHERE number_of_donations_2020 IS NOT NULL")
+        local = database.sql(f"FROM ({rows}) WHERE person_key[:5] IN (FROM home_zips)")
+        return {row[0]: row for row in local.fetchall()}
+
+    def corrected(cycle):
+        columns = ", ".join(CONTRIBUTIONS.names)
+        return f"""SELECT {columns} FROM (
+            SELECT *, 0 AS step, 0 AS serial, false AS is_deleted FROM contributions_{cycle}
+            UNION ALL SELECT {columns}, 1, line_id, false FROM load_filing_lines WHERE status = 'ok' AND cycle = {cycle}
+            UNION ALL SELECT {columns}, 2, update_id, is_deleted FROM contribution_updates WHERE {cycle} = 2020
+        ) QUALIFY row_number() OVER (PARTITION BY sub_id ORDER BY step DESC, serial DESC) = 1 AND NOT is_deleted"""
+
+    old, new = report_of(lambda cycle: f"SELECT DISTINCT * FROM contributions_{cycle}"), report_of(corrected)
+    changes = {key: "removed" for key in old} | {key: "added" for key in new}
+    changes |= {key: "unchanged" if old[key] == new[key] else "changed" for key in old.keys() & new.keys()}
+    assert {"added", "changed", "unchanged"} <= set(changes.values())
+
+    result = report.republish_report_from_filings(spark, small.path, output=str(tmp_path))
+    assert_same_rows(result, [(key, changes[key], *row[1:]) for key, row in (old | new).items()])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/report/current"), list(new.values()))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/changes/current"), result.where("change != 'unchanged'"))
+    rejected = small.sql("SELECT line_id, status FROM load_filing_lines WHERE status <> 'ok'")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine/current").select("line_id", "status"), rejected)
+
+
+def test_all_districts_match_zip_codes_by_their_exact_spelling(spark, tmp_path):
+    shapes = {"K1A 0": [[box(0, 0, 1, 1)]], "k1A 0": [[box(5, 0, 6, 1)]]}
+    districts = {"upper": shapes["K1A 0"], "both": [[box(0, 0, 6, 1)]]}
+    tables = write_tables(
+        tmp_path,
+        zip_areas=[{"zip_code": code, "zip_code_geom": shape} for code, shape in shapes.items()],
+        districts=[{"geo_id": name, "district_geom": shape} for name, shape in districts.items()],
+        committees_2020=[{"cmte_id": "C1", "cmte_nm": "ALPHA"}],
+        contributions_2020=[gift(n, amount=10**n, zip_code=code) for n, code in enumerate([*shapes, "k1a 0"])],
+    )
+    with written_plans() as plans:
+        reports = report.donor_rollup_all_districts(spark, tables.path)
+    assert_same_rows(reports.select("geo_id", "total_2020"), [("upper", 1), ("both", 11)])
+    assert sum("total_to_candidate" in plan for plan in plans) == 1
 
 
 def test_the_call_list_is_plain_csv_in_call_order(spark, awkward, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         calls = donors.district_prospects(spark, awkward.path, output=str(tmp_path))
     written = []
-    for path in sorted(tmp_path.glob("*/*.csv")):
+    for path in sorted(tmp_path.glob("current/*.csv")):
         with path.open(newline="", encoding="utf-8") as lines:
             header, *rows = csv.reader(lines)
         assert header == calls.columns
@@ -79,6 +158,19 @@ def test_the_command_line_runs_the_report_from_mixed_sources(spark, awkward, emp
     assert_same_rows(report.selectExpr("min(left(person_key, 5))", "count(voter_key)"), [("01002", 0)])
 
 
+def test_the_command_line_sets_the_cycles_list_length_and_conduit_of_the_report(spark, awkward, tmp_path):
+    gifts = [gift(1, amount=5), gift(2, amount=7, cmte_id="C9", memo_text="FOR C1", occupation="A", employer="B")] * 2
+    inputs = ["--data", awkward.path]
+    register = [{"cmte_id": "C1", "cmte_nm": "ALPHA"}]
+    for table, rows in {"contributions_2022": gifts, "committees_2022": register}.items():
+        write_file(tmp_path / f"{table}.parquet", table, rows)
+        inputs += ["--source", f"{table}={tmp_path}/{table}.parquet"]
+    options = ["--cycles", "2020", "2022", "--listed-gifts", "1", "--conduit-id", "C9"]
+    cli.main(["donor_rollup", *inputs, *options, "--output", f"{tmp_path}/out"])
+    written = spark.read.parquet(f"{tmp_path}/out/current").select("total_2022", "list_2022", "employment_2022")
+    assert_same_rows(written, [(24, "$7 ALPHA", " A/B")])
+
+
 def test_the_command_line_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

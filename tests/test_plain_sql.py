@@ -4,10 +4,19 @@ import pytest
 
 from giftatlas import plain_sql
 from giftatlas.catalog import jobs
-from tests.helpers import assert_matches_sql, physical_plan
+from tests.helpers import assert_matches_sql, physical_plan, written_plans
 
 STATED = list(plain_sql.statements())
 
+# The large tables that these jobs need for several of their steps, and must still scan only once.
+READ_ONCE = {
+    "join_top_gifts": ["contributions_2018", "contributions_2020"],
+    "best_voter_links": ["contributions_2020", "voters"],
+    "top_employers_by_committee": ["contributions_2020"],
+    "refresh_donor_totals": ["contributions_2020"],
+    "screen_contributions": ["contributions_2018", "contributions_2020"],
+}
+
 
 @pytest.mark.parametrize("job", STATED)
 def test_on_sample_tables(spark, small, job):
@@ -17,7 +26,11 @@ def test_on_sample_tables(spark, small, job):
 @pytest.mark.parametrize("job", STATED)
 def test_on_awkward_rows_planned_as_large_tables(spark, awkward, as_if_large, job):
     assert awkward.sql(plain_sql.statements()[job]), "the awkward rows must give this job something to find"
-    result = jobs()[job](spark, awkward.path)
+    with written_plans() as plans:
+        result = jobs()[job](spark, awkward.path)
+    plans = "".join([*plans, physical_plan(result)])
     for unwanted in ("CartesianProduct", "NestedLoop", "Python"):
-        assert unwanted not in physical_plan(result)
+        assert unwanted not in plans
+    for table in READ_ONCE.get(job, ()):
+        assert plans.count(f"/{table}.parquet") == 1
     assert_matches_sql(result, awkward, job)
