@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftatlas.operators.skew import find_hot_keys, is_hot, is_small
+from giftatlas.operators.skew import find_hot_keys, gathered_if_small, is_hot, is_small
 from giftatlas.sources.workspace import materialize
 from giftatlas.tuning import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
@@ -60,7 +60,8 @@ def _grids(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     # Square tiles copy the fewest rows.
     down = F.least(F.ceil(F.sqrt(F.try_divide(tiles * left_rows, right_rows))), tiles)
     across = F.ceil(F.try_divide(tiles, down))
-    grids = sides.groupBy(*on).agg(down.cast("int").alias("_down"), across.cast("int").alias("_across"))
+    strips = down.cast("int").alias("_down"), across.cast("int").alias("_across")
+    grids = gathered_if_small(sides).groupBy(*on).agg(*strips)
     return materialize(grids.where("_down * _across > 1"), "grids")
 
 

@@ -47,6 +47,11 @@ def stored_if_large(frame: DataFrame, label: str) -> DataFrame:
     return frame if _has_small_inputs(frame) else materialize(frame, label)
 
 
+def gathered_if_small(frame: DataFrame) -> DataFrame:
+    """A frame that is small enough to broadcast as one partition, where it can be grouped without any shuffle."""
+    return frame.coalesce(1) if is_small(frame) else frame
+
+
 def spread_if_small(frame: DataFrame) -> DataFrame:
     """Deal out rows that are costly to process, if their files are too small to give every core a share."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
