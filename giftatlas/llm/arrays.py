@@ -1,5 +1,6 @@
-"""Column expressions over arrays whose cost stays near linear however long the array is."""
+"""Column expressions over arrays and texts whose cost stays near linear however long those are."""
 
+import codecs
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -23,3 +24,14 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.aggregate(levels, array, double_reach)
 
     return let(values, scan)
+
+
+def widen(text: Column) -> Column:
+    """A text in UTF-32, for ``characters``. ``substr`` of a string reads all that comes before the place it wants."""
+    return F.encode(F.make_valid_utf8(text), "UTF-32")
+
+
+def characters(wide: Column, start: Column, length: Column | int) -> Column:
+    """Up to ``length`` code points of a widened text, from ``start`` counted from 0."""
+    # Without a byte order mark of its own, the decoder would swallow one that the text has at this place.
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), wide.substr(4 * start + 1, F.lit(4 * length))), "UTF-32")

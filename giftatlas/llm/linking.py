@@ -6,6 +6,7 @@ a bucket of near copies in linear time. A bucket that still holds several groups
 and only items outside its largest group look at them. A pivot has met everyone it could join, and leaves the bucket.
 """
 
+import itertools
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -13,18 +14,19 @@ from pyspark.sql import functions as F
 
 from giftatlas.operators.components import connected_components
 from giftatlas.operators.joins import broadcast_if_small, many_to_many_join, skew_safe_join
-from giftatlas.operators.skew import is_small, stored_if_large
-from giftatlas.sources.workspace import materialize, release
-from giftatlas.tuning import SHUFFLE_PARTITIONS
+from giftatlas.operators.skew import gathered_if_small, is_small
+from giftatlas.sources.workspace import materialize, materialize_and_measure, release
+from giftatlas.tuning import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
 Test = Callable[[Column, Column], Column]
 
 PIVOT_GROWTH = 16
 
+# A bucket is finished at once if that takes no more than this many pairs for each pivot it is due.
+FINISHING_PAIRS = 512
 
-def _draw() -> Column:
-    """A node's lot. ``connected_components`` starts from the same one, so a pivot's star collapses in one step."""
-    return F.xxhash64("node", F.lit(0))
+# A node's lot. Connected components start from the same one, so that a pivot's star collapses in one step.
+DRAW = "xxhash64(node, 0)"
 
 
 def as_nodes(items: DataFrame, label: str) -> DataFrame:
@@ -34,7 +36,7 @@ def as_nodes(items: DataFrame, label: str) -> DataFrame:
 
 def shared_buckets(keys: DataFrame) -> DataFrame:
     """The rows of ``node`` and ``bucket`` whose bucket has other nodes too, with its first ``pivot``."""
-    buckets = keys.groupBy("bucket").agg(F.count("*").alias("size"), F.min_by("node", _draw()).alias("pivot"))
+    buckets = keys.groupBy("bucket").agg(F.count("*").alias("size"), F.min_by("node", F.expr(DRAW)).alias("pivot"))
     pivots = materialize(buckets.where("size > 1").drop("size"), "pivots")
     members = materialize(skew_safe_join(keys, pivots, "bucket"), "members")
     release(pivots)
@@ -47,46 +49,49 @@ def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
 
 def _merges(pairs: DataFrame, items: DataFrame, linked: Column) -> DataFrame:
     """Which groups become one through the pairs that are ``linked``: the new ``component`` of each such ``node``."""
-    pairs = stored_if_large(pairs.select("node", "component", "other_node", "other_component").distinct(), "pairs")
     # Pairs are small but costly to test, so Spark must not gather them in few tasks by their size.
-    spread = pairs.repartition(SHUFFLE_PARTITIONS.value(pairs.sparkSession), "node", "other_node")
+    pairs = pairs.repartition(SHUFFLE_PARTITIONS.value(pairs.sparkSession), "node", "other_node")
+    pairs = pairs.select("node", "component", "other_node", "other_component").distinct()
     items = items.selectExpr("node", "struct(traits, text) AS item")
-    compared = skew_safe_join(spread if is_small(items) else pairs, items, "node")
-    compared = skew_safe_join(compared, _as_other(items), "other_node")
+    if not is_small(items):
+        pairs = materialize(pairs, "pairs")
+    compared = skew_safe_join(skew_safe_join(pairs, items, "node"), _as_other(items), "other_node")
     merges = connected_components(compared.where(linked).select("component", "other_component"))
     release(pairs)
     return merges
 
 
-def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame | None:
-    """The members of the buckets that hold several groups, if there are any.
+def _next_pass(members: DataFrame, groups: DataFrame, items: DataFrame, pivots: int) -> tuple[DataFrame, int]:
+    """The members of the buckets that hold several groups, and the size of the largest such bucket; 0 without any.
 
-    Each has its ``component``, its bucket's ``size``, and whether it is ``outside`` the largest group there.
+    Each has its ``traits`` and ``component``, whether it is ``outside`` the largest group of its bucket, and whether
+    it ``is_pivot``. About ``pivots`` per bucket are, or all if that leaves few pairs.
     """
     if members.isEmpty():
-        return None
-    labelled = members.select("bucket", "node").join(broadcast_if_small(groups), "node", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    figures = "sum(count) AS size", "max_by(component, count) AS largest", "count(*) AS groups"
+        return members, 0
+    labelled = gathered_if_small(members).select("bucket", "node").join(broadcast_if_small(groups), "node", "left")
+    labelled = labelled.selectExpr("bucket", "node", "coalesce(component, node) AS component")
+    figures = "sum(count) AS size", "max_by(component, count) AS largest", "sum(count) - max(count) AS outsiders"
     buckets = labelled.groupBy("bucket", "component").count().groupBy("bucket").agg(*map(F.expr, figures))
-    buckets = materialize(buckets.where("groups > 1"), "buckets")
-    if buckets.isEmpty():
-        return None
-    columns = "bucket", "node", "component", "size", "component != largest AS outside"
-    unsettled = materialize(skew_safe_join(labelled, buckets, "bucket").selectExpr(*columns), "members")
+    buckets, widest = materialize_and_measure(buckets.where("outsiders > 0"), "buckets", "coalesce(max(size), 0)")
+    if widest:
+        is_pivot = f"pmod({DRAW}, size) < {pivots} OR outsiders <= {pivots * FINISHING_PAIRS} / size AS is_pivot"
+        columns = "bucket", "node", "component", "component != largest AS outside", is_pivot
+        members = skew_safe_join(labelled, buckets, "bucket").selectExpr(*columns)
+        members = materialize(members.join(broadcast_if_small(items.drop("text")), "node"), "members")
     release(buckets)
-    return unsettled
+    return members, widest
 
 
-def _pivot_pairs(members: DataFrame, could_link: Test) -> DataFrame:
+def _pivot_pairs(members: DataFrame, widest: int) -> DataFrame:
     """Each pivot with the members of other groups. The largest group meets only the pivots from outside it."""
-    audiences = F.explode(F.when(F.col("outside"), F.lit([True, False])).otherwise(F.lit([True])))
-    pivots = members.where("is_pivot").select("bucket", audiences.alias("outside"), "node", "component", "traits")
-    return (
-        many_to_many_join(members, _as_other(pivots, "bucket", "outside"), ["bucket", "outside"])
-        .where("component != other_component AND (NOT is_pivot OR node < other_node)")
-        .where(could_link(F.col("traits"), F.col("other_traits")))
-    )
+    on, audiences = ["bucket", "outside"], "explode(if(outside, array(true, false), array(true))) AS outside"
+    pivots = _as_other(members.where("is_pivot").selectExpr("bucket", audiences, "node", "component", "traits"), *on)
+    if widest**2 > HOT_KEY_ROWS.value(members.sparkSession):
+        pairs = many_to_many_join(members, pivots, on)
+    else:
+        pairs = members.join(broadcast_if_small(pivots), on)
+    return pairs.where("component != other_component AND (NOT is_pivot OR node < other_node)")
 
 
 def _merged(groups: DataFrame, merges: DataFrame) -> DataFrame:
@@ -101,36 +106,36 @@ def _merged(groups: DataFrame, merges: DataFrame) -> DataFrame:
 def linked_groups(members: DataFrame, items: DataFrame, could_link: Test, is_link: Test) -> DataFrame:
     """``node`` and ``component`` of every node that is linked to another, directly or through a chain.
 
-    ``members`` comes from ``shared_buckets`` and is used up. ``items`` has their ``node``, small ``traits`` and ``text``.
-    ``is_link`` decides on two structs of traits and text. ``could_link`` sees the traits alone, to spare fetching the
-    texts, and must pass every pair that ``is_link`` would.
+    ``members`` comes from ``shared_buckets`` and is used up. ``items`` has their ``node``, small ``traits`` and
+    ``text``. ``is_link`` decides on two structs of traits and text. ``could_link`` sees the traits alone, to spare
+    fetching the texts, and must pass every pair that ``is_link`` would.
     """
     items, waiting = materialize(items, "items"), members.where("node != pivot")
     stars = waiting.selectExpr("node", "node AS component", "pivot AS other_node", "pivot AS other_component")
     own, other = F.col("item"), F.col("other_item")
     linked = could_link(own["traits"], other["traits"]) & is_link(own, other)
-    groups, pivots = _merges(stars, items, linked), PIVOT_GROWTH
-
-    while (unsettled := _unsettled(waiting, groups)) is not None:
-        release(members)
-        members = unsettled
+    promising = could_link(F.col("traits"), F.col("other_traits"))
+    groups = _merges(stars, items, linked)
+
+    for number in itertools.count(1):
+        earlier, (members, widest) = members, _next_pass(waiting, groups, items, PIVOT_GROWTH**number)
+        release(earlier)
+        if not widest:
+            break
         if not is_small(items):
-            needed = materialize(items.join(broadcast_if_small(members), "node", "left_semi"), "items")
-            release(items)
-            items = needed
-        marked = members.withColumn("is_pivot", F.pmod(_draw(), F.col("size")) < pivots)
-        pairs = _pivot_pairs(marked.join(broadcast_if_small(items.drop("text")), "node"), could_link)
-        groups = _merged(groups, _merges(pairs, items, linked))
-        waiting, pivots = marked.where("NOT is_pivot"), pivots * PIVOT_GROWTH
-
-    release(members, items)
+            earlier, items = items, materialize(items.join(broadcast_if_small(members), "node", "left_semi"), "items")
+            release(earlier)
+        groups = _merged(groups, _merges(_pivot_pairs(members, widest).where(promising), items, linked))
+        waiting = members.where("NOT is_pivot")
+
+    release(items)
     return groups
 
 
 def with_leaders(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     """Add ``leader`` to stored rows of ``node`` and ``first``: the least ``first`` in the node's group."""
     linked = materialize(nodes.select("node", "first").join(broadcast_if_small(groups), "node"), "linked")
-    leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
+    leaders = gathered_if_small(linked).groupBy("component").agg(F.min("first").alias("leader"))
     led = materialize(skew_safe_join(linked, leaders, "component").select("node", "leader"), "leaders")
     release(linked)
     return nodes.join(broadcast_if_small(led), "node", "left").withColumn("leader", F.coalesce("leader", "first"))
