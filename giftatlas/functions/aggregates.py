@@ -1,0 +1,14 @@
+"""Aggregates that keep a few values of a group in a heap, where ``collect_list`` would keep them all."""
+
+from pyspark.sql import Column
+from pyspark.sql.internal import InternalFunction
+
+
+def greatest_k(value: Column, k: int) -> Column:
+    """A group's ``k`` greatest non-null values, descending, equal ones kept."""
+    return InternalFunction.collect_top_k(value, k, reverse=False)
+
+
+def least_k(value: Column, k: int) -> Column:
+    """A group's ``k`` least non-null values, ascending, equal ones kept."""
+    return InternalFunction.collect_top_k(value, k, reverse=True)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftatlas.defaults import CURRENT_CYCLE, LISTED_GIFTS
+from giftatlas.functions.aggregates import greatest_k, least_k
 from giftatlas.functions.gifts import employment_label, gift_label, money_sum
 from giftatlas.operators.gifts import find_hot_donors, itemise
 from giftatlas.operators.joins import skew_safe_join
@@ -91,22 +92,11 @@ def _entries(
     return entries.repartition("person_key")
 
 
-def giving_with_top_amounts(gifts: DataFrame, group: Sequence[str], k: int, greatest: Sequence[str] = ()) -> DataFrame:
-    """``giving_stats`` for groups within a donor, plus ``top_amounts`` and the maximum of each ``greatest`` column.
-
-    ``top_amounts`` holds the ``k`` largest non-null amounts, descending, equal ones kept.
-    """
-    narrow = gifts.select(*group, "amount", *greatest)
-    amounts = F.collect_list(F.when(F.col("_listed"), F.col("amount")))
-    return (
-        _entries(narrow, find_hot_donors(gifts), group, [F.desc("amount")], k, detail=greatest)
-        .groupBy(*group)
-        .agg(
-            *merged_measures(),
-            F.slice(F.sort_array(amounts, asc=False), 1, k).alias("top_amounts"),
-            *(F.max(name).alias(name) for name in greatest),
-        )
-    )
+def giving_with_top_amounts(gifts: DataFrame, group: Sequence[str], k: int) -> DataFrame:
+    """``giving_stats`` for groups within a donor, plus ``top_amounts``: the ``k`` largest, descending."""
+    entries = _entries(gifts.select(*group, "amount"), find_hot_donors(gifts), group, [F.desc("amount")], k, detail=[])
+    top_amounts = greatest_k(F.when(F.col("_listed"), F.col("amount")), k)
+    return entries.groupBy(*group).agg(*merged_measures(), top_amounts.alias("top_amounts"))
 
 
 def _comma_list(labels: Column) -> Column:
@@ -145,13 +135,13 @@ def cycle_summary(
     )
     # The labels of equal amounts sort as their committees' names do.
     order = _largest_first("label")
-    candidates = F.sort_array(F.collect_list(F.when(F.col("_listed"), F.struct(*order))))
+    listed = least_k(F.when(F.col("_listed"), F.struct(*order)), k)
     return (
         _entries(labelled, find_hot_donors(gifts), DONOR_CYCLE, order, k, detail=["job"])
         .groupBy("person_key", "cycle")
         .agg(
             *merged_measures(),
-            _comma_list(F.slice(candidates, 1, k)["label"]).alias("list"),
+            _comma_list(listed["label"]).alias("list"),
             _comma_list(_jobs(once=F.col("cycle").isin(*distinct_employment))).alias("employment"),
         )
         .select(*DONOR_CYCLE, *MEASURES)

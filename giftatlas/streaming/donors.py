@@ -6,9 +6,9 @@ touches only the keys it has rows for, and writes just those to the output table
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.internal import InternalFunction
 
 from giftatlas.defaults import CURRENT_CYCLE, LISTED_GIFTS
+from giftatlas.functions.aggregates import greatest_k
 from giftatlas.functions.gifts import money_sum
 from giftatlas.operators.gifts import as_donor_gifts
 from giftatlas.operators.summary import giving_measures
@@ -28,10 +28,8 @@ def stream_donor_totals(
 ) -> DataFrame:
     """Keep every donor's total, gift count, largest amounts and last gift current. Copies count, as in the report."""
     gifts = as_donor_gifts(read_stream(spark, data, f"contributions_{cycle}", files_per_batch))
-    # Spark's heap aggregate keeps k amounts in the state, where collect_list would keep them all.
-    top_amounts = F.array_compact(InternalFunction.collect_top_k(F.col("amount"), k, False))
     donors = gifts.groupBy("person_key").agg(
-        *giving_measures(), top_amounts.alias("top_amounts"), F.max("gift_date").alias("last_gift")
+        *giving_measures(), greatest_k(F.col("amount"), k).alias("top_amounts"), F.max("gift_date").alias("last_gift")
     )
     return keep_table(donors, output_path(spark, output, "donor-totals"), ["person_key"])
 

@@ -28,23 +28,25 @@ class Ledger:
 
     def add(self, rows: DataFrame, version: int) -> None:
         """Remember rows that have an integer ``part``."""
-        stamped = rows.withColumn("version", F.lit(version))
-        ordered = stamped.hint("rebalance", "part").sortWithinPartitions("part", self.key)
-        ordered.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(self.path, "append", ["part"])
+        # The part stays in the files as well, where a scan can test it together with the key.
+        stamped = rows.withColumns({"version": F.lit(version), "folder": F.col("part")})
+        ordered = stamped.hint("rebalance", "folder").sortWithinPartitions("folder", self.key)
+        ordered.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(self.path, "append", ["folder"])
 
     def find(self, wanted: DataFrame, before: int, reach: int = 0) -> DataFrame:
-        """The earlier rows with a key of the stored rows ``wanted``, from parts within ``reach`` of theirs."""
+        """At least the earlier rows that have the key of a stored ``wanted`` row, within ``reach`` of its part."""
         stored = set(files.names_in(self.spark, self.path))
         parts = [row.part for row in wanted.select("part").distinct().collect()] if stored else []
-        folders = stored & {f"part={part + step}" for part in parts for step in range(-reach, reach + 1)}
+        folders = stored & {f"folder={part + step}" for part in parts for step in range(-reach, reach + 1)}
         if not folders:
             return wanted.limit(0)
 
-        reader = self.spark.read.schema(wanted.withColumn("version", F.lit(0)).schema).option("basePath", self.path)
+        reader = self.spark.read.schema(wanted.withColumn("version", F.lit(0)).schema)
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).where(F.col("version") < before)
-        keys = wanted.select(self.key).distinct()
-        if len(few := keys.take(LOOKUP_KEYS + 1)) <= LOOKUP_KEYS:
-            # Parquet skips pages by each equality, but by only the least and greatest value of an IN list.
-            matches = functools.reduce(operator.or_, (F.col(self.key) == key for (key,) in few))
-            return rows.where(matches).select(*wanted.columns)
-        return skew_safe_join(rows, keys, self.key, "left_semi").select(*wanted.columns)
+        few = wanted.select(self.key, "part").distinct().take(LOOKUP_KEYS + 1)
+        if len(few) > LOOKUP_KEYS:
+            keys = wanted.select(self.key).distinct()
+            return skew_safe_join(rows, keys, self.key, "left_semi").select(*wanted.columns)
+        # Parquet skips pages by each equality, but by only the least and greatest value of an IN list.
+        matches = ((F.col(self.key) == key) & F.col("part").between(part - reach, part + reach) for key, part in few)
+        return rows.where(functools.reduce(operator.or_, matches)).select(*wanted.columns)
