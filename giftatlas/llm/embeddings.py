@@ -23,6 +23,7 @@ from giftatlas.llm.rows import fingerprint, pack, unpack
 from giftatlas.operators.components import connected_components
 from giftatlas.operators.joins import broadcast_if_small, skew_safe_join
 from giftatlas.operators.ordered import numbered
+from giftatlas.operators.skew import gathered_if_small
 from giftatlas.sources.workspace import materialize, release
 from giftatlas.tuning import SHUFFLE_PARTITIONS
 
@@ -73,14 +74,17 @@ def block_pairs(sequence: DataFrame, blocks: int, epsilon: float) -> DataFrame:
     distance = F.sqrt(F.aggregate(F.zip_with("box_a", "box_b", gap), F.lit(0.0), lambda total, gap: total + gap * gap))
     pairs = sequence.sparkSession.range(1).selectExpr("id AS a", "id AS b")
     for level in reversed(range(int(math.log(blocks, PARTS_PER_INTERVAL)) + 1)):
-        intervals = extents.groupBy(F.expr(f"div(block, {PARTS_PER_INTERVAL**level})").alias("interval"), "axis")
-        boxes = intervals.agg(*corners).groupBy("interval").agg(F.sort_array(F.collect_list(F.struct("axis", "low", "high"))))
+        interval = F.expr(f"div(block, {PARTS_PER_INTERVAL**level})").alias("interval")
+        intervals = gathered_if_small(extents).groupBy(interval, "axis")
+        box = F.sort_array(F.collect_list(F.struct("axis", "low", "high")))
+        boxes = intervals.agg(*corners).groupBy("interval").agg(box)
         parts = pairs
         for side in "ab":
             first = F.col(side) * PARTS_PER_INTERVAL
             parts = parts.withColumn(side, F.explode(F.sequence(first, first + PARTS_PER_INTERVAL - 1)))
             parts = parts.join(broadcast_if_small(boxes.toDF(side, f"box_{side}")), side)
-        wholes, pairs = pairs, materialize(parts.where("a <= b").where(distance <= epsilon).select("a", "b"), "intervals")
+        close = parts.where("a <= b").where(distance <= epsilon)
+        wholes, pairs = pairs, materialize(close.select("a", "b"), "intervals")
         release(wholes)
     release(extents)
     return pairs
@@ -158,8 +162,9 @@ def _verdicts(vectors: DataFrame, threshold: float, axes: int, max_examples: int
         "links",
     )
     groups = connected_components(found.where("node != root").select("node", "root").distinct())
-    counted = with_leaders(sequence, groups).join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    verdicts = materialize(counted.selectExpr("content", "coalesce(links, 0) + copies - 1 AS n_links", "leader"), "verdicts")
+    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
+    counted = with_leaders(sequence, groups).join(degrees, "node", "left").fillna(0, ["links"])
+    verdicts = materialize(counted.selectExpr("content", "links + copies - 1 AS n_links", "leader"), "verdicts")
     release(pairs, found, groups)
     return verdicts
 

@@ -64,13 +64,14 @@ def quality_verdicts(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data: Data) -> DataFrame:
-    """Every document's spans of personal data as ``kind:start:end``, with counts and a digest of the four base kinds."""
+    """Every document's spans of personal data as ``kind:start:end``, with counts and a digest of the base kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     base = [recognizer.kind for recognizer in BASE_RECOGNIZERS]
     return find_personal_data(corpus.read_documents(spark, data)).select(
@@ -90,9 +91,11 @@ def near_duplicate_groups(spark: SparkSession, data: Data) -> DataFrame:
 
 def piece_encodings(spark: SparkSession, data: Data, *, model_file: str | None = None) -> DataFrame:
     """The four best segmentations of every document, and whether the best decodes to its text."""
-    return Tokenizer.from_file(model_file).encode(corpus.read_documents(spark, data).select("doc_id", "text")).drop("text")
+    documents = corpus.read_documents(spark, data).select("doc_id", "text")
+    return Tokenizer.from_file(model_file).encode(documents).drop("text")
 
 
 def embedding_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Every vector's group of near copies: those with a cosine of 0.9 or more, and chains of them."""
-    return mark_duplicate_embeddings(corpus.read(spark, data, "embeddings").select("vec_id", "embedding")).drop("embedding")
+    embeddings = corpus.read(spark, data, "embeddings").select("vec_id", "embedding")
+    return mark_duplicate_embeddings(embeddings).drop("embedding")

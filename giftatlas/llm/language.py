@@ -5,6 +5,7 @@ gives each language a few centroids, so that a language with two scripts or styl
 takes the language of the centroid with the greatest cosine, unless it lies much farther from it than its members do.
 """
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from unicodedata import category
@@ -66,8 +67,8 @@ class Vectors:
 
     def cosines(self, centroids: np.ndarray) -> np.ndarray:
         """A row per vector, with a column for each column of ``centroids``."""
-        offsets = offsets_of(self.lengths)
-        return np.array([self.weights[a:b] @ centroids.take(self.features[a:b], 0) for a, b in zip(offsets, offsets[1:])])
+        entries = itertools.starmap(slice, itertools.pairwise(offsets_of(self.lengths)))
+        return np.array([self.weights[own] @ centroids.take(self.features[own], axis=0) for own in entries])
 
     def centroids(self, cluster: np.ndarray) -> np.ndarray:
         """The unit mean of each cluster that has members, as a column. Vectors with a negative cluster are in none."""
@@ -96,7 +97,8 @@ def spherical_k_means(vectors: Vectors, clusters: int, tolerance: float = 1e-4)
 
     used = np.unique(cluster)
     # A cluster of a few texts fits them too well to set its own radius, so none gets less than the language's.
-    reach = np.maximum([np.quantile(distances[cluster == number], 0.99) for number in used], np.quantile(distances, 0.99))
+    reach = np.array([np.quantile(distances[cluster == number], 0.99) for number in used])
+    reach = np.maximum(reach, np.quantile(distances, 0.99))
     return centroids[:, used], reach + RADIUS_SLACK * (1 - reach)
 
 
@@ -181,14 +183,16 @@ def fit_languages(
 
     def cluster(examples: pa.Table) -> pa.Table:
         features, weights = examples.sort_by("place")["vector"].combine_chunks().flatten()
-        vectors = Vectors(features.value_lengths().to_numpy(), features.flatten().to_numpy(), weights.flatten().to_numpy())
+        parts = features.value_lengths(), features.flatten(), weights.flatten()
+        vectors = Vectors(*(part.to_numpy() for part in parts))
         centroids, radii = spherical_k_means(vectors, centroids_per_language)
         lang = examples["lang"].take([0] * len(radii))
         return pa.table({"lang": lang, "centroid": rows_of(centroids.T), "radius": radii.astype(float)})
 
     fitted = (
         _examples(labelled, {lang: different for lang, _, different in sizes}, max_examples)
-        .select("lang", "place", over_texts(vectorise, "features array<int>, weights array<float>", "text").alias("vector"))
+        .withColumn("vector", over_texts(vectorise, "features array<int>, weights array<float>", "text"))
+        .select("lang", "place", "vector")
         .groupBy("lang")
         .applyInArrow(cluster, "lang string, centroid array<float>, radius double")
         .toArrow()

@@ -130,8 +130,8 @@ def plan_mix(
 ) -> DataFrame:
     """A row for each time that the mix takes a document, and one with a null ``shard`` for a document it leaves out.
 
-    Returns the document as the struct ``row``, its unique ``place``, its ``size`` in words, its source's ``source_size``
-    and ``target``, the ``epoch`` from 0, the ``shard``, and the ``lot`` by which a shard is ordered.
+    Returns the document as the struct ``row``, its unique ``place``, its ``size`` in words, its source's
+    ``source_size`` and ``target``, the ``epoch`` from 0, the ``shard``, and the ``lot`` by which a shard is ordered.
 
     Documents are taken whole, so a source misses its target by half a document at most. A null source is one more
     source. A null text or one without words is never taken. Repeated rows are documents of their own. The plan
@@ -155,7 +155,8 @@ def plan_mix(
     targets = list(recipe.targets(dict(zip(sources, sizes.tolist()))).values())
     block_words = max(recipe.block_words, math.ceil(sum(targets) / MAX_BLOCKS))
     quotas = np.array([math.ceil(target / block_words) for target in targets], np.int64)
-    blocks = materialize(deal_blocks(spark, quotas, math.ceil(quotas.sum() / recipe.shard_blocks), recipe.seed), "blocks")
+    shards = math.ceil(quotas.sum() / recipe.shard_blocks)
+    blocks = materialize(deal_blocks(spark, quotas, shards, recipe.seed), "blocks")
 
     across = Window.partitionBy("index").orderBy("slice")
     within = Window.partitionBy("index", "slice").orderBy("lot").rowsBetween(Window.unboundedPreceding, 0)
@@ -167,15 +168,18 @@ def plan_mix(
         .withColumn("start", F.col("slice_start") + F.sum("size").over(within) - F.col("size"))
         .withColumn("place", F.struct("index", "slice", F.count("*").over(within).alias("number")))
         .join(_per_source(spark, index=index, source_size=sizes, target=np.array(targets, float)), "index")
-        .withColumn("epoch", F.explode_outer(F.when((F.col("size") > 0) & (epochs > 0), F.sequence(F.lit(0), epochs - 1))))
+        .withColumn("epoch", F.explode_outer(F.when(F.least("size", epochs) > 0, F.sequence(F.lit(0), epochs - 1))))
         # Documents that are left out get blocks that do not exist, and all different ones, to keep the join even.
         .withColumn("block", F.expr(f"coalesce(div(epoch * source_size + start, {block_words}), lot | {-(2**62)})"))
+        .join(broadcast_if_small(blocks), ["index", "block"], "left")
+        .withColumn("lot", F.xxhash64("place", "epoch", "lot"))
     )
-    dealt = taken.join(broadcast_if_small(blocks), ["index", "block"], "left").withColumn("lot", F.xxhash64("place", "epoch", "lot"))
-    return dealt.select("row", "place", "size", "source_size", "target", "epoch", "shard", "lot")
+    return taken.select("row", "place", "size", "source_size", "target", "epoch", "shard", "lot")
 
 
-def mix_sources(documents: DataFrame, recipe: Recipe, *, shard_column: str | None = "shard", **columns: str) -> DataFrame:
+def mix_sources(
+    documents: DataFrame, recipe: Recipe, *, shard_column: str | None = "shard", **columns: str
+) -> DataFrame:
     """The mix that ``plan_mix`` lays out, with each shard in one partition and shuffled.
 
     A document has a row for each time it is taken. Its shard is added as ``shard_column``, unless that is None.

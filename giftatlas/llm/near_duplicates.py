@@ -14,7 +14,7 @@ from giftatlas.llm.batches import over_texts, rows_of, scramble, struct_of
 from giftatlas.llm.linking import as_nodes, linked_groups, shared_buckets, with_leaders
 from giftatlas.llm.rows import fingerprint, pack, unpack
 from giftatlas.llm.words import Words, first_appearances, number_rows
-from giftatlas.operators.joins import skew_safe_join
+from giftatlas.operators.joins import broadcast_if_small, skew_safe_join
 from giftatlas.sources.workspace import materialize, release
 
 PARITY_WORDS = 16
@@ -63,9 +63,10 @@ class Similarity:
 
     @property
     def band_width(self) -> int:
-        size = self.sketch_size
-        safe = (width for width in range(1, size + 1) if (1 - self.threshold**width) ** (size // width) <= self.miss_rate)
-        return max(safe, default=1)
+        def missed(width: int) -> float:
+            return (1 - self.threshold**width) ** (self.sketch_size // width)
+
+        return max((width for width in range(1, self.sketch_size + 1) if missed(width) <= self.miss_rate), default=1)
 
     def _distinct_shingles(self, words: Words, sets: int) -> np.ndarray:
         """Where each different shingle of a set first starts. Text ``i`` belongs to set ``i % sets``."""
@@ -109,7 +110,7 @@ class Similarity:
         return shared * threshold.denominator >= union * threshold.numerator
 
     def could_link(self, own: Column, other: Column) -> Column:
-        """An upper bound on the similarity: each bit in which the bitmaps differ proves a shingle that one set lacks."""
+        """An upper bound on the similarity: each bit in which the bitmaps differ proves a shingle that one lacks."""
         bits = F.zip_with(own["parity"], other["parity"], lambda mine, theirs: F.bit_count(mine.bitwiseXOR(theirs)))
         unshared = F.aggregate(bits, F.lit(0), lambda total, count: total + count)
         unshared = F.greatest(unshared, F.abs(own["size"] - other["size"]))
@@ -123,22 +124,25 @@ class Similarity:
 
 
 def _verdicts(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``n_shingles`` and ``leader`` for each ``content`` that has words, from rows of ``id``, ``content`` and ``text``."""
+    """``n_shingles`` and ``leader`` for each ``content`` with words, from rows of ``id``, ``content`` and ``text``."""
     summaries = texts.select("id", "content", similarity.summary(F.col("text")).alias("summary"))
     contents = summaries.groupBy("content").agg(F.min("id").alias("first"), F.first("summary").alias("summary"))
     stored = as_nodes(contents.select("content", "first", "summary.*"), "sketches")
     nodes = stored.where("size > 0")
 
     members = shared_buckets(nodes.select("node", F.explode("bands").alias("bucket")))
-    wanted = nodes.join(members.select("node").distinct(), "node").select(
-        F.struct(F.col("first").alias("id"), "content").alias("copy"), "node", F.struct("size", "parity").alias("traits")
+    wanted = materialize(
+        nodes.join(broadcast_if_small(members), "node", "left_semi").selectExpr(
+            "struct(first AS id, content) AS copy", "node", "struct(size, parity) AS traits"
+        ),
+        "candidates",
     )
-    wanted = materialize(wanted, "candidates")
     copies = texts.select(F.struct("id", "content").alias("copy"), "text")
     items = skew_safe_join(copies, wanted, "copy").drop("copy").dropDuplicates(["node"])
 
     groups = linked_groups(members, items, similarity.could_link, similarity.is_link)
-    verdicts = materialize(with_leaders(nodes, groups).selectExpr("content", "size AS n_shingles", "leader"), "verdicts")
+    led = with_leaders(nodes, groups)
+    verdicts = materialize(led.selectExpr("content", "size AS n_shingles", "leader"), "verdicts")
     release(stored, wanted, groups)
     return verdicts
 

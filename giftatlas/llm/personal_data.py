@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from giftatlas.llm.arrays import let, running
+from giftatlas.llm.arrays import characters, let, running, widen
 from giftatlas.llm.rows import pack, unpack
 
 CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20
@@ -45,8 +45,11 @@ def passes_luhn(digits: Column) -> Column:
 
 def passes_mod_97(account: Column) -> Column:
     """The check of IBANs: with its first four characters moved to the end, the number leaves 1 when divided by 97."""
-    values = _values(F.regexp_replace(account, "^(.{4})(.*)", "$2$1"))
-    return F.aggregate(values, F.lit(0), lambda rest, value: (rest * F.when(value > 9, 100).otherwise(10) + value) % 97) == 1
+
+    def remainder(so_far: Column, value: Column) -> Column:
+        return (so_far * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    return F.aggregate(_values(F.regexp_replace(account, "^(.{4})(.*)", "$2$1")), F.lit(0), remainder) == 1
 
 
 def _is_card(value: Column) -> Column:
@@ -110,7 +113,9 @@ IBAN = Recognizer(
     ("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),
     _is_iban,
 )
-IPV6 = Recognizer("ipv6", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?![\w:])", 0.7, IP.context, _is_ipv6, ":")
+IPV6 = Recognizer(
+    "ipv6", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?![\w:])", 0.7, IP.context, _is_ipv6, cue=":"
+)
 
 # These shapes are common in other numbers too, so they count only with a supporting word.
 SSN = Recognizer(
@@ -127,7 +132,9 @@ LOCAL_PHONE = Recognizer(
     0.3,
     PHONE_WORDS,
 )
-ROUTING_NUMBER = Recognizer("routing", r"[0-9](?<!\w.)[0-9]{8}(?!\w)", 0.3, ("routing", "aba", "rtn"), _is_routing_number)
+ROUTING_NUMBER = Recognizer(
+    "routing", r"[0-9](?<!\w.)[0-9]{8}(?!\w)", 0.3, ("routing", "aba", "rtn"), _is_routing_number
+)
 
 BASE_RECOGNIZERS = (EMAIL, IP, CARD, PHONE)
 RECOGNIZERS = (*BASE_RECOGNIZERS, IBAN, IPV6, SSN, LOCAL_PHONE, ROUTING_NUMBER)
@@ -177,29 +184,26 @@ def personal_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS
     """
     per_kind = F.array(*(_confirmed(text, recognizer, rank) for rank, recognizer in enumerate(recognizers)))
     spans = F.filter(F.sort_array(F.flatten(F.array_compact(per_kind))), lambda span: span["score"] >= min_score)
-    return F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "score"))))
+    shown = "kind", "start", "end", "score"
+    return F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in shown)))
 
 
 def redact(text: Column, spans: Column) -> Column:
     """The text with a tag such as ``<EMAIL>`` in place of each span; spans that overlap share the first one's tag."""
 
-    def rebuild(parts: Column) -> Column:
+    def rebuild(wide: Column, covered: Column) -> Column:
         def clear_text(at: Column, stop: Column) -> Column:
-            # In UTF-32 a code point's place is known without reading all before it.
-            start = F.coalesce(F.get(parts["covered"], at - 1), F.lit(0))
-            return F.decode(F.concat(F.unhex(F.lit("0000FEFF")), parts["wide"].substr(4 * start + 1, 4 * (stop - start))), "UTF-32")
+            start = F.coalesce(F.get(covered, at - 1), F.lit(0))
+            return characters(wide, start, stop - start)
 
         def tagged(span: Column, at: Column) -> Column:
-            tag = F.format_string("<%s>", F.upper(span["kind"]))
-            return F.when(span["start"] < F.get(parts["covered"], at - 1), "").otherwise(
-                F.concat(clear_text(at, span["start"]), tag)
-            )
+            overlaps, tag = span["start"] < F.get(covered, at - 1), F.format_string("<%s>", F.upper(span["kind"]))
+            return F.when(overlaps, "").otherwise(F.concat(clear_text(at, span["start"]), tag))
 
         return F.concat(F.array_join(F.transform(spans, tagged), ""), clear_text(F.array_size(spans), F.length(text)))
 
-    wide = F.encode(F.make_valid_utf8(text), "UTF-32")
-    parts = F.struct(wide.alias("wide"), running(spans["end"], F.greatest).alias("covered"))
-    return F.when(F.array_size(spans) > 0, let(parts, rebuild)).otherwise(text)
+    rebuilt = let(widen(text), lambda wide: let(running(spans["end"], F.greatest), lambda ends: rebuild(wide, ends)))
+    return F.when(F.array_size(spans) > 0, rebuilt).otherwise(text)
 
 
 def find_personal_data(

@@ -28,9 +28,8 @@ class ChatTemplate:
     trained_roles: Sequence[str] = ("assistant",)
 
     def render_turn(self, turn: Column) -> Column:
-        return F.concat(
-            F.lit(self.opening), turn["role"], F.lit(self.after_role), turn["text"], F.lit(self.closing + self.separator)
-        )
+        header = F.concat(F.lit(self.opening), turn["role"], F.lit(self.after_role))
+        return F.concat(header, turn["text"], F.lit(self.closing + self.separator))
 
     def render(self, turns: Column) -> Column:
         """An array of structs with ``role`` and ``text`` as one string."""

@@ -43,8 +43,8 @@ def test_each_script_of_a_language_gets_a_centroid_and_strangers_are_rejected(sp
 def test_odd_rows(spark, model):
     late_letters = "7 " * 600_000 + prose(1, 80, "pqrst")
     texts = [None, "", " \n", "12 + 3", late_letters, "ABBA", "ABBA"]
-    frame = with_clashing_columns(spark.createDataFrame([(text, "wrong") for text in texts], "text string, score string"))
-    rows = model.identify(frame).collect()
+    frame = spark.createDataFrame([(text, "wrong") for text in texts], "text string, score string")
+    rows = model.identify(with_clashing_columns(frame)).collect()
     assert [(row.nearest_lang, row.score) for row in rows[:4]] == [("und", 0)] * 4
     assert [row.nearest_lang for row in rows[4:]] == ["two", "one", "one"]
     assert_clashing_columns_survive(rows)

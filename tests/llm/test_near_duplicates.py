@@ -7,7 +7,13 @@ import pytest
 
 from giftatlas.llm import jobs
 from giftatlas.llm.batches import scramble
-from giftatlas.llm.near_duplicates import UNFILLED, Similarity, drop_near_duplicates, fast_sketches, mark_near_duplicates
+from giftatlas.llm.near_duplicates import (
+    UNFILLED,
+    Similarity,
+    drop_near_duplicates,
+    fast_sketches,
+    mark_near_duplicates,
+)
 from tests.llm.texts import (
     DOCUMENTS,
     assert_clashing_columns_survive,

@@ -85,8 +85,8 @@ def test_context_moves_scores_but_keeps_base_spans(spark):
 
 
 def test_redaction_counts_code_points_and_merges_overlaps(spark):
-    rows = searched(spark, ["😀é a@b.cd﻿!", "﻿to x@10.0.0.1.org, 1.1.1.1", "a@b.cd"])
-    assert [row.redacted for row in rows] == ["😀é <EMAIL>﻿!", "﻿to <EMAIL>, <IP>", "<EMAIL>"]
+    rows = searched(spark, ["😀é a@b.cd\ufeff!", "\ufeffto x@10.0.0.1.org, 1.1.1.1", "a@b.cd"])
+    assert [row.redacted for row in rows] == ["😀é <EMAIL>\ufeff!", "\ufeffto <EMAIL>, <IP>", "<EMAIL>"]
 
 
 def test_very_long_texts(spark):

@@ -36,14 +36,15 @@ def test_the_shared_beginning_is_rendered_once(spark):
 def test_turns_that_agree_after_the_fork_stay_in_the_completions(spark):
     chosen, rejected = conversation(1, "a", "b", "c", "good", "e", "f"), conversation(1, "a", "b", "c", "bad", "e")
     (row,) = formatted(spark, chosen, rejected).collect()
-    assert (row.prompt, row.chosen, row.rejected) == ("[me:a][bot:b][me:c]", "[bot:good][me:e][bot:f]", "[bot:bad][me:e]")
+    assert row.prompt == "[me:a][bot:b][me:c]"
+    assert (row.chosen, row.rejected) == ("[bot:good][me:e][bot:f]", "[bot:bad][me:e]")
     assert (trained(row, "chosen"), trained(row, "rejected")) == (["good]", "f]"], ["bad]"])
 
 
 def test_odd_rows(spark):
     long = "z" * 2_000_000
     both = [(None, None, None, None), *conversation(1, "a", "b"), (5, 0, "me", "x"), (5, 0, "also", "y")]
-    chosen = [*both, *both, *conversation(2, "a", long), *conversation(3, "alone"), (4, 0, "bot", ""), (5, 1, "bot", "p")]
+    chosen = [*both, *both, *conversation(2, "a", long), (3, 0, "me", "alone"), (4, 0, "bot", ""), (5, 1, "bot", "p")]
     rejected = [*both, *conversation(2, "a"), (4, 0, "bot", "no"), (5, 1, "bot", "q")]
     rows = formatted(spark, chosen, rejected).collect()
     assert [(row.conv_id, row.prompt, row.chosen, row.rejected, row.usable) for row in rows] == [
@@ -64,5 +65,6 @@ def test_a_hot_conversation_is_cut_into_parts_that_join_up(spark, as_if_large):
     assert len(rows) > 10 and max(len(row.prompt + row.chosen) for row in rows) < 110
     assert sum(row.n_prompt_turns for row in rows) == 121
     for side, turns in (("chosen", chosen), ("rejected", rejected)):
-        assert "".join(row.prompt + row[side] for row in rows) == "".join(f"[{role}:{text}]" for *_, role, text in turns)
+        whole = "".join(f"[{role}:{text}]" for *_, role, text in turns)
+        assert "".join(row.prompt + row[side] for row in rows) == whole
         assert [text for row in rows for text in trained(row, side)] == [f"{turn[3]}]" for turn in turns[121::2]]

@@ -34,7 +34,7 @@ def test_statistics_of_the_sample(spark, small, sample_documents):
 
 def test_statistics_of_odd_texts(spark):
     half_repeated = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
-    texts = [None, "", " \t\r\n\x0b\x0c", "a a a a", "a b", "c a b", "c", "x y \x1f 😀<>", "a\n \na\n \na\r\na"]
+    texts = [None, "", " \t\r\n\x0b\x0c", "a a a a", "a b", "c a b", "c", "x\u00a0y \x1f 😀<>", "a\n \na\n \na\r\na"]
     texts += [prose(0, 49), prose(0, 50), prose(0, 50), half_repeated, prose(3, 200_000)]
     frame = with_clashing_columns(spark.createDataFrame([(None, text) for text in texts], DOCUMENTS))
     rows = judge_quality(frame.withColumn("kept", F.lit("mine")), DecisionList()).collect()

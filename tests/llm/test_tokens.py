@@ -47,14 +47,15 @@ def all_segmentations(text):
 
 def test_the_sample_is_counted_and_encoded_as_by_sentencepiece(spark, small, sample_documents):
     expected = dict(zip(sample_documents.index, library(read_model()).encode(list(sample_documents.text))))
-    assert dict(jobs.token_counts(spark, small.path).collect()) == {doc_id: len(ids) for doc_id, ids in expected.items()}
+    counts = dict(jobs.token_counts(spark, small.path).collect())
+    assert counts == {doc_id: len(ids) for doc_id, ids in expected.items()}
     rows = jobs.piece_encodings(spark, small.path).collect()
     assert {row.doc_id: row.ids for row in rows} == expected
     assert all(row.round_trip and row.n_tokens == len(row.ids) for row in rows)
 
 
 def test_awkward_texts_are_encoded_as_by_sentencepiece_and_every_alternative_decodes(spark):
-    texts = jumbles([" ", " ", "    ", "\n", "\r", "\0", "a", "the", "in", "1", "é", "😀", "梦", "𐍈", "<s>", "-"], 1500, 30)
+    texts = jumbles([*"  \n\r\0a1-é😀梦𐍈", "    ", "the", "in", "<s>"], 1500, 30)
     texts += [" " * length for length in range(1, 70)] + ["a" * 20_001, prose(0, 4000).replace(" ", "")]
     processor = library(read_model())
     for row in encoded(spark, Tokenizer.from_file(), texts):
