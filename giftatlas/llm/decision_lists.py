@@ -92,7 +92,9 @@ def _prune(rule: Rule, features: pd.DataFrame, target: np.ndarray) -> Rule:
         covered = target[_covers(beginning, features)]
         return 2 * covered.sum() - len(covered)
 
-    return max((rule[:length] for length in range(1, len(rule) + 1)), key=worth)
+    kept = max((rule[:length] for length in range(1, len(rule) + 1)), key=worth)
+    # A later cut on the same side of a feature is the tighter one.
+    return tuple({(condition.feature, condition.above): condition for condition in kept}.values())
 
 
 def learn_decision_list(
