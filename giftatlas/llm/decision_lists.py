@@ -15,9 +15,9 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A threshold spares an example only if it stays this many standard deviations, of all that are to be spared, away
-# from it. Otherwise a small sample yields cuts that graze those examples, and catch unseen ones just like them.
-CLEARANCE = 2.0
+# A rule is first sought among cuts that stay this many standard deviations clear of the examples they spare, and only
+# then among all. Otherwise a small sample yields cuts that graze those examples, and catch unseen ones just like them.
+CLEARANCES = (2.0, 0.0)
 
 
 class Condition(NamedTuple):
@@ -58,13 +58,13 @@ class DecisionList:
         return cases
 
 
-def _best_condition(features: pd.DataFrame, target: np.ndarray) -> Condition | None:
+def _best_condition(features: pd.DataFrame, target: np.ndarray, clearance: float) -> Condition | None:
     """The condition with the greatest gain. It cuts midway between two values, and ties go to the widest such gap."""
     best, best_merit = None, (1e-9, 0.0)
     for name in features:
         for above in (True, False):
             values = features[name].to_numpy()
-            values = values + ~target * (1 if above else -1) * CLEARANCE * values[~target].std()
+            values = values + ~target * (1 if above else -1) * clearance * values[~target].std()
             order = np.argsort(-values if above else values, kind="stable")
             values, hits = values[order], np.cumsum(target[order])
             cuts = np.flatnonzero((values[:-1] != values[1:]) & (hits[:-1] > 0))
@@ -77,9 +77,9 @@ def _best_condition(features: pd.DataFrame, target: np.ndarray) -> Condition | N
     return best
 
 
-def _grow(features: pd.DataFrame, target: np.ndarray) -> Rule:
+def _grow(features: pd.DataFrame, target: np.ndarray, clearance: float) -> Rule:
     rule = ()
-    while target.any() and not target.all() and (condition := _best_condition(features, target)):
+    while target.any() and not target.all() and (condition := _best_condition(features, target, clearance)):
         covered = condition.holds(features).to_numpy()
         rule, features, target = (*rule, condition), features[covered], target[covered]
     return rule
@@ -102,19 +102,23 @@ def learn_decision_list(
 ) -> DecisionList:
     """Rules for the examples whose ``target`` is true, given in random order.
 
-    Learning ends at the first rule that covers fewer than ``min_support`` of them or is less precise than
-    ``min_precision``, so stray wrong labels make no rules. Examples of one kind only give an empty list.
+    Learning ends when no rule is found that covers ``min_support`` of them with a precision of ``min_precision``,
+    so stray wrong labels make no rules. Examples of one kind only give an empty list.
     """
-    rules = []
-    while target.any():
+
+    def next_rule() -> Rule:
         held_back = np.where(target, np.cumsum(target), np.cumsum(~target)) % 3 == 0
-        grown = _grow(features[~held_back], target[~held_back])
-        if not grown:
-            break
-        rule = _prune(grown, features[held_back], target[held_back])
-        covered = _covers(rule, features).to_numpy()
-        if target[covered].sum() < min_support or target[covered].mean() < min_precision:
-            break
+        for clearance in CLEARANCES:
+            if grown := _grow(features[~held_back], target[~held_back], clearance):
+                pruned = _prune(grown, features[held_back], target[held_back])
+                caught = target[_covers(pruned, features)]
+                if caught.sum() >= max(min_support, min_precision * len(caught)):
+                    return pruned
+        return ()
+
+    rules = []
+    while rule := next_rule():
         rules.append(rule)
-        features, target = features[~covered], target[~covered]
+        spared = ~_covers(rule, features).to_numpy()
+        features, target = features[spared], target[spared]
     return DecisionList(tuple(rules))
