@@ -42,6 +42,11 @@ def _every_salt(salts: Column) -> Column:
 
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join that spreads each hot key of ``left`` over many tasks."""
+    keys = [side.select(*on) for side in (left, right)]
+    if keys[0].dtypes != keys[1].dtypes:
+        # Hot keys are known by their hashes, and one value hashes differently as an int and as a long.
+        widened = {name: F.col(name).cast(kind) for name, kind in keys[0].union(keys[1]).dtypes}
+        left, right = left.withColumns(widened), right.withColumns(widened)
     hot = find_hot_keys(left, on)
     if not hot:
         return left.join(right, list(on), how)

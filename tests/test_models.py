@@ -139,6 +139,15 @@ def test_recommendations_beat_the_most_popular_committees(spark, medium):
     assert hits >= 1.1 * popular_hits
 
 
+def test_a_recommendation_can_come_from_a_distant_neighbour(spark, tmp_path):
+    closest = [f"C{number}" for number in range(10, 25)]
+    slates = [closest] * 5 + [[*closest, "C99"]] + [[f"C{number}"] for number in range(1, 7) for _ in range(2)]
+    support = [(donor, committee) for donor, slate in enumerate(slates) for committee in slate]
+    rows = [gift(n, f"D{donor}, A", cmte_id=committee) for n, (donor, committee) in enumerate(support)]
+    lists = models.committee_recommendations(spark, write_tables(tmp_path, contributions_2018=rows).path)
+    assert lists.where("person_key = '01001+a+d0' AND place = 1").first().recipient_id == "C99"
+
+
 def test_recommendations_run_short_only_when_no_committee_is_left(spark, awkward, as_if_large):
     check_recommendations(spark, awkward)
 

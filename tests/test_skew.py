@@ -30,6 +30,11 @@ def test_salted_join_equals_the_plain_join(spark, lopsided, as_if_large, how):
     assert_same_rows(salted_join(lopsided, right, ["key"], how), lopsided.join(right, "key", how))
 
 
+def test_salted_join_matches_keys_of_different_widths(spark, lopsided, as_if_large):
+    right = spark.range(500).selectExpr("int(id) AS key")
+    assert_same_rows(salted_join(lopsided, right, ["key"]), lopsided.join(right, "key"))
+
+
 def test_many_to_many_join_equals_the_plain_join(spark, lopsided, as_if_large):
     right = spark.range(200).selectExpr("CASE WHEN id < 20 THEN 0 WHEN id < 90 THEN 1 ELSE id END AS key", "id AS n")
     assert_same_rows(many_to_many_join(lopsided, right, ["key"]), lopsided.join(right, "key"))
