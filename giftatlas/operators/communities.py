@@ -53,15 +53,15 @@ def _best_moves(edges: DataFrame, members: DataFrame, chance: float) -> Step:
     return step
 
 
-def _circles(edges: DataFrame, chance: float) -> DataFrame:
+def _settled(edges: DataFrame, first: Step, chance: float) -> DataFrame:
     """The groups after single nodes have moved until none wants to, or until a step no longer raises the modularity."""
-    taken = _best_moves(edges, _alone(edges), chance)
-    upcoming = _best_moves(edges, _with_volumes(taken.choices), chance)
+    taken, upcoming = first, _best_moves(edges, _with_volumes(first.choices), chance)
     while upcoming.moved:
         following = _best_moves(edges, _with_volumes(upcoming.choices), chance)
         if following.inside <= upcoming.inside:
             break
-        release(taken.choices)
+        if taken is not first:
+            release(taken.choices)
         taken, upcoming = upcoming, following
     return taken.choices
 
@@ -72,16 +72,18 @@ def _renamed(rows: DataFrame, column: str, choices: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.col("group")).select(*rows.columns)
 
 
-def circles_and_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
-    """Each ``node`` with its close-knit ``circle``, and the ``community`` of circles that this belongs to.
+def communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
+    """Each ``node`` with its ``community``, and its ``hub``: the single node, or itself, that pulls on it most.
 
-    Circles form as single nodes move. Then whole groups merge, on an ever smaller graph, until none gains by it.
-    A higher ``resolution`` gives smaller groups.
+    First single nodes move. Then whole groups merge, on an ever smaller graph, until none gains by it. A higher
+    ``resolution`` gives smaller groups.
     """
     edges, total = materialize_and_measure(edges, "edges", "greatest(sum(weight), 1)")
     chance = resolution / total
-    choices = _circles(edges, chance)
-    result = choices.selectExpr("node", "group AS circle", "group AS community")
+    first = _best_moves(edges, _alone(edges), chance)
+    choices = _settled(edges, first, chance)
+    hubs = first.choices.selectExpr("node", "group AS hub")
+    result = choices.selectExpr("node", "group AS community").join(hubs, "node")
     while True:
         between_groups = _renamed(_renamed(edges, "node", choices), "other", choices).groupBy("node", "other")
         finer, edges = edges, materialize(between_groups.agg(F.sum("weight").alias("weight")), "edges")

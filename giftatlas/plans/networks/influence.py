@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftatlas.defaults import CURRENT_CYCLE, CYCLES
-from giftatlas.operators.communities import circles_and_communities
+from giftatlas.operators.communities import communities
 from giftatlas.operators.cooccurrence import shared_donors
 from giftatlas.operators.gifts import support_links
 from giftatlas.operators.joins import skew_safe_join
@@ -54,24 +54,22 @@ def committee_communities(
 ) -> DataFrame:
     """Every recipient with the committees that it shares more donors with than their sizes would explain.
 
-    A community is a broad camp. It is made of circles, such as a slate and the committees around it. Each group is
-    named for its member with the most donors. A recipient that shares no donor is a community of its own.
+    A community is a broad camp. It is made of circles: its members that are drawn most to one and the same committee.
+    Each group is named for its member with the most donors. A recipient that shares no donor is a community of its own.
     """
     links = materialize(support_links(read_donor_gifts(spark, data, cycles)), "links")
     edges = shared_donors(links).selectExpr("recipient_id AS node", "other_id AS other", "shared AS weight")
-    groups = circles_and_communities(edges, resolution).withColumnRenamed("node", "recipient_id")
-    levels = ("community", "circle")
     members = materialize(
         links.groupBy("recipient_id")
         .agg(F.count("*").alias("donors"))
-        .join(groups, "recipient_id", "left")
-        .withColumns({level: F.coalesce(level, "recipient_id") for level in levels}),
+        .join(communities(edges, resolution).withColumnRenamed("node", "recipient_id"), "recipient_id", "left")
+        .withColumns({name: F.coalesce(name, "recipient_id") for name in ("community", "hub")}),
         "members",
     )
 
     largest = F.min(F.struct(-F.col("donors"), "recipient_id"))["recipient_id"]
     result = members
-    for level in levels:
-        names = members.groupBy(level).agg(largest.alias(f"{level}_id"), F.count("*").alias(f"{level}_size"))
-        result = skew_safe_join(result, names, level).drop(level)
-    return result
+    for level, group in {"community": ["community"], "circle": ["community", "hub"]}.items():
+        names = members.groupBy(*group).agg(largest.alias(f"{level}_id"), F.count("*").alias(f"{level}_size"))
+        result = skew_safe_join(result, names, group)
+    return result.drop("community", "hub")
