@@ -36,10 +36,11 @@ def as_nodes(items: DataFrame, label: str) -> DataFrame:
 
 def shared_buckets(keys: DataFrame) -> DataFrame:
     """The rows of ``node`` and ``bucket`` whose bucket has other nodes too, with its first ``pivot``."""
-    buckets = keys.groupBy("bucket").agg(F.count("*").alias("size"), F.min_by("node", F.expr(DRAW)).alias("pivot"))
-    pivots = materialize(buckets.where("size > 1").drop("size"), "pivots")
-    members = materialize(skew_safe_join(keys, pivots, "bucket"), "members")
-    release(pivots)
+    shared = materialize(keys.groupBy("bucket").count().where("count > 1").select("bucket"), "buckets")
+    sharing = materialize(skew_safe_join(keys, shared, "bucket", "left_semi"), "members")
+    pivots = gathered_if_small(sharing).groupBy("bucket").agg(F.min_by("node", F.expr(DRAW)).alias("pivot"))
+    members = materialize(skew_safe_join(sharing, pivots, "bucket"), "members")
+    release(shared, sharing)
     return members
 
 
