@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftatlas.operators.components import connected_components
-from giftatlas.operators.joins import broadcast_if_small, many_to_many_join, skew_safe_join
+from giftatlas.operators.joins import broadcast_if_small, many_to_many_join, salted_join, skew_safe_join
 from giftatlas.operators.skew import gathered_if_small, is_small
 from giftatlas.sources.workspace import materialize, materialize_and_measure, release
-from giftatlas.tuning import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from giftatlas.tuning import HOT_KEY_ROWS, SHUFFLE_PARTITIONS, SMALL_BYTES
 
 Test = Callable[[Column, Column], Column]
 
@@ -48,15 +48,24 @@ def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
     return rows.toDF(*(name if name in shared else f"other_{name}" for name in rows.columns))
 
 
+def _may_broadcast(items: DataFrame) -> bool:
+    """Near copies compress so well that small files prove too little: the texts themselves are measured too."""
+    if not is_small(items):
+        return False
+    (text_bytes,) = items.coalesce(1).selectExpr("coalesce(sum(octet_length(text)), 0)").first()
+    return text_bytes <= 2 * SMALL_BYTES.value(items.sparkSession)
+
+
 def _merges(pairs: DataFrame, items: DataFrame, linked: Column) -> DataFrame:
     """Which groups become one through the pairs that are ``linked``: the new ``component`` of each such ``node``."""
     # Pairs are small but costly to test, so Spark must not gather them in few tasks by their size.
     pairs = pairs.repartition(SHUFFLE_PARTITIONS.value(pairs.sparkSession), "node", "other_node")
     pairs = pairs.select("node", "component", "other_node", "other_component").distinct()
+    join = skew_safe_join
+    if not _may_broadcast(items):
+        pairs, join = materialize(pairs, "pairs"), salted_join
     items = items.selectExpr("node", "struct(traits, text) AS item")
-    if not is_small(items):
-        pairs = materialize(pairs, "pairs")
-    compared = skew_safe_join(skew_safe_join(pairs, items, "node"), _as_other(items), "other_node")
+    compared = join(join(pairs, items, ["node"]), _as_other(items), ["other_node"])
     merges = connected_components(compared.where(linked).select("component", "other_component"))
     release(pairs)
     return merges
