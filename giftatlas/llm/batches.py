@@ -1,13 +1,16 @@
 """Running NumPy code over columns in slices of bounded size."""
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
 # A task's memory follows these bounds, or its longest single text, and not the size of Spark's Arrow batches.
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
@@ -42,6 +45,21 @@ def over_texts(
     return F.arrow_udf(run, result_type)(F.struct(*map(as_text, texts)))
 
 
+def per_worker(build: Callable[[], Built]) -> Callable[[], Built]:
+    """A function that gives ``build()``, called once per Python worker and not per task.
+
+    A worker keeps the value of a broadcast from one task to the next, so an empty one serves as the place for it.
+    """
+    slot = SparkSession.active().sparkContext.broadcast([])
+
+    def built() -> Built:
+        if not slot.value:
+            slot.value.append(build())
+        return slot.value[0]
+
+    return built
+
+
 def struct_of(**fields) -> pa.StructArray:
     """An Arrow struct from arrays of equal length."""
     return pa.record_batch(fields).to_struct_array()

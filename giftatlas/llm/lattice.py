@@ -1,23 +1,22 @@
 """All ways to cut words into pieces, and the search for the best of them.
 
-No piece reaches across the start of a word, so a text's lattice is a chain of word lattices and each different word
-of a slice of texts is searched once. The words lie end to end in one set of arrays, and advance together.
+No piece reaches across the start of a word, so a text's lattice is a chain of word lattices, and a task need search
+each different word only once. The words lie end to end in one set of arrays, and advance together.
 """
 
 import heapq
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from giftatlas.llm.batches import code_points, offsets_of
+from giftatlas.llm.batches import code_points, list_of, offsets_of, struct_of
 from giftatlas.llm.vocabulary import SPACE, Vocabulary
 from giftatlas.llm.words import Words
 
-# Larger slices repeat more of their words; the lattice takes about 200 bytes per character of the different ones.
-SLICE_BYTES = 1 << 22
+REMEMBERED_BYTES = 48 << 20
 
 # What a piece costs where a byte-pair model's merges would not produce it: more than any scores can make up for.
 MERGE_PENALTY = 1e12
@@ -32,18 +31,38 @@ def piece_words(vocabulary: Vocabulary, texts: pa.Array) -> Words:
     is_cut[1:-1] = is_space[1:] & ~is_space[:-1] & vocabulary.splits_at_spaces
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined)).dictionary_encode()
+    occurrences = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
+    words = occurrences.dictionary_encode()
     counts = np.diff(np.searchsorted(cuts, text_starts))
     spellings = pc.replace_substring(words.dictionary, " ", SPACE)
     return Words(spellings, words.indices.to_numpy(), np.repeat(np.arange(len(texts)), counts), counts)
 
 
+class WordMemory:
+    """Calls ``compute`` only for the words that it has not seen lately."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
+        self.compute, self.words = compute, pa.array([], pa.large_string())
+        self.results = compute(self.words)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        places = pc.fill_null(pc.index_in(words, self.words), -1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, new])
+        self.results = pa.concat_arrays([self.results, self.compute(new)])
+        results = self.results.take(places)
+        if self.words.nbytes + self.results.nbytes > REMEMBERED_BYTES:
+            self.words, self.results = words, results
+        return results
+
+
 class Lattice:
     """The lattices of some words after the forward pass of Viterbi's algorithm.
 
-    Word ``i`` runs from position ``firsts[i]`` to ``lasts[i]``. Edge ``j`` is the piece ``pieces[j]`` from ``starts[j]``
-    to ``ends[j]``, worth ``scores[j]``. Per position, ``best`` is the greatest score of a path there from the start of
-    its word, ``counts`` the number of ids on that path, and ``final`` the path's last piece.
+    Word ``i`` runs from position ``firsts[i]`` to ``lasts[i]``. Edge ``j`` is the piece ``pieces[j]`` from
+    ``starts[j]`` to ``ends[j]``, worth ``scores[j]``. Per position, ``best`` is the greatest score of a path there from
+    the start of its word, ``counts`` the number of ids on that path, and ``final`` the path's last piece.
 
     Ties go as in SentencePiece: edges are tried in the order of their starts, and only a strictly better one displaces
     another. With ``follow_merges``, pieces that a byte-pair model would not produce there are penalised, which makes
@@ -71,6 +90,7 @@ class Lattice:
         self.best[self.firsts] = 0
         self.counts = np.zeros(len(self.text), np.int32)
         self.final = np.full(len(self.text), vocabulary.unknown, np.int32)
+        self._merged = np.zeros(len(self.text), bool)
         depths = self.starts - np.repeat(self.firsts, lengths + 1)[self.starts]
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
         for first, last in itertools.pairwise(offsets_of(np.bincount(depths))):
@@ -80,7 +100,12 @@ class Lattice:
         """Try edges that all start equally far into their words, so that no two of them end at one position."""
         starts, ends, pieces = self.starts[edges], self.ends[edges], self.pieces[edges]
         if follow_merges:
-            self.scores[edges[~self.vocabulary.may_follow(self.final[starts], pieces)]] -= MERGE_PENALTY
+            # Merging ends each beginning of a word with exactly one piece: the single character if no longer one.
+            produced = ~self._merged[ends]
+            doubtful = np.flatnonzero(produced & (ends - starts > 1))
+            produced[doubtful] = self.vocabulary.may_follow(self.final[starts[doubtful]], pieces[doubtful])
+            self._merged[ends[produced]] = True
+            self.scores[edges[~produced]] -= MERGE_PENALTY
         reached = self.best[starts] + self.scores[edges]
         better = np.flatnonzero(reached > self.best[ends])
         starts, ends, pieces = starts[better], ends[better], pieces[better]
@@ -102,40 +127,47 @@ class Lattice:
                 ids.append(piece)
         return ids
 
+    def regrets(self) -> np.ndarray:
+        """How much worse each edge reaches its end than the best path does."""
+        return self.best[self.ends] - (self.best[self.starts] + self.scores)
 
-class PathSearch:
-    """Reads paths off a lattice, backwards from the ends of its words.
+    def best_counts(self) -> pa.Array:
+        """Per word, the number of ids on its best path."""
+        return pa.array(self.counts[self.lasts])
 
-    An edge's regret is how much worse it reaches its end than the best path does. A path scores the best score less
-    its regrets, so ordering partial paths by regret is A* with the forward scores as an exact heuristic.
-    """
+    def best_paths(self) -> pa.StructArray:
+        """Per word, the ``ids`` and ``score`` of its best path, and the ``margin`` to its second-best."""
+        vocabulary, others = self.vocabulary, self.pieces != self.final[self.ends]
+        detours = np.full(len(self.text), np.inf)
+        np.minimum.at(detours, self.ends[others], self.regrets()[others])
 
-    def __init__(self, lattice: Lattice):
-        self.lattice = lattice
-        by_end = np.argsort(lattice.ends, kind="stable")
-        self.starts, self.pieces, ends = lattice.starts[by_end], lattice.pieces[by_end], lattice.ends[by_end]
-        self.regrets = lattice.best[ends] - (lattice.best[self.starts] + lattice.scores[by_end])
-        self.arrivals = offsets_of(np.bincount(ends, minlength=len(lattice.text)))
-        self.detours = np.full(len(lattice.text), np.inf)
-        others = self.pieces != lattice.final[ends]
-        np.minimum.at(self.detours, ends[others], self.regrets[others])
-
-    def best_paths(self) -> tuple[pa.ListArray, np.ndarray]:
-        """Per word, the ids of its best path, and by how much its second-best path is worse."""
-        lattice, vocabulary = self.lattice, self.lattice.vocabulary
-        offsets = offsets_of(lattice.counts[lattice.lasts])
-        ids, margins = np.empty(offsets[-1], np.int32), np.full(len(lattice.lasts), np.inf)
-        words, ends = np.arange(len(lattice.lasts)), lattice.lasts
+        offsets = offsets_of(self.counts[self.lasts])
+        ids, margins = np.empty(offsets[-1], np.int32), np.full(len(self.lasts), np.inf)
+        words, ends = np.arange(len(self.lasts)), self.lasts
         while len(words):
-            pieces, stops = lattice.final[ends], offsets[words] + lattice.counts[ends]
-            ids[stops - 1], margins[words] = pieces, np.minimum(margins[words], self.detours[ends])
+            pieces, stops = self.final[ends], offsets[words] + self.counts[ends]
+            ids[stops - 1], margins[words] = pieces, np.minimum(margins[words], detours[ends])
             for at in np.flatnonzero(pieces == vocabulary.unknown):
-                spelled = lattice.spell([(ends[at] - 1, vocabulary.unknown)])
+                spelled = self.spell([(ends[at] - 1, vocabulary.unknown)])
                 ids[stops[at] - len(spelled) : stops[at]] = spelled
             ends = ends - vocabulary.lengths[pieces]
-            unfinished = ends > lattice.firsts[words]
+            unfinished = ends > self.firsts[words]
             words, ends = words[unfinished], ends[unfinished]
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids), margins
+        return struct_of(ids=list_of(ids, np.diff(offsets)), score=self.best[self.lasts], margin=margins)
+
+
+class PathSearch:
+    """Backward A* search from the end of a word.
+
+    A path scores the best score less the regrets of its edges. So ordering partial paths by their regret so far is
+    ordering them by their score plus the forward score of what is left, which is an exact heuristic.
+    """
+
+    def __init__(self, lattice: Lattice):
+        by_end = np.argsort(lattice.ends, kind="stable")
+        self.lattice, self.arrivals = lattice, offsets_of(np.bincount(lattice.ends, minlength=len(lattice.text)))
+        self.pieces, self.starts = lattice.pieces[by_end], lattice.starts[by_end]
+        self.regrets = lattice.regrets()[by_end]
 
     def ranked_paths(self, word: int) -> Iterator[tuple[float, list[int]]]:
         """The regret and ids of every path through a word, from the best on; the first is that of ``best_paths``."""

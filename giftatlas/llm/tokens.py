@@ -1,26 +1,15 @@
-"""Counting, encoding and decoding with a SentencePiece model, of the unigram or the byte-pair kind.
+"""Counting, encoding and decoding with a SentencePiece model, of the unigram or the byte-pair kind."""
 
-Counts and best encodings equal the model's own. ``follow_merges=False`` reads a byte-pair vocabulary as a unigram one
-instead, with its merge priorities as scores.
-"""
+from collections.abc import Iterator
 
-import functools
-import heapq
-import itertools
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from giftatlas.llm.batches import list_of, offsets_of, over_texts, struct_of
-from giftatlas.llm.lattice import SLICE_BYTES, Lattice, PathSearch, piece_words
-from giftatlas.llm.vocabulary import SPACE, Vocabulary, read_model
+from giftatlas.llm.batches import over_texts, per_worker
+from giftatlas.llm.segmenter import Segmenter
+from giftatlas.llm.vocabulary import read_model
 
-ALTERNATIVE = pa.struct({"score": pa.float64(), "start": pa.int32(), "length": pa.int32(), "ids": pa.list_(pa.int32())})
 ENCODING = {
     "ids": "array<int>",
     "n_tokens": "long",
@@ -28,81 +17,32 @@ ENCODING = {
     "alternatives": "array<struct<score: double, start: int, length: int, ids: array<int>>>",
     "round_trip": "boolean",
 }
+
+# A lattice takes about 200 bytes per character of the words that are new in a slice.
+SLICE_BYTES = 1 << 21
 DECODED_ROWS = 512
 
 
-def _next_best(margins: np.ndarray, paths_of: Callable[[int], list], count: int) -> list[tuple[float, dict]]:
-    """The ``count`` segmentations of a text that follow the best: regret, and the other ids of each word they change.
+class Tokenizer:
+    """A SentencePiece model, from the bytes of its file. Counts and best encodings equal the model's own.
 
-    A word whose margin is not among the ``count`` least cannot appear in them, since that many single changes are as
-    good. So only those few words are searched further, and their paths combined.
+    With ``follow_merges=False`` a byte-pair vocabulary is read as a unigram one, whose scores are the merge priorities.
     """
-    combined = [(0.0, {})]
-    for place in np.argsort(margins, kind="stable")[:count].tolist():
-        changes = [
-            (regret + more, changed | {place: ids}) for regret, changed in combined for more, ids in paths_of(place)[1:]
-        ]
-        combined = heapq.nsmallest(count + 1, combined + changes, key=lambda candidate: candidate[0])
-    return combined[1:]
 
-
-@dataclass
-class Tokenizer:
-    """A SentencePiece model, as the bytes of its file. Each task builds its own vocabulary from them."""
-
-    model: bytes
-    follow_merges: bool = True
+    def __init__(self, model: bytes, follow_merges: bool = True):
+        self._segmenter = per_worker(lambda: Segmenter(model, follow_merges))
 
     @classmethod
     def from_file(cls, path: str | None = None, follow_merges: bool = True) -> "Tokenizer":
         return cls(read_model(path), follow_merges)
 
-    @functools.cached_property
-    def _vocabulary(self) -> Vocabulary:
-        return Vocabulary(self.model)
-
-    def _count(self, texts: pa.Array) -> pa.Array:
-        words = piece_words(self._vocabulary, texts)
-        lattice = Lattice(self._vocabulary, words.vocabulary, self.follow_merges)
-        return pa.array(words.total(pa.array(lattice.counts[lattice.lasts])))
-
     def count_tokens(self, documents: DataFrame, *, text_column: str = "text") -> DataFrame:
         """Add ``n_tokens``, the length of each whole text's encoding, without ever building that encoding.
 
         The forward pass carries the count along with the score. A null or empty text has 0 tokens.
         """
-        return documents.withColumn("n_tokens", over_texts(self._count, "long", text_column, slice_bytes=SLICE_BYTES))
-
-    def _encode(self, texts: pa.Array, n_best: int) -> pa.Array:
-        words = piece_words(self._vocabulary, texts)
-        lattice = Lattice(self._vocabulary, words.vocabulary, self.follow_merges)
-        search = PathSearch(lattice)
-        spellings, margins = search.best_paths()
-        paths_of = functools.cache(lambda word: list(itertools.islice(search.ranked_paths(word), n_best)))
-
-        spelled = spellings.take(words.ids)
-        ids, word_starts, text_starts = spelled.flatten().to_numpy(), spelled.offsets.to_numpy(), offsets_of(words.counts)
-        scores = np.bincount(words.owner, lattice.best[lattice.lasts][words.ids], len(texts)).astype(float)
-
-        def alternatives(score: float, first: int, stop: int) -> Iterator[tuple]:
-            own, starts = words.ids[first:stop], word_starts[first : stop + 1]
-            for regret, changed in _next_best(margins[own], lambda place: paths_of(own[place]), n_best - 1):
-                low, high = min(changed), max(changed) + 1
-                stretch = ids[starts[low] : starts[high]].tolist()
-                for place in sorted(changed, reverse=True):
-                    stretch[starts[place] - starts[low] : starts[place + 1] - starts[low]] = changed[place]
-                yield score - regret, starts[low] - starts[0], starts[high] - starts[low], stretch
-
-        n_tokens = np.diff(word_starts[text_starts]).astype(np.int64)
-        encoded = list_of(ids, n_tokens)
-        others = [list(alternatives(*text)) for text in zip(scores, text_starts, text_starts[1:])]
-        return struct_of(
-            ids=encoded,
-            n_tokens=n_tokens,
-            score=scores,
-            alternatives=pa.array(others, pa.list_(ALTERNATIVE)),
-            round_trip=pc.equal(self._decode(encoded), texts),
-        )
+        counts = over_texts(lambda texts: self._segmenter().count(texts), "long", text_column, slice_bytes=SLICE_BYTES)
+        return documents.withColumn("n_tokens", counts)
 
     def encode(self, documents: DataFrame, n_best: int = 4, *, text_column: str = "text") -> DataFrame:
         """Add the ``n_best`` segmentations of each whole text.
@@ -115,24 +55,13 @@ class Tokenizer:
         """
         if n_best < 1:
             raise ValueError(f"n_best must be at least 1, got {n_best}")
-        fields = ", ".join(f"{name} {kind}" for name, kind in ENCODING.items())
-        encoding = over_texts(lambda texts: self._encode(texts, n_best), fields, text_column, slice_bytes=SLICE_BYTES)
-        return documents.withColumns({name: encoding[name] for name in ENCODING})
 
-    def _decode(self, encoded: pa.ListArray) -> pa.Array:
-        vocabulary = self._vocabulary
-        ids, lengths = pc.fill_null(encoded.flatten(), -1).to_numpy(), pc.fill_null(encoded.value_lengths(), 0).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(vocabulary.pieces)), ids, vocabulary.unknown)
-        surfaces = list_of(vocabulary.surfaces.take(ids), lengths)
-        texts = pc.binary_join(surfaces, pa.scalar(b"", pa.large_binary())).to_pylist()
-        adds_space = vocabulary.processor.normalize("a").startswith(SPACE)
+        def encode(texts: pa.Array) -> pa.Array:
+            return self._segmenter().encode(texts, n_best)
 
-        def readable(text: bytes, own: np.ndarray) -> str:
-            opening = next((vocabulary.pieces[id_] for id_ in own if vocabulary.surfaces[id_].as_py()), "")
-            return text[adds_space and opening.startswith(SPACE) :].decode(errors="replace")
-
-        decoded = map(readable, texts, np.split(ids, np.cumsum(lengths)))
-        return pa.array(list(decoded), pa.string(), mask=encoded.is_null().to_numpy(zero_copy_only=False))
+        fields = ", ".join(f"{name} {kind}" for name, kind in ENCODING.items())
+        encoding = over_texts(encode, fields, text_column, slice_bytes=SLICE_BYTES)
+        return documents.withColumns({name: encoding[name] for name in ENCODING})
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids; null for null.
@@ -143,7 +72,7 @@ class Tokenizer:
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
                 for start in range(0, len(batch), DECODED_ROWS):
-                    yield self._decode(batch[start : start + DECODED_ROWS])
+                    yield self._segmenter().decode(batch[start : start + DECODED_ROWS])
 
         return F.arrow_udf(run, "string")(ids)
 
