@@ -25,6 +25,8 @@ def slices(columns: Sequence[pa.Array], slice_bytes: int = SLICE_BYTES) -> Itera
         stop = min(np.searchsorted(ends, ends[start] + slice_bytes, "right"), start + SLICE_ROWS)
         yield [column[start:stop] for column in columns]
         start = stop
+    # Python workers outlive their tasks, and Arrow would let each sit on the most memory it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def as_text(column: Column | str) -> Column:

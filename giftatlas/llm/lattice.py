@@ -12,11 +12,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from giftatlas.llm.batches import code_points, list_of, offsets_of, struct_of
+from giftatlas.llm.batches import code_points, list_of, offsets_of, slices, struct_of
 from giftatlas.llm.vocabulary import SPACE, Vocabulary
 from giftatlas.llm.words import Words
 
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 16 << 20
+
+# A lattice takes about 200 bytes per character of its words.
+LATTICE_BYTES = 1 << 17
 
 # What a piece costs where a byte-pair model's merges would not produce it: more than any scores can make up for.
 MERGE_PENALTY = 1e12
@@ -39,21 +42,27 @@ def piece_words(vocabulary: Vocabulary, texts: pa.Array) -> Words:
 
 
 class WordMemory:
-    """Calls ``compute`` only for the words that it has not seen lately."""
+    """Calls ``compute``, a few words at a time, only for the words that it does not remember."""
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array]):
-        self.compute, self.words = compute, pa.array([], pa.large_string())
+        self.compute, self.words, self.uses = compute, pa.array([], pa.large_string()), np.zeros(0, np.int32)
         self.results = compute(self.words)
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        places = pc.fill_null(pc.index_in(words, self.words), -1).to_numpy().copy()
+        # The few words asked for make the smaller hash table, so the remembered ones are looked up among them.
+        asked = pc.fill_null(pc.index_in(self.words, words), -1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(new))
-        self.words = pa.concat_arrays([self.words, new])
-        self.results = pa.concat_arrays([self.results, self.compute(new)])
+
+        computed = (self.compute(part) for (part,) in slices([new], LATTICE_BYTES))
+        self.words, self.results = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.results, *computed])
+        self.uses = np.pad(self.uses + (asked >= 0), (0, len(new)))
         results = self.results.take(places)
-        if self.words.nbytes + self.results.nbytes > REMEMBERED_BYTES:
-            self.words, self.results = words, results
+        while self.words.nbytes + self.results.nbytes > REMEMBERED_BYTES:
+            kept = np.sort(np.argsort(-self.uses)[: len(self.uses) * 2 // 3])
+            self.words, self.results, self.uses = self.words.take(kept), self.results.take(kept), self.uses[kept]
         return results
 
 
