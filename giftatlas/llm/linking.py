@@ -142,6 +142,11 @@ def linked_groups(members: DataFrame, items: DataFrame, could_link: Test, is_lin
     return groups
 
 
+def with_links(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups``, which is used up, after joining each ``component`` of ``links`` with its ``other_component``."""
+    return _merged(groups, connected_components(links))
+
+
 def with_leaders(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     """Add ``leader`` to stored rows of ``node`` and ``first``: the least ``first`` in the node's group."""
     linked = materialize(nodes.select("node", "first").join(broadcast_if_small(groups), "node"), "linked")

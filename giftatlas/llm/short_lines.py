@@ -1,0 +1,51 @@
+"""Every pair of short lines within an edit distance, by a pigeonhole join on their characters (Pass-Join).
+
+Short lines have too few words for a SimHash and too few passages to choose from. But cut a line into one segment more
+than it may have edits, and any line within that distance holds one of the segments unchanged, near the same place.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from giftatlas.operators.joins import many_to_many_join
+
+# In characters: about nine words, and seven edits at a similarity of 0.85. Lookups grow with the cube of the edits.
+SHORT_LINE = 53
+
+
+def _segments(lines: DataFrame, most_edits: Callable[[Column], Column]) -> DataFrame:
+    """A row for each ``segment`` of a line of ``length`` characters, with its ``start`` and ``width``."""
+    return (
+        lines.withColumn("edits", most_edits(F.col("length")))
+        .where("edits >= greatest(length - traits, 1)")
+        .selectExpr("*", "explode(sequence(0, edits)) AS segment")
+        .selectExpr("*", "int(segment * length div (edits + 1)) AS start")
+        .selectExpr("*", "int((segment + 1) * length div (edits + 1)) - start AS width")
+    )
+
+
+def short_links(lines: DataFrame, most_edits: Callable[[Column], Column]) -> DataFrame:
+    """``component`` and ``other_component`` of all lines in different groups that are within ``most_edits``.
+
+    ``lines`` has ``component``, ``text`` and its length as ``traits``, which is at most ``SHORT_LINE``. ``most_edits``
+    is given the greater length of a pair.
+    """
+    longer = _segments(lines.withColumn("length", F.col("traits")), most_edits).selectExpr(
+        "xxhash64(length, segment, substr(text, start + 1, width)) AS piece",
+        "component AS other_component",
+        "text AS other_text",
+        "edits",
+    )
+    # Some whole segment has no more edits before it than segments, and likewise after it. That bounds its shift.
+    after, gap = "(edits - segment)", "(traits - length)"
+    shifts = f"sequence(greatest(-segment, {gap} - {after}), least(segment, {gap} + {after}))"
+    shorter = (
+        _segments(lines.selectExpr("*", f"explode(sequence(traits, {SHORT_LINE})) AS length"), most_edits)
+        .selectExpr("*", f"explode({shifts}) AS shift")
+        .selectExpr("xxhash64(length, segment, substr(text, start + shift + 1, width)) AS piece", "component", "text")
+    )
+    pairs = many_to_many_join(shorter, longer, ["piece"])
+    linked = pairs.where("component != other_component AND levenshtein(text, other_text, edits) >= 0")
+    return linked.select("component", "other_component")
