@@ -1,5 +1,7 @@
 """Session settings that change how the work is spread, and never what it returns."""
 
+import contextlib
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -20,3 +22,19 @@ SMALL_BYTES = Setting("spark.giftatlas.smallBytes", 10 * 1024 * 1024)
 HOT_KEY_ROWS = Setting("spark.giftatlas.hotKeyRows", 100_000)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
+
+@contextlib.contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Give session settings other values for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
