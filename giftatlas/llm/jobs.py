@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from giftatlas.llm import corpus
 from giftatlas.llm.embeddings import mark_duplicate_embeddings
+from giftatlas.llm.frames import sha256_of
+from giftatlas.llm.infilling import FillInMiddle
 from giftatlas.llm.language import fit_languages
 from giftatlas.llm.lines import drop_repeated_lines
 from giftatlas.llm.mixing import Recipe, Source, plan_mix
 from giftatlas.llm.near_duplicates import Similarity, mark_near_duplicates
 from giftatlas.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
 from giftatlas.llm.quality import judge_quality, learn_quality_rules
+from giftatlas.llm.sharding import Sharding, record_size
 from giftatlas.llm.tokens import Tokenizer
 from giftatlas.sources.readers import Data
+from giftatlas.sources.tables import output_path
+from giftatlas.sources.workspace import materialize
 
 
 def tiered_weights(sources: list[Source]) -> list[int]:
@@ -99,3 +104,36 @@ def embedding_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Every vector's group of near copies: those with a cosine of 0.9 or more, and chains of them."""
     embeddings = corpus.read(spark, data, "embeddings").select("vec_id", "embedding")
     return mark_duplicate_embeddings(embeddings).drop("embedding")
+
+
+def infilling_examples(spark: SparkSession, data: Data, *, seed: int = 1) -> DataFrame:
+    """How every document is cut and rearranged, with digests of the example and of the text restored from it."""
+    infilling = FillInMiddle(percent=90, spm_percent=20, seed=seed)
+    stored = materialize(infilling.compress(corpus.read_documents(spark, data).select("doc_id", "text")), "frames")
+    return infilling.rearrange(stored).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        sha256_of("output").alias("output_sha256"),
+        sha256_of(infilling.restore("output", "form")).alias("restored_sha256"),
+    )
+
+
+def shuffled_shards(spark: SparkSession, data: Data, *, shards: int = 24, output: str | None = None) -> DataFrame:
+    """Write the documents as shuffled shards, and list what the files hold: each record's place, size and checksum.
+
+    The ``law`` is that the shards have equal numbers of rows. One more shard would cut them all anew, so no row has a
+    ``grown_shard``. A null text has no bytes, and so the checksum 0.
+    """
+    written = Sharding(shards).write(corpus.read(spark, data, "documents"), output_path(spark, output, "shards"))
+    return written.select(
+        "doc_id",
+        record_size("text").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

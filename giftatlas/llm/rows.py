@@ -5,6 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from giftatlas.operators.joins import skew_safe_join
+from giftatlas.operators.ordered import with_running_total
+from giftatlas.sources.workspace import materialize, release
+
 
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
     """All columns folded into the struct ``row``, where they cannot clash with the ``working`` columns beside it."""
@@ -21,3 +25,27 @@ def unpack(packed: DataFrame, results: Mapping[str, Column]) -> DataFrame:
 def fingerprint(value: Column) -> Column:
     """A 128-bit stand-in for a large value, to group and join on."""
     return F.struct(F.xxhash64(value).alias("high"), F.xxhash64(F.lit(1), value).alias("low"))
+
+
+def with_distinct_lots(rows: DataFrame, *figures: str) -> tuple[DataFrame, DataFrame]:
+    """Packed rows with a ``lot`` of their own for each, and a stored table of just those lots and the ``figures``.
+
+    Rows that share their lot are numbered, and draw again by their number. So a heap of copies of any size is scattered
+    like other rows, and in the same way whenever it is read. All other rows stay where they are.
+    """
+    lots = materialize(rows.select("lot", *figures), "lots")
+    shared = materialize(lots.groupBy("lot").count().where("count > 1").select("lot"), "shared-lots")
+    if shared.isEmpty():
+        return rows, lots
+
+    sharing = skew_safe_join(rows, shared, "lot", "left_semi")
+    ties = {"_hash": F.xxhash64(F.col("row").cast("string")), "_serial": F.monotonically_increasing_id()}
+    sharing = materialize(sharing.withColumns(ties), "copies")
+    copies = with_running_total(sharing, ["lot"], list(ties), F.lit(1), "_copy")
+    copies = materialize(copies.withColumn("lot", F.xxhash64("lot", "_copy")), "copies")
+    release(sharing)
+
+    def redrawn(frame: DataFrame) -> DataFrame:
+        return skew_safe_join(frame, shared, "lot", "left_anti").unionByName(copies.select(*frame.columns))
+
+    return redrawn(rows), materialize(redrawn(lots), "lots")
