@@ -58,8 +58,8 @@ def spread_if_small(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if _sizes(frame)[0] < cores * LEAST_SPLIT_BYTES else frame
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[Column | str]) -> dict[int, float]:
-    """The hash and estimated row count of each hot key.
+def find_hot_keys(rows: DataFrame, key: Sequence[Column | str], derive: Plan = lambda rows: rows) -> dict[int, float]:
+    """The hash and estimated row count of each hot key. Keys that are costly to ``derive`` are made for a sample only.
 
     Only the ``MAX_HOT_KEYS`` heaviest are returned, so no other key has more than a ten-thousandth of the rows.
     """
@@ -67,7 +67,8 @@ def find_hot_keys(rows: DataFrame, key: Sequence[Column | str]) -> dict[int, flo
         return {}
     hot_rows = HOT_KEY_ROWS.value(rows.sparkSession)
     fraction = min(SAMPLED_ROWS_PER_HOT_KEY / hot_rows, 1.0)
-    counts = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*key)).agg((F.count("*") / fraction).alias("rows"))
+    sample = derive(rows.sample(fraction, seed=0))
+    counts = sample.groupBy(F.xxhash64(*key)).agg((F.count("*") / fraction).alias("rows"))
     return dict(counts.where(F.col("rows") >= hot_rows).orderBy(F.desc("rows")).take(MAX_HOT_KEYS))
 
 

@@ -7,9 +7,13 @@ import weakref
 from pyspark.sql import DataFrame, SparkSession
 
 from giftatlas.sources.files import OwnFolder
+from giftatlas.tuning import overridden
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark otherwise keeps a finished query's shuffle files until the driver happens to collect its garbage.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _stored: "weakref.WeakKeyDictionary[DataFrame, OwnFolder]" = weakref.WeakKeyDictionary()
 
 
@@ -40,14 +44,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return _scratch_folder(spark, label).path
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute a frame once into the shared folder and read it from there.
 
-    This cuts the lineage, and tells the planner the frame's true size.
+    This cuts the lineage, frees the shuffle files behind the frame, and tells the planner its true size.
     """
     spark = frame.sparkSession
     folder = _scratch_folder(spark, label)
-    frame.write.parquet(folder.path)
+    with overridden(spark, FREE_SHUFFLES):
+        frame.write.parquet(folder.path, compression=compression)
     stored = spark.read.schema(frame.schema).parquet(folder.path)
     _stored[stored] = folder
     return stored
