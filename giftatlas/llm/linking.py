@@ -29,9 +29,9 @@ FINISHING_PAIRS = 512
 DRAW = "xxhash64(node, 0)"
 
 
-def as_nodes(items: DataFrame, label: str) -> DataFrame:
+def as_nodes(items: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Store rows with a unique number, ``node``, which stays the same however often they are read."""
-    return materialize(items.withColumn("node", F.monotonically_increasing_id()), label)
+    return materialize(items.withColumn("node", F.monotonically_increasing_id()), label, compression)
 
 
 def shared_buckets(keys: DataFrame) -> DataFrame:
@@ -44,7 +44,8 @@ def shared_buckets(keys: DataFrame) -> DataFrame:
     return members
 
 
-def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
+def as_other(rows: DataFrame, *shared: str) -> DataFrame:
+    """The rows as the second side of a pair: all but the ``shared`` columns begin with ``other_``."""
     return rows.toDF(*(name if name in shared else f"other_{name}" for name in rows.columns))
 
 
@@ -56,7 +57,7 @@ def _may_broadcast(items: DataFrame) -> bool:
     return text_bytes <= 2 * SMALL_BYTES.value(items.sparkSession)
 
 
-def _merges(pairs: DataFrame, items: DataFrame, linked: Column) -> DataFrame:
+def verified_merges(pairs: DataFrame, items: DataFrame, linked: Column) -> DataFrame:
     """Which groups become one through the pairs that are ``linked``: the new ``component`` of each such ``node``."""
     # Pairs are small but costly to test, so Spark must not gather them in few tasks by their size.
     pairs = pairs.repartition(SHUFFLE_PARTITIONS.value(pairs.sparkSession), "node", "other_node")
@@ -65,7 +66,7 @@ def _merges(pairs: DataFrame, items: DataFrame, linked: Column) -> DataFrame:
     if not _may_broadcast(items):
         pairs, join = materialize(pairs, "pairs"), salted_join
     items = items.selectExpr("node", "struct(traits, text) AS item")
-    compared = join(join(pairs, items, ["node"]), _as_other(items), ["other_node"])
+    compared = join(join(pairs, items, ["node"]), as_other(items), ["other_node"])
     merges = connected_components(compared.where(linked).select("component", "other_component"))
     release(pairs)
     return merges
@@ -96,7 +97,7 @@ def _next_pass(members: DataFrame, groups: DataFrame, items: DataFrame, pivots:
 def _pivot_pairs(members: DataFrame, widest: int) -> DataFrame:
     """Each pivot with the members of other groups. The largest group meets only the pivots from outside it."""
     on, audiences = ["bucket", "outside"], "explode(if(outside, array(true, false), array(true))) AS outside"
-    pivots = _as_other(members.where("is_pivot").selectExpr("bucket", audiences, "node", "component", "traits"), *on)
+    pivots = as_other(members.where("is_pivot").selectExpr("bucket", audiences, "node", "component", "traits"), *on)
     if widest**2 > HOT_KEY_ROWS.value(members.sparkSession):
         pairs = many_to_many_join(members, pivots, on)
     else:
@@ -104,7 +105,7 @@ def _pivot_pairs(members: DataFrame, widest: int) -> DataFrame:
     return pairs.where("component != other_component AND (NOT is_pivot OR node < other_node)")
 
 
-def _merged(groups: DataFrame, merges: DataFrame) -> DataFrame:
+def merged_groups(groups: DataFrame, merges: DataFrame) -> DataFrame:
     """The groups under their new names. A node that had no group took part in the merges as a group of its own."""
     renamed = skew_safe_join(groups, merges.toDF("component", "merged"), "component", "left")
     renamed = renamed.selectExpr("node", "coalesce(merged, component) AS component")
@@ -125,7 +126,7 @@ def linked_groups(members: DataFrame, items: DataFrame, could_link: Test, is_lin
     own, other = F.col("item"), F.col("other_item")
     linked = could_link(own["traits"], other["traits"]) & is_link(own, other)
     promising = could_link(F.col("traits"), F.col("other_traits"))
-    groups = _merges(stars, items, linked)
+    groups = verified_merges(stars, items, linked)
 
     for number in itertools.count(1):
         earlier, (members, widest) = members, _next_pass(waiting, groups, items, PIVOT_GROWTH**number)
@@ -135,18 +136,13 @@ def linked_groups(members: DataFrame, items: DataFrame, could_link: Test, is_lin
         if not is_small(items):
             earlier, items = items, materialize(items.join(broadcast_if_small(members), "node", "left_semi"), "items")
             release(earlier)
-        groups = _merged(groups, _merges(_pivot_pairs(members, widest).where(promising), items, linked))
+        groups = merged_groups(groups, verified_merges(_pivot_pairs(members, widest).where(promising), items, linked))
         waiting = members.where("NOT is_pivot")
 
     release(items)
     return groups
 
 
-def with_links(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``groups``, which is used up, after joining each ``component`` of ``links`` with its ``other_component``."""
-    return _merged(groups, connected_components(links))
-
-
 def with_leaders(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     """Add ``leader`` to stored rows of ``node`` and ``first``: the least ``first`` in the node's group."""
     linked = materialize(nodes.select("node", "first").join(broadcast_if_small(groups), "node"), "linked")
