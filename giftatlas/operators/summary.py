@@ -2,11 +2,10 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftatlas.defaults import CURRENT_CYCLE, LISTED_GIFTS
-from giftatlas.functions.aggregates import greatest_k, least_k
 from giftatlas.functions.gifts import employment_label, gift_label, money_sum
 from giftatlas.operators.gifts import find_hot_donors, itemise
 from giftatlas.operators.joins import skew_safe_join
@@ -75,8 +74,9 @@ def _entries(
 ) -> DataFrame:
     """The rows from which a group's summary is made, partitioned by donor and bounded in number.
 
-    A gift of an ordinary donor is one entry: a candidate for the list (``_listed``), and a tally of itself with
-    ``_copies`` and the three measures. A hot donor's gifts are reduced across many tasks first.
+    A gift of an ordinary donor is one entry: a tally of itself with ``_copies`` and the three measures. A hot donor's
+    gifts are reduced across many tasks first. The first ``k`` gifts of a group in ``order`` are ``_listed``. They are
+    found by a sort, which can spill, so that no aggregate ever collects more than those.
     """
     entries = gifts.selectExpr(
         "*",
@@ -89,13 +89,19 @@ def _entries(
     if hot_donors:
         hot = is_hot(["person_key"], hot_donors)
         entries = entries.where(~hot).unionByName(_reduced(gifts.where(hot), group, order, k, detail))
-    return entries.repartition("person_key")
+    # Spark sorts fastest when the first key tells most rows apart.
+    within_donor = Window.partitionBy("person_key", *(name for name in group if name != "person_key"))
+    place = F.row_number().over(within_donor.orderBy(F.desc("_listed"), *order))
+    return entries.repartition("person_key").withColumn("_listed", F.col("_listed") & (place <= k))
 
 
-def giving_with_top_amounts(gifts: DataFrame, group: Sequence[str], k: int) -> DataFrame:
+def giving_with_top_amounts(
+    gifts: DataFrame, group: Sequence[str], k: int, hot_donors: Collection[int] | None = None
+) -> DataFrame:
     """``giving_stats`` for groups within a donor, plus ``top_amounts``: the ``k`` largest, descending."""
-    entries = _entries(gifts.select(*group, "amount"), find_hot_donors(gifts), group, [F.desc("amount")], k, detail=[])
-    top_amounts = greatest_k(F.when(F.col("_listed"), F.col("amount")), k)
+    hot_donors = find_hot_donors(gifts) if hot_donors is None else hot_donors
+    entries = _entries(gifts.select(*group, "amount"), hot_donors, group, [F.desc("amount")], k, detail=[])
+    top_amounts = F.sort_array(F.collect_list(F.when(F.col("_listed"), F.col("amount"))), asc=False)
     return entries.groupBy(*group).agg(*merged_measures(), top_amounts.alias("top_amounts"))
 
 
@@ -135,7 +141,7 @@ def cycle_summary(
     )
     # The labels of equal amounts sort as their committees' names do.
     order = _largest_first("label")
-    listed = least_k(F.when(F.col("_listed"), F.struct(*order)), k)
+    listed = F.sort_array(F.collect_list(F.when(F.col("_listed"), F.struct(*order))))
     return (
         _entries(labelled, find_hot_donors(gifts), DONOR_CYCLE, order, k, detail=["job"])
         .groupBy("person_key", "cycle")

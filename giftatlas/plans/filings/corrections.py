@@ -13,7 +13,7 @@ from giftatlas.operators.skew import stored_if_large
 from giftatlas.operators.summary import giving_stats
 from giftatlas.plans.inputs import read_donor_gifts, read_gifts
 from giftatlas.sources.readers import Data, read_table
-from giftatlas.sources.tables import REMOVED, OutputTable, output_path
+from giftatlas.sources.tables import OutputTable, output_path
 from giftatlas.sources.workspace import materialize, release
 
 FIGURES = ("total", "largest", "gifts")
@@ -56,13 +56,13 @@ def refresh_donor_totals(
     updates returns the same rows and leaves the totals as they are. The table of updates may grow between runs, but
     must keep its earlier rows.
 
-    The totals are kept in ``<output>/totals``, and the differences in ``<output>/changed``.
+    The totals are kept in ``<output>/totals/current``, and the differences in ``<output>/changed/current``.
     """
     folder = output_path(spark, output, "donor-totals")
     table = OutputTable(spark, f"{folder}/totals", key=["person_key"])
     filed = drop_copies(read_donor_gifts(spark, data, [cycle]), "person_key", "amount")
     filed = materialize(filed.drop("cycle"), "filed")
-    if not table.versions():
+    if not table.exists():
         table.upsert(_donor_totals(filed))
 
     updates = as_gifts(read_table(spark, data, "contribution_updates"))
@@ -74,7 +74,7 @@ def refresh_donor_totals(
     changed = OutputTable(spark, f"{folder}/changed").replace(_differences(_donor_totals(affected), current))
     outdated = _differences(table.read().join(broadcast_if_small(touched), "person_key", "left_semi"), current)
     new_figures = (f"new_{name} AS {name}" for name in FIGURES)
-    table.upsert(outdated.selectExpr("person_key", *new_figures, f"new_gifts IS NULL AS {REMOVED}"))
+    table.upsert(outdated.selectExpr("person_key", *new_figures), stays="gifts IS NOT NULL")
     release(filed, touched, affected, current)
     return changed
 

@@ -63,6 +63,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it is there already."""
+    file_system, hadoop_path = _open(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new path, which must be free."""
     file_system, hadoop_target = _open(spark, target)
@@ -79,9 +85,6 @@ class OwnFolder:
         self.path = f"{parent}/{self.name}"
         self._file_system, self._hadoop_path = _open(spark, self.path)
 
-    def size(self) -> int:
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
-
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
 

@@ -1,58 +1,53 @@
-"""Output tables that survive a stop at any moment.
+"""Output tables that any reader can open, and that survive a stop at any moment.
 
-Every write makes a numbered version in a new folder, and then a small file beside it that says it is finished::
+The rows always lie in ``current``, as an ordinary Spark output. A write is first finished elsewhere, and then published
+by renaming folders::
 
-    current/                                  the rows, as an ordinary Spark output that any reader can open
-    _versions/000000007-full-<id>.json        version 7 is finished, and here is its schema
-    _versions/000000006-full-<id>/            a version that is not, or no longer, in ``current``
+    current/                                  the rows
+    _versions/000000007-<id>/rows/            those of write 7, until they are published
+    _versions/000000007-<id>/finished.json    write 7 is whole; its schema, and which folders of ``current`` it fills
+    _replaced/000000007-<id>/                 what write 7 displaced, if another application had written it
 
-A finished replacement is renamed to ``current``, and a finished append to ``current/version=<number>``. Upserts stay
-in ``_versions`` as sets of changes, which ``read`` applies. Readers thus see the old rows or the new ones, never a
-mixture; only between the two renames of a replacement is there no ``current``, and ``read`` works even then.
+A stop before the note leaves the table as it was. After it, whoever opens the table next finishes the renames. A
+version number that is already taken is not written again, so a replayed micro-batch changes nothing.
 
-A version number that is already stored is not written again, so a replayed micro-batch changes nothing. A replaced
-version is removed if this application wrote it, and otherwise left in ``_versions``. A table has one writer at a time.
+Displaced rows are removed if this application wrote them. A table is open in one application at a time; all others
+just read ``current``.
 """
 
 import json
-import math
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from giftatlas.sources import files
 from giftatlas.sources.workspace import materialize, release, scratch_path
+from giftatlas.tuning import SHUFFLE_PARTITIONS
 
-REMOVED = "_removed"
-NAME_FILE = "_version"
-MARKER = re.compile(r"(?P<name>(?P<number>[0-9]{9})-(?P<kind>full|added|base|changes)-[0-9a-f]+)\.json")
+VERSION_NAME = re.compile(r"[0-9]{9}-[0-9a-f]+")
+NOTE, WHOLE, PART = "finished.json", "", "part"
 
-_replaceable: dict[str, files.OwnFolder] = {}
 
+@dataclass
+class OwnWrites:
+    """This application's last write to a table, and the folders of ``current`` that it has filled."""
 
-class Version(NamedTuple):
-    number: int
-    kind: str
-    name: str
-    folder: str
+    last: files.OwnFolder | None = None
+    folders: set[str] = field(default_factory=set)
 
 
-def _apply(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    untouched = rows.join(changes, list(key), "left_anti").select(*rows.columns)
-    return untouched.union(changes.where(~F.col(REMOVED)).select(*rows.columns))
+_own_writes: dict[str, OwnWrites] = {}
 
 
 @dataclass(frozen=True)
 class OutputTable:
     """The table at ``path``. The other fields say how to write it; reading needs none of them.
 
-    A table takes replacements, appends or upserts, but only one of these. Upserts and ``insert_new`` need a ``key``,
-    whose columns are never null.
+    A table takes replacements, appends or updates by ``key``, but only one of these. Key columns are never null.
     """
 
     spark: SparkSession
@@ -61,119 +56,139 @@ class OutputTable:
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
 
+    def __post_init__(self):
+        self._opened()
+
     @property
     def current(self) -> str:
-        """Where a plain reader finds the rows of a table that is replaced or appended to."""
+        """Where a plain reader finds the rows."""
         return f"{self.path}/current"
 
-    @property
-    def _store(self) -> str:
-        return f"{self.path}/_versions"
-
-    def _public_folder(self, number: int, kind: str) -> str:
-        return f"{self.current}/version={number}" if kind == "added" else self.current
-
-    def versions(self, before: float = math.inf) -> list[Version]:
-        """The finished versions that make up the table: the newest that has all rows, and those since."""
-        live, names = [], set(files.names_in(self.spark, self._store))
-        for marker in filter(None, map(MARKER.fullmatch, sorted(names, reverse=True))):
-            name, number, kind = marker["name"], int(marker["number"]), marker["kind"]
-            if number < before:
-                folder = f"{self._store}/{name}" if name in names else self._public_folder(number, kind)
-                live.append(Version(number, kind, name, folder))
-                if kind in ("full", "base"):
-                    break
-        return live[::-1]
-
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The current rows, or for appends and upserts those from just before version ``before``."""
-        versions = self.versions(before)
-        if not versions:
+    def exists(self) -> bool:
+        """Whether any write to the table has finished."""
+        return self._opened() is not None
+
+    def read(self) -> DataFrame:
+        """The current rows, with the columns and types that they were written with."""
+        note = self._opened()
+        if note is None:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        if versions[-1].kind != "changes":
-            return self._load(versions)
-        key = self._description(versions[-1])["key"]
-        newest = self._load(versions[1:]).groupBy(*key).agg(F.max_by(F.struct("*"), "_version").alias("row"))
-        return _apply(self._load(versions[:1]), newest.select("row.*"), key)
+        return self._load(note).drop(PART) if note["parts"] else self._load(note)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._write(rows, "full")
-        (version,), replaced = self.versions(), None
-        if files.exists(self.spark, self.current):
-            replaced = files.read_text(self.spark, f"{self.current}/{NAME_FILE}")
-            files.rename(self.spark, self.current, f"{self._store}/{replaced}")
-        files.rename(self.spark, version.folder, self.current)
-        if replaced in _replaceable:
-            _replaceable.pop(replaced).remove()
+        self._write(rows, self._next_version(), [WHOLE], self.partition_by)
         return self.read()
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows to the table."""
-        self._write(rows, "added", version)
-        for number, kind, _, folder in self.versions():
-            if folder != self._public_folder(number, kind):
-                files.rename(self.spark, folder, self._public_folder(number, kind))
+        """Add rows to the table, in the folder ``version=<number>``."""
+        if not self._is_replay(rows, version):
+            number = version or self._next_version()
+            folder = f"/version={number}"
+            self._write(rows, number, [folder], self.partition_by, into=folder)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not in the table yet."""
-        if self.versions():
+        if self.exists():
             rows = rows.join(self.read(), list(self.key), "left_anti").select(*rows.columns)
         self.append(rows)
 
-    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
-        """Add or replace rows by key, and drop those whose optional ``_removed`` column is true.
+    def update(
+        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], version: int | None = None
+    ) -> None:
+        """Rewrite the parts of the table in which the keys of ``changes`` lie, as ``merge(their rows, changes)``.
 
-        Only the changes are written. They are folded into a new base once together they outweigh the old one, so
-        over time the cost of an upsert follows its own size and not that of the table.
+        A key's hash puts it in a folder ``part=<number>``. There are as many of those as the session had shuffle
+        partitions when the table was made, which is how Spark divides the state of a stream too.
         """
-        stored = self.versions()
-        if REMOVED not in changes.columns:
-            changes = changes.withColumn(REMOVED, F.lit(False))
-        if not stored:
-            self._write(changes.where(~F.col(REMOVED)).drop(REMOVED), "base", version)
-        elif self._description(stored[-1])["bytes_so_far"] > 2 * self._description(stored[0])["bytes_so_far"]:
-            changes = materialize(changes, "changes")
-            self._write(_apply(self.read(), changes, self.key), "base", version)
-            release(changes)
-        else:
-            self._write(changes, "changes", version)
-
-    def _write(self, rows: DataFrame, kind: str, number: int | None = None) -> None:
-        stored = self.versions()
-        upcoming = stored[-1].number + 1 if stored else 0
-        if number is not None and number < upcoming:
-            # A replayed micro-batch must still be read to its end, or the stream does not save its state.
-            rows.write.format("noop").mode("append").save()
+        if self._is_replay(changes, version):
             return
-        number, earlier_bytes = number or upcoming, 0
-        if kind == "changes":
-            rows = rows.withColumn("_version", F.lit(number))
-            earlier_bytes = self._description(stored[-1])["bytes_so_far"]
-
-        folder = files.OwnFolder(self.spark, self._store, f"{number:09d}-{kind}")
+        note, changes = self._opened(), materialize(changes, "changes")
+        parts = note["parts"] if note else SHUFFLE_PARTITIONS.value(self.spark)
+        part = F.pmod(F.hash(*self.key), F.lit(parts))
+        touched = [number for (number,) in changes.select(part).distinct().collect()]
+        stored = self._load(note).where(F.col(PART).isin(touched)).drop(PART) if note else changes.limit(0)
+        rows = merge(stored, changes).repartition(parts, *self.key).withColumn(PART, part)
+        folders = [f"/{PART}={number}" for number in touched] if note else [WHOLE]
+        self._write(rows, version or self._next_version(), folders, [PART], parts=parts)
+        release(changes)
+
+    def upsert(self, changes: DataFrame, version: int | None = None, stays: Column | str = "true") -> None:
+        """Add or replace rows by key. A key whose new row fails the condition ``stays`` leaves the table."""
+
+        def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
+            return changed.where(stays).unionByName(stored.join(changed, list(self.key), "left_anti"))
+
+        self.update(changes, merge, version)
+
+    def _next_version(self) -> int:
+        note = self._opened()
+        return note["version"] + 1 if note else 0
+
+    def _is_replay(self, rows: DataFrame, version: int | None) -> bool:
+        if version is None or version >= self._next_version():
+            return False
+        # A replayed micro-batch must still be read to its end, or the stream does not save its state.
+        rows.write.format("noop").mode("append").save()
+        return True
+
+    def _opened(self) -> dict | None:
+        """The note of the last finished write, if any, once that write is published."""
+        for name in reversed(files.names_in(self.spark, f"{self.path}/_versions")):
+            folder = f"{self.path}/_versions/{name}"
+            if VERSION_NAME.fullmatch(name) and files.exists(self.spark, f"{folder}/{NOTE}"):
+                note = json.loads(files.read_text(self.spark, f"{folder}/{NOTE}"))
+                # Folders are published in order, so the last one tells whether any is left.
+                if note["folders"] and files.exists(self.spark, f"{folder}/rows{note['folders'][-1]}"):
+                    self._publish(note, own_folders=set())
+                return note
+        return None
+
+    def _publish(self, note: dict, own_folders: set[str]) -> None:
+        """Rename those folders of a finished write that are not in place yet."""
+        version = f"{self.path}/_versions/{note['name']}"
+        discarded = files.OwnFolder(self.spark, version, "discarded")
+        for folder in note["folders"]:
+            if files.exists(self.spark, f"{version}/rows{folder}"):
+                if files.exists(self.spark, self.current + folder):
+                    is_own = own_folders & {folder, WHOLE}
+                    aside = discarded.path if is_own else f"{self.path}/_replaced/{note['name']}"
+                    files.rename(self.spark, self.current + folder, aside + folder)
+                files.rename(self.spark, f"{version}/rows{folder}", self.current + folder)
+        discarded.remove()
+
+    def _write(
+        self, rows: DataFrame, number: int, folders: list[str], partition_by: Sequence[str], into=WHOLE, parts=0
+    ) -> None:
+        """Write rows ``into`` a folder of a new version, and let that version fill ``folders`` of ``current``."""
+        previous, own = self._opened(), _own_writes.pop(self.path, OwnWrites())
+        if not (previous and own.last and previous["name"] == own.last.name):
+            own = OwnWrites()
+
+        version = files.OwnFolder(self.spark, f"{self.path}/_versions", f"{number:09d}")
         writer = rows.write.format(self.file_format).options(**files.WRITE_OPTIONS[self.file_format])
-        writer.partitionBy(*self.partition_by).save(folder.path)
-        if kind == "full":
-            _replaceable[folder.name] = folder
-            files.write_text(self.spark, f"{folder.path}/{NAME_FILE}", folder.name)
-        description = {
+        writer.partitionBy(*partition_by).save(f"{version.path}/rows{into}")
+        for folder in folders:
+            # A part that has lost all its rows is replaced by an empty one.
+            files.make_folder(self.spark, f"{version.path}/rows{folder}")
+        note = {
+            "name": version.name,
+            "version": number,
+            "folders": folders,
+            "parts": parts,
             "format": self.file_format,
-            "key": list(self.key),
             "schema": rows.schema.jsonValue(),
-            "bytes_so_far": earlier_bytes + folder.size(),
         }
-        files.write_text(self.spark, f"{folder.path}.json", json.dumps(description))
+        files.write_text(self.spark, f"{version.path}/{NOTE}", json.dumps(note))
 
-    def _description(self, version: Version) -> dict:
-        return json.loads(files.read_text(self.spark, f"{self._store}/{version.name}.json"))
+        self._publish(note, own.folders)
+        if own.last:
+            own.last.remove()
+        _own_writes[self.path] = OwnWrites(version, own.folders | set(folders))
 
-    def _load(self, versions: Sequence[Version]) -> DataFrame:
-        description = self._description(versions[0])
-        file_format, schema = description["format"], StructType.fromJson(description["schema"])
-        # The option lets one scan cover several partitioned folders.
-        reader = self.spark.read.options(**files.READ_OPTIONS[file_format], ignoreInvalidPartitionPaths=True)
-        rows = reader.load([version.folder for version in versions], file_format, schema)
+    def _load(self, note: dict) -> DataFrame:
+        schema = StructType.fromJson(note["schema"])
+        rows = self.spark.read.load(self.current, note["format"], schema, **files.READ_OPTIONS[note["format"]])
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
 

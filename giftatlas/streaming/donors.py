@@ -1,20 +1,20 @@
 """Streams that follow each donor's giving.
 
-Their state is an aggregate of fixed size per key in Spark's state store. A micro-batch is reduced before its shuffle,
-touches only the keys it has rows for, and writes just those to the output table.
+What they remember has a fixed size per key. A micro-batch is reduced to the keys it has rows for, and only the parts of
+the output table that hold those are rewritten.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from giftatlas.defaults import CURRENT_CYCLE, LISTED_GIFTS
-from giftatlas.functions.aggregates import greatest_k
 from giftatlas.functions.gifts import money_sum
 from giftatlas.operators.gifts import as_donor_gifts
-from giftatlas.operators.summary import giving_measures
+from giftatlas.operators.skew import find_hot_keys
+from giftatlas.operators.summary import giving_with_top_amounts, merged_measures
 from giftatlas.sources.readers import Data, read_stream
 from giftatlas.sources.tables import output_path
-from giftatlas.streaming.runner import first_arrivals, keep_table
+from giftatlas.streaming.runner import first_arrivals, keep_table, keep_totals
 
 
 def stream_donor_totals(
@@ -27,11 +27,21 @@ def stream_donor_totals(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep every donor's total, gift count, largest amounts and last gift current. Copies count, as in the report."""
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        last_gifts = batch.groupBy("person_key").agg(F.max("gift_date").alias("last_gift"))
+        giving = giving_with_top_amounts(batch, ["person_key"], k, find_hot_keys(batch, ["person_key"]))
+        return giving.join(last_gifts, "person_key")
+
+    def add_up(summaries: DataFrame) -> DataFrame:
+        amounts = F.sort_array(F.flatten(F.collect_list("top_amounts")), asc=False)
+        return summaries.groupBy("person_key").agg(
+            *merged_measures(), F.slice(amounts, 1, k).alias("top_amounts"), F.max("last_gift").alias("last_gift")
+        )
+
     gifts = as_donor_gifts(read_stream(spark, data, f"contributions_{cycle}", files_per_batch))
-    donors = gifts.groupBy("person_key").agg(
-        *giving_measures(), greatest_k(F.col("amount"), k).alias("top_amounts"), F.max("gift_date").alias("last_gift")
-    )
-    return keep_table(donors, output_path(spark, output, "donor-totals"), ["person_key"])
+    gifts, folder = gifts.select("person_key", "amount", "gift_date"), output_path(spark, output, "donor-totals")
+    return keep_totals(gifts, folder, ["person_key"], summarise, add_up)
 
 
 def _join_spans(spans: DataFrame, max_gap: int) -> DataFrame:

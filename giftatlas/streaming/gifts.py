@@ -107,4 +107,4 @@ def stream_supporter_gift_alerts(
 
     for_each_batch(gifts, folder, apply)
     nothing = spark.createDataFrame([], gifts.schema)
-    return table.read() if table.versions() else _alerts(nothing, nothing, max_days)
+    return table.read() if table.exists() else _alerts(nothing, nothing, max_days)

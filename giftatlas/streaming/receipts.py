@@ -1,25 +1,18 @@
 """Streams that keep totals of receipts current."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftatlas.defaults import CURRENT_CYCLE, DISTRICT, STATE
 from giftatlas.functions.dates import utc_date
 from giftatlas.functions.gifts import money_sum, money_sum_or_zero
 from giftatlas.functions.people import zip5
-from giftatlas.operators.filings import latest_updates
 from giftatlas.operators.gifts import as_gifts
 from giftatlas.operators.joins import broadcast_if_small
-from giftatlas.plans.inputs import read_gifts, stored_district_zips
-from giftatlas.sources import files
+from giftatlas.plans.inputs import stored_district_zips
 from giftatlas.sources.readers import Data, read_stream
-from giftatlas.sources.tables import REMOVED, OutputTable, output_path
-from giftatlas.sources.workspace import materialize, release
-from giftatlas.streaming.ledger import Ledger
-from giftatlas.streaming.runner import first_arrivals, for_each_batch, keep_table
-
-LEDGER_COLUMNS = ("sub_id", "update_id", "recipient_id", "amount")
-ROWS_PER_PART, MAX_PARTS = 1_000_000, 65_536
+from giftatlas.sources.tables import output_path
+from giftatlas.streaming.runner import first_arrivals, keep_table, keep_totals, thinned_to_latest
 
 
 def stream_campaign_daily_receipts(
@@ -48,14 +41,19 @@ def stream_campaign_daily_receipts(
     return keep_table(days, output_path(spark, output, "daily-receipts"), ["gift_date", "in_district"])
 
 
-def _entries(rows: DataFrame, sign: int = 1) -> DataFrame:
-    """What ledger rows add to their recipients' totals, or with a ``sign`` of -1 what withdrawing them does."""
-    return rows.where("recipient_id IS NOT NULL").selectExpr(
-        "recipient_id",
-        f"{sign} AS row_count",
-        f"{sign} * amount AS total",
-        f"if(update_id IS NULL, 0, {sign}) AS updated_rows",
+def _decisions(versions: DataFrame) -> DataFrame:
+    """For each contribution that a micro-batch names, the ``old`` version that decided before it, and the ``new`` one.
+
+    The state store holds a contribution's versions with the time of the batch that brought each. Spark notes that time
+    before a batch begins, so it is the same when the batch is replayed.
+    """
+    arrivals = thinned_to_latest(versions, "sub_id", "update_id").selectExpr(
+        "sub_id", "struct(struct(update_id, recipient_id, amount) AS version, current_timestamp() AS batch) AS arrival"
     )
+    history = arrivals.groupBy("sub_id").agg(F.collect_set("arrival").alias("arrivals"))
+    earlier = F.filter("arrivals", lambda arrival: arrival["batch"] != F.col("batch"))
+    history = history.withColumn("batch", F.current_timestamp())
+    return history.select(F.array_max(earlier["version"]).alias("old"), F.array_max("arrivals.version").alias("new"))
 
 
 def _totals(entries: DataFrame) -> DataFrame:
@@ -66,12 +64,17 @@ def _totals(entries: DataFrame) -> DataFrame:
     )
 
 
-def _ledger_part(filed: DataFrame, note: str) -> Column:
-    """The part of the ledger for a ``sub_id``. The first run settles their number, by the size of the filings."""
-    spark = filed.sparkSession
-    if not files.exists(spark, note):
-        files.write_text(spark, note, str(min(filed.count() // ROWS_PER_PART + 1, MAX_PARTS)))
-    return F.pmod(F.hash("sub_id"), F.lit(int(files.read_text(spark, note))))
+def _movements(decisions: DataFrame) -> DataFrame:
+    """How far each recipient's totals move when the old versions are withdrawn and the new ones counted."""
+    entries = decisions.where("old IS DISTINCT FROM new").selectExpr("stack(2, -1, old, 1, new) AS (sign, version)")
+    return _totals(
+        entries.where("version.recipient_id IS NOT NULL").selectExpr(
+            "version.recipient_id",
+            "sign AS row_count",
+            "sign * version.amount AS total",
+            "if(version.update_id IS NULL, 0, sign) AS updated_rows",
+        )
+    )
 
 
 def stream_corrected_receipts(
@@ -84,33 +87,18 @@ def stream_corrected_receipts(
 ) -> DataFrame:
     """Keep each recipient's total right while additions, corrections and deletions arrive in any order.
 
-    A ledger remembers, per contribution, the updates that took effect and whom the row counted for. A deleted row stays
-    in it without a recipient, so that an older update cannot revive it. A batch looks up only the contributions that it
-    names, and totals change only by what it changes.
+    The first batch takes in all filed rows, as versions older than any update. A deleted row stays in the state
+    without a recipient, so that an older update cannot revive it. A later batch looks up only the contributions that it
+    names, and totals change only by what it changes. A recipient without rows leaves the table.
     """
-    folder = output_path(spark, output, "corrected-receipts")
-    ledger, table = Ledger(spark, f"{folder}/ledger", "sub_id"), OutputTable(spark, f"{folder}/table", ["recipient_id"])
-    filed = read_gifts(spark, data, [cycle]).withColumn("update_id", F.lit(None).cast("bigint"))
-    part = _ledger_part(filed, f"{ledger.path}/_parts")
-    if not table.versions():
-        opening = materialize(filed.select(*LEDGER_COLUMNS).distinct(), "opening")
-        ledger.add(opening.withColumn("part", part), version=0)
-        table.upsert(_totals(_entries(opening)))
-        release(opening)
-
-    def apply(batch: DataFrame, version: int) -> None:
-        arrived = materialize(latest_updates(batch).withColumn("part", part), "updates")
-        new = arrived.select("sub_id", F.struct("*").alias("new"))
-        old = latest_updates(ledger.find(arrived, before=version)).select("sub_id", F.struct("*").alias("old"))
-        newer = "old.update_id IS NULL OR new.update_id > old.update_id"
-        changes = materialize(new.join(old, "sub_id", "left").where(newer), "changes")
-        movements = _totals(_entries(changes.select("new.*")).union(_entries(changes.select("old.*"), -1)))
-        touched = table.read(before=version).join(movements, "recipient_id", "left_semi")
-        table.upsert(_totals(touched.union(movements)).withColumn(REMOVED, F.col("row_count") == 0), version)
-        ledger.add(changes.select("new.*"), version)
-        release(arrived, changes)
-
+    filed = as_gifts(read_stream(spark, data, f"contributions_{cycle}"))
     updates = as_gifts(read_stream(spark, data, "contribution_updates", files_per_batch))
     updates = updates.withColumn("recipient_id", F.when(~F.col("is_deleted"), F.col("recipient_id")))
-    for_each_batch(updates.select(*LEDGER_COLUMNS), folder, apply)
-    return table.read()
+    versions = updates.unionByName(filed, allowMissingColumns=True)
+    return keep_totals(
+        _decisions(versions.select("sub_id", "update_id", "recipient_id", "amount")),
+        output_path(spark, output, "corrected-receipts"),
+        ["recipient_id"],
+        _movements,
+        lambda totals: _totals(totals).where("row_count > 0"),
+    )

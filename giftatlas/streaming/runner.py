@@ -4,10 +4,12 @@ import contextlib
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from giftatlas.sources.tables import OutputTable
+from giftatlas.sources.workspace import materialize, release
 
 # No row is ever dropped as late, so state grows with the data. It belongs on disk, checkpointed by its changes.
 STATE_SETTINGS = {
@@ -47,6 +49,24 @@ def first_arrivals(stream: DataFrame, row_id: str) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates([row_id])
 
 
+def thinned_to_latest(stream: DataFrame, row_id: str, version: str) -> DataFrame:
+    """At least the row with the greatest ``version`` of each id, and only a few per task of an id that has very many.
+
+    An id that repeats within an Arrow batch is held back to meet the next batch, for as long as it keeps repeating.
+    """
+
+    def thin(batches):
+        held = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*held, batch]).sort_by([(version, "descending")])
+            _, latest, counts = np.unique(rows[row_id].to_numpy(), return_index=True, return_counts=True)
+            yield from rows.take(latest[counts == 1]).to_batches()
+            held = rows.take(latest[counts > 1]).to_batches()
+        yield from held
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     with _state_defaults(spark):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
@@ -66,8 +86,7 @@ def append_rows(stream: DataFrame, folder: str) -> DataFrame:
 def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
     """Call ``apply`` with the new or changed rows of each micro-batch, and the table version to store them as.
 
-    Versions count from 1, which leaves 0 for a table's opening state. After a stop, the unfinished batch comes again
-    with the same version, so ``apply`` must read tables as they were before that version.
+    Versions count from 1. After a stop, the unfinished batch comes again with the same version.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, batch: apply(rows, batch + 1))
     _catch_up(stream.sparkSession, writer, folder)
@@ -78,4 +97,27 @@ def keep_table(aggregate: DataFrame, folder: str, key: Sequence[str]) -> DataFra
     spark = aggregate.sparkSession
     table = OutputTable(spark, f"{folder}/table", key=key)
     for_each_batch(aggregate, folder, table.upsert)
-    return table.read() if table.versions() else spark.createDataFrame([], aggregate.schema)
+    return table.read() if table.exists() else spark.createDataFrame([], aggregate.schema)
+
+
+def keep_totals(
+    stream: DataFrame,
+    folder: str,
+    key: Sequence[str],
+    summarise: Callable[[DataFrame], DataFrame],
+    add_up: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Add the summary of each micro-batch to the totals in ``<folder>/table``, and return all its current rows.
+
+    ``add_up`` is given up to two rows per key: the stored one, and the one that ``summarise`` made of the batch.
+    """
+    spark = stream.sparkSession
+    table = OutputTable(spark, f"{folder}/table", key=key)
+
+    def apply(batch: DataFrame, version: int) -> None:
+        arrived = materialize(batch, "arrived")
+        table.update(summarise(arrived), lambda stored, summary: add_up(stored.unionByName(summary)), version)
+        release(arrived)
+
+    for_each_batch(stream, folder, apply)
+    return table.read() if table.exists() else add_up(summarise(spark.createDataFrame([], stream.schema)))

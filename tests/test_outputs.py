@@ -75,6 +75,7 @@ def test_refreshed_totals_equal_totals_of_the_merged_rows_and_then_stay(spark, a
         assert_matches_sql(changed, awkward, "refresh_donor_totals")
         assert not changed.where("new_gifts IS NULL").isEmpty()
         assert_same_rows(table.read(), expected)
+    assert_same_rows(spark.read.parquet(table.current).drop("part"), expected)
 
 
 def test_screening_splits_the_contributions_into_two_plain_tables(spark, awkward, tmp_path):

@@ -120,18 +120,18 @@ def test_all_districts_survive_a_stop_and_can_be_read_alone(spark, town, tmp_pat
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "write_text", stop)
         report.donor_rollup_all_districts(spark, town.path, output=table.path)
-    assert not table.versions()
+    assert not table.exists()
 
     reports = report.donor_rollup_all_districts(spark, town.path, output=table.path)
     assert_same_rows(reports.groupBy("geo_id").count(), [("3607", 3), ("0101", 3)])
-    alone = spark.read.parquet(f"{table.versions()[0].folder}/geo_id=3607")
+    alone = spark.read.parquet(f"{table.current}/geo_id=3607")
     assert_same_rows(alone, report.donor_rollup(spark, town.path))
 
 
 def test_corrected_cycles_can_be_read_alone(spark, town, tmp_path):
     table = OutputTable(spark, str(tmp_path))
     report.reattribute(spark, town.path, output=table.path)
-    alone = spark.read.parquet(f"{table.versions()[0].folder}/cycle=2018")
+    alone = spark.read.parquet(f"{table.current}/cycle=2018")
     assert_same_rows(alone.select("sub_id"), [(10,), (11,), (15,)])
 
 

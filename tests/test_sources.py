@@ -1,4 +1,7 @@
+import contextlib
+import itertools
 import types
+from unittest import mock
 
 import pytest
 
@@ -6,7 +9,7 @@ from giftatlas.plans.audits import source_key_profile
 from giftatlas.plans.report import donor_rollup
 from giftatlas.sources import files
 from giftatlas.sources.readers import Locations, SchemaError, check_schemas, read_stream, read_table
-from giftatlas.sources.tables import REMOVED, OutputTable
+from giftatlas.sources.tables import OutputTable
 from giftatlas.sources.workspace import SHARED_FOLDER_SETTING, materialize, release, shared_folder
 from tests.helpers import assert_same_rows, stop
 
@@ -94,17 +97,35 @@ def test_a_stopped_write_leaves_the_old_table_or_the_new(spark, tmp_path, monkey
     assert_same_rows(spark.read.parquet(table.current), [(3, "new")])
 
 
+@contextlib.contextmanager
+def stopped_after(renames):
+    """Stop the job within the block, once it has renamed so many folders."""
+    steps = itertools.chain([files.rename] * renames, itertools.repeat(stop))
+    with mock.patch.object(files, "rename", lambda *call: next(steps)(*call)), pytest.raises(InterruptedError):
+        yield
+
+
+def test_opening_a_table_finishes_a_publish_that_stopped_between_its_renames(spark, tmp_path):
+    OutputTable(spark, str(tmp_path)).replace(values(spark, "(1, 'old')"))
+    with stopped_after(renames=1):
+        OutputTable(spark, str(tmp_path)).replace(values(spark, "(2, 'new')"))
+    assert not (tmp_path / "current").exists()
+
+    OutputTable(spark, str(tmp_path))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/current"), [(2, "new")])
+
+
 def test_a_replacement_removes_only_what_this_application_wrote(spark, tmp_path, monkeypatch):
     (tmp_path / "notes.txt").write_text("not part of the table")
     table = OutputTable(spark, str(tmp_path))
     with monkeypatch.context() as earlier_application:
-        earlier_application.setattr("giftatlas.sources.tables._replaceable", {})
+        earlier_application.setattr("giftatlas.sources.tables._own_writes", {})
         table.replace(values(spark, "(0, 'earlier')"))
     for number in range(1, 4):
         table.replace(values(spark, f"({number}, 'now')"))
 
     assert_same_rows(spark.read.parquet(f"{tmp_path}/current"), [(3, "now")])
-    assert_same_rows(spark.read.parquet(*map(str, tmp_path.glob("_versions/*/*.parquet"))), [(0, "earlier")])
+    assert_same_rows(spark.read.parquet(*map(str, tmp_path.glob("_*/**/*.parquet"))), [(0, "earlier")])
     assert (tmp_path / "notes.txt").exists()
 
 
@@ -118,23 +139,39 @@ def test_a_released_table_frees_its_files_and_nothing_else(spark, awkward):
     assert not any(files.exists(spark, path) for path in paths)
 
 
-def test_upserts_replace_remove_revive_and_compact_only_once_they_outweigh_the_base(spark, tmp_path):
-    def filler(rows):
-        return spark.range(10, 10 + rows, numPartitions=1).selectExpr("int(id) AS key", "sha1(string(id)) AS value")
+def plain_rows(spark, table):
+    return spark.read.parquet(table.current).select("key", "value")
 
+
+def test_upserts_replace_remove_and_revive_rows_of_a_plain_table(spark, tmp_path):
     table = OutputTable(spark, str(tmp_path), key=["key"])
-    table.upsert(values(spark, "(1, 'a'), (2, 'b'), (3, 'c')").union(filler(1000)))
-    table.upsert(values(spark, "(1, 'x', false), (2, '', true), (3, '', true)", f"key, value, {REMOVED}"))
+    table.upsert(values(spark, "(1, 'a'), (2, 'b'), (3, 'c')"))
+    table.upsert(values(spark, "(1, 'x'), (2, ''), (3, ''), (9, '')"), stays="value != ''")
+    assert_same_rows(plain_rows(spark, table), [(1, "x")])
+
     table.upsert(values(spark, "(2, 'back'), (4, 'd')"))
     table.upsert(values(spark, "(1, 'replayed')"), version=2)
-    table.upsert(filler(2000))
-    assert [version.kind for version in table.versions()] == ["base", "changes", "changes", "changes"]
-    assert_same_rows(table.read().where("key < 10"), [(1, "x"), (2, "back"), (4, "d")])
-
-    table.upsert(values(spark, "(4, '', true)", f"key, value, {REMOVED}"))
-    assert [(version.number, version.kind) for version in table.versions()] == [(4, "base")]
-    assert_same_rows(table.read().where("key < 10"), [(1, "x"), (2, "back")])
-    assert_same_rows(table.read(before=2).where("key < 10"), [(1, "x")])
+    table.upsert(values(spark, "(1, 'none')").limit(0))
+    assert_same_rows(plain_rows(spark, table), [(1, "x"), (2, "back"), (4, "d")])
+    assert_same_rows(table.read(), plain_rows(spark, table))
+    assert not list(tmp_path.glob("_*/**/*.parquet")) and len(list(tmp_path.glob("_versions/*"))) == 1
+
+
+def test_an_upsert_rewrites_only_the_parts_that_hold_its_keys(spark, tmp_path):
+    table = OutputTable(spark, str(tmp_path), key=["key"])
+    table.upsert(spark.range(1000).selectExpr("int(id) AS key", "'a' AS value"))
+    before = set(tmp_path.glob("current/*/*.parquet"))
+    table.upsert(values(spark, "(7, 'b')"))
+    assert len(before) == 8 and len(before - set(tmp_path.glob("current/*/*.parquet"))) == 1
+
+
+@pytest.mark.parametrize("renames", [0, 3, 6])
+def test_opening_a_table_finishes_an_upsert_that_stopped_among_its_parts(spark, tmp_path, renames):
+    table, keys = OutputTable(spark, str(tmp_path), key=["key"]), spark.range(40).toDF("key")
+    table.upsert(keys.selectExpr("key", "'old' AS value"))
+    with stopped_after(renames):
+        table.upsert(keys.where("key > 0").selectExpr("key", "'new' AS value"), stays="key < 3")
+    assert_same_rows(plain_rows(spark, OutputTable(spark, str(tmp_path))), [(0, "old"), (1, "new"), (2, "new")])
 
 
 def test_a_missing_table_is_reported(spark, tmp_path):

@@ -4,13 +4,15 @@ import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from giftatlas import streaming
+from giftatlas.sources import files
 from giftatlas.sources.readers import Locations
 from giftatlas.streaming.ledger import PAGE_ROWS, Ledger
-from giftatlas.streaming.runner import STATE_SETTINGS
+from giftatlas.streaming.runner import STATE_SETTINGS, thinned_to_latest
 from tests.awkward_tables import awkward_rows
-from tests.helpers import assert_matches_sql, assert_same_rows, gift, stop, write_file, write_tables, written_plans
+from tests.helpers import assert_matches_sql, assert_same_rows, gift, stop, write_file, write_tables
 
 STREAMED = {
     "stream_district_gifts": ["contributions_2020"],
@@ -20,6 +22,7 @@ STREAMED = {
     "stream_corrected_receipts": ["contribution_updates"],
     "stream_supporter_gift_alerts": ["campaign_donations", "contributions_2020"],
 }
+KEEP_THEIR_RESULT = ("stream_donor_totals", "stream_campaign_daily_receipts", "stream_corrected_receipts")
 
 
 class Feed:
@@ -51,16 +54,18 @@ def test_a_stream_resumes_and_replays_without_losing_or_doubling(spark, awkward,
     assert_matches_sql(feed.run(), awkward, job)
     assert_matches_sql(feed.run(), awkward, job)
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    if job in KEEP_THEIR_RESULT:
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/out/table/current").drop("part"), awkward, job)
 
 
-def test_corrected_receipts_survive_a_stop_between_totals_and_ledger(spark, awkward, tmp_path, monkeypatch):
+def test_corrected_receipts_survive_a_stop_between_totals_and_state(spark, awkward, tmp_path, monkeypatch):
     feed = Feed(spark, "stream_corrected_receipts", awkward, tmp_path)
     feed.deliver(0)
     feed.run()
 
     feed.deliver(1, 2)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        patch.setattr(Ledger, "add", stop)
+        patch.setattr(files, "rename", stop)
         feed.run()
     assert_matches_sql(feed.run(), awkward, feed.job)
 
@@ -76,16 +81,41 @@ def test_a_recipient_without_rows_leaves_the_totals_and_an_older_update_cannot_r
 
 
 @pytest.mark.parametrize("job", ["stream_donor_totals", "stream_giving_bursts"])
-def test_a_small_batch_neither_reads_nor_rewrites_the_donor_table(spark, awkward, tmp_path, job):
+def test_a_small_batch_rewrites_one_part_of_the_donor_table(spark, awkward, tmp_path, job):
     feed = Feed(spark, job, awkward, tmp_path)
     feed.deliver(0)
     feed.run()
     late = gift(10**9, transaction_dt=datetime.date(2020, 1, 1))
     write_file(tmp_path / "contributions_2020" / "late.parquet", "contributions_2020", [late])
-    with written_plans() as plans:
-        feed.run()
-    assert plans and not any("/out/table" in plan for plan in plans)
-    assert spark.read.parquet(*map(str, tmp_path.glob("out/table/_versions/*-changes-*/*.parquet"))).count() == 1
+    before = set(tmp_path.glob("out/table/current/*/*.parquet"))
+    feed.run()
+    after = set(tmp_path.glob("out/table/current/*/*.parquet"))
+    assert len(before) == len(after) == 8 and len(after - before) == 1
+
+
+@pytest.mark.parametrize("size", [10_000, 100_000])
+def test_a_batch_of_corrections_reads_as_much_whatever_the_state_holds(spark, tmp_path, monkeypatch, size):
+    tables = write_tables(tmp_path, contributions_2020=[gift(sub_id) for sub_id in range(size)])
+    data = Locations(tables.path, {"contribution_updates": str(tmp_path / "updates")})
+    write_file(tmp_path / "updates" / "0.parquet", "contribution_updates", [])
+    streaming.stream_corrected_receipts(spark, data, output=str(tmp_path / "out"))
+
+    moved = [gift(sub_id, cmte_id="C2", update_id=sub_id, is_deleted=False) for sub_id in range(0, size, size // 5000)]
+    write_file(tmp_path / "updates" / "1.parquet", "contribution_updates", moved)
+    batches, stop_query = [], StreamingQuery.stop
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: (batches.extend(query.recentProgress), stop_query(query)))
+    totals = streaming.stream_corrected_receipts(spark, data, output=str(tmp_path / "out"))
+    assert_same_rows(totals, [("C1", size - 5000, 10 * (size - 5000), 0), ("C2", 5000, 50_000, 5000)])
+    (batch,) = batches
+    (state,) = batch.stateOperators
+    assert batch.numInputRows == state.numRowsUpdated == 5000
+
+
+def test_thinning_keeps_every_latest_version_and_few_of_a_busy_id(spark):
+    versions = spark.range(90_000, numPartitions=1).selectExpr("if(id % 3 = 0, -1, id % 50000) AS row", "id AS version")
+    thinned = thinned_to_latest(versions, "row", "version")
+    assert thinned.where("row = -1").count() == 1
+    assert_same_rows(*(rows.groupBy("row").max("version").groupBy().sum() for rows in (thinned, versions)))
 
 
 @pytest.mark.parametrize("size", [20_000, 200_000])
