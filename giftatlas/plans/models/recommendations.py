@@ -1,17 +1,16 @@
 """Which further committees a donor is likely to support."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from giftatlas.defaults import CURRENT_CYCLE, PREVIOUS_CYCLE
 from giftatlas.operators.cooccurrence import shared_donors
 from giftatlas.operators.gifts import support_links
-from giftatlas.operators.joins import skew_safe_join
+from giftatlas.operators.joins import broadcast_if_small, skew_safe_join
 from giftatlas.operators.ordered import numbered, top_k
 from giftatlas.plans.inputs import read_donor_gifts
-from giftatlas.sources.readers import Data
-from giftatlas.sources.workspace import materialize
-from giftatlas.tuning import SHUFFLE_PARTITIONS
+from giftatlas.sources.readers import Data, union_all
+from giftatlas.sources.workspace import materialize, release
 
 # Added to a committee's donors when estimating where they also give, so that two out of three does not count as 67%.
 DOUBT = 10
@@ -19,22 +18,68 @@ DOUBT = 10
 # Taken off the donors that two committees share, since a single one is mostly chance.
 DISCOUNT = 0.75
 
+# How many of each committee's strongest votes are read at first, and how many times more in each further pass.
+FIRST_DEPTH, DEPTH_GROWTH = 24, 8
 
-def _scores(slates: DataFrame, links: DataFrame, k: int) -> DataFrame:
-    """``slate``, ``recipient_id``, ``score`` for all recipients that can be among the best ``k`` a slate lacks."""
-    vote = F.expr(f"(shared - {DISCOUNT}D) / (donors + {DOUBT})").alias("vote")
-    model = materialize(shared_donors(links).select("recipient_id", "other_id", vote), "votes")
+# Scores this close are equal, so that the order in which votes were added breaks no tie.
+PRECISION = 1e-12
+
+
+def _model(links: DataFrame) -> DataFrame:
+    """The ``vote`` of each ``recipient_id`` for each ``other_id``, and its ``depth`` among them, strongest first."""
+    votes = shared_donors(links).selectExpr("*", f"(shared - {DISCOUNT}D) / (donors + {DOUBT}) AS vote")
+    depth = F.row_number().over(Window.partitionBy("recipient_id").orderBy(F.desc("vote"), F.desc("other_donors")))
+    return materialize(votes.select("recipient_id", "other_id", "vote", depth.alias("depth")), "votes")
+
+
+def _chart(links: DataFrame) -> DataFrame:
+    """Every recipient as ``other_id``, with its ``position`` by ``popularity``: its share of all donors."""
+    everyone = max(links.select("person_key").distinct().count(), 1)
     chart = numbered(links.groupBy("recipient_id").count(), [F.desc("count"), "recipient_id"], "position")
-    popularity = F.col("count") / max(links.select("person_key").distinct().count(), 1)
+    return chart.selectExpr("position", "recipient_id AS other_id", f"count / {everyone} AS popularity")
+
 
-    # With a slate's rows in one task, its many votes are added up there and never shuffled.
-    slates = slates.repartition(SHUFFLE_PARTITIONS.value(links.sparkSession), "slate")
+def _contenders(slates: DataFrame, model: DataFrame, chart: DataFrame, k: int, depth: int) -> DataFrame:
+    """The recipients that can be among a slate's best ``k``, for the slates whose votes down to ``depth`` prove that.
+
+    No unread vote of a member exceeds its ``cutoff``. So a recipient's score lies between the votes read and those plus
+    the cutoffs of the members not yet heard. A slate is settled once all its cutoffs together fall short of its
+    ``k``-th best: then no recipient that has not turned up can catch up (Fagin, Lotem and Naor, PODS 2001).
+    """
+    cutoffs = model.where(F.col("depth") == depth + 1).selectExpr("recipient_id", "vote AS cutoff")
     members = slates.select("slate", F.explode("recipients").alias("recipient_id"))
+    members = skew_safe_join(members, cutoffs, "recipient_id", "left").fillna(0.0, ["cutoff"])
     positions = slates.select("slate", F.explode(F.sequence(F.lit(1), F.size("recipients") + k)).alias("position"))
-    popular = skew_safe_join(positions, chart, "position").select("slate", "recipient_id", popularity.alias("vote"))
-    related = skew_safe_join(members, model, "recipient_id").select("slate", "other_id", "vote")
-    votes = popular.union(related).union(members.withColumn("veto", F.lit(float("-inf"))))
-    return votes.groupBy("slate", "recipient_id").agg(F.sum("vote").alias("score")).where("score > 0")
+
+    popular = skew_safe_join(positions, chart, "position").selectExpr("slate", "other_id", "popularity")
+    related = skew_safe_join(members, model.where(F.col("depth") <= depth), "recipient_id")
+    related = related.selectExpr("slate", "other_id", "vote", "cutoff AS heard")
+    vetoed = members.selectExpr("slate", "recipient_id AS other_id", "double('-inf') AS vote", "cutoff")
+    votes = popular.unionByName(related, allowMissingColumns=True).unionByName(vetoed, allowMissingColumns=True)
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("popularity", "vote", "heard", "cutoff"))
+    scores = votes.groupBy("slate", "other_id").agg(*sums).withColumn("least", F.expr("popularity + vote"))
+
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
+    slate = Window.partitionBy("slate").orderBy(F.desc("least")).rowsBetween(*whole)
+    bar = F.coalesce(F.nth_value("least", k).over(slate), F.lit(0.0)) - 2 * PRECISION
+    bounded = scores.withColumns({"bar": bar, "unread": F.sum("cutoff").over(slate)})
+    contending = bounded.where("(unread = 0 OR unread < bar) AND least > 0 AND least + unread - heard >= bar")
+    return materialize(contending.select("slate", "other_id", "popularity"), "contenders")
+
+
+def _scores(slates: DataFrame, links: DataFrame, k: int) -> DataFrame:
+    """``slate``, ``recipient_id`` and the whole ``score`` of all recipients that can be among a slate's best ``k``."""
+    model, chart = _model(links), _chart(links)
+    found, unsettled = [], slates
+    while not (found and unsettled.isEmpty()):
+        found.append(_contenders(unsettled, model, chart, k, FIRST_DEPTH * DEPTH_GROWTH ** len(found)))
+        unsettled = materialize(unsettled.join(broadcast_if_small(found[-1]), "slate", "left_anti"), "slates")
+
+    contenders = union_all(found).join(broadcast_if_small(slates), "slate")
+    asked = contenders.select("slate", "other_id", "popularity", F.explode("recipients").alias("recipient_id"))
+    votes = skew_safe_join(asked, model, ["recipient_id", "other_id"], "left")
+    score = F.expr("max(popularity) + coalesce(sum(vote), 0) AS score")
+    return votes.groupBy("slate", "other_id").agg(score).withColumnRenamed("other_id", "recipient_id")
 
 
 def recommend(links: DataFrame, k: int) -> DataFrame:
@@ -43,14 +88,18 @@ def recommend(links: DataFrame, k: int) -> DataFrame:
     An item-based model of every link. Each of a donor's committees votes for all others that its donors also support,
     with that share. The most popular committees add their share of all donors, and enough of them are offered to fill
     every list. Donors who support the same slate of committees get the same list, which is worked out once.
+
+    The lists are those that adding up all votes would give. But votes are read from the strongest down, and only until
+    the rest cannot matter, so the work follows the number of links and not their product with the committees.
     """
     recipients = F.sort_array(F.collect_list("recipient_id")).alias("recipients")
     donors = materialize(links.groupBy("person_key").agg(recipients), "donors")
-    slates = donors.select("recipients").distinct().withColumn("slate", F.monotonically_increasing_id())
+    lacking = donors.where(F.size("recipients") < links.select("recipient_id").distinct().count())
+    slates = lacking.select("recipients").distinct().withColumn("slate", F.monotonically_increasing_id())
     slates = materialize(slates, "slates")
-    # Rounding keeps the order in which votes were added from breaking ties.
-    best_first = [F.desc(F.floor(F.col("score") * 1e12 + 0.5)), "recipient_id"]
+    best_first = [F.desc(F.floor(F.col("score") / PRECISION + 0.5)), "recipient_id"]
     lists = materialize(top_k(_scores(slates, links, k), ["slate"], best_first, k).join(slates, "slate"), "lists")
+    release(slates)
     return skew_safe_join(donors, lists, "recipients").select("person_key", "place", "recipient_id")
 
 

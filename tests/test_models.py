@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from giftatlas.plans import models
+from giftatlas.plans.models import recommendations
 from tests.awkward_tables import awkward_rows
 from tests.helpers import area_under_curve, assert_same_rows, gift, rows_of, write_tables
 
@@ -139,6 +140,31 @@ def test_recommendations_beat_the_most_popular_committees(spark, medium):
     assert hits >= 1.1 * popular_hits
 
 
+def test_stopping_early_gives_the_lists_of_all_votes(spark, small, monkeypatch):
+    monkeypatch.setattr(recommendations, "FIRST_DEPTH", 3)
+    expected = small.sql(
+        f"""WITH links AS (SELECT DISTINCT person_key, recipient_id FROM support_rows WHERE cycle = 2018),
+        chart AS (
+            SELECT recipient_id, count(*) AS donors, row_number() OVER (ORDER BY donors DESC, recipient_id) AS position
+            FROM links GROUP BY recipient_id
+        ), model AS (
+            SELECT a.recipient_id, b.recipient_id AS other_id, count(*) - {recommendations.DISCOUNT}::DOUBLE AS shared
+            FROM links a JOIN links b USING (person_key) GROUP BY ALL
+        ), votes AS (
+            SELECT person_key, other_id AS recipient_id, shared / (donors + {recommendations.DOUBT}) AS vote
+            FROM links JOIN model USING (recipient_id) JOIN chart USING (recipient_id)
+            UNION ALL
+            SELECT person_key, recipient_id, donors / (SELECT count(DISTINCT person_key) FROM links)
+            FROM (SELECT person_key, count(*) AS own FROM links GROUP BY 1) JOIN chart ON position <= own + 5
+        )
+        SELECT person_key,
+            row_number() OVER (PARTITION BY person_key ORDER BY round(sum(vote), 12) DESC, recipient_id) AS place,
+            recipient_id
+        FROM votes ANTI JOIN links USING (person_key, recipient_id) GROUP BY person_key, recipient_id QUALIFY place <= 5"""
+    )
+    assert_same_rows(models.committee_recommendations(spark, small.path).drop("hit"), expected)
+
+
 def test_a_recommendation_can_come_from_a_distant_neighbour(spark, tmp_path):
     closest = [f"C{number}" for number in range(10, 25)]
     slates = [closest] * 5 + [[*closest, "C99"]] + [[f"C{number}"] for number in range(1, 7) for _ in range(2)]
