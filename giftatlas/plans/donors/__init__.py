@@ -1,5 +1,6 @@
 """The histories of donors, and whom to ask next."""
 
+from giftatlas.plans.donors.backtest import prospect_backtest
 from giftatlas.plans.donors.history import (
     donor_committee_summary,
     donor_cycle_change,
@@ -19,6 +20,7 @@ __all__ = [
     "district_prospects",
     "campaign_headroom",
     "donor_rfm_scores",
+    "prospect_backtest",
     "reconcile_contact_list",
     "itemize_campaign_gifts",
 ]

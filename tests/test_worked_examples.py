@@ -193,3 +193,20 @@ def test_one_shared_donor_is_enough_for_a_community_whoever_gives_most_widely(ru
     gifts = [gift(n, "WIDE, A" if n < 4 else "NARROW, B", cmte_id=f"C{n}") for n in range(1, 6)]
     found = run("committee_communities", gifts).select("recipient_id", "community_id")
     assert_same_rows(found, [("C1", "C1"), ("C2", "C1"), ("C3", "C1"), ("C4", "C4"), ("C5", "C4")])
+
+
+def test_slates_need_five_donors_and_a_very_wide_donor_counts_once(run):
+    baskets = [["C1", "C2", "C3", "C4"]] * 3 + [["C1", "C2", "C3", "C3"], [f"C{n}" for n in range(300)]] + [["C4"]] * 5
+    support = [(donor, committee) for donor, basket in enumerate(baskets) for committee in basket]
+    rows = [gift(sub_id, f"D{donor}, A", cmte_id=committee) for sub_id, (donor, committee) in enumerate(support)]
+    refund = gift(-1, "D3, A", amount=-10, cmte_id="C4")
+    assert_same_rows(run("frequent_committee_slates", [*rows, refund]), [("C1,C2,C3", 3, 5, 4.0)])
+
+
+def test_a_backtest_knows_only_what_came_before_each_cutoff(run):
+    # Day 86 is 1 April 2020, and day 176 the last of that quarter.
+    given = [dated(1, 85, 30), dated(1, 85, 30), dated(2, 85, 40, name="DOE, ANN"), dated(3, 86, 99, name="DOE, BO")]
+    own = [donation(1, 176), donation(1, 176), donation(2, 86, 5), donation(3, 200), donation(4, 90, -5, first="Ann")]
+    later = [(datetime.date(2020, month, 1), decile, 1, 0, 0, None) for month in (7, 10) for decile in (1, 6)]
+    expected = [(day(86), 1, 1, 0, 0, 0.0), (day(86), 6, 1, 1, 30, 2.0), *later]
+    assert sorted(run("prospect_backtest", given, campaign_donations=own).collect()) == expected
