@@ -1,7 +1,8 @@
 """All ways to cut words into pieces, and the search for the best of them.
 
-No piece reaches across the start of a word, so a text's lattice is a chain of word lattices, and a task need search
-each different word only once. The words lie end to end in one set of arrays, and advance together.
+A word, here, ends wherever no piece can reach across: before a space, but also between most Chinese characters. So a
+text's lattice is a chain of word lattices, and a task need search each different word only once. The words lie end to
+end in one set of arrays, and advance together.
 """
 
 import heapq
@@ -26,15 +27,15 @@ MERGE_PENALTY = 1e12
 
 
 def piece_words(vocabulary: Vocabulary, texts: pa.Array) -> Words:
-    """The texts as the model normalises them, cut before each run of spaces."""
-    normal = [vocabulary.processor.normalize(text).replace(SPACE, " ").encode() for text in texts.to_pylist()]
-    joined, text_starts = b"".join(normal), offsets_of([len(text) for text in normal])
-    is_space = np.frombuffer(joined, np.uint8) == ord(" ")
+    """The texts as the model normalises them, cut into words wherever no piece could reach across."""
+    normal = [vocabulary.processor.normalize(text).replace(SPACE, " ") for text in texts.to_pylist()]
+    joined, text_starts = "".join(normal), offsets_of([len(text) for text in normal])
     is_cut = np.zeros(len(joined) + 1, bool)
-    is_cut[1:-1] = is_space[1:] & ~is_space[:-1] & vocabulary.splits_at_spaces
+    is_cut[1:-1] = ~vocabulary.may_join(code_points(joined))
     is_cut[text_starts] = True
-    cuts = np.flatnonzero(is_cut)
-    occurrences = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
+    cuts, encoded = np.flatnonzero(is_cut), (joined + "\0").encode()
+    byte_cuts = np.flatnonzero(np.frombuffer(encoded, np.uint8) & 0xC0 != 0x80)[cuts]
+    occurrences = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(byte_cuts), pa.py_buffer(encoded))
     words = occurrences.dictionary_encode()
     counts = np.diff(np.searchsorted(cuts, text_starts))
     spellings = pc.replace_substring(words.dictionary, " ", SPACE)
@@ -145,7 +146,7 @@ class Lattice:
         return pa.array(self.counts[self.lasts])
 
     def best_paths(self) -> pa.StructArray:
-        """Per word, the ``ids`` and ``score`` of its best path, and the ``margin`` to its second-best."""
+        """Per word, the ``ids`` of its best path, and the ``margin`` to its second-best."""
         vocabulary, others = self.vocabulary, self.pieces != self.final[self.ends]
         detours = np.full(len(self.text), np.inf)
         np.minimum.at(detours, self.ends[others], self.regrets()[others])
@@ -162,7 +163,7 @@ class Lattice:
             ends = ends - vocabulary.lengths[pieces]
             unfinished = ends > self.firsts[words]
             words, ends = words[unfinished], ends[unfinished]
-        return struct_of(ids=list_of(ids, np.diff(offsets)), score=self.best[self.lasts], margin=margins)
+        return struct_of(ids=list_of(ids, np.diff(offsets)), margin=margins)
 
 
 class PathSearch:

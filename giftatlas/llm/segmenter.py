@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from giftatlas.llm.batches import list_of, offsets_of, struct_of
-from giftatlas.llm.lattice import Lattice, PathSearch, WordMemory, piece_words
+from giftatlas.llm.lattice import MERGE_PENALTY, Lattice, PathSearch, WordMemory, piece_words
 from giftatlas.llm.vocabulary import SPACE, Vocabulary
 
 
@@ -38,9 +38,10 @@ class Segmenter:
 
     def encode(self, texts: pa.Array, n_best: int) -> pa.StructArray:
         words = piece_words(self.vocabulary, texts)
-        spelled, word_scores, margins = self._best_paths(words.vocabulary).take(words.ids).flatten()
+        spelled, margins = self._best_paths(words.vocabulary).take(words.ids).flatten()
         ids, starts, text_starts = spelled.flatten().to_numpy(), spelled.offsets.to_numpy(), offsets_of(words.counts)
-        scores = np.bincount(words.owner, word_scores.to_numpy(), len(texts)).astype(float)
+        n_tokens, piece_scores = np.diff(starts[text_starts]).astype(np.int64), self.vocabulary.model_scores
+        scores = np.bincount(np.repeat(np.arange(len(texts)), n_tokens), piece_scores[ids], len(texts)).astype(float)
 
         # Only a text's words with the least margins can differ in its n best: changing any one of them beats the rest.
         margins = np.split(margins.to_numpy(), text_starts[1:-1])
@@ -50,17 +51,19 @@ class Segmenter:
         paths = {word: list(itertools.islice(search.ranked_paths(at), n_best)) for at, word in enumerate(searched)}
 
         def alternatives(score: float, first: int, places: np.ndarray) -> Iterator[tuple]:
-            for regret, changed in _next_best({place: paths[words.ids[place]] for place in places}, n_best - 1):
+            ranked = {place: paths[words.ids[place]] for place in sorted(places)}
+            for regret, changed in _next_best(ranked, n_best - 1):
                 low, high = starts[min(changed)], starts[max(changed) + 1]
                 stretch = ids[low:high].tolist()
                 for place in sorted(changed, reverse=True):
                     stretch[starts[place] - low : starts[place + 1] - low] = changed[place]
-                yield score - regret, low - starts[first], high - low, stretch
+                gain = piece_scores[stretch].sum() - piece_scores[ids[low:high]].sum()
+                yield score + gain, round(regret / MERGE_PENALTY), low - starts[first], high - low, stretch
 
-        n_tokens = np.diff(starts[text_starts]).astype(np.int64)
         encoded = list_of(ids, n_tokens)
         others = [list(alternatives(*text)) for text in zip(scores, text_starts, closest)]
-        other = pa.struct({"score": pa.float64(), "start": pa.int32(), "length": pa.int32(), "ids": encoded.type})
+        figures = dict.fromkeys(("departures", "start", "length"), pa.int32())
+        other = pa.struct({"score": pa.float64(), **figures, "ids": encoded.type})
         return struct_of(
             ids=encoded,
             n_tokens=n_tokens,

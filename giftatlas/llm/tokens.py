@@ -14,7 +14,7 @@ ENCODING = {
     "ids": "array<int>",
     "n_tokens": "long",
     "score": "double",
-    "alternatives": "array<struct<score: double, start: int, length: int, ids: array<int>>>",
+    "alternatives": "array<struct<score: double, departures: int, start: int, length: int, ids: array<int>>>",
     "round_trip": "boolean",
 }
 
@@ -39,7 +39,9 @@ class Tokenizer:
     def count_tokens(self, documents: DataFrame, *, text_column: str = "text") -> DataFrame:
         """Add ``n_tokens``, the length of each whole text's encoding, without ever building that encoding.
 
-        The forward pass carries the count along with the score. A null or empty text has 0 tokens.
+        The forward pass carries the count along with the score. A null or empty text has 0 tokens, and an empty table
+        stays empty. Texts need no spaces. Only a long stretch in which pieces span every place, such as one letter
+        repeated, is slow: its characters are taken one at a time.
         """
         counts = over_texts(lambda texts: self._segmenter().count(texts), "long", text_column, slice_bytes=SLICE_BYTES)
         return documents.withColumn("n_tokens", counts)
@@ -47,11 +49,18 @@ class Tokenizer:
     def encode(self, documents: DataFrame, n_best: int = 4, *, text_column: str = "text") -> DataFrame:
         """Add the ``n_best`` segmentations of each whole text.
 
-        The best is ``ids``, with ``n_tokens`` and its ``score``; ``round_trip`` tells whether it decodes to the text.
-        It does not where the model's normalisation loses something, such as the difference between "▁" and a space.
-        The others are ``alternatives`` by falling score, fewer if the text has no more. Each is stored as the ``ids``
-        that replace ``length`` of the best ones from ``start`` on; ``segmentations`` spells them out. Among equal
-        scores, changes to earlier words come first. A null text is encoded as an empty one, without ids.
+        The best is ``ids``, with ``n_tokens`` and its ``score``, the sum of the model's scores for its pieces.
+        ``round_trip`` tells whether it decodes to the text. It does not where the model's normalisation loses
+        something, such as the difference between "▁" and a space.
+
+        The others are ``alternatives``, fewer if the text has no more. Each has its own ``score``, and is stored as
+        the ``ids`` that replace ``length`` of the best ones from ``start`` on; ``segmentations`` spells them out. Its
+        ``departures`` count the pieces that a byte-pair model's merges would not produce there. Alternatives come by
+        their departures and then by falling score, in which order an unknown character ranks below any piece. Among
+        equals, the one whose changes end in an earlier word comes first.
+
+        These five columns replace any of the same name. A null text is encoded as an empty one, without ids, and an
+        empty table stays empty. For long texts see ``count_tokens``.
         """
         if n_best < 1:
             raise ValueError(f"n_best must be at least 1, got {n_best}")

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 
-from giftatlas.llm.batches import scramble
+from giftatlas.llm.batches import code_points, scramble
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -18,7 +18,7 @@ SPACE = "▁"
 # SentencePiece scores a character that is not in the vocabulary this much below its worst piece.
 UNKNOWN_PENALTY = 10.0
 
-PAIR_CACHE_BITS = 21
+PAIR_CACHE_BITS, NEIGHBOUR_BITS = 21, 22
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -28,14 +28,22 @@ def read_model(path: str | None = None) -> bytes:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
 
 
+def _neighbour_hashes(points: np.ndarray) -> np.ndarray:
+    return (points[:-1] * np.uint32(0x9E3779B1) + points[1:] * np.uint32(0x85EBCA77)) >> np.uint32(32 - NEIGHBOUR_BITS)
+
+
 class Vocabulary:
-    """The ``scores``, ``lengths`` in characters and ``surfaces`` in bytes of a model's pieces, by id."""
+    """The ``model_scores``, ``lengths`` in characters and ``surfaces`` in bytes of a model's pieces, by id.
+
+    ``scores`` are those by which paths are ranked, where the unknown piece is the worst.
+    """
 
     def __init__(self, model: bytes):
         self.processor = processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = list(range(processor.vocab_size()))
         self.unknown = processor.unk_id()
-        self.pieces, self.scores = processor.id_to_piece(ids), np.array(processor.get_score(ids))
+        self.pieces, self.model_scores = processor.id_to_piece(ids), np.array(processor.get_score(ids))
+        self.scores = self.model_scores.copy()
 
         bytes_at = {id_: bytes.fromhex(self.pieces[id_][3:-1]) for id_ in ids if processor.is_byte(id_)}
         self.byte_ids = np.array(sorted(bytes_at, key=bytes_at.get), np.int32)
@@ -70,9 +78,20 @@ class Vocabulary:
         return automaton
 
     @functools.cached_property
-    def splits_at_spaces(self) -> bool:
-        """Whether no piece reaches from a word into the spaces after it, so that words can be encoded one by one."""
-        return not any(SPACE in piece.lstrip(SPACE) for piece in self.id_of)
+    def _neighbours(self) -> np.ndarray:
+        """By their hash, the pairs of characters that stand side by side in some piece."""
+        points = code_points("\0".join(self.id_of).replace(SPACE, " "))
+        found = np.zeros(1 << NEIGHBOUR_BITS, bool)
+        found[_neighbour_hashes(points)[(points[:-1] > 0) & (points[1:] > 0)]] = True
+        return found
+
+    def may_join(self, points: np.ndarray) -> np.ndarray:
+        """Whether one id could cover each character and the next. Where none can, a text may be encoded in two halves."""
+        joins = self._neighbours[_neighbour_hashes(points)]
+        if not len(self.byte_ids):
+            is_unknown = self.character_ids[np.where(points == ord(" "), ord(SPACE), points)] == self.unknown
+            joins |= is_unknown[:-1] & is_unknown[1:]
+        return joins
 
     @functools.cached_property
     def has_merges(self) -> bool:

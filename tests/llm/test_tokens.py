@@ -1,10 +1,13 @@
 import random
+import time
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from giftatlas.llm import jobs
+from giftatlas.llm.segmenter import Segmenter
 from giftatlas.llm.tokens import Tokenizer, segmentations
 from giftatlas.llm.vocabulary import read_model
 from tests.llm.texts import assert_clashing_columns_survive, prose, with_clashing_columns
@@ -62,6 +65,34 @@ def test_awkward_texts_are_encoded_as_by_sentencepiece_and_every_alternative_dec
         assert row.ids == processor.encode(row.text) and row.counted == len(row.ids) and row.round_trip
         assert len(set(map(tuple, row.all))) == len(row.all)
         assert set(processor.decode(row.all)) == {row.text}
+        assert [row.score, *(other.score for other in row.alternatives)] == [sum(processor.get_score(i)) for i in row.all]
+
+
+def test_alternatives_of_a_byte_pair_model_come_by_departures_and_then_by_score():
+    texts = pa.array(["the quick brown fox", "to be", *(prose(seed, 1 + seed % 3) for seed in range(200))])
+    for row in Segmenter(read_model(), follow_merges=True).encode(texts, n_best=12).to_pylist():
+        ranks = [(other["departures"], -other["score"]) for other in row["alternatives"]]
+        assert ranks == sorted(ranks) and ranks[0][0] >= 1
+
+
+def test_a_long_text_without_spaces_is_cut_into_short_lattices():
+    chance, segmenter = random.Random(0), Segmenter(read_model(), follow_merges=True)
+    text = "".join(chr(chance.randrange(0x4E00, 0x5E00)) for _ in range(100_000))
+    started = time.process_time()
+    count = segmenter.count(pa.array([text]))[0].as_py()
+    assert time.process_time() - started < 1
+    ids = segmenter.encode(pa.array([text]), n_best=4)[0]["ids"].as_py()
+    assert ids == library(read_model()).encode(text) and count == len(ids)
+
+
+def test_of_equal_alternatives_the_one_whose_changes_end_earlier_comes_first():
+    segmenter = Segmenter(toy_model(), follow_merges=True)
+    tied = 0
+    for row in segmenter.encode(pa.array(jumbles("aaab ", 400, 16)), n_best=9).to_pylist():
+        ranks = [(-other["score"], other["start"] + other["length"]) for other in row["alternatives"]]
+        assert ranks == sorted(ranks)
+        tied += len({score for score, _ in ranks}) < len(set(ranks))
+    assert tied > 100
 
 
 @pytest.mark.parametrize("pieces", [TOY_PIECES, TOY_PIECES | {"a▁b": -5}], ids=["words", "pieces across words"])
