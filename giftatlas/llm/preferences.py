@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from giftatlas.llm.arrays import running
 from giftatlas.operators.ordered import with_running_total
 from giftatlas.operators.skew import by_key
+from giftatlas.sources.workspace import materialize
 
 SIDES = ("chosen", "rejected")
 
@@ -47,26 +48,37 @@ class ChatTemplate:
         return F.array_compact(F.zip_with(turns, ends, span))
 
 
-def _windowed_total(rows: DataFrame, group: Sequence[str], order: Sequence, value: Column, name: str) -> DataFrame:
-    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumn(name, F.sum(value).over(so_far))
+def _side_by_side(turns: DataFrame, numbered: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per ``pair`` and ``place`` in a conversation, the turn that each side has there."""
+    placed = numbered(turns.distinct().withColumn("hash", F.xxhash64("text")))
+    own = (F.max(F.when(F.col("side") == side, F.struct("role", "text"))).alias(side) for side in SIDES)
+    return placed.groupBy("pair", "place").agg(*own)
 
 
-def _split_turns(turns: DataFrame, template: ChatTemplate, part_chars: int, add_total: Callable) -> DataFrame:
+def _pair_figures(template: ChatTemplate) -> dict[str, Column]:
+    """Aggregates of a whole pair: the first place where its sides differ, its last place, and each last trained one."""
+    place = F.col("place")
+    trained = {side: F.col(side)["role"].isin(*template.trained_roles) for side in SIDES}
+    return {
+        "fork": F.min(F.when(F.expr("chosen IS DISTINCT FROM rejected"), place)),
+        "last": F.max(place),
+        **{f"last_{side}": F.max(F.when(is_trained, place)) for side, is_trained in trained.items()},
+    }
+
+
+def _parts(places: DataFrame, part_turns: int) -> DataFrame:
     """Per pair and part, the turns of the ``prompt`` and of each side as arrays."""
-    merged = turns.groupBy("pair", "turn", "role", "text").agg(*(F.bool_or(F.col("side") == s).alias(s) for s in SIDES))
-    # Equal turns of both sides are one row now, so the common prefix ends at the first row that only one side has.
-    merged, order = merged.withColumn("hash", F.xxhash64("text")), ["turn", "role", "hash"]
-    length = F.length(template.render_turn(F.struct("role", "text")))
-    merged = add_total(merged, ["pair"], order, (F.col("chosen") != F.col("rejected")).cast("int"), "departures")
-    merged = add_total(merged, ["pair"], order, length, "chars")
-
-    def collected(wanted: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(wanted, F.struct(*order, "text"))))
-
-    shared = F.col("departures") == 0
-    return merged.groupBy("pair", F.floor((F.col("chars") - length) / part_chars).alias("part")).agg(
-        collected(shared).alias("prompt"), *(collected(~shared & F.col(side)).alias(side) for side in SIDES)
+
+    def collected(side: str, wanted: Column) -> Column:
+        turn = F.struct("place", F.col(side)["role"].alias("role"), F.col(side)["text"].alias("text"))
+        return F.sort_array(F.collect_list(F.when(wanted & F.isnotnull(side), turn)))
+
+    forked = F.expr("coalesce(place >= fork, false)")
+    return places.groupBy("pair", F.expr(f"(place - 1) div {part_turns} AS part")).agg(
+        F.expr(f"(max(last) - 1) div {part_turns} + 1 AS n_parts"),
+        F.expr("bool_or(last_chosen >= fork AND last_rejected >= fork) <=> true AS usable"),
+        collected("chosen", ~forked).alias("prompt"),
+        *(collected(side, forked).alias(side) for side in SIDES),
     )
 
 
@@ -76,38 +88,50 @@ def format_preferences(
     template: ChatTemplate = ChatTemplate(),
     *,
     id_column: str = "conv_id",
-    part_chars: int = 4_000_000,
+    part_turns: int = 10_000,
 ) -> DataFrame:
     """One example per id from two tables of ``turn``, ``role`` and ``text``. Other columns are ignored.
 
-    The longest run of turns with which both conversations begin, under the same turn numbers, is rendered once as
-    ``prompt``; it has ``n_prompt_turns``. The rest of each is rendered as ``chosen`` and ``rejected``, with the spans
-    that count for the loss in ``chosen_mask`` and ``rejected_mask``. The row is ``usable`` if both masks have a span.
+    The longest run of turns with which both conversations begin is rendered once as ``prompt``; it has
+    ``n_prompt_turns``. Turns are matched by their place, however each side numbers them. The rest of each side is
+    rendered as ``chosen`` and ``rejected``, with the spans that count for the loss in ``chosen_mask`` and
+    ``rejected_mask``. The pair is ``usable`` if both completions have such a span.
 
-    So that no row grows without bound, turns that start after ``part_chars`` characters of a pair continue in further
-    rows; joined in the order of ``part``, these give the whole strings.
+    Texts of any length stay in one row. Only a pair of more than ``part_turns`` turns continues in further rows,
+    ``n_parts`` in all, which give the whole strings when joined in the order of ``part``. Both sides are cut at the
+    same places, and all parts have the ``usable`` of the whole pair.
 
     A null role or text is empty. Null turn numbers come first, and rows with a null id are one conversation. Repeated
     rows count once; different rows with one number all stay, by role and a hash of the text. A conversation without
-    a counterpart has an empty prompt, and equal conversations have empty completions.
+    a counterpart has an empty prompt, and equal conversations have empty completions. Empty tables give no rows.
     """
+    if part_turns < 1:
+        raise ValueError(f"part_turns must be at least 1, got {part_turns}")
+    conversation, order, figures = ["pair", "side"], ["turn", "role", "hash"], _pair_figures(template)
 
     def side(turns: DataFrame, name: str) -> DataFrame:
         texts = (F.coalesce(column, F.lit("")).alias(column) for column in ("role", "text"))
         # As a struct, a null id joins like any other.
         return turns.select(F.struct(id_column).alias("pair"), "turn", *texts, F.lit(name).alias("side"))
 
-    parts = by_key(
-        side(chosen, "chosen").union(side(rejected, "rejected")),
-        ["pair"],
-        lambda ordinary: _split_turns(ordinary, template, part_chars, _windowed_total),
-        lambda hot: _split_turns(hot, template, part_chars, with_running_total),
-    )
-    examples = parts.select(
+    def gathered(ordinary: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*conversation).orderBy(*order)).cast("long")
+        places = _side_by_side(ordinary, lambda turns: turns.withColumn("place", place))
+        of_pair = {name: figure.over(Window.partitionBy("pair")) for name, figure in figures.items()}
+        return _parts(places.withColumns(of_pair), part_turns)
+
+    def spread(hot: DataFrame) -> DataFrame:
+        places = _side_by_side(hot, lambda turns: with_running_total(turns, conversation, order, F.lit(1), "place"))
+        places = materialize(places, "hot-turns")
+        of_pair = places.groupBy("pair").agg(*(figure.alias(name) for name, figure in figures.items()))
+        return _parts(places.join(F.broadcast(of_pair), "pair"), part_turns)
+
+    return by_key(side(chosen, "chosen").union(side(rejected, "rejected")), ["pair"], gathered, spread).select(
         "pair.*",
         "part",
+        "n_parts",
         F.array_size("prompt").cast("long").alias("n_prompt_turns"),
         *(template.render(F.col(name)).alias(name) for name in ("prompt", *SIDES)),
         *(template.loss_spans(F.col(name)).alias(f"{name}_mask") for name in SIDES),
+        "usable",
     )
-    return examples.withColumn("usable", (F.array_size("chosen_mask") > 0) & (F.array_size("rejected_mask") > 0))

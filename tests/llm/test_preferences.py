@@ -1,5 +1,8 @@
 """All conversations here are made up for the tests."""
 
+import itertools
+import random
+
 from giftatlas.llm.preferences import ChatTemplate, format_preferences
 from tests.helpers import physical_plan
 from tests.llm.texts import assert_runs_no_python, with_clashing_columns
@@ -61,10 +64,47 @@ def test_odd_rows(spark):
 def test_a_hot_conversation_is_cut_into_parts_that_join_up(spark, as_if_large):
     texts = [str(number) for number in range(200)]
     chosen, rejected = conversation(7, *texts), conversation(7, *texts[:121], "other", *texts[122:150])
-    rows = formatted(spark, chosen, rejected, part_chars=100).collect()
+    rows = formatted(spark, chosen, rejected, part_turns=11).collect()
     assert len(rows) > 10 and max(len(row.prompt + row.chosen) for row in rows) < 110
     assert sum(row.n_prompt_turns for row in rows) == 121
+    assert all(row.usable and row.n_parts == len(rows) for row in rows)
+    assert rows[11].chosen.startswith("[bot:121]") and rows[11].rejected.startswith("[bot:other]")
     for side, turns in (("chosen", chosen), ("rejected", rejected)):
         whole = "".join(f"[{role}:{text}]" for *_, role, text in turns)
         assert "".join(row.prompt + row[side] for row in rows) == whole
         assert [text for row in rows for text in trained(row, side)] == [f"{turn[3]}]" for turn in turns[121::2]]
+
+
+def test_very_long_prompts_and_answers_stay_one_usable_pair(spark):
+    long = "z" * 5_000_000
+    chosen = [*conversation(1, "q", long + "a"), *conversation(2, long, "a")]
+    rejected = [*conversation(1, "q", long + "b"), *conversation(2, long, "b")]
+    rows = formatted(spark, chosen, rejected).collect()
+    assert [(row.prompt, trained(row, "chosen"), trained(row, "rejected"), row.usable, row.n_parts) for row in rows] == [
+        ("[me:q]", [f"{long}a]"], [f"{long}b]"], True, 1),
+        (f"[me:{long}]", ["a]"], ["b]"], True, 1),
+    ]
+
+
+def test_random_pairs_match_brute_force_however_their_turns_are_numbered(spark):
+    chance, tables, expected = random.Random(0), ([], []), []
+
+    def turns(most):
+        return [(chance.choice(["me", "bot"]), chance.choice(["a", "é😀", ""])) for _ in range(chance.randint(0, most))]
+
+    def rendered(own):
+        return "".join(f"[{role}:{text}]" for role, text in own)
+
+    for conv_id in range(400):
+        opening = turns(4)
+        sides = [opening + turns(3) for _ in tables]
+        for table, own in zip(tables, sides):
+            table += [(conv_id, number, *turn) for number, turn in zip(sorted(chance.sample(range(20), len(own))), own)]
+        shared = len(list(itertools.takewhile(lambda pair: pair[0] == pair[1], zip(*sides))))
+        masks = [[f"{text}]" for role, text in own[shared:] if role == "bot"] for own in sides]
+        if any(sides):
+            completions = (rendered(own[shared:]) for own in sides)
+            expected.append((conv_id, shared, rendered(sides[0][:shared]), *completions, *masks, all(masks)))
+
+    rows = formatted(spark, *tables).select("conv_id", "n_prompt_turns", "prompt", "chosen", "rejected", "*").collect()
+    assert [(*row[:5], trained(row, "chosen"), trained(row, "rejected"), row.usable) for row in rows] == expected
