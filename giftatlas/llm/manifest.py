@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftatlas.llm.rows import pack, unpack
-from giftatlas.operators.joins import SALTS_PER_TASK, broadcast_if_small, skew_safe_join
+from giftatlas.operators.joins import SALTS_PER_TASK, broadcast_if_small, salted_join, skew_safe_join
 from giftatlas.operators.ordered import numbered
 from giftatlas.sources.workspace import materialize, release
 from giftatlas.tuning import SHUFFLE_PARTITIONS, overridden
@@ -26,22 +26,28 @@ DIGITS = 64
 # The trees of the groups count from 1. This one stands on their subroots.
 TOP_TREE = 0
 
-# Each step takes every leaf up one link: its hash is folded in among the siblings, and those are appended to its path.
+# A step takes every leaf up one link: its hash is folded in among the siblings, and those are appended to its path.
 # The leaves under one parent have all further siblings in common, so they travel in one row and carry them once.
+STEP = f"""
+    SELECT run, below.lane, above.parent, array_repeat(above.slot, size(slots)) AS slots,
+        zip_with(folded, slots, (own, at) -> sha2(overlay(above.children, own, {DIGITS} * at + 1), 256)) AS folded,
+        array_append(path, struct(slots, unhex(above.children) AS children)) AS path,
+        if(above.node.tree = {TOP_TREE}, subroot, above.digest) AS subroot, above.digest AS root
+"""
+
+# The lowest branches are most of the tree, and are met only in the first step. The recursion need not read them again.
 CLIMB = f"""
-WITH RECURSIVE climb AS (
+WITH RECURSIVE start AS (
     SELECT run, lane, run.parent, leaves.slot AS slots, leaves.presented AS folded,
         CAST(array() AS array<struct<slots: array<int>, children: binary>>) AS path,
         string(NULL) AS subroot, string(NULL) AS root
     FROM {{runs}}
+), climb AS (
+    {STEP} FROM start below JOIN {{lowest}} above ON below.parent = above.node
     UNION ALL
-    SELECT run, climb.lane, above.parent, array_repeat(above.slot, size(slots)),
-        zip_with(folded, slots, (own, place) -> sha2(overlay(above.children, own, {DIGITS} * place + 1), 256)),
-        array_append(path, struct(slots, unhex(above.children) AS children)),
-        if(above.node.tree = {TOP_TREE}, subroot, above.digest), above.digest
-    FROM climb JOIN {{branches}} above ON climb.parent = above.node AND climb.lane = above.lane
+    {STEP} FROM climb below JOIN {{upper}} above ON below.parent = above.node AND below.lane = above.lane
 )
-SELECT run, folded, path, subroot, root FROM climb WHERE parent IS NULL
+SELECT run, folded, path, subroot, root FROM (TABLE start UNION ALL TABLE climb) WHERE parent IS NULL
 """
 
 
@@ -113,7 +119,7 @@ def _stacked(levels: Sequence[DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Manifest:
-    """The ``nodes`` of a dataset's tree. They are a plain table: write it to keep the manifest, and read it to reopen it.
+    """The ``nodes`` of a dataset's tree. They are a plain table: write it to keep the manifest, read it to reopen it.
 
     A ``node`` is named by its tree, level and index. It has a ``digest``, its ``parent`` and ``slot`` there, and the
     numbers of the ``first_leaf`` and ``last_leaf`` below it. A leaf also has its row's ``key``, and any other node the
@@ -162,10 +168,10 @@ class Manifest:
 
     def _runs(self, documents: DataFrame) -> DataFrame:
         """The ``leaves`` of each lowest ``run``, each with the digest that the documents have ``presented`` for it."""
-        presented = materialize(self.layout.hashed(documents).distinct(), "presented")
+        presented = materialize(self.layout.hashed(documents), "presented")
         unchanged = presented.select("digest", F.col("digest").alias("same")).distinct()
         by_key = presented.groupBy("key").agg(F.min("digest").alias("other"))
-        leaves = skew_safe_join(skew_safe_join(self._leaves, unchanged, "digest", "left"), by_key, "key", "left")
+        leaves = salted_join(salted_join(self._leaves, unchanged, ["digest"], "left"), by_key, ["key"], "left")
         leaf = F.struct("slot", "key", "digest", F.coalesce("same", "other").alias("presented"))
         runs = leaves.groupBy(F.struct("parent").alias("run"))
         runs = materialize(runs.agg(F.collect_list(leaf).alias("leaves"), F.min("first_leaf").alias("number")), "runs")
@@ -182,12 +188,17 @@ class Manifest:
         (last,) = runs.selectExpr("coalesce(max(number), 1)").first()
         lane_leaves = math.ceil(last / (SALTS_PER_TASK * SHUFFLE_PARTITIONS.value(spark)))
         lanes = f"explode(sequence(first_leaf div {lane_leaves}, last_leaf div {lane_leaves})) AS lane"
-        branches = materialize(self.nodes.where("children IS NOT NULL").drop("key").selectExpr("*", lanes), "branches")
-        runs = runs.selectExpr("*", f"number div {lane_leaves} AS lane")
+        upper = self.nodes.where(f"node.level > 1 OR node.tree = {TOP_TREE}").drop("key")
+        upper = materialize(upper.selectExpr("*", lanes), "branches")
+        tables = {
+            "runs": runs.selectExpr("*", f"number div {lane_leaves} AS lane"),
+            "lowest": self.nodes.where("node.level = 1"),
+            "upper": broadcast_if_small(upper),
+        }
         # Spark's limit on rows guards against endless recursion. Its limit on levels still does so here.
         with overridden(spark, {"spark.sql.cteRecursionRowLimit": -1}):
-            climbed = materialize(spark.sql(CLIMB, runs=runs, branches=broadcast_if_small(branches)), "climbed")
-        release(branches)
+            climbed = materialize(spark.sql(CLIMB, **tables), "climbed")
+        release(upper)
         return climbed
 
     def audit(self, documents: DataFrame) -> DataFrame:
@@ -205,8 +216,8 @@ class Manifest:
 
         def siblings(step: Column) -> Column:
             before, children = step["slots"][F.col("at")] * (DIGITS // 2), step["children"]
-            sides = {"left": F.substr(children, F.lit(1), before), "right": F.substr(children, before + DIGITS // 2 + 1)}
-            return F.struct(*(F.lower(F.hex(digests)).alias(side) for side, digests in sides.items()))
+            left, right = F.substr(children, F.lit(1), before), F.substr(children, before + DIGITS // 2 + 1)
+            return F.struct(F.lower(F.hex(left)).alias("left"), F.lower(F.hex(right)).alias("right"))
 
         root, folded_root = F.coalesce("root", "own.digest"), F.col("folded")[F.col("at")]
         return leaves.select(

@@ -24,14 +24,16 @@ def frame_of(spark, rows):
 def assert_matches_brute_force(spark, rows, changed=lambda row: row, fan_out=16):
     manifest = Manifest.build(frame_of(spark, rows), Layout(fan_out=fan_out))
     audit = manifest.audit(frame_of(spark, list(map(changed, rows))))
-    found = audit.withColumns({"proof_sha256": proof_sha256("proof"), "refolded": fold_proof("leaf", "proof")}).collect()
+    audit = audit.withColumn("proof_sha256", proof_sha256("proof"))
+    found = audit.select(*Audited._fields, fold_proof("leaf", "proof").alias("refolded")).collect()
     expected = list(audited(rows, changed, fan_out))
-    assert collections.Counter(tuple(map(row.__getitem__, Audited._fields)) for row in found) == collections.Counter(expected)
+    assert collections.Counter(row[:-1] for row in found) == collections.Counter(expected)
     assert {row.refolded for row in found} == {manifest.root()} == {expected[0].root}
 
 
 def test_trees_of_every_shape_match_brute_force(spark):
-    sizes = {None: 3, "": 1, "é": 16, "z": 17, "Z": 256, "😀": 257, "￮": 2} | {f"s{n}": 1 + n % 2 for n in range(10)}
+    sizes = {None: 3, "": 1, "é": 16, "z": 17, "Z": 256, "😀": 257, "￮": 2}
+    sizes |= {f"s{number}": 1 + number % 2 for number in range(10)}
     sources = [source for source, size in sizes.items() for _ in range(size)]
     rows = [document(doc_id * 37 % len(sources) - 9, source) for doc_id, source in enumerate(sources)]
 
