@@ -187,7 +187,7 @@ def mark_duplicate_embeddings(
 
     A vector that is null, empty, zero, or has a null or non-finite component links with nothing, nor do vectors of
     different lengths with each other. Repeated rows link with each other and get equal results. A null id leads only
-    a group without any id.
+    a group without any id. An empty table stays empty.
     """
     if not -1 <= threshold <= 1:
         raise ValueError(f"threshold must be a cosine, got {threshold}")

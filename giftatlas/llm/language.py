@@ -23,9 +23,6 @@ UNDETERMINED = "und"
 FEATURE_BITS = 16
 FEATURES = 1 << FEATURE_BITS
 
-# The model travels to every task: this keeps it within 128 MB.
-MAX_CENTROIDS = 512
-
 # A centroid's radius reaches this much beyond the distance within which all but a hundredth of its members lie,
 # as a share of the way from there to having nothing in common.
 RADIUS_SLACK = 0.3
@@ -120,7 +117,8 @@ class LanguageModel:
         """Add ``nearest_lang``, its cosine as ``score``, and ``accepted_lang``, which is ``und`` beyond the radius.
 
         Only the text is looked at, and all of it. If it is null or has no letter, or if the model had nothing to learn
-        from, both languages are ``und`` and the score is 0. A tie goes to the language that sorts first.
+        from, both languages are ``und`` and the score is 0. A tie goes to the language that sorts first. An empty
+        table stays empty.
         """
         nearest = over_texts(self._nearest, "lang string, score double, far boolean", text_column)
         readable = F.col(text_column).rlike(r"\p{L}")
@@ -160,19 +158,21 @@ def fit_languages(
     *,
     centroids_per_language: int = 4,
     max_examples: int = 1000,
+    max_centroids: int = 1024,
     text_column: str = "text",
     lang_column: str = "lang",
 ) -> LanguageModel:
     """Learn from the documents that have a language and a letter.
 
     Document frequencies are counted over all of them. The centroids of a language are fitted on at most
-    ``max_examples`` of its different texts, chosen by their hashes.
+    ``max_examples`` of its different texts, chosen by their hashes. The model travels to every task at 256 KB per
+    centroid, so more than ``max_centroids`` are refused.
     """
     labelled = documents.select(F.col(lang_column).alias("lang"), as_text(text_column).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = labelled.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text")).take(MAX_CENTROIDS + 1)
-    if len(sizes) * centroids_per_language > MAX_CENTROIDS:
-        raise ValueError(f"languages times centroids_per_language may not exceed {MAX_CENTROIDS}")
+    sizes = labelled.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text")).take(max_centroids + 1)
+    if len(sizes) * centroids_per_language > max_centroids:
+        raise ValueError(f"languages times centroids_per_language may not exceed max_centroids={max_centroids}")
     if not sizes:
         return LanguageModel(np.ones(FEATURES), np.zeros((FEATURES, 1), np.float32), [UNDETERMINED], np.zeros(1))
     idf = 1 + np.log((1 + sum(size[1] for size in sizes)) / (1 + _document_frequencies(labelled.select("text"))))

@@ -216,7 +216,8 @@ def find_personal_data(
     """Add ``spans``, as ``personal_spans`` gives them, and the ``redacted`` text.
 
     Each row is read on its own, and whole. A null or empty text has no spans and is its own redaction. At the default
-    ``min_score``, no context removes a confirmed email, IP address, card or international phone number.
+    ``min_score``, no context removes a confirmed email, IP address, card or international phone number. An empty
+    table stays empty.
     """
     text = F.col("row")[text_column]
     found = pack(documents, spans=personal_spans(F.col(text_column), recognizers, min_score))

@@ -108,7 +108,8 @@ def judge_quality(
     """Add the ``STATISTICS``, ``base_failed``, the learned ``rule`` that fires if any, and ``kept`` if neither objects.
 
     A text fails the base rules if it has fewer than ``min_words``, as a null or empty one does, or if more than
-    ``max_repeat_percent`` of its words lie in repeated windows. Each row is judged on its own, by its whole text.
+    ``max_repeat_percent`` of its words lie in repeated windows. Each row is judged on its own, by its whole text,
+    and an empty table stays empty.
     """
     statistics = text_statistics(text_column)
     n_words, rule = statistics["n_words"], rules.fired(rule_features(statistics))

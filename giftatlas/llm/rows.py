@@ -34,18 +34,15 @@ def with_distinct_lots(rows: DataFrame, *figures: str) -> tuple[DataFrame, DataF
     like other rows, and in the same way whenever it is read. All other rows stay where they are.
     """
     lots = materialize(rows.select("lot", *figures), "lots")
-    shared = materialize(lots.groupBy("lot").count().where("count > 1").select("lot"), "shared-lots")
-    if shared.isEmpty():
-        return rows, lots
-
-    sharing = skew_safe_join(rows, shared, "lot", "left_semi")
-    ties = {"_hash": F.xxhash64(F.col("row").cast("string")), "_serial": F.monotonically_increasing_id()}
-    sharing = materialize(sharing.withColumns(ties), "copies")
-    copies = with_running_total(sharing, ["lot"], list(ties), F.lit(1), "_copy")
-    copies = materialize(copies.withColumn("lot", F.xxhash64("lot", "_copy")), "copies")
-    release(sharing)
-
-    def redrawn(frame: DataFrame) -> DataFrame:
-        return skew_safe_join(frame, shared, "lot", "left_anti").unionByName(copies.select(*frame.columns))
-
-    return redrawn(rows), materialize(redrawn(lots), "lots")
+    while not (shared := materialize(lots.groupBy("lot").count().where("count > 1").select("lot"), "shared")).isEmpty():
+        ties = {"_hash": F.xxhash64(F.col("row").cast("string")), "_serial": F.monotonically_increasing_id()}
+        sharing = materialize(skew_safe_join(rows, shared, "lot", "left_semi").withColumns(ties), "copies")
+        copies = with_running_total(sharing, ["lot"], list(ties), F.lit(1), "_copy")
+        copies = materialize(copies.withColumn("lot", F.xxhash64("lot", "_copy")), "copies")
+        release(sharing)
+        rows, lots = (
+            skew_safe_join(frame, shared, "lot", "left_anti").unionByName(copies.select(*frame.columns))
+            for frame in (rows, lots)
+        )
+        lots = materialize(lots, "lots")
+    return rows, lots

@@ -29,7 +29,7 @@ def record_size(text: Column | str) -> Column:
 
 
 def fisher_yates(count: Column, key: Column) -> Column:
-    """Where each of ``count`` items lies once step ``i``, from 0 on, has swapped place ``i`` with a hashed one up to it.
+    """Where each of ``count`` items lies once every step ``i`` has swapped place ``i`` with a hashed one up to it.
 
     An SQL array cannot be changed in place, and a copy per swap would take quadratic time. So the items are followed
     instead (after Shun et al., SODA 2015). Step ``i`` makes two moves: ``2 i`` puts item ``i`` in the drawn place, and

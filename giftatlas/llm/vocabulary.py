@@ -86,7 +86,7 @@ class Vocabulary:
         return found
 
     def may_join(self, points: np.ndarray) -> np.ndarray:
-        """Whether one id could cover each character and the next. Where none can, a text may be encoded in two halves."""
+        """Whether one id could cover each character and the next. Where none can, a text may be cut in two."""
         joins = self._neighbours[_neighbour_hashes(points)]
         if not len(self.byte_ids):
             is_unknown = self.character_ids[np.where(points == ord(" "), ord(SPACE), points)] == self.unknown

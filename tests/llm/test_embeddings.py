@@ -63,3 +63,10 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert mark_duplicate_embeddings(spark.createDataFrame([], EMBEDDINGS)).isEmpty()
+
+
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    # The second vector has length 10, so its cosine with the first is 0.9. The third falls short by 2e-10.
+    rows = [(1, [1.0, 0.0, 0.0, 0.0]), (2, [9.0, 3.0, 3.0, 1.0]), (3, [9.0 - 1e-8, -3.0, -3.0, -1.0])]
+    marked = mark_duplicate_embeddings(spark.createDataFrame(rows, EMBEDDINGS))
+    assert verdicts(marked) == {1: (1, 1, True), 2: (1, 1, False), 3: (0, 3, True)}

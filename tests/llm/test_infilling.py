@@ -61,7 +61,8 @@ def test_the_sample_matches_brute_force(spark, small, sample_documents):
 def test_frames_may_end_inside_words_and_characters(spark, unit, frame_bytes):
     chance, fragments = random.Random(0), [*" \n\0@[`{é梦😀<>P", "word", "Longerword", "<S", "M>"]
     texts = ["".join(chance.choices(fragments, k=chance.randint(1, 25))) for _ in range(600)]
-    rows = examples(spark.createDataFrame(enumerate(texts), DOCUMENTS).coalesce(1), Framing(unit, frame_bytes)).collect()
+    documents = spark.createDataFrame(enumerate(texts), DOCUMENTS).coalesce(1)
+    rows = examples(documents, Framing(unit, frame_bytes)).collect()
     assert len(rows) == len(texts)
     assert_right(rows, unit)
 

@@ -1,3 +1,6 @@
+import collections
+import math
+import re
 import zlib
 
 import numpy as np
@@ -64,3 +67,39 @@ def test_a_vector_has_unit_length_and_does_not_depend_on_its_neighbours():
     assert alone.lengths.tolist() == [7]
     assert np.array_equal(alone.features, among.features[-7:])
     assert np.linalg.norm(among.weights[-7:]) == pytest.approx(1)
+
+
+def plain_grams(text):
+    """A text's n-grams of one to three characters, with the spaces around each word, and without any hashing."""
+    words = (f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
+    grams = (word[at : at + size] for word in words for size in (1, 2, 3) for at in range(len(word) - size + 1))
+    return collections.Counter(gram for gram in grams if gram != " ")
+
+
+def test_scores_are_the_cosines_of_plain_tf_idf_vectors(spark):
+    alphabets = {"one": "abc", "two": "bcé", "three": "aéD"}
+    rows = [(prose(seed, 3 + seed, letters) + ", 7!", lang) for lang, letters in alphabets.items() for seed in range(8)]
+    frequencies = collections.Counter(gram for text, _ in rows for gram in plain_grams(text))
+
+    def unit(weights):
+        return collections.Counter({gram: weight / math.hypot(*weights.values()) for gram, weight in weights.items()})
+
+    def vector(text):
+        idf = {gram: 1 + math.log((1 + len(rows)) / (1 + frequencies[gram])) for gram in plain_grams(text)}
+        return unit({gram: (1 + math.log(count)) * idf[gram] for gram, count in plain_grams(text).items()})
+
+    sums = {lang: sum((vector(text) for text, own in rows if own == lang), collections.Counter()) for lang in alphabets}
+    model = fit_languages(spark.createDataFrame(rows, LABELLED), centroids_per_language=1)
+    unseen = [(prose(seed, 5, letters), None) for seed in range(50, 60) for letters in ("abc", "abcéd", "éd")]
+    for row in model.identify(spark.createDataFrame(unseen, LABELLED)).collect():
+        own = vector(row.text)
+        cosines = {lang: sum(own[gram] * weight for gram, weight in unit(sums[lang]).items()) for lang in alphabets}
+        assert row.nearest_lang == max(cosines, key=cosines.get)
+        assert row.score == pytest.approx(max(cosines.values()), rel=1e-4)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    twins = spark.createDataFrame([("one and the same", lang) for lang in ("zz", "aa", "mm")], LABELLED)
+    assert {row.nearest_lang for row in fit_languages(twins).identify(twins).collect()} == {"aa"}
+    with pytest.raises(ValueError, match="max_centroids"):
+        fit_languages(twins, max_centroids=11)

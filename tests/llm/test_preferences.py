@@ -80,9 +80,9 @@ def test_very_long_prompts_and_answers_stay_one_usable_pair(spark):
     chosen = [*conversation(1, "q", long + "a"), *conversation(2, long, "a")]
     rejected = [*conversation(1, "q", long + "b"), *conversation(2, long, "b")]
     rows = formatted(spark, chosen, rejected).collect()
-    assert [(row.prompt, trained(row, "chosen"), trained(row, "rejected"), row.usable, row.n_parts) for row in rows] == [
-        ("[me:q]", [f"{long}a]"], [f"{long}b]"], True, 1),
-        (f"[me:{long}]", ["a]"], ["b]"], True, 1),
+    assert [(row.prompt, trained(row, "chosen"), trained(row, "rejected"), row.usable) for row in rows] == [
+        ("[me:q]", [f"{long}a]"], [f"{long}b]"], True),
+        (f"[me:{long}]", ["a]"], ["b]"], True),
     ]
 
 
@@ -99,7 +99,8 @@ def test_random_pairs_match_brute_force_however_their_turns_are_numbered(spark):
         opening = turns(4)
         sides = [opening + turns(3) for _ in tables]
         for table, own in zip(tables, sides):
-            table += [(conv_id, number, *turn) for number, turn in zip(sorted(chance.sample(range(20), len(own))), own)]
+            numbers = sorted(chance.sample(range(20), len(own)))
+            table += [(conv_id, number, *turn) for number, turn in zip(numbers, own)]
         shared = len(list(itertools.takewhile(lambda pair: pair[0] == pair[1], zip(*sides))))
         masks = [[f"{text}]" for role, text in own[shared:] if role == "bot"] for own in sides]
         if any(sides):

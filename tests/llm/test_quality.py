@@ -1,9 +1,12 @@
 import collections
+import math
 import re
+import statistics
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from giftatlas.llm import corpus, jobs
@@ -74,3 +77,58 @@ def test_without_usable_labels_only_the_base_rules_apply(spark):
     rules = learn_quality_rules(documents, labels)
     assert rules == learn_quality_rules(documents.limit(0), labels.limit(0)) == DecisionList()
     assert drop_junk(documents, rules).collect() == documents.take(1)
+
+
+def plain_rules(examples):
+    """Sequential covering that tries every cut in turn, on pairs of a dict of features and whether it is a target."""
+
+    def covered(rule, among):
+        return [(row, target) for row, target in among if all(test.holds(row) for test in rule)]
+
+    def cuts(among, clearance):
+        prior = statistics.mean(target for _, target in among)
+        for name, sign in ((name, sign) for name in among[0][0] for sign in (1, -1)):
+            margin = sign * clearance * statistics.pstdev(row[name] for row, target in among if not target)
+            moved = [(row[name] + margin * (not target), target) for row, target in among]
+            values = sorted({value for value, _ in moved}, reverse=sign > 0)
+            for inside, outside in zip(values, values[1:]):
+                caught = [target for value, target in moved if sign * value >= sign * inside]
+                if any(caught) and (gain := sum(caught) * math.log2(statistics.fmean(caught) / prior)) > 1e-9:
+                    gap = abs(inside - outside) / np.std([value for value, _ in moved])
+                    yield (round(gain, 9), gap), Condition(name, sign > 0, (inside + outside) / 2)
+
+    def next_rule(among):
+        seen, held_back, growing = collections.Counter(), [], []
+        for example in among:
+            seen[example[1]] += 1
+            (growing if seen[example[1]] % 3 else held_back).append(example)
+        for clearance in (2.0, 0.0):
+            rule = []
+            while len({target for _, target in covered(rule, growing)}) == 2:
+                if not (options := list(cuts(covered(rule, growing), clearance))):
+                    break
+                rule.append(max(options)[1])
+            beginnings = [rule[:length] for length in range(1, len(rule) + 1)]
+            rule = max(beginnings, key=lambda start: sum(2 * t - 1 for _, t in covered(start, held_back)), default=[])
+            caught = [target for _, target in covered(rule, among)]
+            if rule and sum(caught) >= max(3, 0.8 * len(caught)):
+                return rule
+
+    while rule := next_rule(examples):
+        yield {test[:2]: pytest.approx(test.threshold) for test in rule}
+        examples = [example for example in examples if not covered(rule, [example])]
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_the_learner_equals_one_that_tries_every_cut(seed):
+    random = np.random.default_rng(seed)
+    features = pd.DataFrame(random.random((200, 3)), columns=list("abc"))
+    truth = ((features.a > 0.5) & (features.b <= 0.4) | (features.c > 0.85)).to_numpy() ^ (random.random(200) < 0.03)
+    learned = [{test[:2]: test.threshold for test in rule} for rule in learn_decision_list(features, truth).rules]
+    assert learned and learned == list(plain_rules(list(zip(features.to_dict("records"), truth.tolist()))))
+
+
+def test_of_equally_good_cuts_the_one_in_the_widest_gap_is_learned():
+    target = np.arange(30) % 2 == 0
+    features = pd.DataFrame({name: np.arange(30) + gap * target for name, gap in [("a", 60), ("b", 900), ("c", 90)]})
+    assert [[test.feature for test in rule] for rule in learn_decision_list(features, target).rules] == [["b"]]
