@@ -27,7 +27,7 @@ def _first_quarters(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _prospects(spark: SparkSession, data: Data, cycles: Sequence[int], quarters: range) -> DataFrame:
-    """Per ``quarter``, who had ``given`` to others but not to the campaign before it, and what they ``raised`` in it."""
+    """Per ``quarter``, who had ``given`` only to others before it, and what was ``raised`` from them in it."""
     gifts = read_donor_gifts(spark, data, cycles).where("amount > 0 AND gift_date IS NOT NULL")
     gifts = drop_copies(gifts, "person_key", "amount", quarter_number("gift_date").alias("quarter"))
     so_far = F.array(*(F.sum(F.when(F.col("quarter") < quarter, F.col("amount"))) for quarter in quarters))

@@ -1,7 +1,6 @@
 """Running a stream up to the end of what has arrived, so that the next run resumes there."""
 
-import contextlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from giftatlas.sources.tables import OutputTable
 from giftatlas.sources.workspace import materialize, release
+from giftatlas.tuning import overridden
 
 # No row is ever dropped as late, so state grows with the data. It belongs on disk, checkpointed by its changes.
 STATE_SETTINGS = {
@@ -21,19 +21,6 @@ STATE_SETTINGS = {
 }
 
 
-@contextlib.contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply those state settings that the session leaves open. A query copies them when it starts."""
-    open_settings = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)
-
-
 def first_arrivals(stream: DataFrame, row_id: str) -> DataFrame:
     """Each row once, however far apart its copies arrive.
 
@@ -68,7 +55,9 @@ def thinned_to_latest(stream: DataFrame, row_id: str, version: str) -> DataFrame
 
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    with _state_defaults(spark):
+    left_open = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    # A query copies the settings when it starts.
+    with overridden(spark, left_open):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     try:
         query.awaitTermination()

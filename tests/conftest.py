@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 
 from giftatlas.session import build_session
-from giftatlas.tuning import HOT_KEY_ROWS, SMALL_BYTES
+from giftatlas.tuning import HOT_KEY_ROWS, SMALL_BYTES, overridden
 from tests.awkward_tables import awkward_rows
-from tests.helpers import Tables, settings, write_tables
+from tests.helpers import Tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +30,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark):
     """Plan as for tables that are far too large to broadcast, and in which a few rows make a hot key."""
-    with settings(spark, {SMALL_BYTES.name: 0, HOT_KEY_ROWS.name: 8, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with overridden(spark, {SMALL_BYTES.name: 0, HOT_KEY_ROWS.name: 8, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 
 

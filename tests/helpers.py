@@ -114,21 +114,6 @@ def written_plans():
         yield plans
 
 
-@contextlib.contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def stop(*arguments):
     """Stands in for a function at which the job is to be stopped."""
     raise InterruptedError("stopped on purpose")

@@ -160,7 +160,8 @@ def test_stopping_early_gives_the_lists_of_all_votes(spark, small, monkeypatch):
         SELECT person_key,
             row_number() OVER (PARTITION BY person_key ORDER BY round(sum(vote), 12) DESC, recipient_id) AS place,
             recipient_id
-        FROM votes ANTI JOIN links USING (person_key, recipient_id) GROUP BY person_key, recipient_id QUALIFY place <= 5"""
+        FROM votes ANTI JOIN links USING (person_key, recipient_id)
+        GROUP BY person_key, recipient_id QUALIFY place <= 5"""
     )
     assert_same_rows(models.committee_recommendations(spark, small.path).drop("hit"), expected)
 

@@ -12,6 +12,7 @@ from giftatlas.plans import donors, filings, report
 from giftatlas.sources.readers import Locations
 from giftatlas.sources.schemas import CONTRIBUTIONS
 from giftatlas.sources.tables import OutputTable
+from giftatlas.tuning import overridden
 from tests.awkward_tables import awkward_rows
 from tests.helpers import (
     TABLE_NAMES,
@@ -20,7 +21,6 @@ from tests.helpers import (
     box,
     gift,
     rows_of,
-    settings,
     write_file,
     write_tables,
     written_plans,
@@ -134,7 +134,7 @@ def test_all_districts_match_zip_codes_by_their_exact_spelling(spark, tmp_path):
 
 
 def test_the_call_list_is_plain_csv_in_call_order(spark, awkward, tmp_path):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         calls = donors.district_prospects(spark, awkward.path, output=str(tmp_path))
     written = []
     for path in sorted(tmp_path.glob("current/*.csv")):

@@ -12,8 +12,8 @@ from giftatlas.operators.ordered import collapse_runs, numbered, with_running_mi
 from giftatlas.operators.skew import by_key, is_small
 from giftatlas.plans import report
 from giftatlas.sources.readers import read_table
-from giftatlas.tuning import HOT_KEY_ROWS, SMALL_BYTES
-from tests.helpers import assert_same_rows, physical_plan, rows_of, settings
+from giftatlas.tuning import HOT_KEY_ROWS, SMALL_BYTES, overridden
+from tests.helpers import assert_same_rows, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -48,14 +48,14 @@ def test_many_to_many_join_spreads_a_key_whose_sides_are_not_hot_on_their_own(sp
 
 
 def test_salted_join_spreads_the_hot_key(spark, lopsided, as_if_large):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = skew_safe_join(lopsided, spark.range(500).toDF("key"), "key")
         loads = [load for _, load in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert max(loads) < 1.5 * sum(loads) / 8
 
 
 def test_a_narrow_view_of_a_large_table_is_not_small(spark, small):
-    with settings(spark, {SMALL_BYTES.name: 100_000}):
+    with overridden(spark, {SMALL_BYTES.name: 100_000}):
         assert is_small(read_table(spark, small.path, "committees_2020"))
         assert not is_small(read_table(spark, small.path, "contributions_2020").select("sub_id"))
 
@@ -81,7 +81,7 @@ def test_running_minimum_equals_the_window_across_slices_of_nulls(lopsided, as_i
 
 def test_a_whole_table_is_numbered_in_order(spark, lopsided):
     expected = lopsided.withColumn("number", F.row_number().over(Window.orderBy("key", "id")))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_same_rows(numbered(lopsided, ["key", "id"], "number"), expected)
 
 
@@ -108,13 +108,13 @@ def test_only_hot_keys_take_the_hot_plan_and_no_row_is_lost(spark, lopsided):
     def marked(route):
         return lambda rows: rows.withColumn("route", F.lit(route))
 
-    with settings(spark, {SMALL_BYTES.name: 0, HOT_KEY_ROWS.name: 400}):
+    with overridden(spark, {SMALL_BYTES.name: 0, HOT_KEY_ROWS.name: 400}):
         routed = by_key(lopsided, ["key"], marked("ordinary"), marked("hot"))
     assert_same_rows(routed, lopsided.selectExpr("*", "if(key = 0, 'hot', 'ordinary')"))
 
 
 def test_the_summary_of_ordinary_donors_takes_one_pruned_scan_and_one_shuffle(spark, small):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": 2000}):
         plan = physical_plan(report.cycle_summary(spark, small.path))
     assert plan.count("contributions_2020.parquet") == plan.count("Exchange hashpartitioning") == 1
     assert "StringContains(name" in plan and "image_num" not in plan

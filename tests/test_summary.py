@@ -1,15 +1,18 @@
 """The donor summary equals a row-by-row version on arbitrary gifts, whichever donors are treated as hot."""
 
 import collections
+import re
 from decimal import Decimal
+from pathlib import Path
 
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
+import giftatlas
 from giftatlas.plans.report import cycle_summary
-from giftatlas.tuning import HOT_KEY_ROWS, SMALL_BYTES
-from tests.helpers import assert_same_rows, gift, settings, write_tables
+from giftatlas.tuning import HOT_KEY_ROWS, SMALL_BYTES, overridden
+from tests.helpers import assert_same_rows, gift, physical_plan, write_tables
 
 # C1 is registered twice, C3 has no name, and C4 is not registered.
 REGISTER = [("C1", "BETA"), ("C1", "alpha"), ("C2", "BETA 2"), ("C3", None)]
@@ -48,5 +51,17 @@ def test_summary_equals_the_row_by_row_version(spark, tmp_path_factory, gifts, h
         tables.setdefault(f"contributions_{cycle}", []).append(row)
     folder = write_tables(tmp_path_factory.mktemp("gifts"), **tables).path
 
-    with settings(spark, {SMALL_BYTES.name: 0, HOT_KEY_ROWS.name: hot_rows}):
+    with overridden(spark, {SMALL_BYTES.name: 0, HOT_KEY_ROWS.name: hot_rows}):
         assert_same_rows(cycle_summary(spark, folder), list(summarised(gifts)))
+
+
+def test_ranking_and_summing_a_donors_gifts_share_one_shuffle(spark, small):
+    plan = physical_plan(cycle_summary(spark, small.path))
+    assert plan.count("Exchange hashpartitioning") == plan.count("Window [") == 1
+
+
+def test_the_library_imports_only_public_pyspark_modules():
+    sources = "\n".join(path.read_text() for path in Path(giftatlas.__file__).parent.rglob("*.py"))
+    imported = set(re.findall(r"^\s*(?:from|import) (pyspark\S*)", sources, re.MULTILINE))
+    public = r"pyspark(\.errors|\.ml\.[a-z]+|\.sql(\.types|\.streaming)?)?"
+    assert imported and not [name for name in imported if not re.fullmatch(public, name)]
