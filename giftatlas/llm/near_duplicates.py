@@ -124,10 +124,11 @@ class Similarity:
 
 
 def _verdicts(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``n_shingles`` and ``leader`` for each ``content`` with words, from rows of ``id``, ``content`` and ``text``."""
+    """``n_shingles``, ``copies`` and ``leader`` per ``content`` with words, from rows of ``id``, that and ``text``."""
     summaries = texts.select("id", "content", similarity.summary(F.col("text")).alias("summary"))
-    contents = summaries.groupBy("content").agg(F.min("id").alias("first"), F.first("summary").alias("summary"))
-    stored = as_nodes(contents.select("content", "first", "summary.*"), "sketches")
+    figures = "min(id) AS first", "count(*) AS copies", "first(summary) AS summary"
+    contents = summaries.groupBy("content").agg(*map(F.expr, figures))
+    stored = as_nodes(contents.select("content", "first", "copies", "summary.*"), "sketches")
     nodes = stored.where("size > 0")
 
     members = shared_buckets(nodes.select("node", F.explode("bands").alias("bucket")))
@@ -142,17 +143,17 @@ def _verdicts(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     groups = linked_groups(members, items, similarity.could_link, similarity.is_link)
     led = with_leaders(nodes, groups)
-    verdicts = materialize(led.selectExpr("content", "size AS n_shingles", "leader"), "verdicts")
+    verdicts = materialize(led.selectExpr("content", "size AS n_shingles", "copies", "leader"), "verdicts")
     release(stored, wanted, groups)
     return verdicts
 
 
-def _grouped(documents: DataFrame, similarity: Similarity, id_column: str, text_column: str, once: bool) -> DataFrame:
+def _grouped(documents: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
     text = F.col(text_column)
     rows = pack(documents, id=F.col(id_column), content=fingerprint(text), text=text)
     verdicts = _verdicts(rows.drop("row"), similarity)
-    rows = rows.drop("text").dropDuplicates(["id", "content"]) if once else rows.drop("text")
-    grouped = skew_safe_join(rows, verdicts, "content", "left").withColumn("leader", F.coalesce("leader", "id"))
+    grouped = skew_safe_join(rows.drop("text"), verdicts, "content", "left")
+    grouped = grouped.withColumn("leader", F.coalesce("leader", "id"))
     return grouped.withColumn("kept", F.col("id").eqNullSafe(F.col("leader")))
 
 
@@ -163,8 +164,9 @@ def mark_near_duplicates(
 
     Exact copies are searched as one, and a bucket of any size is searched whole. A null text or one without words has
     no shingles and links with nothing. Repeated rows get equal results. A null id leads only a group without any id.
+    Texts of any length are compared whole, and an empty table stays empty.
     """
-    grouped = _grouped(documents, similarity, id_column, text_column, once=False)
+    grouped = _grouped(documents, similarity, id_column, text_column)
     n_shingles = F.coalesce("n_shingles", F.lit(0))
     return unpack(grouped, {"n_shingles": n_shingles, "component_id": F.col("leader"), "kept": F.col("kept")})
 
@@ -173,4 +175,7 @@ def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The documents that ``mark_near_duplicates`` keeps, with just one of the rows that agree in id and text."""
-    return unpack(_grouped(documents, similarity, id_column, text_column, once=True).where("kept"), {})
+    kept = _grouped(documents, similarity, id_column, text_column).where("kept")
+    # A text that occurs just once cannot be in a repeated row, and need not be moved.
+    is_single = F.col("copies").eqNullSafe(1)
+    return unpack(kept.where(is_single).unionByName(kept.where(~is_single).dropDuplicates(["id", "content"])), {})
