@@ -49,10 +49,7 @@ def deduplicated_lines(spark: SparkSession, data: Data) -> DataFrame:
 def source_mix(spark: SparkSession, data: Data) -> DataFrame:
     """How many words the tiered mix takes of every document, repeats counted, and the ``shards`` they go to."""
     plan = plan_mix(corpus.read_documents(spark, data), TIERED_MIX)
-    document = ["doc_id", "size", "source_size", "target"]
-    taken = plan.withColumn("doc_id", F.col("row.doc_id")).groupBy("place", *document)
-    taken = taken.agg(F.sort_array(F.collect_list("shard")).alias("shards"))
-    return taken.select(*document, (F.col("size") * F.size("shards")).alias("taken"), "shards")
+    return plan.selectExpr("id AS doc_id", "size", "source_size", "target", "size * size(shards) AS taken", "shards")
 
 
 def token_counts(spark: SparkSession, data: Data, *, model_file: str | None = None) -> DataFrame:

@@ -4,7 +4,8 @@ The documents of a source are laid end to end in a seeded order, as often as its
 into blocks of words. A binary tree then splits the sources' exact numbers of blocks among the shards: each node deals
 its blocks to its two halves by one multivariate hypergeometric draw. A shard follows only its own path down the tree,
 and learns which range of each source's draws is its own. A keyed permutation turns those disjoint ranges into blocks.
-Finally each shard is shuffled on its own. No step sorts or numbers the whole corpus.
+Finally each shard is shuffled on its own. No step sorts or numbers the whole corpus, and all decisions are made on the
+documents' sizes alone, before their texts are fetched.
 """
 
 import math
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from giftatlas.llm.batches import offsets_of, over_texts, scramble
-from giftatlas.llm.rows import pack, unpack
+from giftatlas.llm.rows import pack, unpack, with_distinct_lots
 from giftatlas.llm.words import count_words
 from giftatlas.operators.joins import broadcast_if_small
 from giftatlas.sources.workspace import materialize
@@ -27,10 +28,9 @@ from giftatlas.tuning import SHUFFLE_PARTITIONS
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[list[Source]], Sequence[float]]
 
-# A node of the tree holds a number per source, and so does the broadcast table of targets.
-MAX_SOURCES = 200_000
+BLOCK_WORDS = 2048
 
-# NumPy's hypergeometric sampler takes fewer than a billion items; beyond this many blocks, they grow longer.
+# NumPy's hypergeometric sampler takes fewer than a billion items.
 MAX_BLOCKS = 500_000_000
 
 # A source is ordered in slices, so that a large one is never sorted in one task.
@@ -42,20 +42,32 @@ class Recipe:
     """The mix has ``scale`` times the words of the corpus, and reads no source more than ``max_epochs`` times.
 
     ``weights`` maps sources to weights, with 0 for those it leaves out, or is called with all sources in the order of
-    their code points, null last. A shard has up to ``shard_blocks`` blocks of ``block_words`` words.
+    their code points, null last. A shard has up to ``shard_blocks`` blocks of ``block_words`` words; by default
+    ``BLOCK_WORDS``, or as many as keep the mix within ``MAX_BLOCKS``. Every task holds a number per source, so more
+    than ``max_sources`` are refused.
     """
 
     weights: Weights
     scale: float = 1.0
     max_epochs: float = 2.0
-    block_words: int = 2048
+    block_words: int | None = None
     shard_blocks: int = 1024
     seed: int = 0
+    max_sources: int = 200_000
 
     def __post_init__(self):
-        if min(self.scale, self.max_epochs, self.seed) < 0 or min(self.block_words, self.shard_blocks) < 1:
+        if min(self.scale, self.max_epochs, self.seed) < 0 or min(self.block_size(0), self.shard_blocks) < 1:
             raise ValueError("scale, max_epochs and seed may not be negative; blocks and shards may not be empty")
 
+    def block_size(self, words: Fraction | int) -> int:
+        """The words per block in a mix of so many ``words``."""
+        least = math.ceil(words / MAX_BLOCKS)
+        if self.block_words is None:
+            return max(BLOCK_WORDS, least)
+        if self.block_words < least:
+            raise ValueError(f"a mix of {math.ceil(words)} words needs block_words of at least {least}")
+        return self.block_words
+
     def targets(self, sizes: Mapping[Source, int]) -> dict[Source, Fraction]:
         """Words per source, in proportion to weight; what exceeds ``max_epochs`` is shared among the others."""
         sources = sorted(sizes, key=lambda source: (source is None, source))
@@ -120,61 +132,74 @@ def _per_source(spark: SparkSession, **columns: pa.Array) -> DataFrame:
     return F.broadcast(spark.createDataFrame(pa.table(columns)))
 
 
-def plan_mix(
-    documents: DataFrame,
-    recipe: Recipe,
-    *,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    source_column: str = "source",
-) -> DataFrame:
-    """A row for each time that the mix takes a document, and one with a null ``shard`` for a document it leaves out.
+def _drawn(
+    documents: DataFrame, seed: int, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source"
+) -> tuple[DataFrame, DataFrame]:
+    """The packed documents with their ``lot``, and stored rows of just ``lot``, ``id``, ``source`` and ``size``."""
+    figures = {
+        "id": F.col(id_column),
+        "source": F.col(source_column).cast("string"),
+        "size": over_texts(count_words, "long", text_column),
+    }
+    return with_distinct_lots(pack(documents, lot=F.xxhash64(F.lit(seed), id_column, text_column), **figures), *figures)
 
-    Returns the document as the struct ``row``, its unique ``place``, its ``size`` in words, its source's
-    ``source_size`` and ``target``, the ``epoch`` from 0, the ``shard``, and the ``lot`` by which a shard is ordered.
 
-    Documents are taken whole, so a source misses its target by half a document at most. A null source is one more
-    source. A null text or one without words is never taken. Repeated rows are documents of their own. The plan
-    depends on the seed and the rows, not on their order or partitioning.
-    """
-    spark, source = documents.sparkSession, F.col(source_column).cast("string")
-    counts = dict(documents.groupBy(source).count().take(MAX_SOURCES + 1))
-    if len(counts) > MAX_SOURCES:
-        raise ValueError(f"{source_column} has more than {MAX_SOURCES} values: mix by a coarser column")
-    sources = sorted(counts, key=lambda source: (source is None, source))
-    index = np.arange(len(sources))
-    slices = np.minimum(np.array([counts[source] for source in sources], np.int64) // SLICE_DOCUMENTS + 1, MAX_SLICES)
-
-    size, lot = over_texts(count_words, "long", text_column), F.xxhash64(F.lit(recipe.seed), id_column, text_column)
-    named = _per_source(spark, name=pa.array(sources, pa.string()), index=index, slices=slices)
-    rows = pack(documents, source=source, size=size, lot=lot).join(named, F.col("source").eqNullSafe(F.col("name")))
-    rows = rows.select("row", "size", "lot", "index", F.pmod("lot", "slices").alias("slice"))
+def _planned(lots: DataFrame, recipe: Recipe) -> DataFrame:
+    spark = lots.sparkSession
+    counts = lots.groupBy("source").agg(F.count("*"), F.sum("size")).take(recipe.max_sources + 1)
+    if len(counts) > recipe.max_sources:
+        raise ValueError(f"there are more than max_sources={recipe.max_sources} sources: mix by a coarser column")
+    counts.sort(key=lambda row: (row.source is None, row.source))
+    sources, index = [row.source for row in counts], np.arange(len(counts))
+    documents, sizes = (np.array([row[column] for row in counts], np.int64) for column in (1, 2))
 
-    totals = materialize(rows.groupBy("index", "slice").agg(F.sum("size").alias("words")), "slices")
-    sizes = np.array([words for _, words in sorted(totals.groupBy("index").sum("words").collect())], np.int64)
     targets = list(recipe.targets(dict(zip(sources, sizes.tolist()))).values())
-    block_words = max(recipe.block_words, math.ceil(sum(targets) / MAX_BLOCKS))
+    block_words = recipe.block_size(sum(targets))
     quotas = np.array([math.ceil(target / block_words) for target in targets], np.int64)
     shards = math.ceil(quotas.sum() / recipe.shard_blocks)
     blocks = materialize(deal_blocks(spark, quotas, shards, recipe.seed), "blocks")
 
+    per_source = {
+        "name": pa.array(sources, pa.string()),
+        "index": index,
+        "slices": np.minimum(documents // SLICE_DOCUMENTS + 1, MAX_SLICES),
+        "source_size": sizes,
+        "target": np.array(targets, float),
+    }
+    per_source = F.broadcast(spark.createDataFrame(pa.table(per_source)))
+    rows = lots.join(per_source, F.col("source").eqNullSafe(F.col("name"))).withColumn("slice", F.pmod("lot", "slices"))
+    totals = materialize(rows.groupBy("index", "slice").agg(F.sum("size").alias("words")), "slices")
     across = Window.partitionBy("index").orderBy("slice")
-    within = Window.partitionBy("index", "slice").orderBy("lot").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("index", "slice").orderBy("lot")
     starts = totals.select("index", "slice", (F.sum("words").over(across) - F.col("words")).alias("slice_start"))
+
     # A document is taken in every epoch in which its middle comes before the target.
     epochs = F.ceil(F.try_divide(F.col("target") - F.col("start") - F.col("size") / 2, "source_size"))
-    taken = (
+    return (
         rows.join(broadcast_if_small(starts), ["index", "slice"])
         .withColumn("start", F.col("slice_start") + F.sum("size").over(within) - F.col("size"))
-        .withColumn("place", F.struct("index", "slice", F.count("*").over(within).alias("number")))
-        .join(_per_source(spark, index=index, source_size=sizes, target=np.array(targets, float)), "index")
         .withColumn("epoch", F.explode_outer(F.when(F.least("size", epochs) > 0, F.sequence(F.lit(0), epochs - 1))))
         # Documents that are left out get blocks that do not exist, and all different ones, to keep the join even.
         .withColumn("block", F.expr(f"coalesce(div(epoch * source_size + start, {block_words}), lot | {-(2**62)})"))
         .join(broadcast_if_small(blocks), ["index", "block"], "left")
-        .withColumn("lot", F.xxhash64("place", "epoch", "lot"))
+        .groupBy("index", "slice", *lots.columns, "source_size", "target")
+        .agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+        .drop("index", "slice")
     )
-    return taken.select("row", "place", "size", "source_size", "target", "epoch", "shard", "lot")
+
+
+def plan_mix(documents: DataFrame, recipe: Recipe, **columns: str) -> DataFrame:
+    """What the mix takes of each document. ``columns`` may name its ``id_column``, ``text_column``, ``source_column``.
+
+    Returns the document's ``id``, ``source`` and ``size`` in words, its source's ``source_size`` and ``target``, and
+    its ``shards``: one for each time it is taken.
+
+    Documents of any length are taken whole, so a source misses its target by half a document at most. A null source is
+    one more source. A null text or one without words is never taken. Repeated rows are documents of their own, and an
+    empty table stays empty. The plan depends on the seed and the rows, not on their order or partitioning.
+    """
+    _, lots = _drawn(documents, recipe.seed, **columns)
+    return _planned(lots, recipe).drop("lot")
 
 
 def mix_sources(
@@ -184,6 +209,8 @@ def mix_sources(
 
     A document has a row for each time it is taken. Its shard is added as ``shard_column``, unless that is None.
     """
-    taken = plan_mix(documents, recipe, **columns).where("shard IS NOT NULL")
-    shuffled = taken.repartition("shard").sortWithinPartitions("shard", "lot")
+    rows, lots = _drawn(documents, recipe.seed, **columns)
+    plan = materialize(_planned(lots, recipe).where("size(shards) > 0").select("lot", "shards"), "mix-plan")
+    taken = rows.join(broadcast_if_small(plan), "lot").selectExpr("row", "lot", "posexplode(shards) AS (epoch, shard)")
+    shuffled = taken.repartition("shard").sortWithinPartitions("shard", F.xxhash64("lot", "epoch"))
     return unpack(shuffled, {shard_column: F.col("shard")} if shard_column else {})

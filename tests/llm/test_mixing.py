@@ -1,6 +1,7 @@
 import collections
 import itertools
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -78,3 +79,52 @@ def test_odd_rows(spark):
     assert collections.Counter(row[:3] for row in rows) == collections.Counter(2 * taken)
     assert_clashing_columns_survive(rows)
     assert mix_sources(frame.limit(0), recipe).isEmpty()
+
+
+def reshared_targets(sizes):
+    """The tiered targets, by capping and sharing out the excess again and again."""
+    weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), itertools.cycle([5, 2, 1])))
+    targets, excess = dict.fromkeys(sizes, Fraction(0)), Fraction(3, 2) * sum(sizes.values())
+    while excess:
+        below = [source for source in sizes if targets[source] < 2 * sizes[source]]
+        for source in below:
+            targets[source] += excess * weights[source] / sum(map(weights.get, below))
+        excess = sum(max(targets[source] - 2 * sizes[source], 0) for source in sizes)
+        targets = {source: min(target, 2 * sizes[source]) for source, target in targets.items()}
+    return targets
+
+
+def test_targets_equal_those_of_resharing_in_a_loop():
+    chance = random.Random(0)
+    for _ in range(300):
+        sources = chance.sample([None, "", *"abcdeZé"], chance.randint(1, 9))
+        sizes = {source: chance.choice([0, 1, 10, 1000]) * chance.randint(1, 9) for source in sources}
+        assert jobs.TIERED_MIX.targets(sizes) == reshared_targets(sizes)
+
+
+def test_the_job_has_a_row_for_every_odd_document(spark, tmp_path):
+    chance = random.Random(0)
+    texts = [None, "", " ", *(prose(length, length) for length in range(1, 9))]
+    given = [(number, chance.choice(texts), chance.choice([None, None, "", "a", "b"])) for number in range(300)]
+    given += [(None, "x y", "a"), (None, None, "silent"), *[given[7]] * 5, *[(1000, "a copy", "b")] * 40]
+    spark.createDataFrame(given, SOURCED).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = jobs.source_mix(spark, str(tmp_path)).collect()
+    expected = [(doc_id, len(words_of(text))) for doc_id, text, _ in given]
+    assert collections.Counter(row[:2] for row in rows) == collections.Counter(expected)
+
+    sizes, source_of = collections.Counter(), {sized: row[2] for sized, row in zip(expected, given)}
+    for _, text, source in given:
+        sizes[source] += len(words_of(text))
+    for source, target in reshared_targets(sizes).items():
+        own = [row for row in rows if source_of[row[:2]] == source]
+        assert {(row.source_size, row.target) for row in own} == {(sizes[source], float(target))}
+        assert abs(sum(row.taken for row in own) - target) <= 4
+        assert all(row.taken in (0, row.size, 2 * row.size) for row in own)
+
+
+def test_limits_are_refused_and_never_overridden(spark):
+    assert Recipe({}).block_size(10**6) == 2048 and Recipe({}).block_size(10**13) == 20_000
+    with pytest.raises(ValueError, match="block_words of at least 20000"):
+        Recipe({}, block_words=2048).block_size(10**13)
+    with pytest.raises(ValueError, match="max_sources"):
+        mix_sources(spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], SOURCED), Recipe({}, max_sources=1))
