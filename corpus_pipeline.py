@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix.
 
 Each stage takes the documents that the one before it kept, and all but the last return the same columns, extra ones
-included. An empty table stays empty. The operators' docstrings say what becomes of nulls and repeated rows.
+included. An empty table stays empty. Texts of any length pass whole. The operators' docstrings say what becomes of
+nulls and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +18,21 @@ from giftatlas.llm.rows import pack, unpack
 from giftatlas.llm.tokens import Tokenizer
 from giftatlas.sources.workspace import materialize, release
 
+MIN_WORDS = 50
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, short and repetitive texts, and those that rules learned from the ``labels`` table reject."""
-    return drop_junk(docs, learn_quality_rules(docs, corpus.read(spark, sf_dir, "labels")))
+    return drop_junk(docs, learn_quality_rules(docs, corpus.read(spark, sf_dir, "labels")), min_words=MIN_WORDS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each line only where it first occurs, update ``n_chars``, and drop the documents that this leaves blank."""
+    """Keep each line only where it first occurs, and update ``n_chars``.
+
+    A document that this leaves with fewer than ``MIN_WORDS`` goes, as does a copy that loses all or most of its lines.
+    """
     cleaned = drop_repeated_lines(pack(docs, doc_id=F.col("doc_id"), text=F.col("text")))
-    cleaned = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    cleaned = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(rf"\A(?:\s*+\S++){{{MIN_WORDS}}}"))
     length = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
     return unpack(cleaned, {"text": F.col("text"), **length})
 
@@ -42,7 +48,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids and next-best segmentations."""
+    """Replace each text by its token ids and next-best segmentations.
+
+    These overwrite any columns named ``ids``, ``n_tokens``, ``score``, ``alternatives`` or ``round_trip``.
+    """
     return Tokenizer.from_file().encode(docs).drop("text")
 
 

@@ -3,7 +3,7 @@ import collections
 import corpus_pipeline
 from giftatlas.llm.tokens import Tokenizer
 from giftatlas.sources.workspace import materialize
-from tests.llm.texts import assert_clashing_columns_survive, prose, with_clashing_columns
+from tests.llm.texts import assert_clashing_columns_survive, prose, with_clashing_columns, words_of
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -24,6 +24,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     rewrapped = "\n".join(clean[3].split(" ", 60))
     texts = [(doc_id, f"{text}\n{footer}") for doc_id, text in clean.items()]
     texts += [*junk.items(), (30, None), (31, "short"), (32, clean[2]), (33, rewrapped), texts[5]]
+    texts += [(34, f"{clean[4]}\nall that is left of this one")]
     docs = write_corpus(spark, tmp_path, texts, [(doc_id, int(doc_id in clean)) for doc_id in [*clean, *junk][:-2]])
 
     columns, ids = docs.dtypes, []
@@ -32,7 +33,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
         docs = materialize(stage(spark, docs, str(tmp_path)), name)
         ids.append(sorted(row.doc_id for row in docs.collect()))
 
-    assert ids[:3] == [sorted([*clean, 5, 32, 33]), sorted([*clean, 5, 33]), list(clean)]
+    assert ids[:3] == [sorted([*clean, 5, 32, 33, 34]), sorted([*clean, 5, 33]), list(clean)]
     assert set(ids[3]) == set(clean) and sorted(collections.Counter(ids[3]).values()) == [1] * 6 + [2] * 6
     assert ids[4] == ids[3]
     rows = docs.withColumn("text", Tokenizer.from_file().decode("ids")).collect()
@@ -45,3 +46,22 @@ def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.isEmpty() and "ids" in result.columns
+
+
+def test_a_very_long_text_passes_every_stage_whole(spark, tmp_path):
+    long = "\n".join([prose(0, 60_000), *(prose(seed, 30) for seed in range(1, 2000))])
+    write_corpus(spark, tmp_path, [(1, long), (2, long), (None, None)], [])
+    rows = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", Tokenizer.from_file().decode("ids")).collect()
+    assert rows and set(rows) == {(1, long)}
+
+
+def test_the_sample_becomes_a_mix_without_stubs_or_repeated_lines(spark, small, sample_documents):
+    rows = corpus_pipeline.run(spark, small.path).withColumn("text", Tokenizer.from_file().decode("ids")).collect()
+    texts = {row.doc_id: row.text for row in rows}
+    assert len(texts) > 0.5 * len(sample_documents)
+    assert max(collections.Counter(row.doc_id for row in rows).values()) == 2
+    assert all(row.round_trip and row.n_chars == len(row.text) and len(words_of(row.text)) >= 50 for row in rows)
+    for doc_id, text in texts.items():
+        assert set(text.split("\n")) <= set(sample_documents.text[doc_id].split("\n"))
+    lines = [line for text in texts.values() for line in text.split("\n") if any(map(str.isalnum, line))]
+    assert len(lines) == len(set(lines))

@@ -65,7 +65,8 @@ def test_awkward_texts_are_encoded_as_by_sentencepiece_and_every_alternative_dec
         assert row.ids == processor.encode(row.text) and row.counted == len(row.ids) and row.round_trip
         assert len(set(map(tuple, row.all))) == len(row.all)
         assert set(processor.decode(row.all)) == {row.text}
-        assert [row.score, *(other.score for other in row.alternatives)] == [sum(processor.get_score(i)) for i in row.all]
+        reported = [row.score, *(other.score for other in row.alternatives)]
+        assert reported == [sum(processor.get_score(ids)) for ids in row.all]
 
 
 def test_alternatives_of_a_byte_pair_model_come_by_departures_and_then_by_score():
