@@ -57,13 +57,16 @@ def _may_broadcast(items: DataFrame) -> bool:
     return text_bytes <= 2 * SMALL_BYTES.value(items.sparkSession)
 
 
-def verified_merges(pairs: DataFrame, items: DataFrame, linked: Column) -> DataFrame:
-    """Which groups become one through the pairs that are ``linked``: the new ``component`` of each such ``node``."""
+def verified_merges(pairs: DataFrame, items: DataFrame, linked: Column, broadcast: bool = True) -> DataFrame:
+    """Which groups become one through the pairs that are ``linked``: the new ``component`` of each such ``node``.
+
+    With ``broadcast``, few items are sent to every task and not shuffled, at some cost to the driver's memory.
+    """
     # Pairs are small but costly to test, so Spark must not gather them in few tasks by their size.
     pairs = pairs.repartition(SHUFFLE_PARTITIONS.value(pairs.sparkSession), "node", "other_node")
     pairs = pairs.select("node", "component", "other_node", "other_component").distinct()
     join = skew_safe_join
-    if not _may_broadcast(items):
+    if not (broadcast and _may_broadcast(items)):
         pairs, join = materialize(pairs, "pairs"), salted_join
     items = items.selectExpr("node", "struct(traits, text) AS item")
     compared = join(join(pairs, items, ["node"]), as_other(items), ["other_node"])
