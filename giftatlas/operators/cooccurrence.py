@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from giftatlas.operators.joins import skew_safe_join
+from giftatlas.operators.joins import many_to_many_join, skew_safe_join
+from giftatlas.operators.skew import find_hot_keys, is_hot
 from giftatlas.sources.workspace import materialize
 
 STRIP_ROWS = 32
 
 
-def _gram_entries(baskets: DataFrame) -> DataFrame:
-    """The upper triangle of the recipient-by-recipient count matrix, as ``recipient_id``, ``other_id``, ``shared``.
+def _basket_terms(baskets: DataFrame) -> DataFrame:
+    """Terms of the upper triangle of the recipient-by-recipient matrix, as ``recipient_id``, ``other_id``, ``count``.
 
     Equal baskets are counted once with a weight. Each basket's part of the matrix is cut into strips of rows,
-    which spreads a wide basket over many tasks, and is added up inside the task. Only sums are shuffled, so the
-    shuffle is bounded by the number of recipients and not by the donors.
+    which spreads a wide basket over many tasks.
     """
     strips = (
         baskets.where("size(recipients) > 1")
@@ -26,32 +26,49 @@ def _gram_entries(baskets: DataFrame) -> DataFrame:
         strips.selectExpr("*", f"posexplode(slice(strip, 1, {STRIP_ROWS})) AS (row, recipient_id)")
         .selectExpr("*", "posexplode(strip) AS (column, other_id)")
         .where("row < column")
-        .groupBy("recipient_id", "other_id")
-        .agg(F.sum("count").alias("shared"))
+        .select("recipient_id", "other_id", "count")
     )
 
 
+def _link_terms(links: DataFrame) -> DataFrame:
+    """The same terms from the links of donors whose recipients may be too many for a basket, joined tile by tile."""
+    pairs = many_to_many_join(links, links.toDF("person_key", "other_id"), ["person_key"])
+    return pairs.where("recipient_id < other_id").selectExpr("recipient_id", "other_id", "1L AS count")
+
+
 def shared_donors(support: DataFrame, min_shared: int = 1) -> DataFrame:
     """Every pair of recipients that shares ``min_shared`` donors or more, in both directions, from rows of support.
 
     Returns ``recipient_id``, ``other_id``, the exact number ``shared``, and the sizes ``donors`` and ``other_donors``.
     Where one donor is not enough for a pair, the one with the most recipients need not be expanded: they are added
-    afterwards to the pairs that others made.
+    afterwards to the pairs that others made. The recipients of a hot donor are never collected.
     """
+    support = support.select("person_key", "recipient_id")
+    hot_donors, hot_links = find_hot_keys(support, ["person_key"]), support.limit(0)
+    if hot_donors:
+        hot = is_hot(["person_key"], hot_donors)
+        support, hot_links = support.where(~hot), materialize(support.where(hot).distinct(), "hot-links")
     baskets = materialize(
         support.groupBy("person_key").agg(F.sort_array(F.collect_set("recipient_id")).alias("recipients")), "baskets"
     )
     is_widest = F.lit(False)
     if min_shared > 1:
-        widest = baskets.agg(F.max_by("person_key", F.struct(F.size("recipients"), "person_key"))).first()[0]
+        widths = hot_links.groupBy("person_key").count().union(baskets.select("person_key", F.size("recipients")))
+        widest = widths.agg(F.max_by("person_key", F.struct("count", "person_key"))).first()[0]
         is_widest = F.col("person_key") == widest
     sizes = materialize(
         baskets.select("person_key", F.explode("recipients").alias("recipient_id"))
+        .union(hot_links)
         .groupBy("recipient_id")
         .agg(F.count("*").alias("donors"), F.count_if(is_widest).alias("widest")),
         "recipients",
     )
-    pairs = _gram_entries(baskets.where(~is_widest)).selectExpr(
+    terms = _basket_terms(baskets.where(~is_widest))
+    if hot_donors:
+        terms = terms.union(_link_terms(hot_links.where(~is_widest)))
+    # Terms are added up in the task that makes them, so the shuffle is bounded by the recipients and not by the donors.
+    triangle = terms.groupBy("recipient_id", "other_id").agg(F.sum("count").alias("shared"))
+    pairs = triangle.selectExpr(
         "stack(2, recipient_id, other_id, other_id, recipient_id) AS (recipient_id, other_id)", "shared"
     )
     pairs = skew_safe_join(pairs, sizes, "recipient_id")

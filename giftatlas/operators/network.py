@@ -2,34 +2,31 @@
 
 Only the committees' values are kept between steps. The links are partitioned by donor once, so a step takes the
 values to the donors and back without shuffling a link: what crosses the network is a row per committee and task.
+The links of a hot donor are spread over all tasks instead, and only their partial sums meet.
 """
 
 import contextlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftatlas.operators.joins import salted_join
-from giftatlas.operators.skew import is_small
+from giftatlas.operators.skew import SplitWindow, find_hot_keys, is_small
 from giftatlas.sources.workspace import materialize, materialize_and_measure, release
 
 STEPS_PER_TABLE = 3
 ROUNDING_NOISE = 1e-12
 
 
-def over_donor(aggregate: Column) -> Column:
-    """An aggregate over the links of one donor, of which there is at most one per committee."""
-    return aggregate.over(Window.partitionBy("person_key"))
-
-
 @dataclass(frozen=True)
 class Network:
     """``links``, with each donor's ``degree``, and ``committees`` with their number of ``donors``."""
 
     links: DataFrame
     committees: DataFrame
+    per_donor: SplitWindow
 
     def linked(self, values: DataFrame) -> DataFrame:
         """Each link with its committee's row of ``values``, whose size is bounded by the stored ``committees``."""
@@ -39,7 +36,8 @@ class Network:
 
     def iterate(self, values: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
         """Replace the committees' values ``times`` times by ``step`` of the linked rows, storing them on the way."""
-        steps_per_table = STEPS_PER_TABLE if is_small(self.committees) else 1
+        # With hot donors a step reads its input twice, so each unstored step would double the work.
+        steps_per_table = STEPS_PER_TABLE if is_small(self.committees) and not self.per_donor.hot_keys else 1
         stored = values
         for done in range(1, times + 1):
             values = step(self.linked(values))
@@ -58,9 +56,10 @@ def open_network(links: DataFrame) -> Iterator[Network]:
     """
     stored = materialize(links, "links")
     committees = materialize(stored.groupBy("recipient_id").agg(F.count("*").alias("donors")), "committees")
-    by_donor = stored.withColumn("degree", over_donor(F.count("*"))).persist()
+    per_donor = SplitWindow("person_key", "recipient_id", find_hot_keys(stored, ["person_key"]))
+    by_donor = per_donor.with_totals(stored, degree=F.count("*")).persist()
     try:
-        yield Network(by_donor, committees)
+        yield Network(by_donor, committees, per_donor)
     finally:
         by_donor.unpersist()
 
@@ -78,8 +77,12 @@ def propagate_labels(links: DataFrame, steps: int, start: float) -> DataFrame:
         )
 
     with open_network(links) as network:
+
+        def exchange(rows: DataFrame) -> DataFrame:
+            return committee_means(network.per_donor.with_totals(rows, mean=F.avg("value")), F.col("mean"))
+
         first = materialize(committee_means(network.links, F.lit(start)), "committee-values")
-        return network.iterate(first, lambda rows: committee_means(rows, over_donor(F.avg("value"))), steps - 1)
+        return network.iterate(first, exchange, steps - 1)
 
 
 def personalized_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
@@ -96,8 +99,12 @@ def personalized_rank(links: DataFrame, steps: int, damping: float) -> DataFrame
         start = F.when(F.col("seed"), 1 / max(seeds, 1)).otherwise(0.0)
         restart = (1 - damping) * start
 
+        def with_inflows(rows: DataFrame) -> DataFrame:
+            inflows = {f"{step}_inflow": F.sum(F.col(step) / F.col("donors")) for step in ("earlier", "later")}
+            return network.per_donor.with_totals(rows, **inflows)
+
         def donor_score(step: str) -> Column:
-            return restart + damping * over_donor(F.sum(F.col(step) / F.col("donors")))
+            return restart + damping * F.col(f"{step}_inflow")
 
         def committee_scores(rows: DataFrame, earlier: Column, later: Column) -> DataFrame:
             sent = rows.select("recipient_id", "degree", earlier.alias("earlier"), later.alias("later"))
@@ -105,12 +112,13 @@ def personalized_rank(links: DataFrame, steps: int, damping: float) -> DataFrame
             return sent.groupBy("recipient_id").agg(F.count("*").alias("donors"), *received)
 
         def advance(rows: DataFrame) -> DataFrame:
-            return committee_scores(rows, donor_score("earlier"), donor_score("later"))
+            return committee_scores(with_inflows(rows), donor_score("earlier"), donor_score("later"))
 
         # The committees' scores of steps 0 and 1, or of steps 1 and 2.
         opening = (F.lit(0.0), start) if steps % 2 else (start, restart)
         scores = network.iterate(committee_scores(network.links, *opening), advance, (steps - 1) // 2)
-        donors = network.linked(scores).select("person_key", donor_score("earlier").alias("score")).distinct()
+        scored = with_inflows(network.linked(scores))
+        donors = scored.groupBy("person_key").agg(F.max(donor_score("earlier")).alias("score"))
         nodes = donors.selectExpr("'donor' AS kind", "person_key AS node_id", "score")
         return materialize(nodes.union(scores.selectExpr("'committee'", "recipient_id", "later")), "scores")
 
@@ -128,12 +136,13 @@ def _standardised(values: DataFrame) -> DataFrame:
     return values.withColumn("position", (F.col("position") - mean) * (1 if anchor >= mean else -1) / variance**0.5)
 
 
-def _averaged(rows: DataFrame, prior: float) -> tuple[DataFrame, DataFrame, float]:
+def _averaged(network: Network, values: DataFrame, prior: float) -> tuple[DataFrame, DataFrame, float]:
     """One step of reciprocal averaging: its stored sums, the new positions at unit length, and how much they turned.
 
     The turn is one less the cosine with the positions of two steps ago, which settles even if the sign alternates.
     """
-    others = F.try_divide(over_donor(F.sum("position")) - F.col("position"), F.col("degree") - 1)
+    rows = network.per_donor.with_totals(network.linked(values), positions=F.sum("position"))
+    others = F.try_divide(F.col("positions") - F.col("position"), F.col("degree") - 1)
     sums, centre = materialize_and_measure(
         rows.withColumn("others", others)
         .groupBy("recipient_id", F.col("position").alias("last"), F.col("last").alias("before_last"))
@@ -159,12 +168,12 @@ def principal_axis(links: DataFrame, tolerance: float) -> DataFrame:
     with open_network(links) as network:
         prior = 2 * (network.committees.agg(F.avg("donors")).first()[0] or 1.0)
         values = network.committees.withColumns({"position": F.xxhash64("recipient_id") / 2.0**63, "last": F.lit(0.0)})
-        stored, values, turn = _averaged(network.linked(values), prior)
+        stored, values, turn = _averaged(network, values, prior)
         # The random start has no unit length to compare with.
         values = values.withColumn("last", F.lit(0.0))
         while turn > max(tolerance, ROUNDING_NOISE):
             superseded = stored
-            stored, values, turn = _averaged(network.linked(values), prior)
+            stored, values, turn = _averaged(network, values, prior)
             release(superseded)
         values = _standardised(values)
 

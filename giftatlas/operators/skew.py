@@ -6,8 +6,9 @@ sample only routes rows: every row is processed, and the result is the same whic
 """
 
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftatlas.sources.workspace import materialize
@@ -95,3 +96,35 @@ def by_key(
         return plan(rows.repartition(*key))
     hot = is_hot(key, hot_keys)
     return plan(rows.where(~hot).repartition(*key)).unionByName((hot_plan or plan)(rows.where(hot)))
+
+
+@dataclass(frozen=True)
+class SplitWindow:
+    """A window over all rows of a ``key`` that spreads a hot one over many tasks, by the column ``spread_by``.
+
+    Where there are hot keys, results have the further column ``_piece``. Rows that keep it, and their partitioning, can
+    pass through the window again without a shuffle.
+    """
+
+    key: str
+    spread_by: str
+    hot_keys: Collection[int]
+
+    def with_totals(self, rows: DataFrame, /, **aggregates: Column) -> DataFrame:
+        """Each row with the named aggregates over all rows of its key, null being one key."""
+        if not self.hot_keys:
+            whole = Window.partitionBy(self.key)
+            return rows.withColumns({name: total.over(whole) for name, total in aggregates.items()})
+
+        if "_piece" not in rows.columns:
+            rows = rows.withColumn("_piece", F.when(is_hot([self.key], self.hot_keys), F.xxhash64(self.spread_by)))
+        is_split, piece = F.isnotnull("_piece"), Window.partitionBy(self.key, "_piece")
+        figures = F.struct(*(total.alias(name) for name, total in aggregates.items()))
+        # One row per hot key, and so at most MAX_HOT_KEYS.
+        hot_totals = rows.where(is_split).groupBy(F.col(self.key).alias("_key")).agg(figures.alias("_totals"))
+        joined = rows.join(F.broadcast(hot_totals), F.col(self.key).eqNullSafe(F.col("_key")), "left")
+        totals = {
+            name: F.when(is_split, F.col("_totals")[name]).otherwise(total.over(piece))
+            for name, total in aggregates.items()
+        }
+        return joined.withColumns(totals).drop("_key", "_totals")

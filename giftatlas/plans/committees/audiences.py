@@ -7,7 +7,9 @@ from giftatlas.defaults import CURRENT_CYCLE
 from giftatlas.functions.gifts import money_sum, share
 from giftatlas.operators.cooccurrence import shared_donors
 from giftatlas.operators.gifts import support_links
+from giftatlas.operators.joins import salted_join
 from giftatlas.operators.ordered import top_k
+from giftatlas.operators.skew import SplitWindow, find_hot_keys, stored_if_large
 from giftatlas.plans.inputs import read_donor_gifts, read_enrollments, read_support, read_supporters
 from giftatlas.sources.readers import Data
 from giftatlas.sources.workspace import materialize_and_measure
@@ -26,12 +28,13 @@ def committee_donor_overlap(spark: SparkSession, data: Data, *, cycle: int = CUR
 
 def campaign_affinity_committees(spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE) -> DataFrame:
     """The part of each recipient's donors who also give to the campaign, and its lift over that of all donors."""
+    links = stored_if_large(support_links(read_donor_gifts(spark, data, [cycle])), "links")
+    per_donor = SplitWindow("person_key", "recipient_id", find_hot_keys(links, ["person_key"]))
+    links = salted_join(links, read_supporters(spark, data, "amount > 0"), ["person_key"], "left")
     # Marking one of each donor's links lets the same pass count all donors once.
-    is_first = F.row_number().over(Window.partitionBy("person_key").orderBy("recipient_id")) == 1
     counts, overall_rate = materialize_and_measure(
-        support_links(read_donor_gifts(spark, data, [cycle]))
-        .join(read_supporters(spark, data, "amount > 0"), "person_key", "left")
-        .withColumn("is_first", is_first)
+        per_donor.with_totals(links, first_id=F.min("recipient_id"))
+        .withColumn("is_first", F.expr("recipient_id = first_id"))
         .groupBy("recipient_id")
         .agg(
             F.count("*").alias("donors"),
@@ -48,11 +51,10 @@ def campaign_affinity_committees(spark: SparkSession, data: Data, *, cycle: int
 
 def committee_party_mix(spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE) -> DataFrame:
     """Each recipient's donors and money by the party in which the donors are enrolled as voters."""
+    gifts = read_support(spark, data, [cycle])
+    links = stored_if_large(gifts.groupBy("person_key", "recipient_id").agg(F.sum("amount").alias("amount")), "links")
     return (
-        read_support(spark, data, [cycle])
-        .groupBy("person_key", "recipient_id")
-        .agg(F.sum("amount").alias("amount"))
-        .join(read_enrollments(spark, data), "person_key", "left")
+        salted_join(links, read_enrollments(spark, data), ["person_key"], "left")
         .groupBy("recipient_id", F.coalesce("enrollment", F.lit("UNKNOWN")).alias("enrollment"))
         .agg(F.count("*").alias("donors"), money_sum("amount").alias("total"))
         .withColumn("share", share("total", F.sum("total").over(Window.partitionBy("recipient_id"))))

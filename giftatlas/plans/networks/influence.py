@@ -9,8 +9,9 @@ from giftatlas.defaults import CURRENT_CYCLE, CYCLES
 from giftatlas.operators.communities import communities
 from giftatlas.operators.cooccurrence import shared_donors
 from giftatlas.operators.gifts import support_links
-from giftatlas.operators.joins import skew_safe_join
+from giftatlas.operators.joins import salted_join, skew_safe_join
 from giftatlas.operators.network import personalized_rank, principal_axis, propagate_labels
+from giftatlas.operators.skew import stored_if_large
 from giftatlas.plans.inputs import read_donor_gifts, read_enrollments, read_supporters
 from giftatlas.sources.readers import Data
 from giftatlas.sources.workspace import materialize
@@ -19,13 +20,18 @@ from giftatlas.sources.workspace import materialize
 PARTY_LEANS = {"AMB": 1.0, "VIO": 0.0}
 
 
+def _links_with(spark: SparkSession, data: Data, cycle: int, donors: DataFrame) -> DataFrame:
+    """The links of a cycle, each with its donor's row of ``donors`` if there is one."""
+    links = stored_if_large(support_links(read_donor_gifts(spark, data, [cycle])), "links")
+    return salted_join(links, donors, ["person_key"], "left")
+
+
 def campaign_proximity_rank(
     spark: SparkSession, data: Data, *, cycle: int = CURRENT_CYCLE, steps: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Every donor and committee, scored by PageRank that restarts at the campaign's own donors."""
     supporters = read_supporters(spark, data).withColumnRenamed("supporter", "seed")
-    links = support_links(read_donor_gifts(spark, data, [cycle])).join(supporters, "person_key", "left")
-    return personalized_rank(links, steps, damping)
+    return personalized_rank(_links_with(spark, data, cycle, supporters), steps, damping)
 
 
 def party_lean_propagation(
@@ -34,7 +40,7 @@ def party_lean_propagation(
     """Each recipient's lean between the two parties, spread from the donors whose enrollment is known."""
     leans = F.create_map(*(F.lit(part) for entry in PARTY_LEANS.items() for part in entry))
     known = read_enrollments(spark, data).select("person_key", F.try_element_at(leans, "enrollment").alias("label"))
-    links = support_links(read_donor_gifts(spark, data, [cycle])).join(known, "person_key", "left")
+    links = _links_with(spark, data, cycle, known)
     return propagate_labels(links, steps, start=0.5).toDF("recipient_id", "lean", "donors", "known_donors")
 
 

@@ -3,10 +3,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from giftatlas.operators.cooccurrence import STRIP_ROWS, shared_donors
+from giftatlas.operators.network import open_network
 from giftatlas.operators.paths import hops_from
 from giftatlas.plans import networks
+from giftatlas.tuning import HOT_KEY_ROWS, SMALL_BYTES, overridden
 from tests.helpers import area_under_curve, assert_same_rows, gift, rows_of, write_tables
 
 
@@ -128,6 +131,27 @@ def test_shared_donors_count_donors_wider_than_a_strip(spark):
     assert_same_rows(shared_donors(support), expected)
 
 
+@pytest.mark.parametrize("min_shared", [1, 2])
+def test_shared_donors_count_hot_donors_without_a_basket(spark, as_if_large, min_shared):
+    rng, recipients = random.Random(7), [f"C{number}" for number in range(40)]
+    baskets = {f"donor{n}": rng.sample(recipients, width) for n, width in enumerate([40, 30, 12, 3, 3, 2, 1])}
+    sizes = collections.Counter(recipient for basket in baskets.values() for recipient in basket)
+    shared = collections.Counter((a, b) for basket in baskets.values() for a in basket for b in basket if a != b)
+    expected = [(a, b, count, sizes[a], sizes[b]) for (a, b), count in shared.items() if count >= min_shared]
+    links = [(donor, recipient) for donor, basket in baskets.items() for recipient in basket]
+    support = spark.createDataFrame(links * 2, "person_key string, recipient_id string")
+    assert_same_rows(shared_donors(support, min_shared), expected)
+
+
+def test_a_donor_with_a_third_of_the_links_is_spread_over_the_tasks(spark):
+    links = spark.range(3000).selectExpr("string(if(id % 3 = 0, 0, id)) AS person_key", "string(id) AS recipient_id")
+    settings = {SMALL_BYTES.name: 0, HOT_KEY_ROWS.name: 100, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overridden(spark, settings), open_network(links) as network:
+        placed = rows_of(network.links.select("person_key", "degree", F.spark_partition_id()))
+    assert {(donor == "0", degree) for donor, degree, _ in placed} == {(True, 1000), (False, 1)}
+    assert max(collections.Counter(task for *_, task in placed).values()) < 1.5 * 3000 / 8
+
+
 def test_hops_along_a_loop_with_two_sources(spark):
     pairs = spark.createDataFrame([(n, (n + 1) % 45) for n in range(45)] + [(100, 101)], "a int, b int")
     hops = dict(rows_of(hops_from(spark.createDataFrame([(0,), (3,), (200,)], "node int"), pairs)))

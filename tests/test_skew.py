@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from giftatlas.operators.joins import many_to_many_join, salted_join, skew_safe_join
 from giftatlas.operators.ordered import collapse_runs, numbered, with_running_minimum, with_running_total, with_slices
-from giftatlas.operators.skew import by_key, is_small
+from giftatlas.operators.skew import SplitWindow, by_key, find_hot_keys, is_small
 from giftatlas.plans import report
 from giftatlas.sources.readers import read_table
 from giftatlas.tuning import HOT_KEY_ROWS, SMALL_BYTES, overridden
@@ -113,6 +114,31 @@ def test_only_hot_keys_take_the_hot_plan_and_no_row_is_lost(spark, lopsided):
     assert_same_rows(routed, lopsided.selectExpr("*", "if(key = 0, 'hot', 'ordinary')"))
 
 
+def test_a_split_window_equals_the_plain_one_and_spreads_the_hot_key(spark, lopsided, as_if_large):
+    hot = find_hot_keys(lopsided, ["key"])
+    assert len(hot) == 2, "key 0 and the null key"
+    totals = {"rows": F.count("*"), "rare": F.sum(F.when(F.col("value") > 48, F.col("id")))}
+    found = SplitWindow("key", "id", hot).with_totals(lopsided, **totals)
+    expected = lopsided.withColumns({name: total.over(Window.partitionBy("key")) for name, total in totals.items()})
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = rows_of(found.drop("_piece").withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in placed], expected)
+    tasks = [row[-1] for row in placed]
+    assert max(map(tasks.count, set(tasks))) < 1.5 * len(tasks) / 8
+
+
+def test_a_second_pass_through_a_split_window_shuffles_only_the_totals_of_hot_keys(lopsided, as_if_large):
+    def shuffles_of_rows(frame):
+        return set(re.findall(r"Exchange hashpartitioning\(.*_piece.*", physical_plan(frame)))
+
+    window = SplitWindow("key", "id", find_hot_keys(lopsided, ["key"]))
+    once = window.with_totals(lopsided, rows=F.count("*")).persist()
+    once.count()
+    before, after = shuffles_of_rows(once.select("*")), shuffles_of_rows(window.with_totals(once, total=F.sum("value")))
+    once.unpersist()
+    assert before and after == before
+
+
 def test_the_summary_of_ordinary_donors_takes_one_pruned_scan_and_one_shuffle(spark, small):
     with overridden(spark, {"spark.sql.maxMetadataStringLength": 2000}):
         plan = physical_plan(report.cycle_summary(spark, small.path))
