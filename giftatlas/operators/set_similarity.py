@@ -7,17 +7,35 @@ or at the depth of its last common item it is outranked by smaller offers, which
 """
 
 import itertools
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftatlas.operators.joins import skew_safe_join
 from giftatlas.operators.ordered import top_k
+from giftatlas.operators.skew import find_hot_keys
 from giftatlas.sources.workspace import materialize, release
 
 OFFERS_PER_BUCKET = 50
 
 
+def without_peerless(members: DataFrame, key: str, threshold: float) -> DataFrame:
+    """Rows of a non-null ``key`` and an item, without the very wide sets that no other comes close to in size.
+
+    Two sets are at most as similar as the ratio of their sizes. So these match nothing, and need never be collected.
+    """
+    hot = find_hot_keys(members, [key])
+    if not hot:
+        return members
+    members = materialize(members.distinct(), "members")
+    widest = members.groupBy(key).count().orderBy(F.desc("count")).take(len(hot) + 1)
+    sizes = [math.inf, *(size for _, size in widest)]
+    gaps = [narrower / wider < threshold for wider, narrower in itertools.pairwise(sizes)]
+    peerless = [row[key] for row, around in zip(widest, itertools.pairwise(gaps)) if all(around)]
+    return members.where(~F.col(key).isin(peerless))
+
+
 def _size_class(size: str) -> str:
     """Sizes below 16 are one class, and each further class is four times as wide.
 

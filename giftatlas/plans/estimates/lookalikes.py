@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from giftatlas.defaults import CURRENT_CYCLE
 from giftatlas.operators.joins import skew_safe_join
 from giftatlas.operators.ordered import top_k
-from giftatlas.operators.set_similarity import similar_sets
+from giftatlas.operators.set_similarity import similar_sets, without_peerless
 from giftatlas.plans.inputs import read_support, read_supporters
 from giftatlas.sources.readers import Data
 from giftatlas.sources.workspace import materialize
@@ -26,6 +26,7 @@ def approx_lookalike_donors(
     Every similarity is exact, and a donor gets fewer than ``k`` people only if there are no more.
     """
     support = read_support(spark, data, [cycle]).select("person_key", "recipient_id")
+    support = without_peerless(support, "person_key", min_jaccard)
     by_rarity = support.groupBy("recipient_id").count().orderBy("count", "recipient_id")
     items = materialize(by_rarity.select("recipient_id", F.monotonically_increasing_id().alias("item")), "items")
     people = materialize(

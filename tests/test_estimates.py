@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from giftatlas.operators.set_similarity import similar_sets
+from giftatlas.operators.set_similarity import similar_sets, without_peerless
 from giftatlas.plans import estimates
 from giftatlas.plans.estimates.sketches import QUANTILES
 from tests.helpers import rows_of
@@ -82,6 +82,13 @@ def test_lookalike_donors(spark, tables):
     assert recall_of(rows_of(estimates.approx_lookalike_donors(spark, tables.path)), supporters, prospects) == 1
 
 
+def test_only_wide_sets_without_a_peer_in_size_are_left_out(spark, as_if_large):
+    sizes = {"giant": 1000, "wide": 200, "half as wide": 100, "lone": 40, "small": 3, "tiny": 2}
+    rows = [(name, item) for name, size in sizes.items() for item in range(size)] + [("tiny", 0)] * 500
+    kept = without_peerless(spark.createDataFrame(rows, "name string, item int"), "name", threshold=0.5)
+    assert set(rows_of(kept)) == {row for row in rows if row[0] not in ("giant", "lone")}
+
+
 def test_similar_sets_miss_nothing_in_crowded_buckets(spark):
     rng = random.Random(8)
     seekers, offers = ({n: set(rng.sample(range(22), rng.randint(3, 8))) for n in range(size)} for size in (80, 500))
