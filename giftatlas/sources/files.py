@@ -27,10 +27,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def last_modified(spark: SparkSession, path: str) -> int:
-    """When a file or folder last changed, in milliseconds; 0 if that is not known, as for a pattern."""
+def change_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """When a file or folder last changed, and its size. None where that tells nothing: a pattern, or an undated folder.
+
+    An undated file, as unpacked from an archive or image, is known by its size.
+    """
     file_system, hadoop_path = _open(spark, path)
-    return file_system.getFileStatus(hadoop_path).getModificationTime() if file_system.exists(hadoop_path) else 0
+    if not file_system.exists(hadoop_path):
+        return None
+    status = file_system.getFileStatus(hadoop_path)
+    modified = status.getModificationTime()
+    return (modified, status.getLen()) if modified or status.isFile() else None
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

@@ -7,7 +7,7 @@ elsewhere. A location is a path, read as Parquet unless it ends in ``.csv``, ``.
 
 import functools
 import time
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from giftatlas.defaults import CYCLES
-from giftatlas.sources.files import READ_OPTIONS, last_modified
+from giftatlas.sources.files import READ_OPTIONS, change_stamp
 from giftatlas.sources.schemas import declared_schema, schema_problems
 
 CATALOG_PREFIX = "table:"
@@ -60,7 +60,7 @@ def _configured(reader, path: str):
 
 
 @functools.lru_cache(maxsize=256)
-def _schema_as_of(spark: SparkSession, path: str, modified: float) -> StructType:
+def _schema_as_of(spark: SparkSession, path: str, stamp: Hashable) -> StructType:
     return _configured(spark.read, path).load(path).schema
 
 
@@ -68,7 +68,7 @@ def _found_schema(spark: SparkSession, location: str) -> StructType:
     """The columns that are really there. Files are looked into again only after they have changed."""
     if location.startswith(CATALOG_PREFIX):
         return spark.table(location.removeprefix(CATALOG_PREFIX)).schema
-    return _schema_as_of(spark, location, last_modified(spark, location) or time.time())
+    return _schema_as_of(spark, location, change_stamp(spark, location) or time.time())
 
 
 def _load(reader, location: str, table: str, found: StructType) -> DataFrame:

@@ -1,5 +1,6 @@
 import contextlib
 import itertools
+import os
 import types
 from unittest import mock
 
@@ -68,6 +69,28 @@ def test_a_missing_column_is_refused_by_the_report_and_by_streams(spark, awkward
         read_stream(spark, data, "contributions_2020")
 
 
+def test_an_undated_file_is_looked_into_once_and_again_after_a_change(spark, tmp_path):
+    path, context = tmp_path / "register.csv", spark.sparkContext
+    data = Locations(tables={"committees_2020": str(path)})
+
+    def deliver(text):
+        path.write_text(text)
+        os.utime(path, (0, 0))
+
+    deliver("cmte_id,cmte_nm\nC1,ALPHA\n")
+    read_table(spark, data, "committees_2020")
+    context.setLocalProperty("spark.jobGroup.id", "second read")
+    try:
+        read_table(spark, data, "committees_2020")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup("second read")
+
+    deliver("cmte_id\nC1\n")
+    with pytest.raises(SchemaError, match="cmte_nm is missing"):
+        read_table(spark, data, "committees_2020")
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in stored.inputFiles())
