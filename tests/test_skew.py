@@ -1,5 +1,6 @@
 """The operators that split hot keys and large groups give the results of their plain forms, and do split."""
 
+import datetime
 import itertools
 import random
 import re
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from giftatlas.operators.joins import many_to_many_join, salted_join, skew_safe_join
 from giftatlas.operators.ordered import collapse_runs, numbered, with_running_minimum, with_running_total, with_slices
 from giftatlas.operators.skew import SplitWindow, by_key, find_hot_keys, is_small
-from giftatlas.plans import report
+from giftatlas.plans import donors, report
 from giftatlas.sources.readers import read_table
-from giftatlas.tuning import HOT_KEY_ROWS, SMALL_BYTES, overridden
-from tests.helpers import assert_same_rows, physical_plan, rows_of
+from giftatlas.tuning import HOT_KEY_ROWS, SMALL_BYTES, TASK_BYTES, overridden
+from tests.helpers import assert_matches_sql, assert_same_rows, gift, physical_plan, rows_of, write_tables
 
 
 @pytest.fixture
@@ -114,6 +115,27 @@ def test_only_hot_keys_take_the_hot_plan_and_no_row_is_lost(spark, lopsided):
     assert_same_rows(routed, lopsided.selectExpr("*", "if(key = 0, 'hot', 'ordinary')"))
 
 
+def assert_tasks_do_not_grow(spark, folder, job):
+    """With eight times the made-up donors, each of whom is one row of the result, no task gets twice as many."""
+
+    def most_donors_in_a_task(count):
+        days = [datetime.date(2020, month, 1) for month in (1, 2, 3)]
+        gifts = (
+            gift(n, f"D{n // 3}, A", 1000, transaction_dt=days[n % 3], transaction_pgi="P") for n in range(3 * count)
+        )
+        tables = write_tables(folder / str(count), contributions_2020=gifts)
+        result = job(spark, tables.path)
+        assert_matches_sql(result, tables, job.__name__)
+        return max(load for _, load in rows_of(result.groupBy(F.spark_partition_id()).count()))
+
+    with overridden(spark, {TASK_BYTES.name: 16_000, "spark.sql.shuffle.partitions": 2}):
+        assert most_donors_in_a_task(16_000) < 2 * most_donors_in_a_task(2000)
+
+
+def test_more_donors_make_more_tasks_for_streaks_and_not_larger_ones(spark, tmp_path):
+    assert_tasks_do_not_grow(spark, tmp_path, donors.recurring_gift_streaks)
+
+
 def test_a_split_window_equals_the_plain_one_and_spreads_the_hot_key(spark, lopsided, as_if_large):
     hot = find_hot_keys(lopsided, ["key"])
     assert len(hot) == 2, "key 0 and the null key"
