@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from giftatlas.operators.joins import many_to_many_join, salted_join, skew_safe_join
 from giftatlas.operators.ordered import collapse_runs, numbered, with_running_minimum, with_running_total, with_slices
 from giftatlas.operators.skew import SplitWindow, by_key, find_hot_keys, is_small
-from giftatlas.plans import donors, report
+from giftatlas.plans import audits, donors, report
 from giftatlas.sources.readers import read_table
 from giftatlas.tuning import HOT_KEY_ROWS, SMALL_BYTES, TASK_BYTES, overridden
 from tests.helpers import assert_matches_sql, assert_same_rows, gift, physical_plan, rows_of, write_tables
@@ -136,6 +136,10 @@ def test_more_donors_make_more_tasks_for_streaks_and_not_larger_ones(spark, tmp_
     assert_tasks_do_not_grow(spark, tmp_path, donors.recurring_gift_streaks)
 
 
+def test_more_donors_make_more_tasks_for_balances_and_not_larger_ones(spark, tmp_path):
+    assert_tasks_do_not_grow(spark, tmp_path, audits.over_limit_donors)
+
+
 def test_a_split_window_equals_the_plain_one_and_spreads_the_hot_key(spark, lopsided, as_if_large):
     hot = find_hot_keys(lopsided, ["key"])
     assert len(hot) == 2, "key 0 and the null key"
