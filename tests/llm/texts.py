@@ -27,6 +27,14 @@ def with_words_replaced(text, places, mark="x"):
     return " ".join(words)
 
 
+def template_lines_and_copies(count, copies):
+    """Lines of one template, and copies of the first whose made-up typos spare no passage but the template's."""
+    endings = [prose(seed, 6).replace(" ", "")[:21] for seed in range(count)]
+    endings += ["".join(letter if at % 3 else "0" for at, letter in enumerate(ending)) for ending in endings[:copies]]
+    lines = [f"this page was last edited by {ending}" for ending in endings]
+    return "\n".join(lines[:count]), "\n".join(lines[count:])
+
+
 def with_clashing_columns(frame):
     return frame.selectExpr("*", *(f"'mine' AS `{name}`" for name in CLASHING), "map(1, 2) AS tags")
 
