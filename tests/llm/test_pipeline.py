@@ -3,7 +3,13 @@ import collections
 import corpus_pipeline
 from giftatlas.llm.tokens import Tokenizer
 from giftatlas.sources.workspace import materialize
-from tests.llm.texts import assert_clashing_columns_survive, prose, with_clashing_columns, words_of
+from tests.llm.texts import (
+    assert_clashing_columns_survive,
+    prose,
+    template_lines_and_copies,
+    with_clashing_columns,
+    words_of,
+)
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -42,6 +48,13 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert_clashing_columns_survive(rows)
 
 
+def test_a_document_of_near_copies_goes_although_its_lines_crowd_with_many_others(spark, tmp_path):
+    originals, copies = template_lines_and_copies(600, 100)
+    docs = write_corpus(spark, tmp_path, [(1, originals), (2, copies)], [])
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+    assert [(row.doc_id, row.text) for row in kept.collect()] == [(1, originals)]
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     result = corpus_pipeline.run(spark, str(tmp_path))
