@@ -3,10 +3,12 @@ import collections
 import corpus_pipeline
 from giftatlas.llm.tokens import Tokenizer
 from giftatlas.sources.workspace import materialize
+from tests.helpers import written_plans
 from tests.llm.texts import (
     assert_clashing_columns_survive,
     prose,
     template_lines_and_copies,
+    unrelated_lines_and_copies,
     with_clashing_columns,
     words_of,
 )
@@ -55,6 +57,15 @@ def test_a_document_of_near_copies_goes_although_its_lines_crowd_with_many_other
     assert [(row.doc_id, row.text) for row in kept.collect()] == [(1, originals)]
 
 
+def test_lines_that_share_only_a_common_word_need_no_pivots_and_hide_no_copy(spark, tmp_path):
+    originals, copies = unrelated_lines_and_copies(1500, 20)
+    docs = write_corpus(spark, tmp_path, [(1, f"{originals}\n{copies}")], [])
+    with written_plans() as plans:
+        kept = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+    assert [(row.doc_id, row.text) for row in kept.collect()] == [(1, originals)]
+    assert plans and not any("is_pivot" in plan for plan in plans)
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     result = corpus_pipeline.run(spark, str(tmp_path))

@@ -35,6 +35,15 @@ def template_lines_and_copies(count, copies):
     return "\n".join(lines[:count]), "\n".join(lines[count:])
 
 
+def unrelated_lines_and_copies(count, copies):
+    """Lines that share one word, and copies of the first whose made-up typos spare no passage but that word."""
+    rests = [prose(seed, 12).replace(" ", "")[:48] for seed in range(count)]
+    typos = {5, 11, 17, 23, 24, 30, 36, 42}
+    rests += ["".join("0" if at in typos else letter for at, letter in enumerate(rest)) for rest in rests[:copies]]
+    lines = [f"{rest[:24]} because {rest[24:]}" for rest in rests]
+    return "\n".join(lines[:count]), "\n".join(lines[count:])
+
+
 def with_clashing_columns(frame):
     return frame.selectExpr("*", *(f"'mine' AS `{name}`" for name in CLASHING), "map(1, 2) AS tags")
 
